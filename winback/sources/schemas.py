@@ -38,11 +38,15 @@ class TableSpec:
     delivered_as_text: tuple[str, ...] = ()
     internal: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def delivered_columns(self) -> dict[str, str]:
+        """The columns of the raw feed and their types."""
+        return {**self.columns, **dict.fromkeys(self.delivered_as_text, "string"), **self.internal}
+
     @property
     def delivered_schema(self) -> str:
         """The schema of the raw feed."""
-        text = dict.fromkeys(self.delivered_as_text, "string")
-        return to_ddl({**self.columns, **text, **self.internal})
+        return to_ddl(self.delivered_columns)
 
 
 CUSTOMERS = TableSpec(
