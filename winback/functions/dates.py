@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from winback.functions.numbers import whole_quotient
+
 MICROS_PER_MINUTE = 60_000_000
 
 # November and December.
@@ -45,8 +47,9 @@ def end_of(day: date) -> Column:
 
 
 def clock_micros(moment: str) -> Column:
-    """A timestamp without a zone as microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    """A timestamp without a zone as microseconds since 1970, blind to daylight saving."""
+    elapsed = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return whole_quotient(elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def shift_months(day: date, months: int) -> date:

@@ -35,6 +35,11 @@ def ratio(part: Number, whole: Number) -> Column:
     return F.try_divide(_number(part).cast("double"), _number(whole).cast("double"))
 
 
+def whole_quotient(dividend: Number, divisor: Number) -> Column:
+    """Exact division that drops the remainder."""
+    return F.call_function("div", _number(dividend), _number(divisor))
+
+
 def percentage(part: Number, whole: Number) -> Column:
     """``part`` in percent of ``whole``; null where ``whole`` is 0."""
     return ratio(_number(part) * 100, whole)
@@ -68,11 +73,12 @@ def rounded_quotient(total: Number, count: Number, *, half_even: bool = False) -
     """
     divisor = F.nullif(_number(count), F.lit(0))
     hundredths = F.abs(_number(total) * 100).cast(_WHOLE)
-    floor = F.call_function("div", hundredths, divisor)
+    floor = whole_quotient(hundredths, divisor)
     excess = (hundredths % divisor) * 2 - divisor
     half_goes_up = floor % 2 == 1 if half_even else F.lit(True)
     size = floor + flag((excess > 0) | ((excess == 0) & half_goes_up))
-    return (F.when(_number(total) < 0, -size).otherwise(size).cast("decimal(20,0)") / 100).cast(MONEY)
+    signed = F.when(_number(total) < 0, -size).otherwise(size)
+    return (signed.cast("decimal(20,0)") / 100).cast(MONEY)
 
 
 def sample_std(count: Number, total: Number, squares: Number) -> Column:

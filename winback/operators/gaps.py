@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from winback.functions.dates import days_between, month_of, year_month
-from winback.functions.numbers import flag, or_zero, percentage, ratio, rounded_quotient
+from winback.functions.numbers import (
+    flag,
+    or_zero,
+    percentage,
+    ratio,
+    rounded_quotient,
+    whole_quotient,
+)
 from winback.functions.shapes import as_rows
 from winback.functions.statistics import (
     QUARTILES,
@@ -131,7 +138,7 @@ def gaps_by_equal_bins(days: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
     margin = int(shortest == longest)
     start = 2 * (shortest or 0) - margin
     width = 2 * (longest or 0) + margin - start
-    index = F.call_function("div", (2 * F.col("gap") - start) * bins, F.lit(width))
+    index = whole_quotient((2 * F.col("gap") - start) * bins, width)
     counts = histogram.groupBy(F.least(index, F.lit(bins - 1)).alias("id")).agg(
         F.sum("gaps").alias("gaps")
     )

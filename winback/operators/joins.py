@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winback.functions.numbers import whole_quotient
 from winback.operators.skew import HotKeys
 
 _SALT = "_salt"
@@ -93,7 +94,7 @@ def interval_join(
     ring = F.lit(slots.count) if slots.only is None else F.when(slots.only, slots.count).otherwise(1)
 
     def step(position: Column) -> Column:
-        return F.call_function("div", position.cast("bigint"), F.lit(slots.width))
+        return whole_quotient(position, slots.width)
 
     touched = F.sequence(step(start), F.least(step(end), step(start) + ring - 1))
     spread = (

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from winback.functions.numbers import whole_quotient
 from winback.operators.skew import HotKeys
 from winback.sources.scratch import materialize
 
@@ -119,7 +120,7 @@ def _accumulate_in_blocks(
 
 def _look_nearby_in_blocks(rows: DataFrame, key: HotKeys, nearby: Nearby, reach: int) -> DataFrame:
     def block_at(offset: int) -> Column:
-        return F.call_function("div", F.col(POSITION) + offset, F.lit(key.rows_per_task))
+        return whole_quotient(F.col(POSITION) + offset, key.rows_per_task)
 
     overlapping = rows.withColumn(_BLOCK, F.explode(F.sequence(block_at(-reach), block_at(reach))))
     window = Window.partitionBy(*key.columns, _BLOCK).orderBy(POSITION)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,7 +96,8 @@ class Warehouse:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         details = {row.col_name: row.data_type for row in described}
         status = files.folder_status(self.spark, details["Location"])
-        return TableInfo(name, True, status.size_bytes, details.get("Created Time"), status.modified_at)
+        created = details.get("Created Time")
+        return TableInfo(name, True, status.size_bytes, created, status.modified_at)
 
     def query(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL in which plain table names mean this database and ``:name`` marks a parameter."""
@@ -109,7 +111,7 @@ class Warehouse:
 
     def _folder(self, spec: TableSpec) -> str:
         database = self.spark.catalog.getDatabase(_quote(self.database))
-        return files.join(database.locationUri, spec.name)
+        return files.join(unquote(database.locationUri), spec.name)
 
 
 def _quote(identifier: str) -> str:
