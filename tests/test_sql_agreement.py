@@ -109,6 +109,8 @@ SPLITTING_JOBS = (
     "date_order_violations",
     "days_between_orders",
     "email_campaign_effectiveness",
+    "master_cleaning_audit",
+    "master_extract",
     "order_anomalies",
     "purchase_journey_features",
     "status_change_capture",

@@ -72,6 +72,29 @@ def test_an_order_exactly_at_the_outlier_cap_stays(run):
     ]
 
 
+def test_lookalike_products_give_duplicates_only_for_the_prices_they_share(run):
+    # Products 1 and 2 share a price and have one each of their own; product 1 has its own twice.
+    # Product 3 has neither details nor prices, so its line looks like that of an unknown product.
+    tables = {
+        "customers": [{"customer_id": 1}],
+        "customer_orders": records(ORDER, *[("a", 1, "2024-02-01", "10.00")] * 2),
+        "order_items": records(LINE, *(("a", f"{n}", n, 1) for n in (1, 2, 3, 404))),
+        "products": [{"product_id": number} for number in (1, 2, 3)],
+        "product_pricing": records(
+            PRICE,
+            (1, 1, "2024-01-01", "5.00"),
+            (2, 2, "2024-01-01", "5.00"),
+            (3, 1, "2024-01-02", None),
+            (4, 1, "2024-01-02", None),
+            (5, 2, "2024-01-03", "7.00"),
+        ),
+    }
+    duplicates = run("master_cleaning_audit", **tables).where("step = 1")
+    assert rows_of(duplicates, "rows_removed", "rows_left") == [(10, 4)]
+    assert run("master_clean", **tables).count() == 4
+    assert rows_of(run("churn_features", **tables), "order_frequency", "total_revenue") == [(4, 40)]
+
+
 def test_day_ninety_is_churn_for_orders_but_not_for_purchases(run):
     idle = dict(enumerate((0, 89, 90, 91), start=1))
     orders = records(ORDER, *((f"{n}", n, days_ago(days), "1.00") for n, days in idle.items()))

@@ -55,14 +55,17 @@ def total_money(amount: Number) -> Column:
     return or_zero(F.sum(_number(amount))).cast(MONEY)
 
 
-def decimal_mean(value: Number, places: int = 2) -> Column:
-    """Aggregate: the mean of a decimal column as the nearest double.
+def decimal_mean(value: Number, places: int = 2, weight: Number | None = None) -> Column:
+    """Aggregate: the mean of a decimal column as the nearest double; rows count ``weight`` times.
 
     Spark's ``avg`` keeps only four more places of a decimal. Dividing two whole numbers loses
     nothing, and gives equal doubles for equal means.
     """
-    unit = 10**places
-    return ratio(F.sum(_number(value)) * unit, F.count(_number(value)) * unit)
+    value, unit = _number(value), 10**places
+    if weight is None:
+        return ratio(F.sum(value) * unit, F.count(value) * unit)
+    count = F.sum(F.when(value.isNotNull(), _number(weight)))
+    return ratio(F.sum(value * _number(weight)) * unit, count * unit)
 
 
 def rounded_quotient(total: Number, count: Number, *, half_even: bool = False) -> Column:

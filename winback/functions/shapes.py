@@ -21,8 +21,6 @@ def look_up(key: Column, values: Mapping[object, object], otherwise: object = No
 
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """Generator: one row per record, whose values are columns, aggregates or constants."""
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
-        for record in records
-    ]
-    return F.inline(F.array(*structs))
+    records = list(records)
+    columns = (F.array(*(F.lit(record[name]) for record in records)) for name in records[0])
+    return F.inline(F.arrays_zip(*columns)).alias(*records[0])

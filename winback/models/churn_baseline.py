@@ -6,6 +6,7 @@ rather than who will. ``forecasts`` has the model that looks ahead.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ CATEGORIES = ("acquisition_channel", "account_status")
 
 TOP_FEATURES = 5
 
+# Recency all but decides the label, which leaves the loss very flat around its optimum.
+TOLERANCE = 1e-10
+
 
 def fit_scaling(customers: DataFrame, training: DataFrame | None = None) -> Standardizer:
     """The scaling of the model's features; measured on ``training`` alone if that is given."""
@@ -53,7 +57,8 @@ class ChurnBaseline:
         """Learn ``churned`` from ``training``. The other ``customers`` only lend their categories."""
         scaling = fit_scaling(customers, training)
         matrix = materialize(scaling.transform(training).select("churned", *scaling.features))
-        return cls(scaling, fit(logistic, matrix, scaling.features, "churned"))
+        learner = partial(logistic, tolerance=TOLERANCE)
+        return cls(scaling, fit(learner, matrix, scaling.features, "churned"))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``churn_probability`` and the 0/1 ``predicted``, and standardise the features."""

@@ -132,19 +132,22 @@ def lift_table(rows: DataFrame, score: str) -> DataFrame:
     """
     customers, total = rows.select("customer_id", score, "churned"), rows.count()
     ranked = number_rows(customers, [F.desc(score), "customer_id"])
-
-    def top(percent: int) -> dict[str, object]:
-        selected = F.lit((total * percent + 99) // 100).cast("bigint")
-        churners = F.count_if((F.col(POSITION) <= selected) & (F.col("churned") == 1))
-        return {
-            "top_percent": percent,
-            "selected": selected,
-            "churners": churners,
-            "gain": ratio(churners, F.sum("churned")),
-            "lift": ratio(ratio(churners, selected), F.avg("churned")),
-        }
-
-    return ranked.agg(as_rows(map(top, range(10, 101, 10))))
+    sizes = {percent: (total * percent + 99) // 100 for percent in range(10, 101, 10)}
+    position = F.col(POSITION)
+    tops = ranked.where(F.col("churned") == 1).agg(
+        F.count("*").alias("all_churners"),
+        as_rows(
+            {"top_percent": percent, "selected": size, "churners": F.count_if(position <= size)}
+            for percent, size in sizes.items()
+        ),
+    )
+    return tops.select(
+        "top_percent",
+        F.col("selected").cast("bigint"),
+        "churners",
+        ratio("churners", "all_churners").alias("gain"),
+        ratio(ratio("churners", "selected"), ratio("all_churners", total)).alias("lift"),
+    )
 
 
 def rmse(forecast: str, actual: str) -> Column:

@@ -25,8 +25,6 @@ from winback.sources import files
 from winback.sources.versions import Versions
 
 MAX_ITERATIONS = 1000
-# Labels that a feature nearly decides leave the loss very flat around its optimum.
-TOLERANCE = 1e-10
 
 _MODEL_CLASSES = {
     model_class.__name__: model_class
@@ -79,13 +77,13 @@ class Predictor:
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
 
-def logistic(rows: int) -> Estimator:
+def logistic(rows: int, tolerance: float = 1e-6) -> Estimator:
     """Minimises the summed log loss plus half the squared coefficients: an L2 penalty with C = 1.
 
     Spark averages the loss, so its penalty has to shrink with the number of rows.
     """
     return LogisticRegression(
-        regParam=1 / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        regParam=1 / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance
     )
 
 

@@ -90,14 +90,16 @@ class Standardizer:
         features = [*numbers, *map(encoded_name, categories)]
         encoded = materialize(encoded.select(*features))
         medians = fit_medians(encoded, features)
-
-        def moments(name: str) -> Column:
-            spread = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
-            return F.struct(F.avg(name).alias("mean"), spread.alias("spread")).alias(name)
-
-        [found] = fill_missing(encoded, medians).agg(*map(moments, features)).collect()
-        means = {name: found[name].mean or 0.0 for name in features}
-        deviations = {name: found[name].spread or 0.0 for name in features}
+        spread = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(0.0)
+        moments = (
+            fill_missing(encoded, medians)
+            .unpivot([], features, "feature", "value")
+            .groupBy("feature")
+            .agg(F.avg("value"), spread)
+        )
+        means, deviations = dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0)
+        for name, mean, deviation in moments.collect():
+            means[name], deviations[name] = mean, deviation
         return cls(tuple(categories), codes, medians, means, deviations)
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from winback.defaults import CHURN_DAYS, HIGH_VALUE_QUANTILE
 from winback.functions.dates import days_between
 from winback.functions.numbers import decimal_mean, flag, or_zero, total_money
 from winback.functions.risk import at_risk, churned
+from winback.functions.statistics import weighted_count
 from winback.operators.accounts import hazard_scores
 from winback.operators.orders import dated_order_totals, dated_orders
 from winback.operators.quantiles import exact_quantiles
@@ -55,18 +56,20 @@ def analysis_date(customers: DataFrame) -> date | None:
 
 
 def extract_features(cleaned: DataFrame) -> DataFrame:
-    """Recency, frequency, spending and risk flags for each customer of a cleaned extract.
+    """Recency, frequency, spending and risk flags for each customer in ``Cleaning.rows``.
 
     Every extract row counts, so an order weighs as much as it has lines and prices.
     """
+    rows = F.col("variants")
+    profile = ("customer_id", "registration_date", "acquisition_channel", "account_status")
     customers = materialize(
-        cleaned.groupBy("customer_id", "registration_date", "acquisition_channel", "account_status").agg(
+        cleaned.groupBy(*profile).agg(
             F.max("order_date").alias("last_order_date"),
-            total_money("order_value").alias("total_revenue"),
-            decimal_mean("order_value").alias("avg_order_value"),
-            F.count("order_date").alias("order_frequency"),
+            total_money(F.col("order_value") * rows).alias("total_revenue"),
+            decimal_mean("order_value", weight=rows).alias("avg_order_value"),
+            weighted_count("order_date", "variants").alias("order_frequency"),
             F.count_distinct("category").alias("product_diversity"),
-            decimal_mean("discount_percentage", places=4).alias("discount"),
+            decimal_mean("discount_percentage", places=4, weight=rows).alias("discount"),
         )
     )
     today = analysis_date(customers)

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.functions.numbers import or_zero, percentage
-from winback.functions.shapes import as_rows, first_match
+from winback.functions.shapes import first_match
 from winback.operators.quantiles import exact_quantiles
+from winback.runtime import local_frame
 from winback.sources.scratch import materialize
 
 # An order value above this multiple of this quantile is taken for a data error.
@@ -31,51 +31,44 @@ class Cleaning:
     """The outcome of cleaning an extract.
 
     Attributes:
-        graded: The extract's distinct rows, each with its number of ``copies`` and the rule that
-            it is ``removed_by``, which is null for a row that stays.
+        graded: The counted extract, with the rule that each row is ``removed_by``, or null.
     """
 
     graded: DataFrame
 
     @property
     def rows(self) -> DataFrame:
-        """The rows that pass every rule."""
+        """The rows that pass every rule. Each stands for ``variants`` distinct extract rows."""
         return self.graded.where(F.col("removed_by").isNull()).drop("copies", "removed_by")
 
-    @property
     def audit(self) -> DataFrame:
         """One row per rule: how many rows it removed, and how many were left after it."""
-        counts = self.graded.agg(
-            or_zero(F.sum("copies")).alias("total"),
-            or_zero(F.sum(F.col("copies") - 1)).alias(RULES[0]),
-            *(F.count_if(F.col("removed_by") == rule).alias(rule) for rule in RULES[1:]),
-        )
-        return counts.select(
-            as_rows(
-                {
-                    "step": step,
-                    "rule_name": rule,
-                    "rows_removed": F.col(rule),
-                    "rows_left": F.col("total") - sum(map(F.col, RULES[:step])),
-                    "removed_pct": percentage(rule, "total"),
-                }
-                for step, rule in enumerate(RULES, start=1)
-            )
+        counts = self.graded.groupBy("removed_by").agg(F.sum("copies"), F.sum("variants")).collect()
+        total = sum(copies for _, copies, _ in counts)
+        removed = {rule: variants for rule, _, variants in counts}
+        removed["duplicate_row"] = total - sum(removed.values())
+        steps, left = [], total
+        for step, rule in enumerate(RULES, start=1):
+            count = removed.get(rule, 0)
+            left -= count
+            steps.append((step, rule, count, left, 100 * count / total if total else None))
+        return local_frame(
+            self.graded.sparkSession,
+            steps,
+            "step int, rule_name string, rows_removed bigint, rows_left bigint, removed_pct double",
         )
 
 
-def clean_extract(extract: DataFrame, keep: Sequence[str] | None = None) -> Cleaning:
-    """Apply ``RULES`` to an extract, reading it once.
+def clean_extract(counted: DataFrame, keep: Sequence[str] | None = None) -> Cleaning:
+    """Apply ``RULES`` to a counted extract (see ``operators.extract``), reading it once.
 
-    Rows are compared in all their columns, but only those in ``keep`` are carried on; it must
-    include ``order_value``. A missing quantity or unit price is no reason to remove a row.
+    ``keep`` narrows the columns that are carried on; it must include ``order_value``. A missing
+    quantity or unit price is no reason to remove a row.
     """
-    distinct = extract.groupBy(*extract.columns).agg(F.count("*").alias("copies"))
-    graded = materialize(
-        distinct.select(*(keep or extract.columns), "copies", _impossible().alias("removed_by"))
-    )
+    columns = [*keep, "copies", "variants"] if keep else counted.columns
+    graded = materialize(counted.select(*columns, _impossible().alias("removed_by")))
     plausible = graded.where(F.col("removed_by").isNull())
-    [quantile] = exact_quantiles(plausible, "order_value", [OUTLIER_QUANTILE])
+    [quantile] = exact_quantiles(plausible, "order_value", [OUTLIER_QUANTILE], weight="variants")
     cap = None if quantile is None else OUTLIER_FACTOR * quantile
     extreme = F.when(F.col("order_value") > cap, "extreme_order_value")
     return Cleaning(graded.withColumn("removed_by", F.coalesce("removed_by", extreme)))

@@ -10,33 +10,108 @@ from pyspark.sql import functions as F
 
 from winback.operators.joins import childless_keys, union_all
 from winback.operators.prices import attach_price_in_effect
+from winback.operators.skew import find_hot_keys
+from winback.runtime import spread_if_narrow
 from winback.sources.schemas import EXTRACT_COLUMNS
+from winback.sources.scratch import materialize
 from winback.sources.shop import Shop
 
+_ORDER = ("order_id", "customer_id", "order_date", "order_value", "order_status", "promotion_id")
+_LINE = ("order_id", "quantity", "unit_price")
+_PRODUCT = ("category", "price_tier", "base_price")
+_PRICE = ("effective_date", "price", "pricing_strategy", "price_end_date")
+
 
 def build_extract(shop: Shop) -> DataFrame:
     """Every customer with each order line, once per price that the line's product has ever had.
 
     Nothing is cleaned, and a row stays with nulls where a join finds no match.
     """
-    prices = shop.pricing.withColumnRenamed("end_date", "price_end_date")
-    return _customer_lines(shop).join(prices, "product_id", "left").select(*EXTRACT_COLUMNS)
+    return _unpriced(shop).join(_prices(shop), "product_id", "left").select(*EXTRACT_COLUMNS)
 
 
 def build_extract_asof(shop: Shop) -> DataFrame:
     """Like ``build_extract``, but each line has only the price in effect on its order's date."""
-    return attach_price_in_effect(_customer_lines(shop), shop.pricing).select(*EXTRACT_COLUMNS)
+    return attach_price_in_effect(_unpriced(shop), shop.pricing).select(*EXTRACT_COLUMNS)
+
+
+def count_copies(extract: DataFrame) -> DataFrame:
+    """A *counted extract*: each row stands for ``copies`` rows, of which ``variants`` differ.
+
+    Here these are simply the distinct rows, each one variant.
+    """
+    counted = extract.groupBy(*extract.columns).agg(F.count("*").alias("copies"))
+    return counted.withColumn("variants", F.lit(1))
 
 
-def _customer_lines(shop: Shop) -> DataFrame:
+def build_counted_extract(shop: Shop) -> DataFrame:
+    """A counted extract without the price columns, built without ever multiplying a row.
+
+    Jobs that only aggregate the extract get the same results from about one row per order line,
+    however many prices a product has had and however often an order was delivered.
+    """
+    bundled = shop.order_items.join(materialize(_price_bundles(shop)), "product_id", "left")
+    lines = (
+        bundled.fillna(1, ["variants", "prices"])
+        .groupBy(*_LINE, *_PRODUCT, "owner", *_PRICE, "variants")
+        .agg(F.sum("prices").alias("line_rows"))
+    )
+    orders = shop.orders.groupBy(*_ORDER).agg(F.count("*").alias("order_rows"))
+    rows = _join_customers(shop, orders, lines).fillna(1, ["variants", "line_rows", "order_rows"])
+    return rows.select(
+        *(name for name in EXTRACT_COLUMNS if name not in _PRICE),
+        (F.col("order_rows") * F.col("line_rows")).alias("copies"),
+        "variants",
+    )
+
+
+def _prices(shop: Shop) -> DataFrame:
+    return shop.pricing.withColumnRenamed("end_date", "price_end_date")
+
+
+def _unpriced(shop: Shop) -> DataFrame:
     """The extract before prices. ``product_id`` is null unless the product is in the catalog."""
-    customers, orders, items, products = shop.customers, shop.orders, shop.order_items, shop.products
-    lines = items.join(products, items.product_id == products.product_id, "left").select(
-        "order_id", "quantity", "unit_price", products.product_id, "category", "price_tier", "base_price"
+    items = shop.order_items.withColumnRenamed("product_id", "ordered_product")
+    lines = items.join(shop.products, F.col("ordered_product") == F.col("product_id"), "left")
+    return spread_if_narrow(_join_customers(shop, shop.orders, lines), source=items)
+
+
+def _join_customers(shop: Shop, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers left joined with orders, promotions and lines, by joins that Spark can split."""
+    customers = shop.customers
+    placed = orders.join(shop.promotions, "promotion_id", "left").join(customers, "customer_id")
+    if find_hot_keys(shop.order_items, ["order_id"]).matches is None:
+        order_lines = placed.join(lines, "order_id", "left")
+    else:
+        no_lines = childless_keys(shop.orders, shop.order_items, "order_id")
+        order_lines = placed.join(union_all([lines, no_lines]), "order_id")
+    buyers = shop.orders.select("customer_id").distinct()
+    rows = union_all([order_lines, customers.join(buyers, "customer_id", "left_anti")])
+    return rows.withColumnRenamed("end_date", "promotion_end_date")
+
+
+def _price_bundles(shop: Shop) -> DataFrame:
+    """Each product's ``prices`` and their distinct ``variants``, as a rule in a single row.
+
+    The extract has no product id, so two products can give equal rows if they agree in all that it
+    shows of them and of a price. Such shared prices keep rows of their own, with their values, for
+    a grouping to unite. All others are bundled under their ``owner``. A null count stands for 1.
+    """
+    products = shop.products.select("product_id", *_PRODUCT)
+    offer = F.struct(*_PRODUCT, *_PRICE).alias("offer")
+    offers = _prices(shop).join(products, "product_id").select("product_id", offer)
+    holders = materialize(
+        offers.groupBy("offer").agg(
+            F.when(F.min("product_id") == F.max("product_id"), F.min("product_id")).alias("owner"),
+            F.count("*").alias("prices"),
+        )
     )
-    promotions = shop.promotions.withColumnRenamed("end_date", "promotion_end_date")
-    order_lines = orders.join(promotions, "promotion_id", "left").join(
-        union_all([lines, childless_keys(orders, items, "order_id")]), "order_id"
+    owned = (
+        holders.where(F.col("owner").isNotNull())
+        .groupBy("owner")
+        .agg(F.count("*").alias("variants"), F.sum("prices").alias("prices"))
+        .withColumn("product_id", F.col("owner"))
     )
-    padded = union_all([order_lines, childless_keys(customers, orders, "customer_id")])
-    return padded.join(customers, "customer_id")
+    shared = offers.join(holders.where(F.col("owner").isNull()), "offer")
+    bundles = union_all([owned, shared.select("product_id", *(f"offer.{name}" for name in _PRICE))])
+    return products.join(bundles, "product_id", "left")

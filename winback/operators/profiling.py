@@ -32,20 +32,15 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def missing_values(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The kind of each column and its nulls, in one scan. ``weight`` is how often a row counts."""
+    fields = [field for field in rows.schema if field.name != weight]
     copies = F.col(weight) if weight else F.lit(1)
-    nulls = [or_zero(F.sum(F.when(F.col(name).isNull(), copies))) for name in rows.columns]
-    counts = rows.agg(F.sum(copies).alias("total"), F.array(*nulls).alias("nulls"))
+    nulls = F.array(*(F.sum(F.when(F.isnull(field.name), copies)) for field in fields))
+    counts = rows.agg(F.sum(copies).alias("total"), F.posexplode(nulls).alias("index", "nulls"))
     return counts.select(
-        as_rows(
-            {
-                "column_name": field.name,
-                "column_kind": column_kind(field.dataType),
-                "null_count": F.col("nulls")[index],
-                "null_pct": percentage(F.col("nulls")[index], "total"),
-            }
-            for index, field in enumerate(rows.schema)
-            if field.name != weight
-        )
+        F.get(F.lit([field.name for field in fields]), "index").alias("column_name"),
+        F.get(F.lit([column_kind(field.dataType) for field in fields]), "index").alias("column_kind"),
+        or_zero("nulls").alias("null_count"),
+        percentage(or_zero("nulls"), "total").alias("null_pct"),
     )
 
 
@@ -54,7 +49,7 @@ def table_size(rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.count("*").alias("num_rows"),
         F.lit(len(rows.columns)).cast("bigint").alias("num_columns"),
-        sum(F.count_if(F.col(name).isNull()) for name in rows.columns).alias("null_cells"),
+        sum(F.count_if(F.isnull(name)) for name in rows.columns).alias("null_cells"),
     )
 
 

@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winback.functions.numbers import ratio
+
 # The first pass knows no bounds and uses a logarithmic scale, with this many buckets per factor e.
 LOG_BUCKETS = 128
 # Later passes cut a bucket into this many equal parts.
@@ -86,32 +88,30 @@ def exact_quantiles_of(
 def _count_buckets(
     rows: DataFrame, measures: Mapping[str, Column], spans: Sequence[_Span], weight: str | None
 ) -> dict[_Span, _Histogram]:
-    placements = F.array(*(_place(measures[span.measure], span) for span in spans))
-    buckets = (
-        rows.select(
-            F.posexplode(placements).alias("span", "placed"),
-            (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        )
-        .where(F.col("placed").isNotNull())
-        .groupBy("span", "placed.bucket")
-        .agg(F.min("placed.value"), F.max("placed.value"), F.sum("weight"))
+    """One pass: cut each span into buckets, whose number never falls as the value rises."""
+    values = rows.select(
+        F.posexplode(F.array(*(measures[span.measure] for span in spans))).alias("span", "value"),
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
     )
-    histograms = defaultdict(list)
-    for index, _, low, high, size in sorted(buckets.collect()):
-        histograms[spans[index]].append((_Span(spans[index].measure, low, high), size))
-    return histograms
-
-
-def _place(value: Column, span: _Span) -> Column:
-    """The value with its bucket number, which never falls as it rises; null outside the span."""
-    if span.low is None:
+    value = F.col("value")
+    if spans[0].low is None:
         number = value.cast("double")
         inside = value.isNotNull() & ~F.isnan(number)
         scaled = F.signum(number) * F.log1p(F.abs(number)) * LOG_BUCKETS
     else:
-        inside = value.between(span.low, span.high)
-        scaled = (value - span.low).cast("double") / float(span.high - span.low) * LINEAR_BUCKETS
-    return F.when(inside, F.struct(F.floor(scaled).alias("bucket"), value.alias("value")))
+        low = F.get(F.lit([span.low for span in spans]), "span")
+        high = F.get(F.lit([span.high for span in spans]), "span")
+        inside = value.between(low, high)
+        scaled = ratio(value - low, high - low) * LINEAR_BUCKETS
+    buckets = (
+        values.where(inside)
+        .groupBy("span", F.floor(scaled))
+        .agg(F.min(value), F.max(value), F.sum("weight"))
+    )
+    histograms = defaultdict(list)
+    for index, _, least, greatest, size in sorted(buckets.collect()):
+        histograms[spans[index]].append((_Span(spans[index].measure, least, greatest), size))
+    return histograms
 
 
 def _find_rank(histogram: _Histogram, rank: int) -> tuple[_Span, int]:

@@ -40,6 +40,12 @@ class HotKeys:
     rows_per_task: int
     tasks: int
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows of hot keys, which no order could tell apart; shuffle no others."""
+        if self.matches is None:
+            return rows
+        return rows.where(~self.matches).unionByName(rows.where(self.matches).distinct())
+
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int | None = None) -> HotKeys:
     """Estimate which keys hold ``min_rows`` rows or more, as Spark does for range partitions.

@@ -58,13 +58,12 @@ def views_without_visit(views: DataFrame, sessions: DataFrame) -> DataFrame:
             ]
         ),
     )
-    timeline = union_all(
-        [marks, views.select("session_id", customer, F.col("view_timestamp").alias("at"), "view_id")]
-    )
-    is_mark = F.col("view_id").isNull()
+    moments = views.select("session_id", customer, F.col("view_timestamp").alias("at"), "view_id")
+    timeline, is_mark = union_all([marks, moments]), F.col("view_id").isNull()
+    hot = find_hot_keys(timeline, ["session_id"])
     passed = in_sequence(
-        timeline.distinct(),
-        find_hot_keys(timeline, ["session_id"]),
+        hot.thin_copies(timeline),
+        hot,
         ["customer_id", "at", "view_id", "ends"],
         running={"mark": running_max(F.when(is_mark, F.struct(customer, "ends")))},
     )
@@ -76,6 +75,9 @@ def views_without_visit(views: DataFrame, sessions: DataFrame) -> DataFrame:
             (F.col("mark.ends") < clock_micros("at"), "after_end"),
         ]
     )
-    return passed.where(~is_mark & reason.isNotNull()).select(
-        "view_id", "session_id", customer, F.col("at").alias("view_timestamp"), reason.alias("reason")
+    return (
+        passed.withColumns({"view_timestamp": F.col("at"), "reason": reason})
+        .where(~is_mark & F.col("reason").isNotNull())
+        .select("view_id", "session_id", customer, "view_timestamp", "reason")
+        .distinct()
     )

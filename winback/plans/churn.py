@@ -10,20 +10,20 @@ from winback.models.splits import stratified_split
 from winback.operators import accounts, churn
 from winback.operators.cleaning import clean_extract
 from winback.operators.engagement import with_engagement
-from winback.operators.extract import build_extract
+from winback.operators.extract import build_counted_extract
 from winback.sources.scratch import output_path
 from winback.sources.shop import Shop
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer of the cleaned extract recency, frequency, spending and risk flags."""
-    extract = build_extract(Shop.from_folder(spark, data_dir))
+    extract = build_counted_extract(Shop.from_folder(spark, data_dir))
     return churn.extract_features(clean_extract(extract, keep=churn.FEATURE_INPUTS).rows)
 
 
 def churn_labels(spark: SparkSession, data_dir: str, *, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Label each customer as churned after ``churn_days`` without an order, and give the rate."""
-    extract = build_extract(Shop.from_folder(spark, data_dir))
+    extract = build_counted_extract(Shop.from_folder(spark, data_dir))
     return churn.extract_labels(clean_extract(extract, keep=churn.LABEL_INPUTS).rows, churn_days)
 
 

@@ -16,6 +16,7 @@ from winback.models.predictor import Predictor, save_predictors
 from winback.models.splits import held_out_rows, random_split, stratified_split, training_rows
 from winback.operators import churn, early_warning, engagement, profiling
 from winback.operators.cleaning import clean_extract
+from winback.operators.extract import count_copies
 from winback.operators.joins import union_all
 from winback.plans.churn import churn_features
 from winback.plans.extract import export_extract
@@ -44,7 +45,7 @@ def run_churn_baseline(spark: SparkSession, extract_path: str, seed: int = SEED)
 
     Raises ``ExtractError`` if the extract is missing or unreadable.
     """
-    cleaning = clean_extract(read_extract_csv(spark, extract_path))
+    cleaning = clean_extract(count_copies(read_extract_csv(spark, extract_path)))
     features = churn.extract_features(cleaning.rows)
     customers = stratified_split(churn.with_churn_label(features), "churned", seed)
     model = ChurnBaseline.train(customers, training_rows(customers))
@@ -55,7 +56,7 @@ def run_churn_baseline(spark: SparkSession, extract_path: str, seed: int = SEED)
     reports = report(
         {
             "missing values": profiling.missing_values(uncleaned, weight="copies"),
-            "rows removed": cleaning.audit,
+            "rows removed": cleaning.audit(),
             "class balance": profiling.value_counts(predictions, "churned"),
             "test ROC AUC": metrics.roc_auc(tested, {"baseline": F.col(PROBABILITY)}),
             "test classification": metrics.classification_report(tested, PROBABILITY),

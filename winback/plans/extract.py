@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import profiling
 from winback.operators.cleaning import clean_extract
-from winback.operators.extract import build_extract, build_extract_asof
+from winback.operators.extract import (
+    build_counted_extract,
+    build_extract,
+    build_extract_asof,
+    count_copies,
+)
 from winback.reporting import report
 from winback.sources.csv_files import read_extract_csv, write_csv
 from winback.sources.scratch import output_path
@@ -57,10 +62,11 @@ def master_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract of duplicate rows, missing or impossible amounts and extreme values."""
-    return clean_extract(build_extract(Shop.from_folder(spark, data_dir))).rows
+    distinct = count_copies(build_extract(Shop.from_folder(spark, data_dir)))
+    return clean_extract(distinct).rows.drop("variants")
 
 
 def master_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row that cleaning removes from the extract, rule by rule."""
-    extract = build_extract(Shop.from_folder(spark, data_dir))
-    return clean_extract(extract, keep=["order_value"]).audit
+    extract = build_counted_extract(Shop.from_folder(spark, data_dir))
+    return clean_extract(extract, keep=["order_value"]).audit()

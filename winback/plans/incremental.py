@@ -180,13 +180,16 @@ def merge_order_totals(table: KeyedTable, feed: DataFrame, batch: Batch) -> None
 
     A repeated order carries the day of its first delivery, so no order falls in two batches.
     """
-    merged = set(table.progress().get("merged_days", []))
-    days = [day for day in batch.days() if day.isoformat() not in merged]
-    if not days:
+    merged = table.progress().get("merged_days", [])
+    first, last = batch.first.isoformat(), batch.last.isoformat()
+    if any(start <= first and last <= end for start, end in merged):
         return
-    added = orders.order_totals(feed.where(batch.contains & F.col(BATCH_DATE).isin(days)))
-    totals = orders.add_totals(table.read(), added)
-    table.upsert(totals, merged_days=sorted(merged | {day.isoformat() for day in days}))
+    unmerged = feed.where(batch.contains)
+    for start, end in merged:
+        if start <= last and first <= end:
+            unmerged = unmerged.where(~F.col(BATCH_DATE).between(start, end))
+    totals = orders.add_totals(table.read(), orders.order_totals(unmerged))
+    table.upsert(totals, merged_days=[*merged, (first, last)])
 
 
 def customer_order_totals_refresh(

@@ -35,6 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_if_narrow(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores if their ``source`` table is read by fewer tasks than that.
+
+    A small file can grow into a lot of work. A large table is split well enough as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source.rdd.getNumPartitions() < cores else rows
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

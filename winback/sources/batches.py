@@ -34,10 +34,6 @@ class Batch:
         """Whether a row belongs to the batch."""
         return F.col(self.column).between(self.first, self.last)
 
-    def days(self) -> list[date]:
-        """Each day of a batch of dates."""
-        return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]
-
 
 def cut_batches(feed: DataFrame, column: str, count: int) -> list[Batch]:
     """Cut the range of ``column`` into ``count`` equal runs, or fewer if it has too few values."""

@@ -1,6 +1,6 @@
-"""An append-only Parquet table, partitioned by the month in which its rows happened."""
+"""Append-only Parquet tables, partitioned by the month in which their rows happened."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -15,6 +15,9 @@ from winback.sources.schemas import TableSpec, to_ddl
 
 # The partition column of every stored table. It is part of the layout, not of the data.
 PARTITION = "partition_date"
+STREAM_BATCH = "stream_batch"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def laid_out(rows: DataFrame, partition: Column | None, cluster_by: Sequence[str]) -> DataFrame:
@@ -33,7 +36,7 @@ class DatedTable:
     """A table that holds each record once, however often it is offered.
 
     Copies of a record share its date. Finding out what is new therefore reads only the key
-    columns of the months that the offered rows fall in, not the whole table.
+    columns of the months that the offered rows fall in; other months are not even listed.
     """
 
     spark: SparkSession
@@ -49,34 +52,60 @@ class DatedTable:
         columns = {**spec.columns, **extra}
         return cls(spark, path, columns, spec.key, spec.date_column, spec.cluster_by)
 
-    def read(self, months: Column | None = None) -> DataFrame:
-        """The stored rows; ``months``, a condition on ``PARTITION``, skips whole folders."""
-        if not files.exists(self.spark, self.path):
+    def read(self, wanted: Callable[[date | None], bool] = lambda month: True) -> DataFrame:
+        """The rows of the ``wanted`` months. A month is its first day, or None for undated rows."""
+        folders = [folder for month, folder in self._folders().items() if wanted(month)]
+        if not folders:
             return local_frame(self.spark, [], to_ddl(self.columns))
-        schema = to_ddl({**self.columns, PARTITION: "date"})
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return (rows if months is None else rows.where(months)).select(*self.columns)
-
-    def missing(self, offered: DataFrame) -> DataFrame:
-        """The distinct offered records that the table does not hold yet."""
-        rows = offered.distinct()
-        if not files.exists(self.spark, self.path):
-            return rows
-        months = offered.select(month_of(self.date_column)).distinct().collect()
-        stored = self.read(_in_months({month for (month,) in months}))
-        same_record = [rows[name].eqNullSafe(stored[name]) for name in self.key]
-        return rows.join(stored, same_record, "left_anti")
+        reader = self.spark.read.schema(to_ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.columns)
+
+    def held_like(self, offered: DataFrame) -> DataFrame:
+        """The stored rows of the months that the ``offered`` rows fall in."""
+        months = offered.select(month_of(self.date_column)).distinct()
+        wanted = {month for (month,) in months.collect()} if self._folders() else set()
+        return self.read(wanted.__contains__)
+
+    def missing(self, offered: DataFrame, held: DataFrame | None = None) -> DataFrame:
+        """The distinct offered records that are not among ``held``; by default, not stored."""
+        rows, held = offered.distinct(), self.held_like(offered) if held is None else held
+        return rows.join(held, [rows[name].eqNullSafe(held[name]) for name in self.key], "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        arranged = laid_out(rows.select(*self.columns), month_of(self.date_column), self.cluster_by)
-        arranged.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        self._arranged(rows).write.mode("append").partitionBy(PARTITION).parquet(self.path)
 
     def append_missing(self, offered: DataFrame) -> None:
         """Store those of the offered records that the table lacks. Safe to repeat after a stop."""
         self.append(self.missing(offered.select(*self.columns)))
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return laid_out(rows.select(*self.columns), month_of(self.date_column), self.cluster_by)
+
+    def _folders(self) -> dict[date | None, str]:
+        folders = {}
+        for name in files.list_names(self.spark, self.path):
+            column, _, value = name.partition("=")
+            if column == PARTITION:
+                month = None if value == _NULL_PARTITION else date.fromisoformat(value)
+                folders[month] = files.join(self.path, name)
+        return folders
+
+
+class StreamTable(DatedTable):
+    """A dated table whose rows carry the ``STREAM_BATCH`` that stored them, in folders of its own.
+
+    A batch that is run again replaces what its first attempt wrote. That lets one batch write
+    several tables, and tell its own rows from earlier ones, wherever that attempt stopped.
+    """
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the content of a batch."""
+        writer = self._arranged(rows.withColumn(STREAM_BATCH, F.lit(batch_id))).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PARTITION, STREAM_BATCH).parquet(self.path)
 
-def _in_months(months: Collection[date | None]) -> Column:
-    dated = F.col(PARTITION).isin([month for month in months if month is not None])
-    return dated | F.col(PARTITION).isNull() if None in months else dated
+    def write_new(self, offered: DataFrame, batch_id: int) -> None:
+        """Make the offered records that no earlier batch has stored the content of a batch."""
+        earlier = self.held_like(offered).where(F.col(STREAM_BATCH) < batch_id)
+        self.write_batch(self.missing(offered, earlier), batch_id)

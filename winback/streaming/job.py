@@ -1,6 +1,7 @@
 """What the streaming jobs share: their folders, and how they are started and replayed."""
 
 from abc import ABC, abstractmethod
+from itertools import zip_longest
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -80,10 +81,9 @@ class StreamJob(ABC):
     def replay(self, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Feed the shop's whole tables through the stream, restarting it for each delivery."""
         parts = map_concurrently(self.spark, lambda feed: self._cut(feed, deliveries), self.feeds)
-        while any(parts):
-            for feed, waiting in zip(self.feeds, parts):
-                if waiting:
-                    self.deliver(feed, waiting.pop(0))
+        for delivery in zip_longest(*parts):
+            due = [(feed, rows) for feed, rows in zip(self.feeds, delivery) if rows is not None]
+            map_concurrently(self.spark, lambda part: self.deliver(*part), due)
             self.drain()
 
     @classmethod

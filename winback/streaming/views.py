@@ -10,7 +10,7 @@ from winback.operators import visits
 from winback.operators.coercion import drop_internal_columns
 from winback.operators.joins import union_all
 from winback.runtime import map_concurrently
-from winback.sources.dated_table import PARTITION, DatedTable
+from winback.sources.dated_table import STREAM_BATCH, DatedTable, StreamTable
 from winback.sources.schemas import SESSIONS, VIEWS
 from winback.sources.shop import Shop
 from winback.streaming.job import StreamJob
@@ -42,8 +42,8 @@ class ViewsIngest(StreamJob):
 class SessionViews(StreamJob):
     """Matches views with visits, whichever of the two arrives first.
 
-    Both are kept, and what arrives is joined with what is kept of the other. Visits are filed
-    under the month in which they end, so that a view never has to look at months before its own.
+    Both are kept, once each, and a batch adds the matches in which either side is new. Visits are
+    filed under the month in which they end, so nothing matches across months before a batch's first.
     """
 
     name = "session_views"
@@ -51,51 +51,37 @@ class SessionViews(StreamJob):
 
     def __init__(self, shop: Shop, stream_dir: str) -> None:
         super().__init__(shop, stream_dir)
+
+        def table(name: str, columns: dict, key: tuple[str, ...], dated_by: str) -> StreamTable:
+            columns = {**columns, STREAM_BATCH: "bigint"}
+            return StreamTable(self.spark, self.path(name), columns, key, dated_by)
+
         # Visits that share an id differ in some other column, so all columns identify a visit.
-        visit, by_session = tuple(SESSIONS.columns), ("session_id",)
-        self.views = DatedTable.for_spec(self.spark, self.path("views"), VIEWS)
-        self.visits = DatedTable(
-            self.spark,
-            self.path("visits"),
-            {**SESSIONS.columns, "last_day": "date"},
-            key=visit,
-            date_column="last_day",
-            cluster_by=by_session,
-        )
-        self.matches = DatedTable(
-            self.spark,
-            self.path("matches"),
-            {**VIEWS.columns, **SESSIONS.columns},
-            key=("view_id", *visit),
-            date_column="view_timestamp",
-            cluster_by=by_session,
-        )
+        visit, matched = tuple(SESSIONS.columns), {**VIEWS.columns, **SESSIONS.columns}
+        self.views = table("views", dict(VIEWS.columns), VIEWS.key, "view_timestamp")
+        self.visits = table("visits", {**SESSIONS.columns, "last_day": "date"}, visit, "last_day")
+        self.matches = table("matches", matched, (*VIEWS.key, *visit), "view_timestamp")
 
     def transform(self, *arriving: DataFrame) -> DataFrame:
         return union_all(arriving)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        [[since]] = batch.agg(F.min(month_of(F.coalesce("view_timestamp", "session_start")))).collect()
+        if since is None:
+            return
         is_view = F.col("view_id").isNotNull()
-        views = batch.where(is_view).select(*VIEWS.columns)
-        sessions = _with_last_day(batch.where(~is_view).select(*SESSIONS.columns))
-        arrived = [(self.views, views), (self.visits, sessions)]
-        map_concurrently(self.spark, lambda part: part[0].append_missing(part[1]), arrived)
-
-        [[first_view, first_visit]] = batch.agg(
-            month_of(F.min("view_timestamp")), month_of(F.min("session_start"))
-        ).collect()
-        kept_views = self.views.read(F.col(PARTITION) >= first_visit)
-        kept_visits = self.visits.read(F.col(PARTITION) >= first_view)
-        matches = union_all(
-            [
-                visits.views_with_visits(views.distinct(), kept_visits),
-                visits.views_with_visits(kept_views, sessions.distinct()),
-            ]
-        ).persist()
-        try:
-            self.matches.append_missing(matches)
-        finally:
-            matches.unpersist()
+        arrived = [
+            (self.views, batch.where(is_view).select(*VIEWS.columns)),
+            (self.visits, _with_last_day(batch.where(~is_view).select(*SESSIONS.columns))),
+        ]
+        map_concurrently(self.spark, lambda part: part[0].write_new(part[1], batch_id), arrived)
+
+        def recent(table: StreamTable, batch_column: str) -> DataFrame:
+            rows = table.read(lambda month: month is not None and month >= since)
+            return rows.withColumnRenamed(STREAM_BATCH, batch_column)
+
+        pairs = visits.views_with_visits(recent(self.views, "viewed"), recent(self.visits, "visited"))
+        self.matches.write_batch(pairs.where(F.greatest("viewed", "visited") == batch_id), batch_id)
 
     def read(self) -> DataFrame:
         return self.matches.read().select(
