@@ -11,10 +11,13 @@ from tests.support import days_ago
 
 CUSTOMERS, PRODUCTS, PROMOTIONS, ORDERS, SESSIONS = 70, 14, 8, 330, 120
 
-AGES = (-3, 0, 1, 7, 8, 29, 30, 31, 38, 59, 60, 61, 89, 90, 91, 92, 97, 179, 180, 181, 269, 270, 365)
-AGES += (366, 455, 456, 457, 546, 730, 731, 822)
+AGES = (-3, 0, 1, 7, 8, 29, 30, 31, 38, 59, 60, 61, 89, 90, 91, 92, 97, 179, 180, 181, 269, 270)
+AGES += (365, 366, 455, 456, 457, 546, 730, 731, 822)
 AMOUNTS = (None, "0.00", "-0.01", "-40.05", "0.05", "10.00", "10.01", "19.99", "100.00", "115.00")
-TEXTS = ("plain", "a,b", 'say "hi"', "back\\slash", "end\\", "two\nlines", " padded ", "naïve 🌿", "#1")
+TEXTS = ("plain", "a,b", 'say "hi"', "back\\slash", "end\\", "two\nlines", " padded ", "naïve 🌿")
+TEXTS += ("#1",)
+ORDER_STATUSES = ("delivered", "shipped", "processing") * 3 + ("failed", " shipped")
+DURATIONS = (-5, 0, 30, 30, 60, 4000)
 RETURN_DATES = (None, "", "soon", "2023-02-30", "14/03/2024", "2024-1-5", "2024-01-05T10:00:00")
 RETURN_DATES += ("2024-01-05 25:00:00", " 2023-05-17 ", "2024-02-29 23:59:59", "2024-05-02")
 REFUNDS = (None, "", "pending", "18,40", "$9.50", "1e3", ".5", "5.", "999999.995", "999999.994")
@@ -96,7 +99,7 @@ class _Maker:
             "customer_id": None if number % 37 == 0 else self.key(CUSTOMERS),
             "order_date": None if number % 23 == 0 else self.day(),
             "order_value": "99999999.99" if number == ORDERS - 1 else self.any(*AMOUNTS),
-            "order_status": self.any(*["delivered", "shipped", "processing"] * 3, "failed", " shipped"),
+            "order_status": self.any(*ORDER_STATUSES),
             "payment_method": self.any("wallet", "Wallet", "card"),
             "shipping_method": "standard",
             "discount_applied": self.any(None, "0.00", "2.50"),
@@ -164,14 +167,15 @@ class _Maker:
             "session_id": "visit-0" if shared else f"visit-{number // 2}",
             "customer_id": self.any(1, 1, 2) if shared else self.key(CUSTOMERS),
             "session_start": self.moment(),
-            "session_duration_minutes": 10**15 if number == 50 else self.any(-5, 0, 30, 30, 60, 4000),
+            "session_duration_minutes": 10**15 if number == 50 else self.any(*DURATIONS),
             "pages_viewed": self.any(1, 2),
             "device_type": self.any("mobile", "desktop"),
             "referrer_source": self.any(None, "", *TEXTS),
         }
 
     def view(self, number, session):
-        offset = timedelta(minutes=self.any(0, 10, 30, 60, 3000), microseconds=self.any(-1, 0, 0, 1))
+        minutes = self.any(0, 10, 30, 60, 3000)
+        offset = timedelta(minutes=minutes, microseconds=self.any(-1, 0, 0, 1))
         return {
             "view_id": f"view-{number}",
             "customer_id": session["customer_id"] if number % 9 else self.key(CUSTOMERS),

@@ -43,11 +43,6 @@ def sample_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
-def tiny_shop(sample_root):
-    return str(sample_root / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def small_shop(sample_root):
     return str(sample_root / "sf0.01")

@@ -1,7 +1,8 @@
 """Building small shops, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -105,6 +106,13 @@ def assert_same_table(actual, expected):
         assert all(map(_same_value, found, wanted)), f"{found} is not {wanted}"
 
 
+def plan_of(result):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def brute_force_auc(labels, scores):
     """The share of all pairs of a positive and a negative in which the positive scores higher."""
     labels, scores = pd.Series(labels).to_numpy(), pd.Series(scores).to_numpy()

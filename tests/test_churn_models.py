@@ -38,7 +38,8 @@ def newton_fit(inputs, labels):
 
 @pytest.fixture(scope="module")
 def baseline(spark, small_shop):
-    return churn_models.run_churn_baseline(spark, export_extract(Shop.from_folder(spark, small_shop)))
+    extract_path = export_extract(Shop.from_folder(spark, small_shop))
+    return churn_models.run_churn_baseline(spark, extract_path)
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop"])
@@ -93,7 +94,7 @@ def test_a_saved_baseline_scores_as_before(spark, baseline, tmp_path):
 
 
 def test_with_one_class_the_baseline_predicts_that_class(spark, tmp_path):
-    orders = records("order_id customer_id order_date", *((f"{n}", n, days_ago(n)) for n in range(9)))
+    orders = [{"order_id": f"{n}", "customer_id": n, "order_date": days_ago(n)} for n in range(9)]
     customers = [{"customer_id": number} for number in range(9)]
     data_dir = write_shop(tmp_path, customers=customers, customer_orders=orders)
     predictions = churn_models.churn_baseline_training(spark, data_dir)
@@ -139,7 +140,8 @@ def test_splits_follow_the_seed_and_not_the_ids(spark):
 def test_the_split_job_keeps_every_label(spark, awkward_shop):
     labels = run_sql(churn_sql.CHURN_LABELS, awkward_shop).to_pandas()
     split = churn_stratified_split(spark, awkward_shop)
-    assert rows_of(split, "customer_id", "churned") == sorted(zip(labels.customer_id, labels.churned))
+    expected = sorted(zip(labels.customer_id, labels.churned))
+    assert rows_of(split, "customer_id", "churned") == expected
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -154,7 +156,8 @@ def test_roc_auc_equals_counting_all_pairs(spark):
 
 def test_the_forecast_finds_the_churners_of_the_next_quarter(spark, medium_shop):
     found = churn_models.churn_forecast_model(spark, medium_shop).toPandas()
-    snapshot = run_sql(f"FROM ({churn_sql.SNAPSHOT}) JOIN customers USING (customer_id)", medium_shop)
+    statement = f"FROM ({churn_sql.SNAPSHOT}) JOIN customers USING (customer_id)"
+    snapshot = run_sql(statement, medium_shop)
     found = found.merge(snapshot.to_pandas(), on=["customer_id", "churned"], validate="1:1")
     tested = found[found.split == "test"]
     valuable = tested[(tested.customer_segment == "high_value") & (tested.churned == 1)]
@@ -164,6 +167,23 @@ def test_the_forecast_finds_the_churners_of_the_next_quarter(spark, medium_shop)
     assert (valuable.churn_probability > 0.5).mean() >= 0.7
 
 
+def test_revenue_at_risk_holds_up_a_quarter_later(spark, medium_shop):
+    found = churn_models.revenue_at_risk(spark, medium_shop, as_of=CHURN_CUTOFF).toPandas()
+    later = run_sql(
+        f"""
+        SELECT customer_id, coalesce(sum(order_value), 0)::DOUBLE AS spent
+        FROM (SELECT DISTINCT * FROM customer_orders) WHERE order_date > '{CHURN_CUTOFF}'
+        GROUP BY customer_id
+        """,
+        medium_shop,
+    )
+    found = found.merge(later.to_pandas(), how="left")
+    retained = found[found.spent > 0]
+    assert brute_force_auc(found.spent.isna(), found.churn_probability) >= 0.8
+    assert retained.revenue_if_retained.rank().corr(retained.spent.rank()) >= 0.5
+    assert np.allclose(found.revenue_at_risk, found.churn_probability * found.revenue_if_retained)
+
+
 def test_nothing_after_the_cutoff_reaches_a_model_input(spark, awkward_shop):
     shop, cutoffs = Shop.from_folder(spark, awkward_shop), [CHURN_CUTOFF]
 

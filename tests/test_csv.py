@@ -15,9 +15,9 @@ from winback.sources.schemas import CORE_TABLES, EXTRACT_COLUMNS
 from winback.sources.shop import Shop
 
 # Text that is made up to trip a CSV writer or reader.
-HOSTILE_TEXTS = ['"', '""', '","', "\\", '\\"', 'a\\",b', ",", "\n", "a\r\nb", "a\rb", "\r", "end\n"]
-HOSTILE_TEXTS += [" ", "\t", ' "a" ', "#comment", "null", "NaN", "\\N", "﻿mark", "\0", "a\0b"]
-HOSTILE_TEXTS += ["text", " ", "特価 🌿", "long " * 5000, None]
+HOSTILE_TEXTS = ['"', '""', '","', "\\", '\\"', 'a\\",b', ",", "\n", "a\r\nb", "a\rb", "\r", "a\n"]
+HOSTILE_TEXTS += [" ", "\t", ' "a" ', "#comment", "null", "NaN", "\\N", "\ufeffmark", "\0", "a\0b"]
+HOSTILE_TEXTS += ["text", "\u2028", "特価 🌿", "long " * 5000, None]
 
 
 def test_hostile_text_and_extreme_times_come_back_unchanged(spark, tmp_path):
@@ -46,7 +46,14 @@ def test_an_export_replaces_only_its_own_folders(spark, tmp_path):
         data_dir = write_shop(tmp_path / f"{ids[0]}", customers=[{"customer_id": n} for n in ids])
         measured = tables_csv_export(spark, data_dir, output_dir=str(output))
     assert set(rows_of(measured, "table_name", "row_count")) == {("customers", 1)}
-    assert sorted(entry.name for entry in output.iterdir()) == ["customers", "notes.txt"]
+    assert sorted(entry.name for entry in output.glob("[a-z]*")) == ["customers", "notes.txt"]
+
+
+def test_a_folder_that_someone_else_filled_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
 def test_the_extract_reads_back_equal(spark, awkward_shop):

@@ -1,5 +1,7 @@
 """The approximate jobs stay within their error bounds."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ VALUES = {
     "order_value": """
         SELECT any_value(order_value) FROM customer_orders
         WHERE order_value IS NOT NULL GROUP BY order_id""",
-    "customer_value": "SELECT coalesce(sum(purchase_amount), 0) FROM purchases GROUP BY customer_id",
+    "customer_value": """
+        SELECT coalesce(sum(purchase_amount), 0) FROM purchases GROUP BY customer_id""",
 }
 
 EXACT_AUDIENCE = """
@@ -33,7 +36,7 @@ SHOPS = ["medium_shop", "awkward_shop", "empty_shop"]
 def test_estimated_thresholds_are_values_near_the_right_rank(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     estimates = rows_of(approx_value_thresholds(spark, data_dir))
-    assert [row[:2] for row in estimates] == [(m, p) for m in sorted(VALUES) for p in (40, 50, 80, 99)]
+    assert [row[:2] for row in estimates] == list(product(sorted(VALUES), (40, 50, 80, 99)))
     for measure, point, count, estimate in estimates:
         values = run_sql(VALUES[measure], data_dir)[0].to_pylist()
         rank, error = len(values) * point / 100, len(values) / 1000 + 1

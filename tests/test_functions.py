@@ -20,7 +20,7 @@ def evaluate(spark, expression, schema, rows):
 
 @pytest.mark.parametrize("rounding", [ROUND_HALF_UP, ROUND_HALF_EVEN])
 def test_quotients_are_rounded_once(spark, rounding):
-    cases = [(Decimal(cents) / 100, count) for cents in range(-26, 27) for count in (1, 2, 3, 4, 10)]
+    cases = [(Decimal(cents) / 100, n) for cents in range(-26, 27) for n in (1, 2, 3, 4, 10)]
     # A hair below and above half a cent, which rounding in two steps would both take for a half.
     cases += [(Decimal("499999999.99"), 10**11), (Decimal("500000000.01"), 10**11)]
     quotient = rounded_quotient("total", "n", half_even=rounding == ROUND_HALF_EVEN)
@@ -41,7 +41,14 @@ def test_equal_decimal_means_are_equal_doubles(spark):
         (
             "date",
             {" 2024-02-29 ": date(2024, 2, 29), "2023-05-17 23:59:59": date(2023, 5, 17)},
-            ["2023-02-29", "2023", "2023-05-17 24:00:00", "2023-05-17\n", "\t2023-05-17", "0000-01-01"],
+            [
+                "2023",
+                "2023-02-29",
+                "0000-01-01",
+                "2023-05-17 24:00:00",
+                "2023-05-17\n",
+                "\t2023-05-17",
+            ],
         ),
         (
             "decimal(8,2)",

@@ -20,8 +20,8 @@ def events():
     """Rows of id, key and value. Key 1 and the null key each hold a third of them."""
     generator = random.Random(3)
     return [
-        (number, (1, None, generator.randint(2, 60))[number % 3], generator.choice([None, -2, 5, 9]))
-        for number in generator.sample(range(10_000), 450)
+        (n, (1, None, generator.randint(2, 60))[n % 3], generator.choice([None, -2, 5, 9]))
+        for n in generator.sample(range(10_000), 450)
     ]
 
 

@@ -22,7 +22,7 @@ from winback.sources.shop import Shop
     ],
     ids=["views", "statuses", "prices", "totals"],
 )
-def test_running_again_with_other_cuts_changes_nothing(spark, awkward_shop, tmp_path, job, statement):
+def test_a_rerun_with_other_cuts_changes_nothing(spark, awkward_shop, tmp_path, job, statement):
     for batches in (4, 1):
         result = job(spark, awkward_shop, output_dir=str(tmp_path), batches=batches)
         assert_matches_sql(result, statement, awkward_shop)
@@ -36,7 +36,8 @@ def test_a_validated_load_adds_only_new_orders(spark, awkward_shop, tmp_path):
 
 
 def test_overlapping_order_batches_count_each_day_once(spark, awkward_shop):
-    orders, table = Shop.from_folder(spark, awkward_shop).orders, incremental.totals_table(spark, None)
+    orders = Shop.from_folder(spark, awkward_shop).orders
+    table = incremental.totals_table(spark, None)
     middle = cut_batches(orders, schemas.BATCH_DATE, 3)[1]
     for batch in (middle, middle, *reversed(cut_batches(orders, schemas.BATCH_DATE, 2))):
         incremental.merge_order_totals(table, orders, batch)

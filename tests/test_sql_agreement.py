@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from winback.jobs import JOBS
 from winback.plans import (
     churn_sql,
@@ -70,8 +72,10 @@ STATEMENTS = {
     "value_segments": marketing_sql.VALUE_SEGMENTS,
     "segment_profiles": marketing_sql.AUDIENCE_PROFILES,
     "segment_stability": marketing_sql.SEGMENT_MOVES,
+    "rfm_scores": marketing_sql.RFM_SCORES,
     "personalized_messages": marketing_sql.MESSAGES,
     "campaign_targets": marketing_sql.CAMPAIGN_TARGETS,
+    "campaign_mailing_list": marketing_sql.MAILING_LIST,
     "campaign_summary": marketing_sql.CAMPAIGN_SUMMARY,
     "campaign_roi_scenarios": marketing_sql.ROI_SCENARIOS,
     "email_campaign_effectiveness": marketing_sql.CAMPAIGN_FUNNEL,
@@ -88,6 +92,7 @@ STATEMENTS = {
     "status_transitions": retention_sql.STATUS_SPELLS,
     "segment_retention": retention_sql.RETENTION_BY_SEGMENT,
     "monthly_segment_churn": retention_sql.MONTHLY_LOSSES,
+    "cohort_retention": retention_sql.COHORT_ACTIVITY,
     "activity_before_churn": retention_sql.LAST_ORDERS_PROFILE,
     "viewed_then_bought": merchandising_sql.LINES_VIEWED_BEFORE,
     "segment_candidate_products": merchandising_sql.CANDIDATE_PRODUCTS,
@@ -101,6 +106,9 @@ STATEMENTS = {
     "stream_order_quality": order_quality_sql.ORDER_FAULTS_BY_DELIVERY,
 }
 
+# Plan steps that compare all pairs of rows or send rows through Python.
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+
 # The jobs that treat hot keys apart or number rows across partitions.
 SPLITTING_JOBS = (
     "activity_before_churn",
@@ -124,7 +132,9 @@ SPLITTING_JOBS = (
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(spark, request, job, shop):
     data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(JOBS[job](spark, data_dir), STATEMENTS[job], data_dir)
+    result = JOBS[job](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[job], data_dir)
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
 @pytest.mark.usefixtures("as_if_large")

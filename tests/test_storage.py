@@ -109,6 +109,6 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(applicationId="elsewhere", master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "anything")

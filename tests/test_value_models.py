@@ -15,16 +15,20 @@ from winback.operators.purchases import aggregate_customers
 from winback.plans import marketing, value, value_sql
 from winback.sources.shop import Shop
 
+FORECAST_JOBS = (
+    "churn_forecast_model",
+    "revenue_at_risk",
+    "clv_forecast_model",
+    "messaging_uplift_model",
+)
 MODEL_JOBS = (
+    *FORECAST_JOBS,
     "churn_stratified_split",
     "churn_baseline_training",
-    "churn_forecast_model",
     "churn_quarterly_retraining",
     "churn_detection_lead_time",
     "clv_model_training",
     "clv_campaign_run",
-    "clv_forecast_model",
-    "messaging_uplift_model",
 )
 
 
@@ -36,7 +40,8 @@ def model_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def training(spark, medium_shop, model_dir):
     """The three models at full size."""
-    return value.run_value_training(Shop.from_folder(spark, medium_shop).purchases, AS_OF, model_dir)
+    log = Shop.from_folder(spark, medium_shop).purchases
+    return value.run_value_training(log, AS_OF, model_dir)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +99,8 @@ def test_the_campaign_follows_from_its_scores(spark, campaign, model_dir):
     for segment, subject in zip(campaign.segment, campaign.subject):
         assert subject.endswith(TEMPLATES.get(segment, TEMPLATES[DEFAULT_TEMPLATE]).subject)
     history = spark.read.parquet(f"{model_dir}/{marketing.HISTORY_FOLDER}")
-    assert rows_of(history, "total_customers", "targeted_customers") == [(len(worth), targeted.sum())]
+    [recorded] = rows_of(history, "total_customers", "targeted_customers")
+    assert recorded == (len(campaign), targeted.sum())
 
 
 def test_new_buyers_are_filled_with_the_medians_of_training(spark, training, awkward_shop):
@@ -159,7 +165,7 @@ def test_uplift_is_recovered_although_messages_went_to_the_idle(spark):
 
     revenue = bought * generator.lognormal(3, 0.5, size)
     examples = spark.createDataFrame(
-        pd.DataFrame({"signal_idle": idle, "treated": treated.astype(int), "later_revenue": revenue})
+        pd.DataFrame({"signal_idle": idle, "treated": treated * 1, "later_revenue": revenue})
     )
     model = UpliftModel.train(examples)
     scored, planted = model.score(examples).toPandas(), (chances[1] - chances[0]).mean()
@@ -169,7 +175,7 @@ def test_uplift_is_recovered_although_messages_went_to_the_idle(spark):
     assert worthwhile.observed_uplift == pytest.approx(planted, abs=0.03)
 
 
-@pytest.mark.parametrize("job", ["clv_forecast_model", "churn_forecast_model", "messaging_uplift_model"])
+@pytest.mark.parametrize("job", FORECAST_JOBS)
 def test_forecasts_have_no_gaps_on_awkward_rows(spark, awkward_shop, job):
     found = JOBS[job](spark, awkward_shop).toPandas()
     assert len(found) and found.customer_id.is_unique

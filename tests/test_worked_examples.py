@@ -11,6 +11,7 @@ from winback.plans.extract_sql import EXTRACT_WITH_PRICE_IN_EFFECT
 
 ORDER = "order_id customer_id order_date order_value"
 LINE = "order_id order_item_id product_id quantity"
+PRODUCT = "product_id category base_price"
 PRICE = "pricing_id product_id effective_date price"
 PURCHASE = "purchase_id customer_id purchase_date purchase_amount sustainability_score"
 
@@ -108,7 +109,7 @@ def test_day_ninety_is_churn_for_orders_but_not_for_purchases(run):
 def test_segments_are_strict_where_profiles_include_their_bounds(run):
     # Values 1 to 11 put the cuts exactly on 5 and 9.
     scores = {5: 0.9, 6: 0.4, 7: 0.41, 9: 0.9, 10: 0.6, 11: 0.61}
-    log = records(PURCHASE, *((n, n, "2024-01-01", Decimal(n), scores.get(n)) for n in range(1, 12)))
+    log = records(PURCHASE, *((n, n, days_ago(0), Decimal(n), scores.get(n)) for n in range(1, 12)))
     segments = dict(rows_of(run("value_segments", purchases=log), "customer_id", "segment"))
     assert [segments[number] for number in scores] == [
         "low_value",
@@ -166,7 +167,7 @@ def test_elasticity_is_the_exponent_of_demand_and_null_without_variation(run):
         "price_elasticity",
         customer_orders=records(ORDER, ("a", 1, "2024-01-01", "1.00")),
         order_items=records(LINE, *(("a", f"{n}", n, sale[3]) for n, sale in sales.items())),
-        products=records("product_id category base_price", *((n, *s[:2]) for n, s in sales.items())),
+        products=records(PRODUCT, *((n, *sale[:2]) for n, sale in sales.items())),
         product_pricing=records(PRICE, *((n, n, date(2024, 1, 1), s[2]) for n, s in sales.items())),
     )
     slopes = dict(rows_of(result, "category", "elasticity"))

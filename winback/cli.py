@@ -17,6 +17,9 @@ from winback.sources.csv_files import ExtractError
 
 _READERS = {date: date.fromisoformat, int: int, float: float}
 
+# Failures that a wrong path or option causes. They get a message instead of a stack trace.
+_USER_ERRORS = (AnalysisException, ExtractError, FileExistsError, ModelsMissingError, ValueError)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's keyword parameters."""
@@ -47,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(save)
         else:
             result.show(show, truncate=60)
-    except (AnalysisException, ExtractError, ModelsMissingError, ValueError) as error:
+    except _USER_ERRORS as error:
         logger.error("%s failed: %s", name, error)
         return 1
     return 0

@@ -54,7 +54,7 @@ class ChurnBaseline:
 
     @classmethod
     def train(cls, customers: DataFrame, training: DataFrame) -> Self:
-        """Learn ``churned`` from ``training``. The other ``customers`` only lend their categories."""
+        """Learn ``churned`` from ``training``. Other ``customers`` only lend their categories."""
         scaling = fit_scaling(customers, training)
         matrix = materialize(scaling.transform(training).select("churned", *scaling.features))
         learner = partial(logistic, tolerance=TOLERANCE)

@@ -82,33 +82,49 @@ def fit_churn(training: DataFrame) -> Predictor:
 
 
 @dataclass(frozen=True)
-class SpendModel:
-    """Expected spending in two parts: the chance of buying at all, times what a buyer spends.
+class AmountModel:
+    """What a customer spends, given that they spend anything.
 
-    The second part is fitted to logarithms. ``smearing``, the mean factor between its estimates
-    and the real amounts, turns it back into a mean (Duan, 1983).
+    It is fitted to logarithms. ``smearing``, the mean factor between its estimates and the real
+    amounts, turns it back into a mean (Duan, 1983).
     """
 
-    buys: Predictor
-    log_spend: Predictor
+    log_amount: Predictor
     smearing: float
 
     @classmethod
     def train(cls, training: DataFrame, spent: str, weight: str | None = None) -> Self:
-        """Learn the amount in ``spent`` from all the model inputs that ``training`` has."""
-        signals, bought = signal_names(training), F.col(spent) > 0
-        buys = fit(logistic, training.withColumn("bought", flag(bought)), signals, "bought", weight)
-        buyers = training.where(bought).withColumn("log_spend", F.log(spent))
-        log_spend = fit(ridge, buyers, signals, "log_spend", weight)
-        misses = F.exp(F.col("log_spend") - F.col("estimate"))
-        [[smearing]] = log_spend.predict(buyers, "estimate").agg(F.avg(misses)).collect()
-        return cls(buys, log_spend, smearing or 1.0)
+        """Learn the positive amounts in ``spent`` from all the model inputs of ``training``."""
+        buyers = training.where(F.col(spent) > 0).withColumn("log_amount", F.log(spent))
+        log_amount = fit(ridge, buyers, signal_names(training), "log_amount", weight)
+        misses = F.exp(F.col("log_amount") - F.col("estimate"))
+        [[smearing]] = log_amount.predict(buyers, "estimate").agg(F.avg(misses)).collect()
+        return cls(log_amount, smearing or 0.0)
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the expected amount as ``output``."""
+        amount = F.exp(F.least(output, F.lit(MAX_LOG_SPEND))) * self.smearing
+        return self.log_amount.predict(rows, output).withColumn(output, amount)
+
+
+@dataclass(frozen=True)
+class SpendModel:
+    """Expected spending in two parts: the chance of buying at all, times what a buyer spends."""
+
+    buys: Predictor
+    amount: AmountModel
+
+    @classmethod
+    def train(cls, training: DataFrame, spent: str, weight: str | None = None) -> Self:
+        """Learn the amount in ``spent`` from all the model inputs of ``training``."""
+        labelled = training.withColumn("bought", flag(F.col(spent) > 0))
+        buys = fit(logistic, labelled, signal_names(training), "bought", weight)
+        return cls(buys, AmountModel.train(training, spent, weight))
 
     def predict(self, rows: DataFrame, chance: str, value: str) -> DataFrame:
         """Add the chance of buying and the expected spending, under the given names."""
-        scored = self.log_spend.predict(self.buys.predict(rows, chance), value)
-        if_buying = F.exp(F.least(value, F.lit(MAX_LOG_SPEND))) * self.smearing
-        return scored.withColumn(value, F.col(chance) * if_buying)
+        scored = self.amount.predict(self.buys.predict(rows, chance), value)
+        return scored.withColumn(value, F.col(chance) * F.col(value))
 
 
 def _with_signals(rows: DataFrame, **signals: Column) -> DataFrame:

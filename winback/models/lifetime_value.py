@@ -87,7 +87,9 @@ class ValueModels:
     fill_values: dict[str, float]
 
     @classmethod
-    def train(cls, training: DataFrame, fill_values: dict[str, float], settings: TreeSettings) -> Self:
+    def train(
+        cls, training: DataFrame, fill_values: dict[str, float], settings: TreeSettings
+    ) -> Self:
         """Fit the three models side by side on customer aggregates that have their targets."""
         spark, filled = training.sparkSession, fill_missing(training, fill_values)
 

@@ -93,7 +93,11 @@ def ridge(rows: int) -> Estimator:
 
 
 def fit(
-    learner: Learner, rows: DataFrame, features: Sequence[str], label: str, weight: str | None = None
+    learner: Learner,
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: str | None = None,
 ) -> Predictor:
     """Learn ``label`` from ``features``, which must hold no nulls. ``rows`` is read repeatedly."""
     [[count, lowest, highest]] = rows.agg(F.count("*"), F.min(label), F.max(label)).collect()

@@ -14,7 +14,9 @@ from winback.operators.quantiles import exact_quantiles_of
 _DRAWS = 2**53
 
 
-def random_split(customers: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
+def random_split(
+    customers: DataFrame, seed: int = SEED, fraction: float = TEST_FRACTION
+) -> DataFrame:
     """Add ``split``: 'test' for each customer with chance ``fraction``, else 'train'."""
     return _mark(customers, _draw(seed) < fraction)
 
@@ -38,7 +40,7 @@ def training_rows(customers: DataFrame) -> DataFrame:
 
 
 def held_out_rows(customers: DataFrame) -> DataFrame:
-    """The rows that a model is judged on."""
+    """The rows that a model is evaluated on."""
     return customers.where(F.col("split") == "test")
 
 

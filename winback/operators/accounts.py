@@ -15,7 +15,9 @@ def hazard_scores(customers: DataFrame, as_of: date) -> DataFrame:
     """Each customer's tenure, rule-based churn score and risk level."""
     tenure = days_between("registration_date", as_of)
     score = hazard_score(F.col("customer_segment"), tenure, F.col("account_status"))
-    scored = customers.select("customer_id", tenure.alias("tenure_days"), score.alias("hazard_score"))
+    scored = customers.select(
+        "customer_id", tenure.alias("tenure_days"), score.alias("hazard_score")
+    )
     return scored.withColumn("risk_level", risk_level(F.col("hazard_score")))
 
 
@@ -28,7 +30,8 @@ def latest_statuses(history: DataFrame) -> DataFrame:
         F.desc("status_date"), F.desc("status_id")
     )
     ranked = history.withColumn("age", F.row_number().over(newest_first))
-    return ranked.where(F.col("age") == 1).select("customer_id", "status", "status_date", "status_id")
+    latest = ranked.where(F.col("age") == 1)
+    return latest.select("customer_id", "status", "status_date", "status_id")
 
 
 def updated_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -40,7 +43,8 @@ def updated_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     winners = latest_statuses(changes).select(
         "customer_id", "status", F.struct("status_date", "status_id").alias("change")
     )
-    is_newer = F.col("status_id").isNull() | (F.col("change") > F.struct("status_date", "status_id"))
+    last_taken = F.struct("status_date", "status_id")
+    is_newer = F.col("status_id").isNull() | (F.col("change") > last_taken)
     taken = {
         "account_status": F.col("status"),
         "status_date": F.col("change.status_date"),

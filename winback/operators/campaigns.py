@@ -28,7 +28,10 @@ class Template:
 TEMPLATES = {
     "eco_champions": Template(
         subject="Exclusive Sustainable Collection Just for You",
-        content="As a sustainability leader, discover our latest eco-innovations that align with your values.",
+        content=(
+            "As a sustainability leader, "
+            "discover our latest eco-innovations that align with your values."
+        ),
         cta="Shop Sustainable Collection",
         offer="15% off + free carbon-neutral shipping",
     ),
@@ -50,7 +53,15 @@ DEFAULT_TEMPLATE = "traditional_premium"
 # The share of lifetime value that a message is planned to add in each targeted segment.
 UPLIFT_RATES = {"eco_champions": Decimal("0.22"), "eco_adopters": Decimal("0.15")}
 
-_RISK_COUNTS = {"risk_high": "High", "risk_medium": "Medium", "risk_low": "Low", "risk_unknown": None}
+# Accounts that get no marketing. Stray case and spaces are ignored here, to err on the safe side.
+NO_CONTACT_STATUSES = ("suspended", "closed", "banned")
+
+_RISK_COUNTS = {
+    "risk_high": "High",
+    "risk_medium": "Medium",
+    "risk_low": "Low",
+    "risk_unknown": None,
+}
 
 
 def with_messages(customers: DataFrame) -> DataFrame:
@@ -65,7 +76,9 @@ def with_messages(customers: DataFrame) -> DataFrame:
         for part in asdict(TEMPLATES[DEFAULT_TEMPLATE])
     }
     texts["subject"] = F.concat_ws(", ", name, texts["subject"])
-    return customers.withColumns({"message_segment": chosen, **texts, "personalized": name.isNotNull()})
+    return customers.withColumns(
+        {"message_segment": chosen, **texts, "personalized": name.isNotNull()}
+    )
 
 
 def with_targeting(customers: DataFrame, value: str = "clv") -> DataFrame:
@@ -81,6 +94,15 @@ def with_targeting(customers: DataFrame, value: str = "clv") -> DataFrame:
     )
 
 
+def contactable(targets: DataFrame, customers: DataFrame, emails: DataFrame) -> DataFrame:
+    """The targets who have an open account and never unsubscribed, with their preferred channel."""
+    open_accounts = customers.where(~F.lower(F.trim("account_status")).isin(*NO_CONTACT_STATUSES))
+    unsubscribed = emails.where(F.col("unsubscribed_date").isNotNull()).select("customer_id")
+    willing = targets.join(unsubscribed.distinct(), "customer_id", "left_anti")
+    channels = open_accounts.select("customer_id", "preferred_contact_method")
+    return willing.join(channels, "customer_id")
+
+
 def summarize_campaign(customers: DataFrame) -> DataFrame:
     """One row with the reach and expected uplift of ``with_targeting``, by segment and risk."""
     segment = F.col("segment")

@@ -21,7 +21,9 @@ SUITABLE_TIERS = {
 def never_viewed(products: DataFrame, views: DataFrame) -> DataFrame:
     """The products that occur in no view."""
     unseen = products.join(views.select("product_id").distinct(), "product_id", "left_anti")
-    return unseen.select("product_id", "category", "brand", "price_tier", "base_price", "created_date")
+    return unseen.select(
+        "product_id", "category", "brand", "price_tier", "base_price", "created_date"
+    )
 
 
 def lines_viewed_before(orders: DataFrame, order_items: DataFrame, views: DataFrame) -> DataFrame:
@@ -50,7 +52,8 @@ def candidate_products(customers: DataFrame, products: DataFrame) -> DataFrame:
         "product_id",
         "price_tier",
         as_rows(
-            {"taste": taste, "suits": suits[taste], "fallback": stock[taste] == 0} for taste in suits
+            {"taste": taste, "suits": condition, "fallback": stock[taste] == 0}
+            for taste, condition in suits.items()
         ),
     ).where(F.col("suits") | F.col("fallback"))
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from operator import attrgetter
 
 from py4j.protocol import Py4JJavaError
@@ -66,7 +67,9 @@ class Check:
 
 def with_registration(activity: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's ``registration_date``, and ``known_customer``, which is true or null."""
-    known = customers.select("customer_id", "registration_date", F.lit(True).alias("known_customer"))
+    known = customers.select(
+        "customer_id", "registration_date", F.lit(True).alias("known_customer")
+    )
     return activity.join(known, "customer_id", "left")
 
 
@@ -93,9 +96,10 @@ def standard_checks(as_of: date, max_orders: int = MAX_PLAUSIBLE_ORDERS) -> list
         attrgetter,
         ("customers", "products", "promotions", "orders", "order_items", "sessions", "views"),
     )
-    faults = {name: F.count_if(condition) for name, condition in order_faults().items()}
-    rows = F.count("*")
-    orphans = or_zero(F.sum(F.when(F.col("parents") == 0, F.col("children"))))
+    faults, rows, registered = order_faults(), F.count("*"), F.col("registration_date")
+    orphans = _sum_where("children", F.col("parents") == 0)
+    early_orders = _sum_where("count", faults["before_registration"])
+    early_visits = _sum_where("count", F.col("day") < registered)
 
     def rows_where(condition: str) -> Column:
         return F.count_if(F.expr(condition))
@@ -111,29 +115,29 @@ def standard_checks(as_of: date, max_orders: int = MAX_PLAUSIBLE_ORDERS) -> list
             "product_views": (views, rows),
         },
         INTEGRITY: {
-            "customers_null_ids": (customers, _lacking("customer_id", "registration_date")),
-            "orders_null_values": (orders, faults["null_values"]),
-            "products_null_essentials": (products, _lacking("product_id", "category", "base_price")),
+            "customers_null_ids": (customers, _lacking("customer_id registration_date")),
+            "orders_null_values": (orders, F.count_if(faults["null_values"])),
+            "products_null_essentials": (products, _lacking("product_id category base_price")),
         },
         BUSINESS: {
-            "negative_order_values": (orders, faults["non_positive_values"]),
+            "negative_order_values": (orders, F.count_if(faults["non_positive_values"])),
             "negative_prices": (products, rows_where("base_price <= 0")),
             "invalid_discount_rates": (items, rows_where("discount_rate NOT BETWEEN 0 AND 1")),
-            "future_registration_dates": (customers, F.count_if(F.col("registration_date") > as_of)),
+            "future_registration_dates": (customers, F.count_if(registered > as_of)),
         },
         TEMPORAL: {
-            "orders_before_registration": (_registered_orders, faults["before_registration"]),
-            "sessions_before_registration": (_registered_visits, rows_where("day < registration_date")),
+            "orders_before_registration": (_order_days, early_orders),
+            "sessions_before_registration": (_visit_days, early_visits),
             "invalid_promotion_dates": (promotions, rows_where("start_date > end_date")),
         },
         REFERENTIAL: {
-            "orphaned_orders": (_registered_orders, faults["orphaned"]),
+            "orphaned_orders": (_order_days, _sum_where("count", faults["orphaned"])),
             "orphaned_order_items": (_items_per_order, orphans),
             "orphaned_product_views": (_views_per_product, orphans),
         },
         ANOMALIES: {
             "unusually_high_order_values": (_unusual_orders, rows),
-            "customers_with_too_many_orders": (_order_counts, rows_where(f"count > {max_orders:d}")),
+            "customers_with_too_many_orders": (_buyers, F.count_if(F.col("count") > max_orders)),
             "products_never_viewed": (_views_per_product, rows_where("children = 0")),
         },
     }
@@ -150,7 +154,7 @@ def run_checks(shop: Shop, checks: Sequence[Check]) -> DataFrame:
     for check in checks:
         by_source[check.source].append(check)
     values = {}
-    for measured in map_concurrently(shop.spark, lambda group: _measure(shop, group), by_source.values()):
+    for measured in map_concurrently(shop.spark, partial(_measure, shop), by_source.values()):
         values |= measured
     results = [
         (check.category, check.name, values[check.name], check.status(values[check.name]))
@@ -167,7 +171,7 @@ def quality_score(results: DataFrame) -> DataFrame:
     """
 
     def total(*categories: str) -> Column:
-        return or_zero(F.sum(F.when(F.col("category").isin(*categories), F.col("value"))))
+        return _sum_where("value", F.col("category").isin(*categories))
 
     totals = results.agg(
         total(RECORD_COUNTS).alias("total_records"),
@@ -198,17 +202,22 @@ def _measure(shop: Shop, checks: Sequence[Check]) -> dict[str, int | None]:
         return {checks[0].name: None}
 
 
-def _lacking(*columns: str) -> Column:
-    return F.count_if(F.greatest(*(F.col(name).isNull() for name in columns)))
+def _lacking(columns: str) -> Column:
+    return F.count_if(F.greatest(*map(F.isnull, columns.split())))
+
+
+def _sum_where(count: str, condition: Column) -> Column:
+    return or_zero(F.sum(F.when(condition, F.col(count))))
 
 
-def _registered_orders(shop: Shop) -> DataFrame:
-    return with_registration(shop.orders, shop.customers)
+def _order_days(shop: Shop) -> DataFrame:
+    days = shop.orders.groupBy("customer_id", "order_date").count()
+    return with_registration(days, shop.customers)
 
 
-def _registered_visits(shop: Shop) -> DataFrame:
-    visits = shop.sessions.select("customer_id", day_of("session_start").alias("day"))
-    return with_registration(visits, shop.customers)
+def _visit_days(shop: Shop) -> DataFrame:
+    days = shop.sessions.groupBy("customer_id", day_of("session_start").alias("day")).count()
+    return with_registration(days, shop.customers)
 
 
 def _items_per_order(shop: Shop) -> DataFrame:
@@ -223,5 +232,5 @@ def _unusual_orders(shop: Shop) -> DataFrame:
     return shop.orders.where(unusually_high(shop.orders))
 
 
-def _order_counts(shop: Shop) -> DataFrame:
+def _buyers(shop: Shop) -> DataFrame:
     return shop.orders.groupBy("customer_id").count()

@@ -128,6 +128,7 @@ def snapshots(
     relevant = orders.where(F.col("order_date") <= max(cutoffs) + timedelta(days=churn_days))
     history = (
         at_cutoffs(dated_orders(relevant, "promotion_id"), cutoffs)
+        .where(past | later)
         .groupBy("cutoff_date", "customer_id")
         .agg(
             F.min(F.when(past, age)).alias("recency_days"),

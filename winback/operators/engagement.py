@@ -63,7 +63,7 @@ def campaign_funnel(
     Mails are not paired with orders. Each mail meets one row: the days on which its customer
     ordered in its month or just after, which the calendar limits to a few dozen.
     """
-    events = {"opened": "opened_date", "clicked": "clicked_date", "unsubscribed": "unsubscribed_date"}
+    events = {event: f"{event}_date" for event in ("opened", "clicked", "unsubscribed")}
     mails = emails.select(
         "campaign_record_id",
         "campaign_id",
@@ -154,10 +154,11 @@ def _visits(sessions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 def _browsing(views: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     moment, age = F.col("view_timestamp"), _age("view_timestamp")
     prior_start = end_of(min(cutoffs) - timedelta(days=2 * PERIOD_DAYS))
-    counted = views.where((moment >= prior_start) & (moment < end_of(max(cutoffs))))
+    in_range = views.where((moment >= prior_start) & (moment < end_of(max(cutoffs))))
+    counted = in_range.select("view_id", "customer_id", "product_id", moment).distinct()
     recent = age < PERIOD_DAYS
     return (
-        at_cutoffs(counted.select("view_id", "customer_id", "product_id", moment).distinct(), cutoffs)
+        at_cutoffs(counted, cutoffs)
         .where(age.between(0, 2 * PERIOD_DAYS - 1))
         .groupBy(*_KEY)
         .agg(

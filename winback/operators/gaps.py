@@ -110,7 +110,10 @@ def describe_gaps(days: DataFrame) -> DataFrame:
         weighted_mean("gap", "gaps").alias("mean_days"),
         weighted_std("gap", "gaps").alias("std_days"),
         F.min("gap").alias("min_days"),
-        *(weighted_quantile("gap", "gaps", p).alias(f"{name}_days") for name, p in QUARTILES.items()),
+        *(
+            weighted_quantile("gap", "gaps", share).alias(f"{name}_days")
+            for name, share in QUARTILES.items()
+        ),
         F.max("gap").alias("max_days"),
         weighted_mean("gap", "customers").alias("typical_days"),
     )

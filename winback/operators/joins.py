@@ -91,7 +91,7 @@ def interval_join(
     included. A null ``end`` leaves an interval open. The slot is part of an ordinary join key, so
     a point is compared only with the intervals near it and never with all those of its key.
     """
-    ring = F.lit(slots.count) if slots.only is None else F.when(slots.only, slots.count).otherwise(1)
+    ring = F.when(F.lit(True) if slots.only is None else slots.only, slots.count).otherwise(1)
 
     def step(position: Column) -> Column:
         return whole_quotient(position, slots.width)

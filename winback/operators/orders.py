@@ -12,7 +12,7 @@ def dated_orders(orders: DataFrame, *columns: str) -> DataFrame:
     Rows with one order id are copies, so only the columns asked for have to be compared.
     """
     narrow = orders.select("order_id", "customer_id", "order_date", "order_value", *columns)
-    return narrow.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).distinct()
+    return narrow.where(F.isnotnull("customer_id") & F.isnotnull("order_date")).distinct()
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -60,13 +60,17 @@ def headline_figures(customers: DataFrame, orders: DataFrame, returns: DataFrame
         decimal_mean("order_value").alias("average_order_value"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
     )
-    customer_count, return_count = count(customers), count(returns.select("return_id").distinct())
-    return figures.select(
-        customer_count.alias("customer_count"),
+    counts = {
+        "customer_count": count(customers),
+        "return_count": count(returns.select("return_id").distinct()),
+        "method_count": count(known_methods),
+    }
+    return figures.withColumns(counts).select(
+        "customer_count",
         "order_count",
-        return_count.alias("return_count"),
+        "return_count",
         "average_order_value",
         "delivered_orders",
-        or_zero(percentage(return_count, "delivered_orders")).alias("return_rate"),
-        ratio(count(known_methods), customer_count).alias("payment_methods_per_customer"),
+        or_zero(percentage("return_count", "delivered_orders")).alias("return_rate"),
+        ratio("method_count", "customer_count").alias("payment_methods_per_customer"),
     )

@@ -33,12 +33,13 @@ def column_types(rows: DataFrame) -> DataFrame:
 def missing_values(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The kind of each column and its nulls, in one scan. ``weight`` is how often a row counts."""
     fields = [field for field in rows.schema if field.name != weight]
+    kinds = [column_kind(field.dataType) for field in fields]
     copies = F.col(weight) if weight else F.lit(1)
     nulls = F.array(*(F.sum(F.when(F.isnull(field.name), copies)) for field in fields))
     counts = rows.agg(F.sum(copies).alias("total"), F.posexplode(nulls).alias("index", "nulls"))
     return counts.select(
         F.get(F.lit([field.name for field in fields]), "index").alias("column_name"),
-        F.get(F.lit([column_kind(field.dataType) for field in fields]), "index").alias("column_kind"),
+        F.get(F.lit(kinds), "index").alias("column_kind"),
         or_zero("nulls").alias("null_count"),
         percentage(or_zero("nulls"), "total").alias("null_pct"),
     )
@@ -101,19 +102,19 @@ def extract_overview(extract: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each value's ``row_count`` and its ``share`` of all rows, the most frequent first."""
+    """Each value's ``row_count`` and its ``percentage`` of all rows, the most frequent first."""
     counts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
-    share = ratio("row_count", _total(counts, "row_count"))
-    return counts.withColumn("share", share).orderBy(F.desc("row_count"), column)
+    share = rounded_quotient(F.col("row_count") * 100, "total").cast("decimal(5,2)")
+    return (
+        counts.withColumn("total", counts.agg(F.sum("row_count")).scalar())
+        .select(column, "row_count", share.alias("percentage"))
+        .orderBy(F.desc("row_count"), column)
+    )
 
 
 def segment_distribution(customers: DataFrame) -> DataFrame:
     """The customers of each segment, and their percentage of all."""
-    counts = customers.groupBy(F.col("customer_segment").alias("label")).agg(
-        F.count("*").alias("row_count")
-    )
-    share = rounded_quotient(F.col("row_count") * 100, _total(counts, "row_count"))
-    return counts.withColumn("percentage", share.cast("decimal(5,2)"))
+    return value_counts(customers.select(F.col("customer_segment").alias("label")), "label")
 
 
 def category_distribution(products: DataFrame) -> DataFrame:
@@ -137,7 +138,3 @@ def order_value_statistics(orders: DataFrame) -> DataFrame:
 
 def _rounded_mean(amount: str) -> Column:
     return rounded_quotient(F.sum(amount), F.count(amount)).cast(_FIGURE)
-
-
-def _total(counts: DataFrame, column: str) -> Column:
-    return counts.agg(F.sum(column)).scalar()

@@ -55,5 +55,5 @@ def mails_outside_promotion(emails: DataFrame, promotions: DataFrame) -> DataFra
         ]
     )
     advertising = emails.where(F.col("promotion_id").isNotNull()).select(*copied).distinct()
-    judged = advertising.join(promotions, "promotion_id", "left")
-    return judged.where(reason.isNotNull()).select(*copied, reason.alias("reason"))
+    dated = advertising.join(promotions, "promotion_id", "left")
+    return dated.where(reason.isNotNull()).select(*copied, reason.alias("reason"))

@@ -113,7 +113,8 @@ def gap_std() -> Column:
     """
     days = F.sort_array(F.collect_set("purchase_date"))
     gaps = F.zip_with(days, F.slice(days, 2, F.size(days)), days_between)
-    squares = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + or_zero(gap * gap))
+    zero = F.lit(0).cast("bigint")
+    squares = F.aggregate(gaps, zero, lambda total, gap: total + or_zero(gap * gap))
     span = days_between(F.min("purchase_date"), F.max("purchase_date"))
     return sample_std(F.count("*") - 1, span, squares)
 

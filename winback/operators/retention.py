@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from winback.defaults import CHURN_DAYS
-from winback.functions.dates import days_between, year_month
-from winback.functions.numbers import ratio, total_money
+from winback.functions.dates import days_between, month_of, year_month
+from winback.functions.numbers import or_zero, ratio, total_money
 from winback.functions.risk import churned
 from winback.functions.statistics import weighted_mean, weighted_quantile
 from winback.operators.orders import dated_order_totals, dated_orders
@@ -22,6 +22,7 @@ _SHORTEST_MONTH_DAYS = 28
 
 def retention_by_segment(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """Per segment, the shares of its buyers who have not churned and who have ordered again."""
+    idle_days = days_between("last_order_date", as_of)
     counts = (
         customers.join(dated_order_totals(orders), "customer_id", "left")
         .groupBy("customer_segment")
@@ -29,7 +30,7 @@ def retention_by_segment(customers: DataFrame, orders: DataFrame, as_of: date) -
             F.count("*").alias("customer_count"),
             F.count("order_count").alias("buyers"),
             F.count_if(F.col("order_count") > 1).alias("repeat_buyers"),
-            F.count_if(days_between("last_order_date", as_of) < CHURN_DAYS).alias("retained_buyers"),
+            F.count_if(idle_days < CHURN_DAYS).alias("retained_buyers"),
         )
     )
     rates = {"retention_rate": "retained_buyers", "repeat_purchase_rate": "repeat_buyers"}
@@ -37,7 +38,7 @@ def retention_by_segment(customers: DataFrame, orders: DataFrame, as_of: date) -
 
 
 def monthly_losses(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
-    """Per segment and month, the customers live at its start, those lost by its end and their value.
+    """Per segment and month: the customers live at its start, those lost in it, and their value.
 
     A customer is live for ``CHURN_DAYS`` from an order. Each month with orders is therefore
     carried into the next few months, up to the customer's next month with orders; the customers
@@ -75,6 +76,38 @@ def monthly_losses(customers: DataFrame, orders: DataFrame, as_of: date) -> Data
     )
 
 
+def cohort_activity(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Per month of first order, the share of those buyers who ordered in each month since.
+
+    Every month up to ``as_of`` has a row, also one in which nobody of the cohort ordered.
+    """
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    figures = F.struct(F.count("*").alias("buyers"), total_money("spent").alias("spent"))
+    cells = (
+        dated_orders(orders.where(F.col("order_date") <= as_of))
+        .groupBy("customer_id", month_of("order_date").alias("month"))
+        .agg(F.sum("order_value").alias("spent"))
+        .join(customers.select("customer_id"), "customer_id")
+        .withColumn("cohort", first_month)
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("age"))
+        .agg(figures.alias("cell"))
+    )
+    # A cohort has at most one cell per calendar month.
+    cohorts = cells.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("age", "cell"))).alias("cells")
+    )
+    ages = F.sequence(F.lit(0), F.months_between(month_of(F.lit(as_of)), "cohort").cast("int"))
+    first, cell = F.col("cells")[0], F.col("cells")[F.col("months_since")]
+    return cohorts.withColumn("months_since", F.explode(ages)).select(
+        year_month("cohort").alias("cohort_month"),
+        "months_since",
+        first.buyers.alias("cohort_size"),
+        or_zero(cell.buyers).alias("active_buyers"),
+        ratio(or_zero(cell.buyers), first.buyers).alias("active_share"),
+        or_zero(cell.spent).alias("revenue"),
+    )
+
+
 def last_orders_profile(orders: DataFrame, as_of: date) -> DataFrame:
     """Gaps and values by an order's distance from the customer's last, for churned and retained."""
 

@@ -7,17 +7,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.defaults import HIGH_VALUE_QUANTILE
-from winback.functions.numbers import MONEY, ratio, total_money, without_nan
+from winback.functions.dates import days_between
+from winback.functions.numbers import MONEY, flag, ratio, total_money, without_nan
 from winback.functions.shapes import as_rows, first_match
 from winback.operators.joins import union_all
 from winback.operators.purchases import customer_values
 from winback.operators.quantiles import Value, exact_quantiles, exact_quantiles_of
 from winback.sources.scratch import materialize
 
-SEGMENTS = ("eco_champions", "eco_adopters", "traditional_premium", "traditional_medium", "low_value")
+SEGMENTS = (
+    "eco_champions",
+    "eco_adopters",
+    "traditional_premium",
+    "traditional_medium",
+    "low_value",
+)
 
 # The quantiles of lifetime value above which a customer is of medium and of high value.
 VALUE_CUTS = (0.4, HIGH_VALUE_QUANTILE)
+QUINTILES = (0.2, 0.4, 0.6, 0.8)
 
 # The engagement above which a customer is interested in sustainability, and committed to it.
 ECO_INTERESTED = 0.4
@@ -39,7 +47,7 @@ def assign_segments(customers: DataFrame, value: str = "clv") -> DataFrame:
 
 
 def profile_audiences(customers: DataFrame, value: str = "clv") -> DataFrame:
-    """Size, value range and mean engagement of the three audiences that have a message of their own.
+    """Size, value range and mean engagement of the three audiences with a message of their own.
 
     Profiles describe clear cases, so their bounds differ from those of the segments: a customer
     of high value and middling engagement is in none.
@@ -67,7 +75,7 @@ def profile_audiences(customers: DataFrame, value: str = "clv") -> DataFrame:
 
 
 def segment_moves(purchases: DataFrame, since: date) -> DataFrame:
-    """How many customers went from each segment on ``since``, or from 'new', to each current one."""
+    """How many customers went from each segment on ``since``, or 'new', to each current one."""
     earlier = F.col("purchase_date") <= since
     earlier_clv = total_money(F.when(earlier, F.col("purchase_amount")))
     customers = materialize(
@@ -88,7 +96,30 @@ def segment_moves(purchases: DataFrame, since: date) -> DataFrame:
     return moves.withColumn("share", ratio("customer_count", origin))
 
 
-def estimate_thresholds(measures: Mapping[str, DataFrame], percent_points: Sequence[int]) -> DataFrame:
+def score_rfm(totals: DataFrame, as_of: date) -> DataFrame:
+    """Grade each customer's ``order_totals`` from 1 to 5 on recency, frequency and money.
+
+    A grade is 1 plus the number of exact quintile cuts that the customer beats, so equal
+    customers get equal grades. ``totals`` is read several times.
+    """
+    recency = days_between("last_order_date", as_of)
+    merits = {
+        "recency_score": -recency,
+        "frequency_score": F.col("order_count"),
+        "monetary_score": F.col("total_spent"),
+    }
+    cuts = exact_quantiles_of(totals, merits, QUINTILES)
+    grades = [
+        (1 + sum(flag(merit > cut) for cut in cuts[name])).alias(name)
+        for name, merit in merits.items()
+    ]
+    figures = (recency.alias("recency_days"), "order_count", "total_spent")
+    return totals.select("customer_id", *figures, *grades)
+
+
+def estimate_thresholds(
+    measures: Mapping[str, DataFrame], percent_points: Sequence[int]
+) -> DataFrame:
     """Approximate quantiles of named one-column tables of amounts, each in a single pass."""
 
     def estimate(name: str, amounts: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def in_sequence(
     """
     running = {POSITION: running_count(F.lit(1)), **(running or {})}
     window = Window.partitionBy(*key.columns).orderBy(*order)
-    ordinary = _accumulate(rows if key.matches is None else rows.where(~key.matches), window, running)
+    ordinary = rows if key.matches is None else rows.where(~key.matches)
+    ordinary = _accumulate(ordinary, window, running)
     if nearby:
         ordinary = ordinary.withColumns(nearby(window))
     if key.matches is None:
@@ -107,7 +108,9 @@ def _accumulate_in_blocks(
         .orderBy(f"{_BLOCK}.number")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = [item.aggregate(F.col(name)).over(earlier).alias(name) for name, item in running.items()]
+    before = [
+        item.aggregate(F.col(name)).over(earlier).alias(name) for name, item in running.items()
+    ]
     # At most one row per shuffle partition plus one per hot key.
     carried = F.broadcast(totals.select(_BLOCK, F.struct(*before).alias("_before")))
 

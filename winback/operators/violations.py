@@ -58,7 +58,8 @@ def before_registration(customers: DataFrame, orders: DataFrame, sessions: DataF
     # customer in the join.
     record = F.struct(*dated.columns, days_early.alias("days_early")).alias("record")
     early = with_registration(dated, customers).where(days_early > 0)
-    return early.groupBy(record).agg(F.count("*").alias("row_count")).select("record.*", "row_count")
+    counted = early.groupBy(record).agg(F.count("*").alias("row_count"))
+    return counted.select("record.*", "row_count")
 
 
 def reconcile_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -98,16 +99,21 @@ def dates_out_of_order(
         status_history.select("status_id", "customer_id", "status_date"),
         find_hot_keys(status_history, ["customer_id"]),
         ["status_id"],
-        nearby=lambda window: {"previous_date": F.lag("status_date").over(window)},
+        nearby=lambda window: {"prior_date": F.lag("status_date").over(window)},
     )
     return union_all(
         [
             _too_early(returned, "return_before_order", "return_id", "return_date", "order_date"),
             _too_early(
-                promotions, "promotion_interval", "promotion_id", "end_date", "start_date", min_days=1
+                promotions,
+                "promotion_interval",
+                "promotion_id",
+                "end_date",
+                "start_date",
+                min_days=1,
             ),
             _too_early(pricing, "pricing_interval", "pricing_id", "end_date", "effective_date"),
-            _too_early(entries, "status_history_order", "status_id", "status_date", "previous_date"),
+            _too_early(entries, "status_history_order", "status_id", "status_date", "prior_date"),
         ]
     )
 

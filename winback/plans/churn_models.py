@@ -1,4 +1,4 @@
-"""Jobs that train and judge churn models."""
+"""Jobs that train and evaluate churn models."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -41,7 +41,7 @@ class BaselineRun:
 
 
 def run_churn_baseline(spark: SparkSession, extract_path: str, seed: int = SEED) -> BaselineRun:
-    """Take a CSV extract through validation, cleaning, features and labels to a judged model.
+    """Take a CSV extract through validation, cleaning, features and labels to a tested model.
 
     Raises ``ExtractError`` if the extract is missing or unreadable.
     """
@@ -115,6 +115,28 @@ def churn_forecast_model(
     return scored.select("customer_id", "churned", "split", PROBABILITY, level)
 
 
+def revenue_at_risk(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Give each buyer's churn risk for the coming 90 days, and the revenue that hangs on it.
+
+    The models learn from the last 90 days whose outcome is known, and score the customers as they
+    are on ``as_of``. Sorted by ``revenue_at_risk``, the result says whom to try to keep first.
+    """
+    trained_at, cutoff = as_of - timedelta(days=CHURN_DAYS), F.col("cutoff_date")
+    shop = Shop.from_folder(spark, data_dir)
+    observations = materialize(_observations(shop, [trained_at, as_of]))
+    training, today = observations.where(cutoff == trained_at), observations.where(cutoff == as_of)
+    scored = forecasts.fit_churn(training).predict(today, PROBABILITY)
+    amounts = forecasts.AmountModel.train(training, "later_revenue")
+    return amounts.predict(scored, "revenue_if_retained").select(
+        "customer_id",
+        "customer_segment",
+        PROBABILITY,
+        risk_level(F.col(PROBABILITY)).alias("risk_level"),
+        "revenue_if_retained",
+        (F.col(PROBABILITY) * F.col("revenue_if_retained")).alias("revenue_at_risk"),
+    )
+
+
 def churn_quarterly_retraining(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Jobs that judge the rule-based churn score and the naive value forecast against what happened.
+"""Jobs that hold the rule-based churn score and the naive value forecast to what happened.
 
 The churn jobs look at buyers who have a hazard score. They have churned if their latest order is
 90 or more days old.
@@ -34,7 +34,9 @@ def churn_classification_report(
     return metrics.classification_report(_outcomes(spark, data_dir, as_of), SCORE)
 
 
-def churn_recall_high_value(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def churn_recall_high_value(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
     """Check whether the score catches 70% of the churners in the top fifth by revenue."""
     outcomes = materialize(_outcomes(spark, data_dir, as_of))
     return metrics.recall_by_value(outcomes, SCORE, churn.is_high_value(outcomes, "total_spent"))

@@ -11,6 +11,7 @@ from winback.operators.extract import (
     count_copies,
 )
 from winback.reporting import report
+from winback.sources import files
 from winback.sources.csv_files import read_extract_csv, write_csv
 from winback.sources.scratch import output_path
 from winback.sources.shop import Shop
@@ -25,14 +26,16 @@ def export_extract(shop: Shop, output_dir: str | None = None) -> str:
     return folder
 
 
-def master_extract(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def master_extract(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Build the flat extract of customers, orders, lines, products, prices and promotions.
 
     It is stored as Parquet in ``<output_dir>/master_extract``, replacing an earlier one. A line
     appears once per price that its product has ever had; ``master_extract_asof`` avoids that.
     """
     extract = build_extract(Shop.from_folder(spark, data_dir))
-    folder = output_path(spark, output_dir, "master_extract")
+    folder = files.claim(spark, output_path(spark, output_dir, "master_extract"))
     extract.write.mode("overwrite").parquet(folder)
     return spark.read.schema(extract.schema).parquet(folder)
 

@@ -67,7 +67,9 @@ _CLEANING_STEPS = f"""
 
 CLEAN_EXTRACT = f"{_CLEANING_STEPS} SELECT * FROM after6"
 
-_ROWS_LEFT = union_all([f"SELECT {n} AS step, count(*) AS rows_left FROM after{n}" for n in range(7)])
+_ROWS_LEFT = union_all(
+    [f"SELECT {step} AS step, count(*) AS rows_left FROM after{step}" for step in range(7)]
+)
 
 CLEANING_AUDIT = f"""
     {_CLEANING_STEPS}

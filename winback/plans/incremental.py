@@ -44,10 +44,10 @@ def load_validated(delivery: DataFrame, spec: schemas.TableSpec, folder: str) ->
         True: DatedTable.for_spec(spark, files.join(folder, "accepted"), spec),
         False: DatedTable.for_spec(spark, quarantine, spec, missing_column="string"),
     }
-    judged = coerce_types(delivery, spec).withColumn("missing_column", first_missing_column(spec))
+    vetted = coerce_types(delivery, spec).withColumn("missing_column", first_missing_column(spec))
 
     def store(accepted: bool) -> DataFrame:
-        tables[accepted].append_missing(judged.where(F.col("missing_column").isNull() == accepted))
+        tables[accepted].append_missing(vetted.where(F.col("missing_column").isNull() == accepted))
         return tables[accepted].read().withColumn("accepted", F.lit(accepted))
 
     return union_all(map_concurrently(spark, store, tables))

@@ -68,7 +68,9 @@ def gap_interval_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gaps_by_interval(_order_days(spark, data_dir))
 
 
-def gap_histogram(spark: SparkSession, data_dir: str, *, bins: int = gaps.HISTOGRAM_BINS) -> DataFrame:
+def gap_histogram(
+    spark: SparkSession, data_dir: str, *, bins: int = gaps.HISTOGRAM_BINS
+) -> DataFrame:
     """Give the bars of a histogram of the days between purchases."""
     return gaps.gaps_by_equal_bins(_order_days(spark, data_dir), bins)
 

@@ -12,6 +12,7 @@ from winback.models import forecasts, uplift
 from winback.models.lifetime_value import TreeSettings, ValueModels
 from winback.models.splits import held_out_rows, random_split, training_rows
 from winback.operators import accounts, campaigns, churn, engagement, purchases, scenarios, segments
+from winback.operators.orders import order_totals
 from winback.plans.value import train_value_models
 from winback.reporting import report
 from winback.sources import files
@@ -38,11 +39,19 @@ def segment_stability(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
     return segments.segment_moves(log, since=shift_months(as_of, -3))
 
 
+def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Grade every customer who has ordered from 1 to 5 on recency, frequency and money spent."""
+    orders = Shop.from_folder(spark, data_dir).orders.where(F.col("order_date") <= as_of)
+    return segments.score_rfm(materialize(order_totals(orders)), as_of)
+
+
 def personalized_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every buyer the message of their segment, addressed by their latest known name."""
     name = purchases.latest_name().alias("customer_name")
     messages = campaigns.with_messages(_segmented_buyers(Shop.from_folder(spark, data_dir), name))
-    return messages.select("customer_id", "message_segment", "subject", "cta", "offer", "personalized")
+    return messages.select(
+        "customer_id", "message_segment", "subject", "cta", "offer", "personalized"
+    )
 
 
 def campaign_targets(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -51,6 +60,19 @@ def campaign_targets(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
     return targets.select("customer_id", "segment", "clv", "churn_probability", "expected_uplift")
 
 
+def campaign_mailing_list(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Give the whole message and the channel for each campaign target who may be contacted.
+
+    Left out are those who unsubscribed, and unknown, suspended, closed or banned accounts.
+    """
+    shop = Shop.from_folder(spark, data_dir)
+    buyers = _planned_campaign(shop, as_of, purchases.latest_name().alias("customer_name"))
+    recipients = campaigns.contactable(buyers.where("targeted"), shop.customers, shop.emails)
+    return campaigns.with_messages(recipients).select(
+        "customer_id", "preferred_contact_method", "segment", "subject", "content", "cta", "offer"
+    )
+
+
 def campaign_summary(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,7 +108,8 @@ def run_campaign(
     }
     named = (trait.alias(name) for name, trait in traits.items())
     scored = models.score(purchases.aggregate_customers(purchase_log, as_of, *named), mode)
-    buyers = materialize(scored.select("customer_id", *traits, "clv_predicted", "churn_probability"))
+    scores = ("clv_predicted", "churn_probability")
+    buyers = materialize(scored.select("customer_id", *traits, *scores))
     rated = buyers.withColumn("risk_level", risk_level(F.col("churn_probability")))
     segmented = segments.assign_segments(rated, "clv_predicted")
     campaign = campaigns.with_targeting(campaigns.with_messages(segmented), "clv_predicted")

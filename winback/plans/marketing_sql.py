@@ -1,7 +1,8 @@
 """Segments, messages and campaign figures, stated in DuckDB SQL."""
 
+from winback.operators.campaigns import TEMPLATES
 from winback.plans.churn_sql import HAZARD_SCORES
-from winback.plans.shared_sql import PURCHASE_LOG, exact_quantile
+from winback.plans.shared_sql import AS_OF, DATED_ORDERS, PURCHASE_LOG, exact_quantile
 
 
 def _buyers_with_cuts(condition: str = "true") -> str:
@@ -27,8 +28,25 @@ def _segments(condition: str = "true") -> str:
     """
 
 
+def _grade(merit: str) -> str:
+    cuts = (exact_quantile("totals", merit, share) for share in ("0.2", "0.4", "0.6", "0.8"))
+    return " + ".join(["1", *(f"({merit} > {cut})::INT" for cut in cuts)])
+
+
 VALUE_SEGMENTS = _segments()
 
+RFM_SCORES = f"""
+    WITH totals AS (
+        SELECT customer_id, {AS_OF} - max(order_date) AS recency_days, count(*) AS order_count,
+               coalesce(sum(order_value), 0)::DECIMAL(18, 2) AS total_spent
+        FROM {DATED_ORDERS} WHERE customer_id IS NOT NULL AND order_date <= {AS_OF}
+        GROUP BY customer_id
+    )
+    SELECT *, {_grade("(-recency_days)")} AS recency_score,
+           {_grade("order_count")} AS frequency_score, {_grade("total_spent")} AS monetary_score
+    FROM totals
+"""
+
 AUDIENCE_PROFILES = f"""
     SELECT segment_id, count(clv) AS customer_count, min(clv) AS clv_min, max(clv) AS clv_max,
            avg(engagement) AS sustainability_score, retention_risk
@@ -90,6 +108,19 @@ CAMPAIGN_TARGETS = f"""
     SELECT * EXCLUDE (risk_level) FROM {_CAMPAIGN} WHERE expected_uplift IS NOT NULL
 """
 
+MAILING_LIST = f"""
+    SELECT customer_id, preferred_contact_method, segment, subject,
+           if(segment = 'eco_champions', '{TEMPLATES["eco_champions"].content}',
+              '{TEMPLATES["eco_adopters"].content}') AS content,
+           cta, offer
+    FROM ({CAMPAIGN_TARGETS}) JOIN ({MESSAGES}) USING (customer_id)
+    JOIN customers USING (customer_id)
+    WHERE lower(trim(account_status)) NOT IN ('suspended', 'closed', 'banned')
+      AND customer_id NOT IN (
+          SELECT customer_id FROM email_campaigns WHERE unsubscribed_date IS NOT NULL
+      )
+"""
+
 CAMPAIGN_SUMMARY = f"""
     SELECT count(*) AS total_customers, count(expected_uplift) AS targeted_customers,
            targeted_customers / nullif(total_customers, 0) AS targeting_rate,

@@ -26,6 +26,12 @@ def monthly_segment_churn(spark: SparkSession, data_dir: str, *, as_of: date = A
     return retention.monthly_losses(shop.customers, shop.orders, as_of)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Follow each month's first-time buyers: how many order again in each later month."""
+    shop = Shop.from_folder(spark, data_dir)
+    return retention.cohort_activity(shop.customers, shop.orders, as_of)
+
+
 def activity_before_churn(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Show how gaps and order values change over churners' last orders, beside those who stay."""
     return retention.last_orders_profile(Shop.from_folder(spark, data_dir).orders, as_of)

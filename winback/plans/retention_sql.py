@@ -48,6 +48,26 @@ MONTHLY_LOSSES = f"""
     GROUP BY customer_segment, first_day
 """
 
+COHORT_ACTIVITY = f"""
+    WITH placed AS (
+        SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS cohort,
+               date_diff('month', cohort, order_date)::INT AS months_since
+        FROM {DATED_ORDERS} JOIN customers USING (customer_id)
+        WHERE order_date <= {AS_OF}
+    ),
+    months AS (
+        SELECT cohort, count(DISTINCT customer_id) AS cohort_size,
+               unnest(generate_series(0, date_diff('month', cohort, {AS_OF})))::INT AS months_since
+        FROM placed GROUP BY cohort
+    )
+    SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_since, cohort_size,
+           count(DISTINCT customer_id) AS active_buyers,
+           active_buyers / cohort_size AS active_share,
+           coalesce(sum(order_value), 0)::DECIMAL(18, 2) AS revenue
+    FROM months LEFT JOIN placed USING (cohort, months_since)
+    GROUP BY cohort, months_since, cohort_size
+"""
+
 LAST_ORDERS_PROFILE = f"""
     SELECT churned, orders_from_end, count(*) AS order_count, avg(gap) AS avg_gap_days,
            median(gap) AS median_gap_days, avg(order_value) AS avg_order_value

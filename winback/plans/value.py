@@ -72,7 +72,7 @@ def train_value_models(
 def run_value_training(
     purchase_log: DataFrame, as_of: date, model_dir: str, settings: TreeSettings | None = None
 ) -> ValueTraining:
-    """Train the three tree models, judge them on the held-out buyers and save them."""
+    """Train the three tree models, evaluate them on the held-out buyers and save them."""
     models, customers = train_value_models(purchase_log, as_of, settings or TreeSettings())
     models.save(model_dir)
     predictions = materialize(

@@ -1,4 +1,4 @@
-"""Append-only Parquet tables, partitioned by the month in which their rows happened."""
+"""An append-only Parquet table, partitioned by the month in which its rows happened."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,7 +6,6 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from winback.functions.dates import month_of
 from winback.runtime import local_frame
@@ -15,7 +14,6 @@ from winback.sources.schemas import TableSpec, to_ddl
 
 # The partition column of every stored table. It is part of the layout, not of the data.
 PARTITION = "partition_date"
-STREAM_BATCH = "stream_batch"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,28 +58,28 @@ class DatedTable:
         reader = self.spark.read.schema(to_ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.columns)
 
-    def held_like(self, offered: DataFrame) -> DataFrame:
-        """The stored rows of the months that the ``offered`` rows fall in."""
-        months = offered.select(month_of(self.date_column)).distinct()
-        wanted = {month for (month,) in months.collect()} if self._folders() else set()
-        return self.read(wanted.__contains__)
+    def missing(self, offered: DataFrame) -> DataFrame:
+        """The distinct offered records that the table does not hold yet."""
+        if not self._folders():
+            return offered.distinct()
+        dated = offered.select(month_of(self.date_column)).distinct()
+        months = {month for (month,) in dated.collect()}
+        return self.without(offered.distinct(), self.read(lambda month: month in months))
 
-    def missing(self, offered: DataFrame, held: DataFrame | None = None) -> DataFrame:
-        """The distinct offered records that are not among ``held``; by default, not stored."""
-        rows, held = offered.distinct(), self.held_like(offered) if held is None else held
-        return rows.join(held, [rows[name].eqNullSafe(held[name]) for name in self.key], "left_anti")
+    def without(self, rows: DataFrame, held: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is not among ``held``."""
+        same_record = [rows[name].eqNullSafe(held[name]) for name in self.key]
+        return rows.join(held, same_record, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        self._arranged(rows).write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        arranged = laid_out(rows.select(*self.columns), month_of(self.date_column), self.cluster_by)
+        arranged.write.mode("append").partitionBy(PARTITION).parquet(self.path)
 
     def append_missing(self, offered: DataFrame) -> None:
         """Store those of the offered records that the table lacks. Safe to repeat after a stop."""
         self.append(self.missing(offered.select(*self.columns)))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return laid_out(rows.select(*self.columns), month_of(self.date_column), self.cluster_by)
-
     def _folders(self) -> dict[date | None, str]:
         folders = {}
         for name in files.list_names(self.spark, self.path):
@@ -90,22 +88,3 @@ class DatedTable:
                 month = None if value == _NULL_PARTITION else date.fromisoformat(value)
                 folders[month] = files.join(self.path, name)
         return folders
-
-
-class StreamTable(DatedTable):
-    """A dated table whose rows carry the ``STREAM_BATCH`` that stored them, in folders of its own.
-
-    A batch that is run again replaces what its first attempt wrote. That lets one batch write
-    several tables, and tell its own rows from earlier ones, wherever that attempt stopped.
-    """
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the content of a batch."""
-        writer = self._arranged(rows.withColumn(STREAM_BATCH, F.lit(batch_id))).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION, STREAM_BATCH).parquet(self.path)
-
-    def write_new(self, offered: DataFrame, batch_id: int) -> None:
-        """Make the offered records that no earlier batch has stored the content of a batch."""
-        earlier = self.held_like(offered).where(F.col(STREAM_BATCH) < batch_id)
-        self.write_batch(self.missing(offered, earlier), batch_id)

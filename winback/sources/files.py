@@ -66,6 +66,22 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark ``folder`` as an output that later runs may replace, and return it.
+
+    A folder that holds anything and has never been claimed belongs to someone else and is refused.
+    The mark lies beside the folder, so that it outlives a write that stops halfway.
+    """
+    file_system, location = _locate(spark, folder)
+    location = file_system.makeQualified(location)
+    mark = join(location.getParent().toString(), f".{location.getName()}.winback")
+    if not exists(spark, mark):
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} is not an output of winback and will not be replaced")
+        create_json(spark, mark, {"replaceable": location.getName()})
+    return folder
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

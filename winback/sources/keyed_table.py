@@ -30,10 +30,6 @@ class KeyedTable:
     columns: Mapping[str, str]
     key: tuple[str, ...]
 
-    def exists(self) -> bool:
-        """Whether any upsert has finished."""
-        return self._versions.latest() is not None
-
     def progress(self) -> dict:
         """The notes that finished upserts have left."""
         version = self._versions.latest()

@@ -27,12 +27,17 @@ class Versions:
     folder: str
 
     def latest(self) -> Version | None:
-        """The newest version, or None if nothing has been published."""
-        names = files.list_names(self.spark, files.join(self.folder, "versions"))
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
-            return None
-        return Version(max(numbers), files.read_json(self.spark, self._path(max(numbers))))
+        """The newest version, or None if nothing has been published.
+
+        Numbers have no gaps, so a few probes find it even after years of stream batches.
+        """
+        number, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return Version(number, files.read_json(self.spark, self._path(number))) if number else None
 
     def publish(self, content: dict, after: Version | None) -> None:
         """Publish the successor of ``after``. Fails if another writer already has."""

@@ -42,7 +42,11 @@ class Warehouse:
     @property
     def shop(self) -> Shop:
         """The stored tables with their declared columns, for use with any operator."""
-        return Shop(self.spark, lambda spec: self.spark.table(self.qualified(spec.name)).drop(PARTITION))
+
+        def read(spec: TableSpec) -> DataFrame:
+            return self.spark.table(self.qualified(spec.name)).drop(PARTITION)
+
+        return Shop(self.spark, read)
 
     def qualified(self, name: str) -> str:
         """The full, quoted name of one of the database's tables or views."""
@@ -55,7 +59,7 @@ class Warehouse:
         self.spark.sql(statement, args={"location": location} if location else None)
 
     def create_tables(self, specs: Iterable[TableSpec] = TABLES.values()) -> None:
-        """Declare the tables that the catalog lacks, taking in any files already in their folders."""
+        """Declare the tables that the catalog lacks, taking in any files in their folders."""
         for spec in specs:
             name, folder = self.qualified(spec.name), self._folder(spec)
             if self.spark.catalog.tableExists(name):
@@ -63,7 +67,8 @@ class Warehouse:
             files.make_folder(self.spark, folder)
             layout = f"PARTITIONED BY ({PARTITION} date)" if spec.date_column else ""
             self.spark.sql(
-                f"CREATE TABLE {name} ({to_ddl(spec.columns)}) USING parquet {layout} LOCATION :folder",
+                f"CREATE TABLE {name} ({to_ddl(spec.columns)}) "
+                f"USING parquet {layout} LOCATION :folder",
                 args={"folder": folder},
             )
             if spec.date_column:
@@ -84,7 +89,7 @@ class Warehouse:
             format="parquet",
             mode=mode,
             partitionBy=PARTITION if spec.date_column else None,
-            path=self._folder(spec),
+            path=files.claim(self.spark, self._folder(spec)),
             partitionOverwriteMode="static",
         )
         return True

@@ -10,7 +10,7 @@ from winback.operators import visits
 from winback.operators.coercion import drop_internal_columns
 from winback.operators.joins import union_all
 from winback.runtime import map_concurrently
-from winback.sources.dated_table import STREAM_BATCH, DatedTable, StreamTable
+from winback.sources.dated_table import DatedTable
 from winback.sources.schemas import SESSIONS, VIEWS
 from winback.sources.shop import Shop
 from winback.streaming.job import StreamJob
@@ -42,8 +42,9 @@ class ViewsIngest(StreamJob):
 class SessionViews(StreamJob):
     """Matches views with visits, whichever of the two arrives first.
 
-    Both are kept, once each, and a batch adds the matches in which either side is new. Visits are
-    filed under the month in which they end, so nothing matches across months before a batch's first.
+    Both are kept once each, with the batch that brought them, and a batch adds the matches in which
+    either side is new. Visits are filed under the month in which they end. Neither table is
+    therefore needed for months before the earliest one in a batch.
     """
 
     name = "session_views"
@@ -51,37 +52,56 @@ class SessionViews(StreamJob):
 
     def __init__(self, shop: Shop, stream_dir: str) -> None:
         super().__init__(shop, stream_dir)
-
-        def table(name: str, columns: dict, key: tuple[str, ...], dated_by: str) -> StreamTable:
-            columns = {**columns, STREAM_BATCH: "bigint"}
-            return StreamTable(self.spark, self.path(name), columns, key, dated_by)
-
         # Visits that share an id differ in some other column, so all columns identify a visit.
-        visit, matched = tuple(SESSIONS.columns), {**VIEWS.columns, **SESSIONS.columns}
-        self.views = table("views", dict(VIEWS.columns), VIEWS.key, "view_timestamp")
-        self.visits = table("visits", {**SESSIONS.columns, "last_day": "date"}, visit, "last_day")
-        self.matches = table("matches", matched, (*VIEWS.key, *visit), "view_timestamp")
+        visit = tuple(SESSIONS.columns)
+        self.views = DatedTable.for_spec(self.spark, self.path("views"), VIEWS, view_batch="int")
+        self.visits = DatedTable(
+            self.spark,
+            self.path("visits"),
+            {**SESSIONS.columns, "last_day": "date", "visit_batch": "int"},
+            key=visit,
+            date_column="last_day",
+        )
+        self.matches = DatedTable(
+            self.spark,
+            self.path("matches"),
+            {**VIEWS.columns, **SESSIONS.columns, "match_batch": "int"},
+            key=(*VIEWS.key, *visit),
+            date_column="view_timestamp",
+        )
 
     def transform(self, *arriving: DataFrame) -> DataFrame:
         return union_all(arriving)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        [[since]] = batch.agg(F.min(month_of(F.coalesce("view_timestamp", "session_start")))).collect()
-        if since is None:
-            return
+        moment = F.coalesce("view_timestamp", "session_start")
+        [[first_month]] = batch.agg(month_of(F.min(moment))).collect()
+        if first_month is not None:
+            self._keep(batch, batch_id)
+            self._match(first_month, batch_id)
+
+    def _keep(self, batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumns(dict.fromkeys(["view_batch", "visit_batch"], F.lit(batch_id)))
         is_view = F.col("view_id").isNotNull()
         arrived = [
-            (self.views, batch.where(is_view).select(*VIEWS.columns)),
-            (self.visits, _with_last_day(batch.where(~is_view).select(*SESSIONS.columns))),
+            (self.views, tagged.where(is_view)),
+            (self.visits, _with_last_day(tagged.where(~is_view))),
         ]
-        map_concurrently(self.spark, lambda part: part[0].write_new(part[1], batch_id), arrived)
+        map_concurrently(self.spark, lambda part: DatedTable.append_missing(*part), arrived)
 
-        def recent(table: StreamTable, batch_column: str) -> DataFrame:
-            rows = table.read(lambda month: month is not None and month >= since)
-            return rows.withColumnRenamed(STREAM_BATCH, batch_column)
+    def _match(self, first_month: date, batch_id: int) -> None:
+        def recent(month: date | None) -> bool:
+            return month is not None and month >= first_month
 
-        pairs = visits.views_with_visits(recent(self.views, "viewed"), recent(self.visits, "visited"))
-        self.matches.write_batch(pairs.where(F.greatest("viewed", "visited") == batch_id), batch_id)
+        of_batch = F.col("match_batch") == batch_id
+        new = (
+            visits.views_with_visits(self.views.read(recent), self.visits.read(recent))
+            .withColumn("match_batch", F.greatest("view_batch", "visit_batch"))
+            .where(of_batch)
+        )
+        # There are such rows only if an earlier attempt at this batch failed.
+        stored = self.matches.read(recent).where(of_batch)
+        self.matches.append(new if stored.isEmpty() else self.matches.without(new, stored))
 
     def read(self) -> DataFrame:
         return self.matches.read().select(
