@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winback.functions.numbers import or_zero, percentage, ratio, rounded_quotient
+from winback.functions.numbers import or_zero, percentage, rounded_quotient
 from winback.functions.shapes import as_rows
 from winback.runtime import local_frame
 
