@@ -19,6 +19,7 @@ from winback.plans import (
     value_sql,
     warehouse_sql,
 )
+from winback.runtime import map_concurrently
 from winback.streaming import customers_sql, views_sql
 from winback.streaming import quality_sql as order_quality_sql
 
@@ -128,13 +129,15 @@ SPLITTING_JOBS = (
 )
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, request, job, shop):
-    data_dir = request.getfixturevalue(shop)
-    result = JOBS[job](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[job], data_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
+def test_job_matches_its_statement(spark, small_shop, awkward_shop, empty_shop, job):
+    def check(data_dir):
+        result = JOBS[job](spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
+        return result
+
+    for result in map_concurrently(spark, check, [small_shop, awkward_shop, empty_shop]):
+        assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -52,7 +52,7 @@ def run_churn_baseline(spark: SparkSession, extract_path: str, seed: int = SEED)
     predictions = materialize(
         model.score(customers).select("customer_id", "churned", "split", PROBABILITY, "predicted")
     )
-    tested, uncleaned = held_out_rows(predictions), cleaning.graded.drop("removed_by")
+    tested, uncleaned = held_out_rows(predictions), cleaning.graded.drop("variants", "removed_by")
     reports = report(
         {
             "missing values": profiling.missing_values(uncleaned, weight="copies"),

@@ -23,9 +23,15 @@ ESTIMATES = ("clv_boosted", "clv_forest", "clv_predicted")
 
 @dataclass(frozen=True)
 class ValueTraining:
-    """What the training job hands back."""
+    """What the training job hands back.
+
+    ``journeys`` describes each purchase. ``features`` rolls their gaps, counts and amounts up to
+    one filled row per buyer, which is what the models read.
+    """
 
     models: ValueModels
+    journeys: DataFrame
+    features: DataFrame
     predictions: DataFrame
     reports: Reports
 
@@ -91,7 +97,9 @@ def run_value_training(
             "features by importance": models.ranked_importances(),
         }
     )
-    return ValueTraining(models, predictions, reports)
+    journeys = purchases.journey_features(purchase_log)
+    features = fill_missing(customers, models.fill_values).select("customer_id", *FEATURES)
+    return ValueTraining(models, journeys, features, predictions, reports)
 
 
 def clv_model_training(

@@ -71,17 +71,15 @@ def load_tables(
 
     def load(name: str) -> bool:
         spec = TABLES[name]
-        loaded = warehouse.save_table(coerce_types(shop.read(spec), spec), spec, grain=grain)
-        if not loaded:
-            warehouse.create_tables([spec])
-        return loaded
+        return warehouse.save_table(coerce_types(shop.read(spec), spec), spec, grain=grain)
 
     return dict(zip(tables, map_concurrently(shop.spark, load, tables)))
 
 
 def publish_views(warehouse: Warehouse, as_of: date) -> None:
-    """Create or replace the view of active customers in the warehouse."""
-    warehouse.create_tables([schemas.CUSTOMERS, schemas.ORDERS])
+    """Create or replace the view of active customers, once the warehouse has its two tables."""
+    if not (warehouse.has(schemas.CUSTOMERS.name) and warehouse.has(schemas.ORDERS.name)):
+        return
     view = warehouse.qualified(ACTIVE_CUSTOMERS_VIEW)
     body = _ACTIVE_CUSTOMERS.format(
         customers=warehouse.qualified(schemas.CUSTOMERS.name),
@@ -122,10 +120,7 @@ def warehouse_load(
         "table_name string, status string, num_rows bigint, num_columns bigint, null_cells bigint",
     )
     report({"stored tables": describe_tables(warehouse, tables)})
-    try:
-        review_quality(warehouse.shop, as_of)
-    except checks.SPARK_ERRORS:
-        logger.exception("The data checks could not run; reporting row counts instead")
+    if not _checks_ran(warehouse, as_of):
         report({"row counts": stored.select("table_name", "num_rows")})
     return stored
 
@@ -159,7 +154,7 @@ def warehouse_sql_query(
     if database is None:
         load_tables(Shop.from_folder(spark, data_dir), warehouse, CORE_TABLE_NAMES)
     warehouse.create_tables()
-    if not spark.catalog.tableExists(warehouse.qualified(ACTIVE_CUSTOMERS_VIEW)):
+    if not warehouse.has(ACTIVE_CUSTOMERS_VIEW):
         publish_views(warehouse, as_of)
     return warehouse.query(statement)
 
@@ -176,7 +171,7 @@ def active_customers_summary(
     statement = _ACTIVE_CUSTOMERS.replace("{as_of}", as_of.isoformat())
     summary = spark.sql(statement, customers=shop.customers, orders=shop.orders)
     summary.createOrReplaceGlobalTempView(ACTIVE_CUSTOMERS_VIEW)
-    return spark.table(f"global_temp.{ACTIVE_CUSTOMERS_VIEW}")
+    return summary
 
 
 def tables_csv_export(
@@ -218,3 +213,13 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a delivery's headline figures: size, mean order value, return rate, payment methods."""
     shop = Shop.from_folder(spark, data_dir)
     return orders.headline_figures(shop.customers, shop.orders, shop.returns)
+
+
+def _checks_ran(warehouse: Warehouse, as_of: date) -> bool:
+    """Review the stored tables, and tell whether every check could run."""
+    try:
+        _, reports = review_quality(warehouse.shop, as_of)
+    except checks.SPARK_ERRORS:
+        logger.exception("The data checks could not run")
+        return False
+    return all(check.value is not None for check in reports["checks"])

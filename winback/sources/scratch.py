@@ -49,9 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir(), "winback"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "winback")
+    if context.getCheckpointDir() is None:
+        # Spark ML cuts the lineage of boosted trees there.
+        context.setCheckpointDir(folder)
+    return folder

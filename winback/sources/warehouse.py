@@ -1,5 +1,6 @@
 """A database of the shop's tables in the session's catalog."""
 
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +17,8 @@ from winback.sources.shop import Shop
 # Months keep files large at modest volumes; days suit tables that grow by many gigabytes a day.
 PARTITION_GRAINS = {"month": month_of, "day": day_of}
 
+_current_database_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -52,6 +55,10 @@ class Warehouse:
         """The full, quoted name of one of the database's tables or views."""
         return f"{_quote(self.database)}.{_quote(name)}"
 
+    def has(self, name: str) -> bool:
+        """Whether the database has a table or view of this name."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def ensure_database(self, location: str | None = None) -> None:
         """Create the database if it is missing: at ``location``, or where the catalog puts it."""
         place = " LOCATION :location" if location else ""
@@ -61,9 +68,9 @@ class Warehouse:
     def create_tables(self, specs: Iterable[TableSpec] = TABLES.values()) -> None:
         """Declare the tables that the catalog lacks, taking in any files in their folders."""
         for spec in specs:
-            name, folder = self.qualified(spec.name), self._folder(spec)
-            if self.spark.catalog.tableExists(name):
+            if self.has(spec.name):
                 continue
+            name, folder = self.qualified(spec.name), self._folder(spec)
             files.make_folder(self.spark, folder)
             layout = f"PARTITIONED BY ({PARTITION} date)" if spec.date_column else ""
             self.spark.sql(
@@ -96,7 +103,7 @@ class Warehouse:
 
     def table_info(self, name: str) -> TableInfo:
         """A table's stored size, and when it was created and last changed."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
+        if not self.has(name):
             return TableInfo(name, found=False)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         details = {row.col_name: row.data_type for row in described}
@@ -107,12 +114,13 @@ class Warehouse:
     def query(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL in which plain table names mean this database and ``:name`` marks a parameter."""
         catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(_quote(self.database))
-        try:
-            return self.spark.sql(statement, args=parameters or None)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _current_database_lock:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(_quote(self.database))
+            try:
+                return self.spark.sql(statement, args=parameters or None)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _folder(self, spec: TableSpec) -> str:
         database = self.spark.catalog.getDatabase(_quote(self.database))
