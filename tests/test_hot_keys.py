@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from winback.operators.joins import Slots, childless_keys, interval_join, salted_join
 from winback.operators.sequences import POSITION, in_sequence, number_rows, running_max, running_sum
-from winback.operators.skew import find_hot_keys
+from winback.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from winback.runtime import local_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -37,6 +37,15 @@ def test_only_keys_with_many_rows_are_hot(table):
     assert find_hot_keys(table, ["id"]).matches is None
 
 
+def test_by_default_a_key_is_hot_only_if_it_would_hold_up_its_stage(spark):
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    # Of 900,000 rows, key 1 has a third, and key 2 has 50,000: less than one of 8 partitions.
+    number = F.col("id")
+    key = F.when(number < 300_000, 1).when(number < 350_000, 2).otherwise(number)
+    rows = spark.range(900_000).select(key.alias("key"))
+    assert rows_of(rows.where(find_hot_keys(rows, ["key"]).matches).distinct()) == [(1,)]
+
+
 @pytest.mark.parametrize("reach", [1, 29])
 def test_windows_run_across_the_blocks_of_a_hot_key(table, events, reach):
     def nearby(window):
@@ -74,7 +83,7 @@ def test_a_whole_table_is_numbered_across_partitions(table, events):
 def test_a_salted_join_equals_a_plain_one(spark, table, how):
     # The lookup keeps its key in a narrower type than the facts.
     lookup = local_frame(spark, [(key, f"name {key}") for key in range(30)], "key int, name string")
-    salted = salted_join(table, lookup, find_hot_keys(table, ["key"]), how)
+    salted = salted_join(table, lookup, find_hot_keys(table, ["key"]), by=["id"], how=how)
     assert rows_of(salted) == rows_of(table.join(lookup, "key", how))
 
 

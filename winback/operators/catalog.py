@@ -31,14 +31,14 @@ def lines_viewed_before(orders: DataFrame, order_items: DataFrame, views: DataFr
 
     Views are reduced to the first per customer and product, so they cannot multiply lines.
     """
-    pair = ["customer_id", "product_id"]
+    pair, line = ["customer_id", "product_id"], ["order_id", "order_item_id"]
     placed = orders.select("order_id", "customer_id", "order_date").dropna().distinct()
-    lines = order_items.select("order_id", "order_item_id", "product_id").distinct()
+    lines = order_items.select(*line, "product_id").distinct()
     bought = materialize(lines.join(placed, "order_id"))
     first_views = views.groupBy(*pair).agg(F.min("view_timestamp").alias("first_viewed_at"))
     return (
-        salted_join(bought, first_views, find_hot_keys(bought, pair))
-        .select("order_id", "order_item_id", *pair, "order_date", "first_viewed_at")
+        salted_join(bought, first_views, find_hot_keys(bought, pair), by=line)
+        .select(*line, *pair, "order_date", "first_viewed_at")
         .withColumn("days_to_order", days_between(day_of("first_viewed_at"), "order_date"))
         .where(F.col("days_to_order") >= 0)
     )

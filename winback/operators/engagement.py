@@ -88,7 +88,7 @@ def campaign_funnel(
     )
     hot = find_hot_keys(mails, ["customer_id", "month"])
     counts = (
-        salted_join(mails.distinct(), order_days, hot, "left")
+        salted_join(mails.distinct(), order_days, hot, by=["campaign_record_id"], how="left")
         .groupBy("campaign_id", "campaign_type")
         .agg(
             F.count("*").alias("sent"),

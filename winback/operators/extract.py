@@ -1,18 +1,21 @@
 """The master extract: customers, orders, lines, products, prices and promotions in one table.
 
-Consecutive joins never share a key. Each therefore gets a shuffle of its own, or a broadcast if
-Spark finds one side small, and adaptive execution can split a hot customer, order or product.
-Prices multiply the rows and are joined last, so that the multiplied rows are never shuffled.
+Prices multiply the rows and are joined last, so that the multiplied rows are never shuffled. Hot
+customers, orders and products are salted. Consecutive joins never share a key, which leaves
+adaptive execution free to split what a salt cannot: null keys, and masses of identical rows.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winback.operators.joins import childless_keys, union_all
+from winback.operators.joins import childless_keys, salted_join, union_all
 from winback.operators.prices import attach_price_in_effect
-from winback.operators.skew import find_hot_keys
-from winback.runtime import spread_if_narrow
-from winback.sources.schemas import EXTRACT_COLUMNS
+from winback.operators.skew import HotKeys, find_hot_keys
+from winback.runtime import map_concurrently, spread_if_narrow
+from winback.sources.schemas import EXTRACT_COLUMNS, ORDER_ITEMS
 from winback.sources.scratch import materialize
 from winback.sources.shop import Shop
 
@@ -22,17 +25,29 @@ _PRODUCT = ("category", "price_tier", "base_price")
 _PRICE = ("effective_date", "price", "pricing_strategy", "price_end_date")
 
 
+class _Skew(NamedTuple):
+    """The customers with very many orders, and the orders and products with very many lines."""
+
+    customers: HotKeys
+    orders: HotKeys
+    products: HotKeys
+
+
 def build_extract(shop: Shop) -> DataFrame:
     """Every customer with each order line, once per price that the line's product has ever had.
 
     Nothing is cleaned, and a row stays with nulls where a join finds no match.
     """
-    return _unpriced(shop).join(_prices(shop), "product_id", "left").select(*EXTRACT_COLUMNS)
+    hot = _find_skew(shop)
+    rows, prices = _unpriced(shop, hot), _prices(shop)
+    priced = salted_join(rows, prices, hot.products, by=ORDER_ITEMS.key, how="left")
+    return priced.select(*EXTRACT_COLUMNS)
 
 
 def build_extract_asof(shop: Shop) -> DataFrame:
     """Like ``build_extract``, but each line has only the price in effect on its order's date."""
-    return attach_price_in_effect(_unpriced(shop), shop.pricing).select(*EXTRACT_COLUMNS)
+    rows = _unpriced(shop, _find_skew(shop))
+    return attach_price_in_effect(rows, shop.pricing).select(*EXTRACT_COLUMNS)
 
 
 def count_copies(extract: DataFrame) -> DataFrame:
@@ -50,41 +65,53 @@ def build_counted_extract(shop: Shop) -> DataFrame:
     Jobs that only aggregate the extract get the same results from about one row per order line,
     however many prices a product has had and however often an order was delivered.
     """
-    bundled = shop.order_items.join(materialize(_price_bundles(shop)), "product_id", "left")
+    hot, bundles = _find_skew(shop), materialize(_price_bundles(shop))
     lines = (
-        bundled.fillna(1, ["variants", "prices"])
+        salted_join(shop.order_items, bundles, hot.products, by=ORDER_ITEMS.key, how="left")
+        .fillna(1, ["variants", "prices"])
         .groupBy(*_LINE, *_PRODUCT, "owner", *_PRICE, "variants")
         .agg(F.sum("prices").alias("line_rows"))
     )
     orders = shop.orders.groupBy(*_ORDER).agg(F.count("*").alias("order_rows"))
-    rows = _join_customers(shop, orders, lines).fillna(1, ["variants", "line_rows", "order_rows"])
-    return rows.select(
+    rows = _join_customers(shop, orders, lines, hot, line_key=(*_LINE, "owner"))
+    return rows.fillna(1, ["variants", "line_rows", "order_rows"]).select(
         *(name for name in EXTRACT_COLUMNS if name not in _PRICE),
         (F.col("order_rows") * F.col("line_rows")).alias("copies"),
         "variants",
     )
 
 
+def _find_skew(shop: Shop) -> _Skew:
+    items = shop.order_items
+    keys = [(shop.orders, ["customer_id"]), (items, ["order_id"]), (items, ["product_id"])]
+    return _Skew(*map_concurrently(shop.spark, lambda key: find_hot_keys(*key), keys))
+
+
 def _prices(shop: Shop) -> DataFrame:
     return shop.pricing.withColumnRenamed("end_date", "price_end_date")
 
 
-def _unpriced(shop: Shop) -> DataFrame:
+def _unpriced(shop: Shop, hot: _Skew) -> DataFrame:
     """The extract before prices. ``product_id`` is null unless the product is in the catalog."""
-    items = shop.order_items.withColumnRenamed("product_id", "ordered_product")
-    lines = items.join(shop.products, F.col("ordered_product") == F.col("product_id"), "left")
-    return spread_if_narrow(_join_customers(shop, shop.orders, lines), source=items)
+    items, catalog = shop.order_items, shop.products.withColumn("known_id", F.col("product_id"))
+    lines = salted_join(items, catalog, hot.products, by=ORDER_ITEMS.key, how="left")
+    lines = lines.withColumn("product_id", F.col("known_id"))
+    rows = _join_customers(shop, shop.orders, lines, hot, line_key=ORDER_ITEMS.key)
+    return spread_if_narrow(rows, source=items)
 
 
-def _join_customers(shop: Shop, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Customers left joined with orders, promotions and lines, by joins that Spark can split."""
+def _join_customers(
+    shop: Shop, orders: DataFrame, lines: DataFrame, hot: _Skew, line_key: Sequence[str]
+) -> DataFrame:
+    """Customers left joined with orders, promotions and lines, by joins that can be split."""
     customers = shop.customers
-    placed = orders.join(shop.promotions, "promotion_id", "left").join(customers, "customer_id")
-    if find_hot_keys(shop.order_items, ["order_id"]).matches is None:
+    promoted = orders.join(shop.promotions, "promotion_id", "left")
+    placed = salted_join(promoted, customers, hot.customers, by=["order_id"])
+    if hot.orders.matches is None:
         order_lines = placed.join(lines, "order_id", "left")
     else:
         no_lines = childless_keys(shop.orders, shop.order_items, "order_id")
-        order_lines = placed.join(union_all([lines, no_lines]), "order_id")
+        order_lines = salted_join(union_all([lines, no_lines]), placed, hot.orders, by=line_key)
     buyers = shop.orders.select("customer_id").distinct()
     rows = union_all([order_lines, customers.join(buyers, "customer_id", "left_anti")])
     return rows.withColumnRenamed("end_date", "promotion_end_date")

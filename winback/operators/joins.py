@@ -45,18 +45,20 @@ def childless_keys(parents: DataFrame, children: DataFrame, column: str) -> Data
     return counts.where(F.col("children") == 0).select(column)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: HotKeys, how: str = "inner") -> DataFrame:
-    """Inner or left join of distinct ``facts`` with a ``lookup`` that has one row per key.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: HotKeys, *, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of ``facts`` with a ``lookup`` that has few rows per key.
 
-    The facts of a hot key are dealt out by their content, and each share meets its own copy of
-    the lookup row.
+    The facts of a hot key are dealt out by a hash of the columns ``by``, such as their own id, and
+    each share meets its own copy of the key's lookup rows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     if key.matches is None:
         return facts.join(lookup, list(key.columns), how)
     shares = F.when(key.matches, key.tasks).otherwise(1).cast("bigint")
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), shares))
+    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*by), shares))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [*key.columns, _SALT], how).drop(_SALT)
 

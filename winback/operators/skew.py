@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from winback.defaults import SEED
 from winback.runtime import shuffle_partitions
 
-# The session setting for the number of rows from which a key is split over several tasks.
+# The session setting that fixes the number of rows from which a key is split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.winback.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+
+# Without it, a key is hot if it has at least this many rows and fills an average shuffle partition.
+# A smaller key holds up no stage, and splitting it would only cost time.
+MIN_HOT_KEY_ROWS = 20_000
 
 # A key that is not among this many largest ones holds less than 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 2_000
@@ -48,25 +51,33 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int | None = None) -> HotKeys:
-    """Estimate which keys hold ``min_rows`` rows or more, as Spark does for range partitions.
+    """Estimate which keys are hot, or hold ``min_rows`` rows, as Spark does for range partitions.
 
     This runs a job over the key columns, so pass a plain table rather than a costly result.
     """
     spark = rows.sparkSession
-    min_rows = min_rows or int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _ESTIMATE_ROWS / min_rows)
+    fixed = min_rows or int(spark.conf.get(HOT_KEY_ROWS_SETTING, "0"))
+    floor, partitions = fixed or MIN_HOT_KEY_ROWS, shuffle_partitions(spark)
     # The casts make a key hash alike in a table that stores it in a narrower type.
     digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in columns))
+    sizes = _estimate_sizes(rows.select(*columns), digest, floor)
+    threshold = fixed or max(floor, sizes.get(None, 0) / partitions)
+    hot = {key: size for key, size in sizes.items() if key is not None and size >= threshold}
+    if not hot:
+        return HotKeys(tuple(columns), None, floor, 1)
+    tasks = min(math.ceil(max(hot.values()) / floor), 4 * partitions)
+    return HotKeys(tuple(columns), digest.isin(list(hot)), floor, tasks)
+
+
+def _estimate_sizes(rows: DataFrame, digest: Column, floor: int) -> dict[int | None, float]:
+    """The rows of each of the largest keys from ``floor`` up; under None, those of all keys."""
+    fraction = min(1.0, _ESTIMATE_ROWS / floor)
     largest = (
-        rows.select(*columns)
-        .sample(fraction, SEED)
-        .groupBy(digest.alias("digest"))
+        rows.sample(fraction, SEED)
+        .select(digest.alias("digest"))
+        .rollup("digest")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") >= min_rows)
+        .where(F.col("size") >= floor)
         .orderBy(F.desc("size"))
-        .take(MAX_HOT_KEYS)
     )
-    if not largest:
-        return HotKeys(tuple(columns), None, min_rows, 1)
-    tasks = min(math.ceil(largest[0].size / min_rows), 4 * shuffle_partitions(spark))
-    return HotKeys(tuple(columns), digest.isin([key.digest for key in largest]), min_rows, tasks)
+    return dict(largest.take(MAX_HOT_KEYS + 1))

@@ -126,7 +126,7 @@ def anomalous_orders(orders: DataFrame, max_orders: int = MAX_PLAUSIBLE_ORDERS)
     rows = orders.select("order_id", "order_value", F.struct("customer_id").alias("customer"))
     counts = rows.groupBy("customer").agg(F.count("*").alias("customer_order_rows"))
     return (
-        salted_join(rows.distinct(), counts, find_hot_keys(rows, ["customer"]))
+        salted_join(rows.distinct(), counts, find_hot_keys(rows, ["customer"]), by=["order_id"])
         .select(
             "order_id",
             "customer.customer_id",
