@@ -7,7 +7,7 @@ import pytest
 from tests.support import rows_of
 from winback.defaults import AS_OF
 from winback.operators.checks import quality_score
-from winback.plans.quality import review_quality
+from winback.plans.quality import data_quality_score, review_quality
 from winback.runtime import local_frame
 from winback.sources import schemas
 from winback.sources.shop import Shop
@@ -31,6 +31,11 @@ def test_a_missing_table_or_column_fails_only_its_own_checks(spark, awkward_shop
     assert set(reports) == {"checks", "customer_segments", "order_value_stats", "score"}
 
 
+def test_a_folder_without_tables_does_not_pass_as_faultless(spark, tmp_path):
+    rated = data_quality_score(spark, str(tmp_path))
+    assert rows_of(rated, "verdict", "quality_score") == [("NEEDS ATTENTION", None)]
+
+
 @pytest.mark.parametrize(
     ("records", "issues", "verdict", "score"),
     [

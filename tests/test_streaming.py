@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, days_ago, frame, records, rows_of, write_shop
-from winback.sources import schemas
+from winback.sources import keyed_table, schemas
 from winback.sources.shop import Shop
 from winback.streaming import customers_sql, quality_sql, views_sql
 from winback.streaming.customers import CustomerRecency, PurchaseAggregates, stream_customer_recency
@@ -48,7 +48,9 @@ def test_shuffled_arrival_and_a_failure_change_nothing(spark, tmp_path, job_clas
     assert_matches_sql(job.read(), STATEMENTS[job_class], data_dir)
 
 
-def test_customers_age_when_only_others_order(spark, empty_shop, tmp_path):
+def test_customers_age_when_only_others_order(spark, empty_shop, tmp_path, monkeypatch):
+    # The stored table is also compacted on the way.
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 1)
     job = CustomerRecency(Shop.from_folder(spark, empty_shop), str(tmp_path))
     flags = []
     for customer, age in ((1, 90), (2, 29), (2, 0)):

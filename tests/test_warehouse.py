@@ -92,6 +92,15 @@ def test_a_new_catalog_finds_the_stored_files(spark, warehouse, delivery, tmp_pa
     assert spark.catalog.currentDatabase() == before
 
 
+def test_mistyped_names_are_refused(spark, warehouse, empty_shop):
+    with pytest.raises(ValueError, match="holds no tables"):
+        jobs.warehouse_sql_query(spark, empty_shop, database=warehouse.database)
+    with pytest.raises(ValueError, match="Unknown table"):
+        jobs.warehouse_load(spark, empty_shop, tables=["orders"])
+    with pytest.raises(ValueError, match="Unknown grain"):
+        jobs.warehouse_load(spark, empty_shop, tables=ONLY_ORDERS, grain="week")
+
+
 def test_statements_take_parameters(warehouse, delivery):
     jobs.load_tables(delivery(customer_orders=ORDERS), warehouse, ONLY_ORDERS)
     statement = "SELECT order_id FROM customer_orders WHERE partition_date = :month"

@@ -15,8 +15,6 @@ from winback.reporting import logger
 from winback.runtime import build_session
 from winback.sources.csv_files import ExtractError
 
-_READERS = {date: date.fromisoformat, int: int, float: float}
-
 # Failures that a wrong path or option causes. They get a message instead of a stack trace.
 _USER_ERRORS = (AnalysisException, ExtractError, FileExistsError, ModelsMissingError, ValueError)
 
@@ -63,8 +61,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         [kind] = typing.get_args(kind)
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=_READERS.get(kind, str),
+        type={date: _read_date, int: int, float: float}.get(kind, str),
         nargs="+" if takes_several else None,
         default=parameter.default,
         help="default: %(default)s",
     )
+
+
+def _read_date(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date like 2024-07-31") from error

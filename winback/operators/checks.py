@@ -167,7 +167,8 @@ def run_checks(shop: Shop, checks: Sequence[Check]) -> DataFrame:
 def quality_score(results: DataFrame) -> DataFrame:
     """One row with the totals of ``run_checks``, a verdict and a score from 0 to 100.
 
-    Anomalies call for a look but are not faults, so they affect neither verdict nor score.
+    Anomalies call for a look but are not faults, so they affect neither verdict nor score. A load
+    with a check that could not run has no score and needs attention, whatever the others found.
     """
 
     def total(*categories: str) -> Column:
@@ -177,16 +178,14 @@ def quality_score(results: DataFrame) -> DataFrame:
         total(RECORD_COUNTS).alias("total_records"),
         total(INTEGRITY, BUSINESS, TEMPORAL, REFERENTIAL).alias("total_issues"),
         total(ANOMALIES).alias("total_anomalies"),
+        F.bool_or(F.isnull("value")).alias("incomplete"),
     )
     issues, records = F.col("total_issues"), F.greatest("total_records", F.lit(1))
-    verdicts = [(issues == 0, "EXCELLENT"), (issues < ATTENTION_ISSUES, "GOOD")]
-    sound = F.greatest(records - issues, F.lit(0))
-    return totals.withColumns(
-        {
-            "verdict": first_match(verdicts, otherwise="NEEDS ATTENTION"),
-            "quality_score": ((sound * 100).cast("decimal(20,0)") / records).cast("decimal(4,1)"),
-        }
-    )
+    alarming = F.col("incomplete") | (issues >= ATTENTION_ISSUES)
+    verdict = first_match([(alarming, "NEEDS ATTENTION"), (issues > 0, "GOOD")], "EXCELLENT")
+    score = (F.greatest(records - issues, F.lit(0)) * 100).cast("decimal(20,0)") / records
+    known_score = F.when(~F.col("incomplete"), score.cast("decimal(4,1)"))
+    return totals.withColumns({"verdict": verdict, "quality_score": known_score}).drop("incomplete")
 
 
 def _measure(shop: Shop, checks: Sequence[Check]) -> dict[str, int | None]:

@@ -136,6 +136,8 @@ def gaps_by_equal_bins(days: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
     A bin holds its lower edge, and the last also its upper one. A range of a single value is
     widened by half a day on each side. Counting in half days keeps every comparison exact.
     """
+    if bins < 1:
+        raise ValueError("A histogram needs at least one bin")
     histogram = materialize(_gaps(days).groupBy("gap").agg(F.sum("gaps").alias("gaps")))
     [[shortest, longest]] = histogram.agg(F.min("gap"), F.max("gap")).collect()
     margin = int(shortest == longest)

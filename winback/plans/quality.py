@@ -90,7 +90,7 @@ def duplicate_row_counts(
         counts = profiling.duplicate_counts(shop.read(spec), spec.key)
         return counts.select(F.lit(spec.name).alias("table_name"), "*")
 
-    return union_all(count(schemas.TABLES[name]) for name in tables)
+    return union_all(count(schemas.table_spec(name)) for name in tables)
 
 
 def activity_before_registration(spark: SparkSession, data_dir: str) -> DataFrame:

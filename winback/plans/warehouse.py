@@ -14,7 +14,7 @@ from winback.reporting import logger, report
 from winback.runtime import local_frame, map_concurrently
 from winback.sources import files, schemas
 from winback.sources.csv_files import read_csv, write_csv
-from winback.sources.schemas import CORE_TABLE_NAMES, TABLES
+from winback.sources.schemas import CORE_TABLE_NAMES, table_spec
 from winback.sources.scratch import output_path, scratch_path
 from winback.sources.shop import Shop
 from winback.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def load_tables(
     """Replace the named warehouse tables with the typed feeds. Tells which of them had rows."""
 
     def load(name: str) -> bool:
-        spec = TABLES[name]
+        spec = table_spec(name)
         return warehouse.save_table(coerce_types(shop.read(spec), spec), spec, grain=grain)
 
     return dict(zip(tables, map_concurrently(shop.spark, load, tables)))
@@ -112,7 +112,8 @@ def warehouse_load(
     def measure(name: str) -> tuple:
         if not loaded[name]:
             return name, "skipped", None, None, None
-        return name, "loaded", *profiling.table_size(warehouse.shop.read(TABLES[name])).collect()[0]
+        [size] = profiling.table_size(warehouse.shop.read(table_spec(name))).collect()
+        return name, "loaded", *size
 
     stored = local_frame(
         spark,
@@ -153,7 +154,9 @@ def warehouse_sql_query(
     warehouse = open_warehouse(spark, database, location)
     if database is None:
         load_tables(Shop.from_folder(spark, data_dir), warehouse, CORE_TABLE_NAMES)
-    warehouse.create_tables()
+        warehouse.create_tables()
+    elif not warehouse.attach_stored_tables():
+        raise ValueError(f"The database {database!r} holds no tables; run warehouse_load first")
     if not warehouse.has(ACTIVE_CUSTOMERS_VIEW):
         publish_views(warehouse, as_of)
     return warehouse.query(statement)
@@ -188,7 +191,7 @@ def tables_csv_export(
     shop = Shop.from_folder(spark, data_dir)
 
     def export(name: str) -> list[tuple]:
-        rows = drop_internal_columns(shop.read(TABLES[name]))
+        rows = drop_internal_columns(shop.read(table_spec(name)))
         if rows.isEmpty():
             return []
         folder = output_path(spark, output_dir, name)

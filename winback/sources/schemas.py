@@ -308,6 +308,13 @@ CORE_TABLE_NAMES = tuple(spec.name for spec in CORE_TABLES)
 TABLES = {spec.name: spec for spec in (*CORE_TABLES, SUPPORT_TICKETS, PAYMENT_METHODS, PURCHASES)}
 
 
+def table_spec(name: str) -> TableSpec:
+    """The table of the given name."""
+    if name not in TABLES:
+        raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
+    return TABLES[name]
+
+
 @dataclass(frozen=True)
 class Link:
     """An id column, the table that defines its values and the tables that point to them."""

@@ -81,6 +81,18 @@ class Warehouse:
             if spec.date_column:
                 self.spark.catalog.recoverPartitions(name)
 
+    def attach_stored_tables(self) -> list[str]:
+        """Declare the fully written tables that the catalog has forgotten, and name all it has.
+
+        A catalog without a metastore forgets them whenever its application ends.
+        """
+        self.create_tables(
+            spec
+            for spec in TABLES.values()
+            if files.exists(self.spark, files.join(self._folder(spec), "_SUCCESS"))
+        )
+        return [name for name in TABLES if self.has(name)]
+
     def save_table(
         self, rows: DataFrame, spec: TableSpec, *, mode: str = "overwrite", grain: str = "month"
     ) -> bool:
@@ -88,6 +100,8 @@ class Warehouse:
 
         An empty input leaves the table as it is: more often than not, it is a failed delivery.
         """
+        if grain not in PARTITION_GRAINS:
+            raise ValueError(f"Unknown grain {grain!r}; choose from {', '.join(PARTITION_GRAINS)}")
         if rows.isEmpty():
             return False
         partition = PARTITION_GRAINS[grain](spec.date_column) if spec.date_column else None
