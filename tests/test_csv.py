@@ -61,6 +61,13 @@ def test_the_extract_reads_back_equal(spark, awkward_shop):
     assert rows_of(read_extract_csv(spark, export_extract(shop))) == rows_of(build_extract(shop))
 
 
+def test_an_extract_with_windows_line_ends_is_read(spark, tmp_path):
+    lines = [",".join(EXTRACT_COLUMNS), "7" + "," * 22 + "2024-01-31", ""]
+    (tmp_path / "extract.csv").write_bytes("\r\n".join(lines).encode())
+    extract = read_extract_csv(spark, str(tmp_path / "extract.csv"))
+    assert rows_of(extract, "customer_id", "promotion_end_date") == [(7, date(2024, 1, 31))]
+
+
 def test_a_missing_extract_is_named(spark, tmp_path):
     for path in (tmp_path / "nowhere", tmp_path):
         with pytest.raises(ExtractError, match="no master extract"):

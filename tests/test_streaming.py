@@ -6,7 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, days_ago, frame, records, rows_of, write_shop
+from tests.support import (
+    assert_matches_sql,
+    days_ago,
+    frame,
+    records,
+    rows_of,
+    session_settings,
+    write_shop,
+)
+from winback.runtime import shuffle_partitions
 from winback.sources import keyed_table, schemas
 from winback.sources.shop import Shop
 from winback.streaming import customers_sql, quality_sql, views_sql
@@ -61,6 +70,14 @@ def test_customers_age_when_only_others_order(spark, empty_shop, tmp_path, monke
     assert flags == [(0, 0, 0), (61, 1, 0), (90, 1, 1)]
 
 
+def test_a_replay_sizes_its_state_to_the_table(spark, awkward_shop, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(50 * cores)}):
+        CustomerRecency(Shop.from_folder(spark, awkward_shop), str(tmp_path)).replay(deliveries=1)
+        assert shuffle_partitions(spark) == 50 * cores
+    assert len(list(tmp_path.glob("customer_recency/checkpoint/state/0/[0-9]*"))) == cores
+
+
 def test_a_running_stream_takes_files_as_they_come(spark, empty_shop, tmp_path):
     job = PurchaseAggregates(Shop.from_folder(spark, empty_shop), str(tmp_path))
     stream, gaps = job.start(interval="100 milliseconds"), []

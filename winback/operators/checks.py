@@ -97,6 +97,7 @@ def standard_checks(as_of: date, max_orders: int = MAX_PLAUSIBLE_ORDERS) -> list
         ("customers", "products", "promotions", "orders", "order_items", "sessions", "views"),
     )
     faults, rows, registered = order_faults(), F.count("*"), F.col("registration_date")
+    incomplete_products = _lacking("product_id", "category", "base_price")
     orphans = _sum_where("children", F.col("parents") == 0)
     early_orders = _sum_where("count", faults["before_registration"])
     early_visits = _sum_where("count", F.col("day") < registered)
@@ -115,9 +116,9 @@ def standard_checks(as_of: date, max_orders: int = MAX_PLAUSIBLE_ORDERS) -> list
             "product_views": (views, rows),
         },
         INTEGRITY: {
-            "customers_null_ids": (customers, _lacking("customer_id registration_date")),
+            "customers_null_ids": (customers, _lacking("customer_id", "registration_date")),
             "orders_null_values": (orders, F.count_if(faults["null_values"])),
-            "products_null_essentials": (products, _lacking("product_id category base_price")),
+            "products_null_essentials": (products, incomplete_products),
         },
         BUSINESS: {
             "negative_order_values": (orders, F.count_if(faults["non_positive_values"])),
@@ -201,8 +202,8 @@ def _measure(shop: Shop, checks: Sequence[Check]) -> dict[str, int | None]:
         return {checks[0].name: None}
 
 
-def _lacking(columns: str) -> Column:
-    return F.count_if(F.greatest(*map(F.isnull, columns.split())))
+def _lacking(*columns: str) -> Column:
+    return F.count_if(F.greatest(*map(F.isnull, columns)))
 
 
 def _sum_where(count: str, condition: Column) -> Column:

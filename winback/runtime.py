@@ -1,7 +1,9 @@
-"""The Spark session, and two helpers that every layer uses with it."""
+"""The Spark session, and the helpers that every layer uses with it."""
 
-from collections.abc import Callable, Iterable, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from ``settings`` or ``spark-submit``."""
@@ -32,7 +37,24 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions to ``limit`` for the length of a block."""
+    with _settings_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def scan_tasks(table: DataFrame) -> int:
+    """How many tasks read a stored table. Finding out runs no job."""
+    return table.rdd.getNumPartitions()
 
 
 def spread_if_narrow(rows: DataFrame, source: DataFrame) -> DataFrame:
@@ -41,7 +63,7 @@ def spread_if_narrow(rows: DataFrame, source: DataFrame) -> DataFrame:
     A small file can grow into a lot of work. A large table is split well enough as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if scan_tasks(source) < cores else rows
 
 
 def map_concurrently(

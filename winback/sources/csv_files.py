@@ -17,7 +17,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -31,7 +30,7 @@ class ExtractError(RuntimeError):
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` as CSV files with a header, replacing an earlier export in ``folder``."""
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(files.claim(rows.sparkSession, folder))
+    writer.options(**_DIALECT, lineSep="\n").csv(files.claim(rows.sparkSession, folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

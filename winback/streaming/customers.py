@@ -38,7 +38,7 @@ class CustomerRecency(StreamJob):
 
     name = "customer_recency"
     feeds = (ORDERS,)
-    output_mode = "update"
+    keeps_state = True
 
     @property
     def table(self) -> KeyedTable:
@@ -70,7 +70,7 @@ class PurchaseAggregates(StreamJob):
 
     name = "purchase_aggregates"
     feeds = (PURCHASES,)
-    output_mode = "update"
+    keeps_state = True
 
     @property
     def table(self) -> KeyedTable:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from winback.functions.dates import day_of
-from winback.runtime import map_concurrently
+from winback.runtime import map_concurrently, scan_tasks, shuffle_partitions_at_most
 from winback.sources import files, schemas
 from winback.sources.batches import cut_batches
 from winback.sources.schemas import TableSpec
@@ -30,7 +30,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[TableSpec, ...]]
-    output_mode: ClassVar[str] = "append"
+    keeps_state: ClassVar[bool] = False
 
     def __init__(self, shop: Shop, stream_dir: str) -> None:
         self.shop = shop
@@ -58,21 +58,26 @@ class StreamJob(ABC):
         """The place of one of the job's own tables."""
         return files.join(self.stream_dir, self.name, name)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start the stream: for good with an ``interval`` like '1 minute', else until drained."""
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the stream: for good with an ``interval`` like '1 minute', else until drained.
+
+        Each batch pays for every partition of state, and their number is fixed at the first start.
+        ``partitions`` lowers it from the session's number of shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*map(self._arriving, self.feeds))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.keeps_state else "append")
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self.store)
-            .start()
         )
+        with shuffle_partitions_at_most(self.spark, partitions if self.keeps_state else None):
+            return writer.start()
 
-    def drain(self) -> None:
+    def drain(self, partitions: int | None = None) -> None:
         """Process the files that have arrived so far, then stop."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
 
     def deliver(self, feed: TableSpec, rows: DataFrame) -> None:
         """Put rows into a feed's inbox."""
@@ -81,10 +86,12 @@ class StreamJob(ABC):
     def replay(self, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Feed the shop's whole tables through the stream, restarting it for each delivery."""
         parts = map_concurrently(self.spark, lambda feed: self._cut(feed, deliveries), self.feeds)
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, *(scan_tasks(self.shop.read(feed)) for feed in self.feeds))
         for delivery in zip_longest(*parts):
             due = [(feed, rows) for feed, rows in zip(self.feeds, delivery) if rows is not None]
             map_concurrently(self.spark, lambda part: self.deliver(*part), due)
-            self.drain()
+            self.drain(partitions)
 
     @classmethod
     def run(cls, shop: Shop, stream_dir: str | None) -> DataFrame:
