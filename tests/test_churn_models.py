@@ -16,7 +16,7 @@ from winback.models.preparation import Standardizer
 from winback.models.splits import random_split, stratified_split
 from winback.operators import churn, early_warning
 from winback.operators.engagement import with_engagement
-from winback.plans import churn_models, churn_sql
+from winback.plans import churn_models, churn_models_sql, churn_sql
 from winback.plans.churn import churn_stratified_split
 from winback.plans.extract import export_extract
 from winback.runtime import local_frame
@@ -169,14 +169,7 @@ def test_the_forecast_finds_the_churners_of_the_next_quarter(spark, medium_shop)
 
 def test_revenue_at_risk_holds_up_a_quarter_later(spark, medium_shop):
     found = churn_models.revenue_at_risk(spark, medium_shop, as_of=CHURN_CUTOFF).toPandas()
-    later = run_sql(
-        f"""
-        SELECT customer_id, coalesce(sum(order_value), 0)::DOUBLE AS spent
-        FROM (SELECT DISTINCT * FROM customer_orders) WHERE order_date > '{CHURN_CUTOFF}'
-        GROUP BY customer_id
-        """,
-        medium_shop,
-    )
+    later = run_sql(churn_models_sql.SPENT_IN_LAST_QUARTER, medium_shop)
     found = found.merge(later.to_pandas(), how="left")
     retained = found[found.spent > 0]
     assert brute_force_auc(found.spent.isna(), found.churn_probability) >= 0.8
@@ -254,18 +247,7 @@ def test_lead_time_runs_from_the_first_flag_to_the_churn_date(spark):
 
 def test_the_model_warns_earlier_than_the_recency_rule(spark, small_shop):
     churns = churn_models.churn_detection_lead_time(spark, small_shop).toPandas()
-    silences = run_sql(
-        f"""
-        SELECT DISTINCT customer_id, order_date
-        FROM customer_orders o JOIN customers USING (customer_id)
-        WHERE order_date BETWEEN '{days_ago(270)}' AND '{days_ago(90)}' AND NOT EXISTS (
-            FROM customer_orders later
-            WHERE later.customer_id = o.customer_id
-              AND later.order_date - o.order_date BETWEEN 1 AND 90
-        )
-        """,
-        small_shop,
-    )
+    silences = run_sql(churn_models_sql.LAST_ORDERS_BEFORE_CHURN, small_shop)
     expected = sorted(tuple(row.values()) for row in silences.to_pylist())
     assert sorted(zip(churns.customer_id, churns.last_order_date)) == expected
     assert churns.detected.mean() > 0.5

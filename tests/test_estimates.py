@@ -5,30 +5,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql
 from winback.operators.engagement import monthly_audience
+from winback.plans import retention_sql, value_sql
 from winback.plans.retention import approx_monthly_audience
 from winback.plans.value import approx_value_thresholds
 
-VALUES = {
-    "order_value": """
-        SELECT any_value(order_value) FROM customer_orders
-        WHERE order_value IS NOT NULL GROUP BY order_id""",
-    "customer_value": """
-        SELECT coalesce(sum(purchase_amount), 0) FROM purchases GROUP BY customer_id""",
-}
-
-EXACT_AUDIENCE = """
-    WITH views AS (SELECT *, date_trunc('month', view_timestamp) AS first_day FROM product_views)
-    SELECT strftime(first_day, '%Y-%m') AS year_month, count(*) AS view_rows,
-           count(DISTINCT customer_id) AS active_customers,
-           count(DISTINCT product_id) AS viewed_products,
-           (SELECT count(DISTINCT customer_id) FROM views earlier
-            WHERE earlier.first_day BETWEEN own.first_day - INTERVAL 2 MONTH AND own.first_day)
-               AS active_customers_3m
-    FROM views own GROUP BY first_day ORDER BY first_day
-"""
-
+VALUES = {"order_value": value_sql.ORDER_VALUES, "customer_value": value_sql.CUSTOMER_VALUES}
 SHOPS = ["medium_shop", "awkward_shop", "empty_shop"]
 
 
@@ -49,8 +32,8 @@ def test_estimated_thresholds_are_values_near_the_right_rank(spark, request, sho
 @pytest.mark.parametrize("shop", SHOPS)
 def test_audiences_that_fit_a_sketch_are_exact(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
-    exact = [tuple(row.values()) for row in run_sql(EXACT_AUDIENCE, data_dir).to_pylist()]
-    assert rows_of(approx_monthly_audience(spark, data_dir)) == exact
+    estimates = approx_monthly_audience(spark, data_dir)
+    assert_matches_sql(estimates, retention_sql.EXACT_MONTHLY_AUDIENCE, data_dir)
 
 
 def test_large_audiences_are_close_and_unmoved_by_repeats(spark):

@@ -139,14 +139,7 @@ def test_the_campaign_history_keeps_earlier_runs(spark, awkward_shop, tmp_path):
 
 def test_the_spending_forecast_ranks_held_out_buyers(spark, medium_shop):
     found = value.clv_forecast_model(spark, medium_shop).toPandas()
-    future = run_sql(
-        """
-        SELECT customer_id, coalesce(sum(purchase_amount) FILTER (
-                   purchase_date BETWEEN '2023-08-01' AND '2024-07-31'), 0) AS future_value
-        FROM purchases GROUP BY customer_id HAVING min(purchase_date) <= '2023-07-31'
-        """,
-        medium_shop,
-    )
+    future = run_sql(value_sql.FUTURE_VALUES, medium_shop)
     tested = found[found.split == "test"].astype({"future_value": float})
     assert len(found) == len(found.merge(future.to_pandas())) == future.num_rows
     assert np.isfinite(found.predicted_value).all() and (found.predicted_value >= 0).all()

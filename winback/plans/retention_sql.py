@@ -82,3 +82,15 @@ LAST_ORDERS_PROFILE = f"""
     )
     GROUP BY churned, orders_from_end
 """
+
+EXACT_MONTHLY_AUDIENCE = """
+    WITH views AS (SELECT *, date_trunc('month', view_timestamp) AS first_day FROM product_views)
+    SELECT strftime(first_day, '%Y-%m') AS year_month, count(*) AS view_rows,
+           count(DISTINCT customer_id) AS active_customers,
+           count(DISTINCT product_id) AS viewed_products,
+           (SELECT count(DISTINCT customer_id) FROM views earlier
+            WHERE earlier.first_day BETWEEN own.first_day - INTERVAL 2 MONTH AND own.first_day)
+               AS active_customers_3m
+    FROM views own
+    GROUP BY first_day
+"""

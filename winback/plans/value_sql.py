@@ -71,3 +71,17 @@ FILLED_FEATURES = f"""
            purchase_frequency_max, customer_lifetime_days, recency_days
     FROM ({CUSTOMER_AGGREGATES})
 """
+
+FUTURE_VALUES = """
+    SELECT customer_id,
+           coalesce(sum(purchase_amount)
+                    FILTER (purchase_date BETWEEN '2023-08-01' AND '2024-07-31'), 0) AS future_value
+    FROM purchases
+    GROUP BY customer_id HAVING min(purchase_date) <= '2023-07-31'
+"""
+
+ORDER_VALUES = """
+    SELECT max(order_value) FROM customer_orders WHERE order_value IS NOT NULL GROUP BY order_id
+"""
+
+CUSTOMER_VALUES = "SELECT coalesce(sum(purchase_amount), 0) FROM purchases GROUP BY customer_id"

@@ -12,18 +12,18 @@ from winback.sources import files
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in shared storage that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _application_folders:
-            folder = files.make_temporary_folder(spark, _shared_folder(spark), "winback")
-            _application_folders[application] = folder
-    return files.join(_application_folders[application], files.unique_name(label))
+        shared = _shared_folder(spark)
+        place = (spark.sparkContext.applicationId, shared)
+        if place not in _application_folders:
+            _application_folders[place] = files.make_temporary_folder(spark, shared, "winback")
+    return files.join(_application_folders[place], files.unique_name(label))
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
