@@ -113,6 +113,7 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPand
 # The jobs that treat hot keys apart or number rows across partitions.
 SPLITTING_JOBS = (
     "activity_before_churn",
+    "activity_before_registration",
     "churn_score_auc",
     "churn_score_lift",
     "date_order_violations",

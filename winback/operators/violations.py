@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from winback.functions.dates import day_of, days_between
 from winback.functions.numbers import MONEY, or_zero
-from winback.operators.checks import MAX_PLAUSIBLE_ORDERS, unusually_high, with_registration
+from winback.operators.checks import MAX_PLAUSIBLE_ORDERS, unusually_high
 from winback.operators.joins import count_by_key, salted_join, union_all
 from winback.operators.sequences import in_sequence
 from winback.operators.skew import find_hot_keys
@@ -53,13 +53,14 @@ def before_registration(customers: DataFrame, orders: DataFrame, sessions: DataF
     dated = activity(orders, "order", "order_id", "order_date").unionByName(
         activity(sessions, "session", "session_id", "session_start")
     )
-    days_early = days_between("activity_date", "registration_date")
-    # Grouping by one struct asks for a new shuffle, which leaves Spark free to split a hot
-    # customer in the join.
-    record = F.struct(*dated.columns, days_early.alias("days_early")).alias("record")
-    early = with_registration(dated, customers).where(days_early > 0)
-    counted = early.groupBy(record).agg(F.count("*").alias("row_count"))
-    return counted.select("record.*", "row_count")
+    hot = find_hot_keys(dated, ["customer_id"])
+    return (
+        salted_join(dated, customers, hot, by=["record_id", "activity_date"])
+        .withColumn("days_early", days_between("activity_date", "registration_date"))
+        .where(F.col("days_early") > 0)
+        .groupBy(*dated.columns, "days_early")
+        .agg(F.count("*").alias("row_count"))
+    )
 
 
 def reconcile_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
