@@ -121,7 +121,9 @@ SPLITTING_JOBS = (
     "email_campaign_effectiveness",
     "master_cleaning_audit",
     "master_extract",
+    "master_extract_asof",
     "order_anomalies",
+    "price_elasticity",
     "purchase_journey_features",
     "status_change_capture",
     "status_transitions",

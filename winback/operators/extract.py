@@ -46,8 +46,9 @@ def build_extract(shop: Shop) -> DataFrame:
 
 def build_extract_asof(shop: Shop) -> DataFrame:
     """Like ``build_extract``, but each line has only the price in effect on its order's date."""
-    rows = _unpriced(shop, _find_skew(shop))
-    return attach_price_in_effect(rows, shop.pricing).select(*EXTRACT_COLUMNS)
+    hot = _find_skew(shop)
+    priced = attach_price_in_effect(_unpriced(shop, hot), shop.pricing, hot.products)
+    return priced.select(*EXTRACT_COLUMNS)
 
 
 def count_copies(extract: DataFrame) -> DataFrame:

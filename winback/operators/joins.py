@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from winback.functions.numbers import whole_quotient
 from winback.operators.skew import HotKeys
 
-_SALT = "_salt"
+SALT = "_salt"
 _SLOT = "_slot"
 
 
@@ -45,22 +45,30 @@ def childless_keys(parents: DataFrame, children: DataFrame, column: str) -> Data
     return counts.where(F.col("children") == 0).select(column)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: HotKeys, *, by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Inner or left join of ``facts`` with a ``lookup`` that has few rows per key.
+def salt(
+    facts: DataFrame, lookup: DataFrame, key: HotKeys, by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of an inner or left join with its hot keys spread, and the columns to join on.
 
     The facts of a hot key are dealt out by a hash of the columns ``by``, such as their own id, and
     each share meets its own copy of the key's lookup rows.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     if key.matches is None:
-        return facts.join(lookup, list(key.columns), how)
+        return facts, lookup, list(key.columns)
     shares = F.when(key.matches, key.tasks).otherwise(1).cast("bigint")
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*by), shares))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [*key.columns, _SALT], how).drop(_SALT)
+    dealt = facts.withColumn(SALT, F.pmod(F.xxhash64(*by), shares))
+    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt, copied, [*key.columns, SALT]
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: HotKeys, *, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join of ``facts`` with a ``lookup`` that has few rows per key; see ``salt``."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
+    dealt, copied, on = salt(facts, lookup, key, by)
+    return dealt.join(copied, on, how).drop(SALT)
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.functions.numbers import cents, ratio
-from winback.operators.joins import Slots, interval_join
-from winback.operators.skew import find_hot_keys
+from winback.operators.joins import SALT, Slots, interval_join, salt, salted_join
+from winback.operators.skew import HotKeys, find_hot_keys
+from winback.sources.schemas import ORDER_ITEMS
 from winback.sources.scratch import materialize
 
 # A product with this many prices has them filed by date, instead of compared with every sale.
@@ -31,24 +32,28 @@ def close_price_intervals(pricing: DataFrame) -> DataFrame:
     )
 
 
-def attach_price_in_effect(sales: DataFrame, pricing: DataFrame) -> DataFrame:
-    """Give each row the price of its ``product_id`` on its ``order_date``, or nulls without one.
+def attach_price_in_effect(
+    lines: DataFrame, pricing: DataFrame, best_sellers: HotKeys
+) -> DataFrame:
+    """Give each order line the price of its ``product_id`` on its ``order_date``, if there is one.
 
     Adds ``effective_date``, ``price``, ``pricing_strategy`` and ``price_end_date``.
     """
-    intervals = close_price_intervals(pricing).drop("pricing_id")
+    closed = close_price_intervals(pricing).withColumnRenamed("end_date", "price_end_date")
+    # Once stored, the intervals have a known size, and Spark broadcasts them if they are few.
+    intervals = materialize(closed.drop("pricing_id"))
+    lines, intervals, on = salt(lines, intervals, best_sellers, by=ORDER_ITEMS.key)
     long_history = find_hot_keys(pricing, ["product_id"], LONG_HISTORY_ROWS).matches
     return interval_join(
-        sales,
-        # As a stored table, this side lets Spark split the sales of a best seller.
-        materialize(intervals.withColumnRenamed("end_date", "price_end_date")),
-        on=["product_id"],
+        lines,
+        intervals,
+        on=on,
         at=F.unix_date("order_date"),
         start=F.unix_date("effective_date"),
         end=F.unix_date("price_end_date"),
         slots=Slots(SLOT_DAYS, SLOT_COUNT, F.lit(False) if long_history is None else long_history),
         how="left",
-    )
+    ).drop(SALT)
 
 
 def elasticity_by_category(
@@ -64,15 +69,14 @@ def elasticity_by_category(
         "order_id", "order_item_id", "product_id", "quantity"
     )
     catalog = products.where(F.col("category").isNotNull() & (F.col("base_price") > 0))
-    sales = (
-        lines.distinct()
-        .join(catalog.select("product_id", "category", "base_price"), "product_id")
-        .join(dated.distinct(), "order_id")
-    )
+    best_sellers = find_hot_keys(lines, ["product_id"])
+    large_orders = find_hot_keys(lines, ["order_id"])
+    sales = salted_join(lines.distinct(), catalog, best_sellers, by=ORDER_ITEMS.key)
+    sales = salted_join(sales, dated.distinct(), large_orders, by=ORDER_ITEMS.key)
     price_ratio = ratio(cents("price"), cents("base_price"))
     slope = F.regr_slope(F.log("quantity"), F.log(price_ratio))
     return (
-        attach_price_in_effect(sales, pricing)
+        attach_price_in_effect(sales, pricing, best_sellers)
         .where(F.col("price") > 0)
         .groupBy("category")
         .agg(
