@@ -94,11 +94,16 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+    create_file(spark, path, json.dumps(content, indent=2).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(unique_name(".draft"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
