@@ -1,8 +1,9 @@
-"""Joins by id that stay balanced and broadcast nothing of unchecked size."""
+"""Joins and samples that stay balanced and move nothing of unchecked size to one place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winback.defaults import SEED
 from winback.operators.joins import salted_join
 from winback.operators.skew import find_hot_keys
 
@@ -20,3 +21,12 @@ def look_up(
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """A stored table of keys, marked for broadcast if a count shows that it is small."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def bounded_sample(rows: DataFrame, size: int, key: str, total: int | None = None) -> DataFrame:
+    """At most ``size`` of ``total`` rows to fit a model on, the same under any partitioning."""
+    total = rows.count() if total is None else total
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), key), 11) / float(1 << 53)
+    # The filter keeps each task from sending its own ``size`` first rows to the final sort.
+    likely = rows.where(draw * total < 2 * size + 100)
+    return likely.orderBy(draw, *rows.columns).limit(size)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm import bpe, language_id, line_dedup, minhash, mixing
-from winback.llm.tables import is_held_out, read_documents
+from winback.llm import bpe, embedding_dedup, language_id, line_dedup, minhash, mixing, toxicity
+from winback.llm.neighbours import nearest_neighbours
+from winback.llm.tables import is_held_out, read_documents, read_table
 from winback.llm.token_counts import count_tokens
 from winback.llm.vocabulary import (
     COUNTING_TOKENIZER,
@@ -14,6 +15,8 @@ from winback.llm.vocabulary import (
 )
 
 CONTEXT_TOKENS = 2048
+QUERY_EVERY = 20
+TOXIC_FROM = 0.3
 
 
 def bpe_round_trip(
@@ -31,6 +34,29 @@ def bpe_round_trip(
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95, and keep each group's first."""
+    return embedding_dedup.find_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the 20 nearest to each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of three quarters of the documents and score every one."""
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(~is_held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from three quarters of the documents and predict that of every document."""
     docs = read_documents(spark, data_dir)

@@ -72,16 +72,21 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def ranges_from(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A ragged array in which each sequence counts up from its first value."""
+    return np.repeat(firsts - starts_of(lengths), lengths) + np.arange(lengths.sum())
+
+
 def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each sequence of a ragged array of whole numbers; 0 for an empty one."""
     running = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return np.diff(running[np.cumsum(lengths)], prepend=0)
 
 
-def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """A ragged array as Arrow lists."""
     offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def _package_archive() -> bytes:
