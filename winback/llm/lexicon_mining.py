@@ -1,12 +1,17 @@
 """Learning a lexicon of abusive words and stems from labelled documents, in any language."""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK
+from winback.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK, Lexicon
+from winback.llm.tasks import batch_function
 
 STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 5_000
+MAX_LOOK_ALIKES = 100_000
 
 # A term's evidence is the log-likelihood ratio between its own share of toxic documents and that
 # of all documents. One whose documents other terms already explain needs the second amount.
@@ -61,6 +66,21 @@ def mine_terms(examples: DataFrame) -> dict[str, float]:
     return chosen
 
 
+def innocent_look_alikes(examples: DataFrame, lexicon: Lexicon) -> pa.Array:
+    """The words that resemble a term but stand in several clean texts, and so misspell nothing."""
+    resembles = batch_function(examples.sparkSession, partial(_resembles, lexicon), "boolean")
+    words = F.explode(F.array_distinct(word_list(F.col("text")))).alias("word")
+    common = examples.where("toxic = 0").select(words).groupBy("word").count().where("count > 1")
+    alike = common.where(resembles("word"))
+    commonest = alike.orderBy(F.desc("count"), "word").limit(MAX_LOOK_ALIKES)
+    return commonest.toArrow()["word"].combine_chunks()
+
+
+def _resembles(lexicon: Lexicon, words: pa.Array) -> pa.Array:
+    terms, edits = lexicon.match(words)
+    return pa.array((terms >= 0) & (edits > 0))
+
+
 def _terms_of(examples: DataFrame) -> DataFrame:
     """A row for each different word and stem of each example."""
 

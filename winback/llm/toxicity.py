@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.llm.lexicon import MAX_EDITS, Lexicon
-from winback.llm.lexicon_mining import mine_terms, word_list
+from winback.llm.lexicon_mining import innocent_look_alikes, mine_terms, word_list
 from winback.llm.lookups import bounded_sample
 from winback.llm.tasks import batch_function, list_array, text_slices, whole_text
 from winback.llm.words import Words, code_points, is_letter
@@ -53,6 +53,7 @@ class MatchFeatures:
     """Describes a text by its matches of each term at each distance, its length and a constant."""
 
     lexicon: Lexicon
+    innocent: pa.Array
 
     @property
     def match_count(self) -> int:
@@ -65,7 +66,8 @@ class MatchFeatures:
     def _of_slice(self, texts: pa.Array) -> pa.ListArray:
         words, width = Words.of(texts, _in_word), self.match_count + 2
         terms, edits = self.lexicon.match(words.spellings)
-        hits = np.flatnonzero((terms >= 0)[words.codes])
+        innocent = pc.is_in(words.spellings, self.innocent).to_numpy(zero_copy_only=False)
+        hits = np.flatnonzero(((terms >= 0) & ~innocent)[words.codes])
         features = (terms * (MAX_EDITS + 1) + edits)[words.codes[hits]]
         cells, places = np.unique(words.text_of(hits) * width + features, return_inverse=True)
         # Repeating a term adds less and less.
@@ -109,7 +111,8 @@ def learn_toxicity(
     examples = materialize(_without_near_copies(labelled))
 
     evidence = mine_terms(examples) | dict.fromkeys(map(str.lower, terms), FULL_EVIDENCE)
-    features = MatchFeatures(Lexicon(list(evidence)))
+    lexicon = Lexicon(list(evidence))
+    features = MatchFeatures(lexicon, innocent_look_alikes(examples, lexicon))
     describe = batch_function(docs.sparkSession, features, _FEATURES_TYPE)
     described = examples.select("doc_id", "toxic", describe("text").alias("features"))
     table = described.toArrow().sort_by("doc_id")
