@@ -33,10 +33,17 @@ def table(spark, events):
 def test_only_keys_with_many_rows_are_hot(table):
     hot = find_hot_keys(table, ["key"])
     assert rows_of(table.where(hot.matches).select("key").distinct()) == [(None,), (1,)]
-    assert hot.tasks > 1
+    assert table.where(hot.matches != (hot.shares > 1)).isEmpty()
     assert find_hot_keys(table, ["id"]).matches is None
 
 
+def test_each_hot_key_is_spread_by_its_own_size(spark):
+    number = F.col("id")
+    rows = spark.range(1100).select(F.when(number < 1000, 0).when(number < 1020, 1).alias("key"))
+    shares = find_hot_keys(rows, ["key"]).shares
+    assert rows_of(rows.select("key", shares).distinct()) == [(None, 16), (0, 256), (1, 4)]
+
+
 def test_by_default_a_key_is_hot_only_if_it_would_hold_up_its_stage(spark):
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
     # Of 900,000 rows, key 1 has a third, and key 2 has 50,000: less than one of 8 partitions.

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 from winback.jobs import JOBS
-from winback.operators import accounts, prices
+from winback.operators import accounts, extract, prices, visits
+from winback.operators.skew import HOT_KEY_ROWS_SETTING
 from winback.sources.shop import Shop
 
 
@@ -45,3 +46,22 @@ def test_latest_rows_are_picked_before_the_shuffle(spark, awkward_shop):
     shop = Shop.from_folder(spark, awkward_shop)
     assert "1, Partial" in plan_of(accounts.latest_statuses(shop.status_history))
     assert "1, Partial" in plan_of(prices.close_price_intervals(shop.pricing))
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        extract.build_extract,
+        extract.build_extract_asof,
+        lambda shop: visits.views_with_visits(shop.views, shop.sessions),
+    ],
+    ids=["extract", "prices", "visits"],
+)
+def test_copies_of_unknown_size_are_never_broadcast(spark, awkward_shop, join):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "12"}):
+        tree = plan_of(join(Shop.from_folder(spark, awkward_shop))).partition("\n\n")[0]
+    above = []
+    for indent, step in re.findall(r"^([ :+*-]*)(\w+)", tree, re.MULTILINE):
+        above = [(depth, name) for depth, name in above if depth < len(indent)]
+        assert step != "Generate" or all(name != "BroadcastExchange" for _, name in above)
+        above.append((len(indent), step))

@@ -34,7 +34,8 @@ def lines_viewed_before(orders: DataFrame, order_items: DataFrame, views: DataFr
     pair, line = ["customer_id", "product_id"], ["order_id", "order_item_id"]
     placed = orders.select("order_id", "customer_id", "order_date").dropna().distinct()
     lines = order_items.select(*line, "product_id").distinct()
-    bought = materialize(lines.join(placed, "order_id"))
+    large_orders = find_hot_keys(order_items, ["order_id"])
+    bought = materialize(salted_join(lines, placed, large_orders, by=line))
     first_views = views.groupBy(*pair).agg(F.min("view_timestamp").alias("first_viewed_at"))
     return (
         salted_join(bought, first_views, find_hot_keys(bought, pair), by=line)

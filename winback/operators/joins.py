@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from winback.functions.numbers import whole_quotient
 from winback.operators.skew import HotKeys
+from winback.sources.scratch import materialize
 
 SALT = "_salt"
 _SLOT = "_slot"
@@ -55,7 +56,7 @@ def salt(
     """
     if key.matches is None:
         return facts, lookup, list(key.columns)
-    shares = F.when(key.matches, key.tasks).otherwise(1).cast("bigint")
+    shares = key.shares.cast("bigint")
     dealt = facts.withColumn(SALT, F.pmod(F.xxhash64(*by), shares))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt, copied, [*key.columns, SALT]
@@ -68,7 +69,9 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     dealt, copied, on = salt(facts, lookup, key, by)
-    return dealt.join(copied, on, how).drop(SALT)
+    # Spark would judge the copies by the size of the table that they were made from, and might
+    # broadcast far more than it thinks.
+    return dealt.join(copied.hint("merge") if SALT in on else copied, on, how).drop(SALT)
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,8 @@ def interval_join(
 
     ``at`` is a whole number on ``points``; ``start`` and ``end`` are on ``intervals`` and both
     included. A null ``end`` leaves an interval open. The slot is part of an ordinary join key, so
-    a point is compared only with the intervals near it and never with all those of its key.
+    a point is compared only with the intervals near it and never with all those of its key. The
+    slotted intervals are stored first, so that Spark broadcasts them only if they really are few.
     """
     ring = F.when(F.lit(True) if slots.only is None else slots.only, slots.count).otherwise(1)
 
@@ -107,7 +111,7 @@ def interval_join(
         return whole_quotient(position, slots.width)
 
     touched = F.sequence(step(start), F.least(step(end), step(start) + ring - 1))
-    spread = (
+    spread = materialize(
         intervals.where(start <= F.coalesce(end, start))
         .withColumn(_SLOT, F.explode(touched))
         .withColumn(_SLOT, F.pmod(_SLOT, ring))

@@ -7,7 +7,6 @@ from winback.functions.numbers import cents, ratio
 from winback.operators.joins import SALT, Slots, interval_join, salt, salted_join
 from winback.operators.skew import HotKeys, find_hot_keys
 from winback.sources.schemas import ORDER_ITEMS
-from winback.sources.scratch import materialize
 
 # A product with this many prices has them filed by date, instead of compared with every sale.
 LONG_HISTORY_ROWS = 200
@@ -40,9 +39,7 @@ def attach_price_in_effect(
     Adds ``effective_date``, ``price``, ``pricing_strategy`` and ``price_end_date``.
     """
     closed = close_price_intervals(pricing).withColumnRenamed("end_date", "price_end_date")
-    # Once stored, the intervals have a known size, and Spark broadcasts them if they are few.
-    intervals = materialize(closed.drop("pricing_id"))
-    lines, intervals, on = salt(lines, intervals, best_sellers, by=ORDER_ITEMS.key)
+    lines, intervals, on = salt(lines, closed.drop("pricing_id"), best_sellers, by=ORDER_ITEMS.key)
     long_history = find_hot_keys(pricing, ["product_id"], LONG_HISTORY_ROWS).matches
     return interval_join(
         lines,

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, such as a shared guest account."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.defaults import SEED
+from winback.functions.shapes import first_match
 from winback.runtime import shuffle_partitions
 
 # The session setting that fixes the number of rows from which a key is split over several tasks.
@@ -35,13 +37,13 @@ class HotKeys:
         columns: The key columns.
         matches: Whether a row's key is hot; None if no key is.
         rows_per_task: How many rows of one key a task is given.
-        tasks: How many tasks the largest key is spread over.
+        shares: How many tasks a row's key is spread over, which follows that key's own size.
     """
 
     columns: tuple[str, ...]
     matches: Column | None
     rows_per_task: int
-    tasks: int
+    shares: Column
 
     def thin_copies(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows of hot keys, which no order could tell apart; shuffle no others."""
@@ -64,9 +66,13 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int | None
     threshold = fixed or max(floor, sizes.get(None, 0) / partitions)
     hot = {key: size for key, size in sizes.items() if key is not None and size >= threshold}
     if not hot:
-        return HotKeys(tuple(columns), None, floor, 1)
-    tasks = min(math.ceil(max(hot.values()) / floor), 4 * partitions)
-    return HotKeys(tuple(columns), digest.isin(list(hot)), floor, tasks)
+        return HotKeys(tuple(columns), None, floor, F.lit(1))
+    # Powers of two keep the expression short. All keys together get under four shares a partition.
+    keys_by_shares = defaultdict(list)
+    for key, size in hot.items():
+        keys_by_shares[2 << math.ceil(math.log2(size / threshold))].append(key)
+    shares = first_match(((digest.isin(keys), n) for n, keys in keys_by_shares.items()), 1)
+    return HotKeys(tuple(columns), digest.isin(list(hot)), floor, shares)
 
 
 def _estimate_sizes(rows: DataFrame, digest: Column, floor: int) -> dict[int | None, float]:

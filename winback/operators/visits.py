@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from winback.functions.dates import MICROS_PER_MINUTE, clock_micros
 from winback.functions.shapes import as_rows, first_match
-from winback.operators.joins import Slots, interval_join, union_all
+from winback.operators.joins import SALT, Slots, interval_join, salt, union_all
 from winback.operators.sequences import in_sequence, running_max
 from winback.operators.skew import find_hot_keys
 
@@ -28,15 +28,17 @@ def visit_end() -> Column:
 
 def views_with_visits(views: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per view and visit that it belongs to, with the columns of both."""
+    busy = find_hot_keys(views, ["session_id", "customer_id"])
+    views, sessions, on = salt(views, sessions, busy, by=["view_id"])
     return interval_join(
         views.withColumn("at", clock_micros("view_timestamp")),
         sessions.withColumns({"starts": clock_micros("session_start"), "ends": visit_end()}),
-        on=["session_id", "customer_id"],
+        on=on,
         at=F.col("at"),
         start=F.col("starts"),
         end=F.col("ends"),
         slots=HOUR_SLOTS,
-    ).drop("at", "starts", "ends")
+    ).drop("at", "starts", "ends", SALT)
 
 
 def views_without_visit(views: DataFrame, sessions: DataFrame) -> DataFrame:
