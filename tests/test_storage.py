@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import awkward_tables
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from winback.runtime import local_frame
 from winback.sources import keyed_table, schemas
 from winback.sources.batches import BatchedTable, cut_batches
@@ -39,6 +39,21 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, names):
     assert names.progress() == {"step": step}
 
 
+def test_small_upserts_leave_a_large_table_alone(spark, names):
+    names.upsert(spark.range(50_000).withColumn("name", F.md5(F.col("id").cast("string"))))
+    base = set(names.read().inputFiles())
+    for step in range(20):
+        names.upsert(named(spark, (step, "changed")))
+    current = names.read()
+    assert base < set(current.inputFiles())
+    assert len({Path(file).parent for file in current.inputFiles()}) <= keyed_table.MAX_FOLDERS
+    assert (current.count(), current.where("name = 'changed'").count()) == (50_000, 20)
+
+    # A plan is printed from the top down, so the keys are applied before the window's shuffle.
+    plan = plan_of(names.read(matching=named(spark, (3, None)).select("id")))
+    assert plan.index("Window") < plan.index(" Exchange") < plan.index("LeftSemi")
+
+
 def test_a_failed_upsert_leaves_the_last_good_table(spark, names):
     names.upsert(named(spark, (1, "kept")), batch=1)
     failing = spark.range(9).withColumn("name", F.when(F.col("id") > 7, F.raise_error("stopped")))

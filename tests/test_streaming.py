@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order of arrival and wherever they fail."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from tests.support import (
 )
 from winback.runtime import shuffle_partitions
 from winback.sources import keyed_table, schemas
+from winback.sources.dated_table import DatedTable
 from winback.sources.shop import Shop
 from winback.streaming import customers_sql, quality_sql, views_sql
 from winback.streaming.customers import CustomerRecency, PurchaseAggregates, stream_customer_recency
@@ -57,6 +59,39 @@ def test_shuffled_arrival_and_a_failure_change_nothing(spark, tmp_path, job_clas
     assert_matches_sql(job.read(), STATEMENTS[job_class], data_dir)
 
 
+@pytest.mark.parametrize("job_class", [ViewsIngest, SessionViews])
+def test_one_late_view_reads_only_its_own_day(spark, empty_shop, tmp_path, monkeypatch, job_class):
+    def view(name, age):
+        return name, 1, 1, f"{days_ago(age)} 10:05", "visit"
+
+    view_columns = " ".join(schemas.VIEWS.columns)
+    job = job_class(Shop.from_folder(spark, empty_shop), str(tmp_path))
+    history = {
+        "product_views": records(view_columns, *(view(f"view-{age}", age) for age in range(9))),
+        "website_sessions": records(
+            "session_id customer_id session_start session_duration_minutes",
+            *(("visit", 1, f"{days_ago(age)} 10:00", 30) for age in range(9)),
+        ),
+    }
+    for feed in job.feeds:
+        job.deliver(feed, frame(spark, feed, history[feed.name]))
+    job.drain()
+
+    opened, read = set(), DatedTable.read
+
+    def watched_read(*arguments):
+        rows = read(*arguments)
+        opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    job.deliver(schemas.VIEWS, frame(spark, schemas.VIEWS, records(view_columns, view("late", 6))))
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, "read", watched_read)
+        job.drain()
+    assert opened == {f"partition_date={days_ago(6)}"}
+    assert job.read().count() == 10
+
+
 def test_customers_age_when_only_others_order(spark, empty_shop, tmp_path, monkeypatch):
     # The stored table is also compacted on the way.
     monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 1)
@@ -76,6 +111,7 @@ def test_a_replay_sizes_its_state_to_the_table(spark, awkward_shop, tmp_path):
         CustomerRecency(Shop.from_folder(spark, awkward_shop), str(tmp_path)).replay(deliveries=1)
         assert shuffle_partitions(spark) == 50 * cores
     assert len(list(tmp_path.glob("customer_recency/checkpoint/state/0/[0-9]*"))) == cores
+    assert "RocksDB" in (tmp_path / "customer_recency/checkpoint/offsets/0").read_text()
 
 
 def test_a_running_stream_takes_files_as_they_come(spark, empty_shop, tmp_path):

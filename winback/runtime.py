@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +25,14 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One row of state per customer outgrows the heap, so it is kept on disk and saved as changes.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _settings_lock = threading.Lock()
 
@@ -41,15 +49,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions to ``limit`` for the length of a block."""
-    with _settings_lock:
+def stateful_stream_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
+    """The settings under which to start a stream with state, for the length of a block.
+
+    State goes to RocksDB unless the session names a store, in at most ``max_partitions`` parts.
+    """
+    with _settings_lock, ExitStack() as afterwards:
         usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        afterwards.callback(spark.conf.set, _SHUFFLE_PARTITIONS, usual)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, max_partitions or usual))
+        for name, value in STATE_STORE_DEFAULTS.items():
+            if spark.conf.get(name, None) is None:
+                afterwards.callback(spark.conf.unset, name)
+                spark.conf.set(name, value)
+        yield
 
 
 def scan_tasks(table: DataFrame) -> int:

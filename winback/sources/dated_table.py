@@ -1,4 +1,4 @@
-"""An append-only Parquet table, partitioned by the month in which its rows happened."""
+"""An append-only Parquet table, partitioned by the month or day in which its rows happened."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,8 +6,9 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from winback.functions.dates import month_of
+from winback.functions.dates import day_of, month_of
 from winback.runtime import local_frame
 from winback.sources import files
 from winback.sources.schemas import TableSpec, to_ddl
@@ -15,6 +16,9 @@ from winback.sources.schemas import TableSpec, to_ddl
 # The partition column of every stored table. It is part of the layout, not of the data.
 PARTITION = "partition_date"
 
+# Months keep files large at modest volumes; days suit tables that grow by many gigabytes a day.
+PARTITION_GRAINS = {"month": month_of, "day": day_of}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,57 +38,78 @@ class DatedTable:
     """A table that holds each record once, however often it is offered.
 
     Copies of a record share its date. Finding out what is new therefore reads only the key
-    columns of the months that the offered rows fall in; other months are not even listed.
+    columns of the periods that the offered rows fall in; other periods are not even listed. A
+    period is named by its first day, or None for undated rows. Without a ``date_column``, all rows
+    are undated and the table has no partitions.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    date_column: str
+    date_column: str | None
     cluster_by: tuple[str, ...] = ()
+    grain: str = "month"
 
     @classmethod
-    def for_spec(cls, spark: SparkSession, path: str, spec: TableSpec, **extra: str) -> Self:
+    def for_spec(
+        cls, spark: SparkSession, path: str, spec: TableSpec, grain: str = "month", **extra: str
+    ) -> Self:
         """The table for one of the shop's feeds, with ``extra`` columns and their types."""
         columns = {**spec.columns, **extra}
-        return cls(spark, path, columns, spec.key, spec.date_column, spec.cluster_by)
+        return cls(spark, path, columns, spec.key, spec.date_column, spec.cluster_by, grain)
 
-    def read(self, wanted: Callable[[date | None], bool] = lambda month: True) -> DataFrame:
-        """The rows of the ``wanted`` months. A month is its first day, or None for undated rows."""
-        folders = [folder for month, folder in self._folders().items() if wanted(month)]
+    def read(self, wanted: Callable[[date | None], bool] = lambda period: True) -> DataFrame:
+        """The rows of the ``wanted`` periods."""
+        folders = [folder for period, folder in self._folders().items() if wanted(period)]
         if not folders:
             return local_frame(self.spark, [], to_ddl(self.columns))
         reader = self.spark.read.schema(to_ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.columns)
 
+    def periods_of(self, rows: DataFrame) -> set[date | None]:
+        """The periods in which ``rows`` would be stored. The calendar bounds their number."""
+        if self.date_column is None:
+            return {None}
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
+
     def missing(self, offered: DataFrame) -> DataFrame:
         """The distinct offered records that the table does not hold yet."""
         if not self._folders():
             return offered.distinct()
-        dated = offered.select(month_of(self.date_column)).distinct()
-        months = {month for (month,) in dated.collect()}
-        return self.without(offered.distinct(), self.read(lambda month: month in months))
+        stored = self.read(self.periods_of(offered).__contains__)
+        # A small offer is sent to the stored keys, so that only those which it repeats move at all.
+        repeated = self._compare(stored, offered.select(*self.key).distinct(), "left_semi")
+        return self.without(offered.distinct(), repeated)
 
     def without(self, rows: DataFrame, held: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not among ``held``."""
-        same_record = [rows[name].eqNullSafe(held[name]) for name in self.key]
-        return rows.join(held, same_record, "left_anti")
+        return self._compare(rows, held, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        arranged = laid_out(rows.select(*self.columns), month_of(self.date_column), self.cluster_by)
-        arranged.write.mode("append").partitionBy(PARTITION).parquet(self.path)
+        arranged = laid_out(rows.select(*self.columns), self._period(), self.cluster_by)
+        arranged.write.parquet(self.path, "append", PARTITION if self.date_column else None)
 
     def append_missing(self, offered: DataFrame) -> None:
         """Store those of the offered records that the table lacks. Safe to repeat after a stop."""
         self.append(self.missing(offered.select(*self.columns)))
 
+    def _period(self) -> Column | None:
+        return PARTITION_GRAINS[self.grain](self.date_column) if self.date_column else None
+
+    def _compare(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in self.key))
+        same_record = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self.key]
+        return rows.join(keys, same_record, how)
+
     def _folders(self) -> dict[date | None, str]:
-        folders = {}
-        for name in files.list_names(self.spark, self.path):
+        names, folders = files.list_names(self.spark, self.path), {}
+        if self.date_column is None:
+            return {None: self.path} if names else {}
+        for name in names:
             column, _, value = name.partition("=")
             if column == PARTITION:
-                month = None if value == _NULL_PARTITION else date.fromisoformat(value)
-                folders[month] = files.join(self.path, name)
+                period = None if value == _NULL_PARTITION else date.fromisoformat(value)
+                folders[period] = files.join(self.path, name)
         return folders

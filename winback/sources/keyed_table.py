@@ -11,8 +11,10 @@ from winback.sources import files
 from winback.sources.schemas import to_ddl
 from winback.sources.versions import Versions
 
-# After this many upserts the table is rewritten as one folder, which keeps reads cheap.
+# From this many folders on, an upsert also merges the newest ones, which keeps reads cheap.
 MAX_FOLDERS = 8
+# A folder is only rewritten once all newer ones together have reached this share of its size.
+REWRITE_SHARE = 0.5
 
 _VERSION = "row_version"
 
@@ -53,8 +55,9 @@ class KeyedTable:
             *(F.col(name).cast(kind) for name, kind in self.columns.items()),
             F.lit(version.number if version else 0).alias(_VERSION),
         )
-        if len(folders) >= MAX_FOLDERS:
-            rows, folders = self._newest(self._read_folders(folders).unionByName(rows)), []
+        if due := self._due_for_merging(folders):
+            rows = self._newest(self._read_folders(due).unionByName(rows))
+            folders = folders[: -len(due)]
         folder = files.unique_name("rows")
         rows.write.parquet(files.join(self.path, folder))
         self._versions.publish(
@@ -65,6 +68,17 @@ class KeyedTable:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
+    def _due_for_merging(self, folders: list[str]) -> list[str]:
+        if len(folders) < MAX_FOLDERS:
+            return []
+        due, newer_bytes = [], 0
+        for folder in reversed(folders):
+            size = files.folder_status(self.spark, files.join(self.path, folder)).size_bytes
+            if due and newer_bytes < REWRITE_SHARE * size:
+                break
+            due, newer_bytes = [folder, *due], newer_bytes + size
+        return due if len(due) > 1 else []
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         schema = to_ddl({**self.columns, _VERSION: "int"})
         if not folders:

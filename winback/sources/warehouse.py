@@ -1,22 +1,19 @@
 """A database of the shop's tables in the session's catalog."""
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.functions.dates import day_of, month_of
 from winback.sources import files
-from winback.sources.dated_table import PARTITION, laid_out
+from winback.sources.dated_table import PARTITION, PARTITION_GRAINS, laid_out
 from winback.sources.schemas import TABLES, TableSpec, to_ddl
 from winback.sources.shop import Shop
 
-# Months keep files large at modest volumes; days suit tables that grow by many gigabytes a day.
-PARTITION_GRAINS = {"month": month_of, "day": day_of}
-
 _current_database_lock = threading.Lock()
 
 
@@ -59,6 +56,12 @@ class Warehouse:
         """Whether the database has a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def exists(self, location: str | None = None) -> bool:
+        """Whether the catalog has the database, or there are files where it would be created."""
+        usual = files.join(self.spark.conf.get("spark.sql.warehouse.dir"), self.database.lower())
+        known = self.spark.catalog.databaseExists(_quote(self.database))
+        return known or bool(files.list_names(self.spark, location or f"{usual}.db"))
+
     def ensure_database(self, location: str | None = None) -> None:
         """Create the database if it is missing: at ``location``, or where the catalog puts it."""
         place = " LOCATION :location" if location else ""
@@ -125,16 +128,21 @@ class Warehouse:
         created = details.get("Created Time")
         return TableInfo(name, True, status.size_bytes, created, status.modified_at)
 
-    def query(self, statement: str, **parameters: object) -> DataFrame:
-        """Run SQL in which plain table names mean this database and ``:name`` marks a parameter."""
-        catalog = self.spark.catalog
-        with _current_database_lock:
-            previous = catalog.currentDatabase()
+    def query(
+        self, statement: str, views: Mapping[str, str] | None = None, /, **parameters: object
+    ) -> DataFrame:
+        """Run SQL in which plain table names mean this database and ``:name`` marks a parameter.
+
+        ``views`` gives statements that stand in for views of those names, in this query alone.
+        """
+        catalog, views = self.spark.catalog, views or {}
+        with _current_database_lock, ExitStack() as afterwards:
+            afterwards.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
             catalog.setCurrentDatabase(_quote(self.database))
-            try:
-                return self.spark.sql(statement, args=parameters or None)
-            finally:
-                catalog.setCurrentDatabase(previous)
+            for name, body in views.items():
+                self.spark.sql(body).createTempView(name)
+                afterwards.callback(catalog.dropTempView, name)
+            return self.spark.sql(statement, args=parameters or None)
 
     def _folder(self, spec: TableSpec) -> str:
         database = self.spark.catalog.getDatabase(_quote(self.database))

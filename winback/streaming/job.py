@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from winback.functions.dates import day_of
-from winback.runtime import map_concurrently, scan_tasks, shuffle_partitions_at_most
+from winback.runtime import map_concurrently, scan_tasks, stateful_stream_settings
 from winback.sources import files, schemas
 from winback.sources.batches import cut_batches
 from winback.sources.schemas import TableSpec
@@ -25,14 +25,16 @@ class StreamJob(ABC):
     """A stream from ``<stream_dir>/inbox/<table>`` into tables under ``<stream_dir>/<name>``.
 
     Its checkpoint lies beside those tables, so a job that is started again goes on where it
-    stopped. ``shop`` supplies the fixed lookup tables.
+    stopped. ``shop`` supplies the fixed lookup tables. Stored events are partitioned by
+    ``grain``, 'day' or 'month', which must stay the same for the life of a ``stream_dir``.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[TableSpec, ...]]
     keeps_state: ClassVar[bool] = False
 
-    def __init__(self, shop: Shop, stream_dir: str) -> None:
+    def __init__(self, shop: Shop, stream_dir: str, grain: str = "day") -> None:
+        self.grain = grain
         self.shop = shop
         self.spark = shop.spark
         self.stream_dir = stream_dir
@@ -72,7 +74,9 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        with shuffle_partitions_at_most(self.spark, partitions if self.keeps_state else None):
+        if not self.keeps_state:
+            return writer.start()
+        with stateful_stream_settings(self.spark, partitions):
             return writer.start()
 
     def drain(self, partitions: int | None = None) -> None:
@@ -95,11 +99,15 @@ class StreamJob(ABC):
 
     @classmethod
     def run(cls, shop: Shop, stream_dir: str | None) -> DataFrame:
-        """Drain the inbox of ``stream_dir``; without one, replay the shop's tables in scratch."""
-        job = cls(shop, stream_dir or scratch_path(shop.spark, "stream"))
+        """Drain the inbox of ``stream_dir``; without one, replay the shop's tables in scratch.
+
+        Each delivery of a replay spans many months, so days would only cut it into small files.
+        """
         if stream_dir:
+            job = cls(shop, stream_dir)
             job.drain()
         else:
+            job = cls(shop, scratch_path(shop.spark, "stream"), grain="month")
             job.replay()
         return job.read()
 

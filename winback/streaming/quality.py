@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winback.functions.numbers import flag
 from winback.operators import checks
 from winback.sources.keyed_table import KeyedTable
 from winback.sources.schemas import BATCH_DATE, ORDERS
@@ -30,13 +31,17 @@ class OrderQuality(StreamJob):
         table, faults = self.table, checks.order_faults()
         if batch_id <= table.progress().get("last_batch", -1):
             return
-        found = (
-            checks.with_registration(batch, self.shop.customers)
-            .groupBy(F.col(BATCH_DATE).alias("batch_date"))
-            .agg(
-                F.count("*").alias("row_count"),
-                *(F.count_if(condition).alias(name) for name, condition in faults.items()),
-            )
+        # Orders that no check tells apart are counted first, so a busy customer is few rows.
+        alike = batch.groupBy(
+            F.col(BATCH_DATE).alias("batch_date"),
+            "customer_id",
+            "order_date",
+            F.sign("order_value").alias("order_value"),
+        )
+        found = checks.with_registration(alike.count(), self.shop.customers).select(
+            "batch_date",
+            F.col("count").alias("row_count"),
+            *((flag(fault) * F.col("count")).alias(name) for name, fault in faults.items()),
         )
         sums = (F.sum(name).alias(name) for name in ("row_count", *faults))
         tally = found.unionByName(table.read()).groupBy("batch_date").agg(*sums)

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from winback.functions.dates import MICROS_PER_MINUTE, day_of, month_of
 from winback.operators import visits
 from winback.operators.coercion import drop_internal_columns
-from winback.operators.joins import union_all
+from winback.operators.joins import salted_join, union_all
+from winback.operators.skew import find_hot_keys
 from winback.runtime import map_concurrently
-from winback.sources.dated_table import DatedTable
+from winback.sources.dated_table import PARTITION_GRAINS, DatedTable
 from winback.sources.schemas import SESSIONS, VIEWS
 from winback.sources.shop import Shop
 from winback.streaming.job import StreamJob
 
+# The rare visit that covers more days than this is kept apart, where every batch looks.
+MAX_FILED_DAYS = 62
+
+_SESSION = ("session_id", "customer_id")
+
 
 class ViewsIngest(StreamJob):
     """Appends each view once, however often and late it arrives, marking unknown products."""
@@ -25,13 +31,14 @@ class ViewsIngest(StreamJob):
     @property
     def table(self) -> DatedTable:
         """The ingested views."""
-        return DatedTable.for_spec(
-            self.spark, self.path("views"), VIEWS, view_date="date", known_product="boolean"
-        )
+        extra = {"view_date": "date", "known_product": "boolean"}
+        return DatedTable.for_spec(self.spark, self.path("views"), VIEWS, self.grain, **extra)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         catalog = self.shop.products.select("product_id", F.lit(True).alias("known_product"))
-        new = self.table.missing(drop_internal_columns(batch)).join(catalog, "product_id", "left")
+        unseen = self.table.missing(drop_internal_columns(batch))
+        popular = find_hot_keys(batch, ["product_id"])
+        new = salted_join(unseen, catalog, popular, by=VIEWS.key, how="left")
         marked = new.fillna({"known_product": False})
         self.table.append(marked.withColumn("view_date", day_of("view_timestamp")))
 
@@ -43,64 +50,69 @@ class SessionViews(StreamJob):
     """Matches views with visits, whichever of the two arrives first.
 
     Both are kept once each, with the batch that brought them, and a batch adds the matches in which
-    either side is new. Visits are filed under the month in which they end. Neither table is
-    therefore needed for months before the earliest one in a batch.
+    either side is new. A visit is filed under every period that it covers, so a batch reads only
+    its own periods, and from those only its own sessions.
     """
 
     name = "session_views"
     feeds = (VIEWS, SESSIONS)
 
-    def __init__(self, shop: Shop, stream_dir: str) -> None:
-        super().__init__(shop, stream_dir)
+    def __init__(self, shop: Shop, stream_dir: str, grain: str = "day") -> None:
+        super().__init__(shop, stream_dir, grain)
+
+        def table(name: str, columns: dict[str, str], key: tuple, dated_by: str) -> DatedTable:
+            return DatedTable(self.spark, self.path(name), columns, key, dated_by, _SESSION, grain)
+
         # Visits that share an id differ in some other column, so all columns identify a visit.
         visit = tuple(SESSIONS.columns)
-        self.views = DatedTable.for_spec(self.spark, self.path("views"), VIEWS, view_batch="int")
-        self.visits = DatedTable(
-            self.spark,
-            self.path("visits"),
-            {**SESSIONS.columns, "last_day": "date", "visit_batch": "int"},
-            key=visit,
-            date_column="last_day",
-        )
-        self.matches = DatedTable(
-            self.spark,
-            self.path("matches"),
-            {**VIEWS.columns, **SESSIONS.columns, "match_batch": "int"},
-            key=(*VIEWS.key, *visit),
-            date_column="view_timestamp",
-        )
+        views = {**VIEWS.columns, "view_batch": "int"}
+        filed = {**SESSIONS.columns, "filed_on": "date", "visit_batch": "int"}
+        matches = {**VIEWS.columns, **SESSIONS.columns, "match_batch": "int"}
+        self.views = table("views", views, VIEWS.key, "view_timestamp")
+        self.visits = table("visits", filed, (*visit, "filed_on"), "filed_on")
+        self.matches = table("matches", matches, (*VIEWS.key, *visit), "view_timestamp")
 
     def transform(self, *arriving: DataFrame) -> DataFrame:
         return union_all(arriving)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        moment = F.coalesce("view_timestamp", "session_start")
-        [[first_month]] = batch.agg(month_of(F.min(moment))).collect()
-        if first_month is not None:
-            self._keep(batch, batch_id)
-            self._match(first_month, batch_id)
-
-    def _keep(self, batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumns(dict.fromkeys(["view_batch", "visit_batch"], F.lit(batch_id)))
         is_view = F.col("view_id").isNotNull()
         arrived = [
             (self.views, tagged.where(is_view)),
-            (self.visits, _with_last_day(tagged.where(~is_view))),
+            (self.visits, _filed(tagged.where(~is_view), self.grain)),
         ]
-        map_concurrently(self.spark, lambda part: DatedTable.append_missing(*part), arrived)
 
-    def _match(self, first_month: date, batch_id: int) -> None:
-        def recent(month: date | None) -> bool:
-            return month is not None and month >= first_month
+        def keep(part: tuple[DatedTable, DataFrame]) -> set[date | None]:
+            table, rows = part
+            table.append_missing(rows)
+            return table.periods_of(rows)
+
+        self._match(batch_id, *map_concurrently(self.spark, keep, arrived))
+
+    def _match(self, batch_id: int, viewed: set[date | None], visited: set[date | None]) -> None:
+        """Store the matches of a batch that brought views and visits in the given periods."""
+
+        def may_match(period: date | None) -> bool:
+            return period in viewed or period in visited or None in visited
 
+        view_batch, visit_batch = F.col("view_batch"), F.col("visit_batch")
+        new_views = self.views.read(viewed.__contains__).where(view_batch == batch_id)
+        new_visits = self.visits.read(visited.__contains__).where(visit_batch == batch_id)
+        covered = self.views.read(lambda period: period in visited or None in visited)
+        covering = self.visits.read({*viewed, None}.__contains__)
+        old_views = _of_same_sessions(covered.where(view_batch < batch_id), new_visits)
+        old_visits = _of_same_sessions(covering.where(visit_batch < batch_id), new_views)
+
+        sessions = new_visits.unionByName(old_visits).drop("filed_on").distinct()
         of_batch = F.col("match_batch") == batch_id
         new = (
-            visits.views_with_visits(self.views.read(recent), self.visits.read(recent))
-            .withColumn("match_batch", F.greatest("view_batch", "visit_batch"))
+            visits.views_with_visits(new_views.unionByName(old_views), sessions)
+            .withColumn("match_batch", F.greatest(view_batch, visit_batch))
             .where(of_batch)
         )
         # There are such rows only if an earlier attempt at this batch failed.
-        stored = self.matches.read(recent).where(of_batch)
+        stored = self.matches.read(may_match).where(of_batch)
         self.matches.append(new if stored.isEmpty() else self.matches.without(new, stored))
 
     def read(self) -> DataFrame:
@@ -130,8 +142,16 @@ def stream_session_views(
     return SessionViews.run(Shop.from_folder(spark, data_dir), stream_dir)
 
 
-def _with_last_day(sessions: DataFrame) -> DataFrame:
-    """Add the day on which a visit ends, kept between its first day and the calendar's last."""
-    day_number = F.floor(visits.visit_end() / (24 * 60 * MICROS_PER_MINUTE)).cast("int")
-    last_day = F.least(F.date_from_unix_date(day_number), F.lit(date.max))
-    return sessions.withColumn("last_day", F.greatest(last_day, day_of("session_start")))
+def _filed(sessions: DataFrame, grain: str) -> DataFrame:
+    """Each visit once per period that it covers, as ``filed_on``; a very long one undated."""
+    first_day = day_of("session_start")
+    more_days = F.floor(visits.visit_end() / (24 * 60 * MICROS_PER_MINUTE)) - F.unix_date(first_day)
+    offsets = F.sequence(F.lit(0), F.greatest(more_days, F.lit(0)).cast("int"))
+    periods = F.transform(offsets, lambda days: PARTITION_GRAINS[grain](first_day + days))
+    filed_on = F.when(more_days < MAX_FILED_DAYS, F.array_distinct(periods))
+    timed = sessions.where(first_day.isNotNull())
+    return timed.withColumn("filed_on", F.explode_outer(filed_on))
+
+
+def _of_same_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.join(new.select(*_SESSION).distinct(), list(_SESSION), "left_semi")
