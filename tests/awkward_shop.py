@@ -51,6 +51,7 @@ class _Maker:
             "promotions": [self.promotion(number) for number in range(1, PROMOTIONS + 1)],
             "purchases": [self.purchase(number) for number in range(1, 301)],
             **{name: self.with_repeats(rows) for name, rows in feeds.items()},
+            "campaign_costs": self.with_repeats([self.cost(number) for number in range(20)]),
         }
 
     def any(self, *choices):
@@ -198,6 +199,15 @@ class _Maker:
             "promotion_id": self.any(None, self.key(PROMOTIONS)),
         }
 
+    def cost(self, number):
+        return {
+            "cost_id": number,
+            "campaign_id": self.any("spring", "summer", "summer ", "never sent"),
+            "cost_date": self.day(),
+            "cost_type": "creative",
+            "amount": self.any(*AMOUNTS),
+        }
+
     def purchase(self, number):
         return {
             "purchase_id": number,

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from winback.defaults import AS_OF
 from winback.sources import schemas
 
-SHOP_TABLES = (*schemas.CORE_TABLES, schemas.PURCHASES)
+SHOP_TABLES = (*schemas.CORE_TABLES, schemas.PURCHASES, schemas.CAMPAIGN_COSTS)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import records, rows_of, write_shop
 from winback.defaults import AS_OF
 from winback.operators.checks import quality_score
 from winback.plans.quality import data_quality_score, review_quality
@@ -50,3 +50,10 @@ def test_the_score_ignores_anomalies_and_takes_halves_up(spark, records, issues,
     values = [("record_counts", records), ("business_rules", issues), ("anomalies", 500)]
     results = local_frame(spark, values, "category string, value bigint")
     assert rows_of(quality_score(results)) == [(records, issues, 500, verdict, Decimal(score))]
+
+
+def test_a_long_distribution_is_handed_back_whole(spark, tmp_path):
+    products = records("product_id category", *((n, f"category {n}") for n in range(350)))
+    shop = Shop.from_folder(spark, write_shop(tmp_path, products=products))
+    _, reports = review_quality(shop, AS_OF)
+    assert reports["product_category_distribution"].count() == 350

@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_matches_sql, frame, records, rows_of
-from winback.plans import incremental, incremental_sql
+from tests.awkward_shop import awkward_tables
+from tests.support import assert_matches_sql, frame, records, rows_of, write_shop
+from winback.plans import incremental, incremental_sql, warehouse_sql
 from winback.sources import schemas
 from winback.sources.batches import cut_batches
 from winback.sources.shop import Shop
+from winback.sources.versions import Versions
 
 
 @pytest.mark.parametrize(
@@ -28,6 +30,59 @@ def test_a_rerun_with_other_cuts_changes_nothing(spark, awkward_shop, tmp_path,
         assert_matches_sql(result, statement, awkward_shop)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (incremental.orders_validated_load, incremental_sql.VALIDATED_ORDERS),
+        (incremental.warehouse_validated_load, warehouse_sql.VALIDATION_OUTCOMES),
+        (incremental.views_batch_append, incremental_sql.DAILY_VIEWS),
+        (incremental.customer_status_merge, incremental_sql.MERGED_STATUSES),
+        (incremental.price_history_upsert, incremental_sql.PRICE_HISTORY),
+        (incremental.customer_order_totals_refresh, incremental_sql.ORDER_TOTALS),
+    ],
+    ids=["orders", "warehouse", "views", "statuses", "prices", "totals"],
+)
+def test_a_grown_delivery_loses_no_row(spark, awkward_shop, tmp_path, job, statement):
+    earlier = {name: rows[::2] for name, rows in awkward_tables(seed=7).items()}
+    for data_dir in (write_shop(tmp_path / "earlier", **earlier), awkward_shop):
+        result = job(spark, data_dir, output_dir=str(tmp_path / "stored"))
+    assert_matches_sql(result, statement, awkward_shop)
+
+
+def test_a_stopped_merge_is_completed_by_the_next(spark, awkward_shop, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    orders = Shop.from_folder(spark, awkward_shop).orders
+    table = incremental.totals_table(spark, None)
+    first, second = cut_batches(orders, schemas.BATCH_DATE, 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Versions, "publish", stop)
+        incremental.merge_order_totals(table, orders, first)
+    for batch in (second, first):
+        incremental.merge_order_totals(table, orders, batch)
+    assert_matches_sql(table.read(), incremental_sql.ORDER_TOTALS, awkward_shop)
+
+
+def test_captured_entries_do_not_take_the_ids_of_later_deliveries(spark, tmp_path):
+    def capture(run_date, status, *entries):
+        data_dir = write_shop(
+            tmp_path / str(run_date),
+            customers=records("customer_id account_status", (1, status), (2, "active")),
+            account_status_history=records("status_id customer_id status status_date", *entries),
+        )
+        added = incremental.status_change_capture(
+            spark, data_dir, output_dir=str(tmp_path), run_date=run_date
+        )
+        return rows_of(added, "customer_id")
+
+    opened, closed = (1, 1, "active", "2024-07-01"), (2, 1, "closed", "2024-08-02")
+    assert capture(date(2024, 7, 31), "active", opened) == [(2,)]
+    assert capture(date(2024, 8, 31), "closed", opened, closed) == []
+    with pytest.raises(ValueError, match="status_id 2"):
+        capture(date(2024, 9, 30), "closed", opened, (2, 1, "banned", "2024-09-02"))
+
+
 def test_a_validated_load_adds_only_new_orders(spark, awkward_shop, tmp_path):
     orders = Shop.from_folder(spark, awkward_shop).orders
     for delivery in (orders.where("order_id < 'order-2'"), orders, orders):

@@ -117,3 +117,19 @@ def test_a_load_falls_back_to_row_counts(spark, tmp_path, monkeypatch, caplog):
         stored = jobs.warehouse_load(spark, data_dir, tables=ONLY_ORDERS)
     assert rows_of(stored, "status", "num_rows") == [("loaded", 5)]
     assert caplog.messages[-1].startswith("row counts\n")
+
+
+def test_a_query_counts_days_up_to_its_own_date(spark, warehouse, delivery):
+    shop = delivery(customers=[{"customer_id": 1}], customer_orders=ORDERS)
+    jobs.load_tables(shop, warehouse, ["customers", "customer_orders"])
+    jobs.publish_views(warehouse, date(2024, 2, 11))
+    statement = "SELECT days_since_last_order FROM active_customers_summary"
+    for as_of, days in ((date(2024, 2, 21), 20), (None, 10)):
+        options = {"statement": statement, "database": warehouse.database, "as_of": as_of}
+        assert rows_of(jobs.warehouse_sql_query(spark, "not read", **options)) == [(days,)]
+
+
+def test_a_mistyped_database_is_not_created(spark):
+    with pytest.raises(ValueError, match="no tables"):
+        jobs.warehouse_sql_query(spark, "not read", database="mistyped")
+    assert not spark.catalog.databaseExists("mistyped")

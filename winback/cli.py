@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
+from types import UnionType
 
 from pyspark.errors import AnalysisException
 
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        kind, _ = typing.get_args(kind)
     takes_several = typing.get_origin(kind) is Sequence
     if takes_several:
         [kind] = typing.get_args(kind)

@@ -10,6 +10,9 @@ from winback.functions.risk import hazard_score, risk_level
 from winback.operators.sequences import POSITION, in_sequence, number_rows
 from winback.operators.skew import find_hot_keys
 
+# Entries that the warehouse adds are numbered from here, far above any id that the shop will issue.
+CAPTURED_IDS_FROM = 10**15
+
 
 def hazard_scores(customers: DataFrame, as_of: date) -> DataFrame:
     """Each customer's tenure, rule-based churn score and risk level."""
@@ -57,7 +60,8 @@ def updated_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 def unrecorded_statuses(customers: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
     """A new history entry for each customer whose profile status is not the recorded one.
 
-    The entries are numbered on from the highest ``status_id``, in the order of the customers.
+    The entries are numbered in the order of the customers, above all earlier ones and in a range
+    that later deliveries do not reach.
     """
     recorded = latest_statuses(history.where(F.col("status_date") <= run_date)).select(
         "customer_id", F.col("status").alias("previous_status")
@@ -70,7 +74,7 @@ def unrecorded_statuses(customers: DataFrame, history: DataFrame, run_date: date
     [[last_id]] = history.agg(F.max("status_id")).collect()
     return number_rows(differing, ["customer_id"]).select(
         "customer_id",
-        (F.col(POSITION) + (last_id or 0)).alias("status_id"),
+        (F.col(POSITION) + max(last_id or 0, CAPTURED_IDS_FROM)).alias("status_id"),
         "status",
         "previous_status",
         F.lit(run_date).alias("status_date"),

@@ -76,7 +76,7 @@ def with_registration(activity: DataFrame, customers: DataFrame) -> DataFrame:
 def order_faults() -> dict[str, Column]:
     """What can be wrong with an order. The last two need the columns of ``with_registration``."""
     return {
-        "null_values": first_missing_column(schemas.ORDERS).isNotNull(),
+        "null_values": first_missing_column(schemas.ORDER_ESSENTIALS).isNotNull(),
         "non_positive_values": F.col("order_value") <= 0,
         "orphaned": F.col("known_customer").isNull(),
         "before_registration": F.col("order_date") < F.col("registration_date"),

@@ -1,5 +1,7 @@
 """Turning delivered rows into warehouse rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,6 @@ def coerce_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*(coerced(name, kind) for name, kind in spec.columns.items()))
 
 
-def first_missing_column(spec: TableSpec) -> Column:
-    """The name of the first required column that a row lacks; null for a complete row."""
-    return first_match((F.col(name).isNull(), name) for name in spec.required)
+def first_missing_column(required: Sequence[str]) -> Column:
+    """The name of the first ``required`` column that a row lacks; null for a complete row."""
+    return first_match((F.col(name).isNull(), name) for name in required)

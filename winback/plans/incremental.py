@@ -4,6 +4,8 @@ Each has a step that applies one batch, for a scheduler to call as deliveries co
 feeds a whole table through that step. Every step may be stopped and may be repeated.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from winback.defaults import AS_OF
 from winback.functions.dates import day_of
-from winback.functions.numbers import MONEY
+from winback.functions.numbers import MONEY, flag
 from winback.operators import accounts, orders, prices
 from winback.operators.coercion import coerce_types, first_missing_column
 from winback.operators.joins import union_all
@@ -20,8 +22,8 @@ from winback.sources import files, schemas
 from winback.sources.batches import Batch, BatchedTable, cut_batches
 from winback.sources.dated_table import DatedTable
 from winback.sources.keyed_table import KeyedTable
-from winback.sources.schemas import BATCH_DATE
-from winback.sources.scratch import output_path
+from winback.sources.schemas import BATCH_DATE, TableSpec
+from winback.sources.scratch import materialize, output_path
 from winback.sources.shop import Shop
 
 ACCOUNT_COLUMNS = {**schemas.CUSTOMERS.columns, "status_date": "date", "status_id": "bigint"}
@@ -32,19 +34,28 @@ TOTALS_COLUMNS = {
     "total_spent": MONEY,
     "last_order_date": "date",
 }
+LEDGER_COLUMNS = {
+    **{name: schemas.ORDERS.columns[name] for name in ("order_id", *schemas.ORDER_ESSENTIALS)},
+    "delivered_on": "date",
+    "merge_number": "int",
+}
 
 
-def load_validated(delivery: DataFrame, spec: schemas.TableSpec, folder: str) -> DataFrame:
-    """Store a dated feed's new complete records in ``accepted``, and the others in ``quarantine``.
+def load_validated(
+    delivery: DataFrame, spec: TableSpec, folder: str, required: Sequence[str] | None = None
+) -> DataFrame:
+    """Store a feed's new complete records in ``accepted``, and the others in ``quarantine``.
 
-    Returns all that the two tables in ``folder`` hold, with ``accepted`` and ``missing_column``.
+    A record is complete if it has the ``required`` columns, by default those of its table. Returns
+    all that the two tables in ``folder`` hold, with ``accepted`` and ``missing_column``.
     """
     spark, quarantine = delivery.sparkSession, files.join(folder, "quarantine")
     tables = {
         True: DatedTable.for_spec(spark, files.join(folder, "accepted"), spec),
         False: DatedTable.for_spec(spark, quarantine, spec, missing_column="string"),
     }
-    vetted = coerce_types(delivery, spec).withColumn("missing_column", first_missing_column(spec))
+    missing = first_missing_column(required or spec.required)
+    vetted = coerce_types(delivery, spec).withColumn("missing_column", missing)
 
     def store(accepted: bool) -> DataFrame:
         tables[accepted].append_missing(vetted.where(F.col("missing_column").isNull() == accepted))
@@ -57,8 +68,37 @@ def orders_validated_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store each order with a customer, date and value once, and set the others aside."""
+    feed = Shop.from_folder(spark, data_dir).orders
     folder = output_path(spark, output_dir, "validated_orders")
-    return load_validated(Shop.from_folder(spark, data_dir).orders, schemas.ORDERS, folder)
+    return load_validated(feed, schemas.ORDERS, folder, schemas.ORDER_ESSENTIALS)
+
+
+def warehouse_validated_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables: Sequence[str] = schemas.CORE_TABLE_NAMES,
+) -> DataFrame:
+    """Store each complete row of every table once, set the others aside, and count both kinds.
+
+    Each table has an ``accepted`` and a ``quarantine`` folder in ``<output_dir>/validated``. Rows
+    that share an id but differ all stay. The outcome of a rejected row is its first missing column.
+    """
+    shop, target = Shop.from_folder(spark, data_dir), output_path(spark, output_dir, "validated")
+
+    def load(spec: TableSpec) -> DataFrame:
+        whole_rows = replace(spec, key=tuple(spec.columns))
+        return load_validated(shop.read(spec), whole_rows, files.join(target, spec.name)).select(
+            F.lit(spec.name).alias("table_name"),
+            F.coalesce("missing_column", F.lit("accepted")).alias("outcome"),
+            sum(flag(F.isnull(name)) for name in spec.columns).alias("nulls"),
+        )
+
+    stored = union_all(map_concurrently(spark, load, list(map(schemas.table_spec, tables))))
+    return stored.groupBy("table_name", "outcome").agg(
+        F.count("*").alias("stored_rows"), F.sum("nulls").alias("null_cells")
+    )
 
 
 def views_batch_append(
@@ -101,7 +141,8 @@ def add_new_accounts(table: KeyedTable, customers: DataFrame) -> None:
 
 def merge_status_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Bring the stored accounts up to a batch of history entries, writing only those that move."""
-    table.upsert(accounts.updated_accounts(table.read(), changes))
+    affected = table.read(matching=changes.select("customer_id").distinct())
+    table.upsert(accounts.updated_accounts(affected, changes))
 
 
 def customer_status_merge(
@@ -137,11 +178,15 @@ def status_change_capture(
 ) -> DataFrame:
     """Add a history entry for every account whose profile status is not yet the recorded one.
 
-    The first run stores a copy of the delivered history; from then on, that copy is the record.
+    The first run stores a copy of the delivered history; from then on, that copy is the record. A
+    delivery that gives one of its ids to a different entry is refused.
     """
     shop = Shop.from_folder(spark, data_dir)
     path = output_path(spark, output_dir, "status_history")
     history = DatedTable.for_spec(spark, path, schemas.STATUS_HISTORY)
+    versions = history.read().unionByName(shop.status_history).distinct().groupBy("status_id")
+    if clash := versions.count().where("count > 1").first():
+        raise ValueError(f"The status_id {clash.status_id} stands for two different entries")
     history.append_missing(shop.status_history)
     return capture_status_changes(history, shop.customers, run_date)
 
@@ -176,20 +221,25 @@ def totals_table(spark: SparkSession, output_dir: str | None) -> KeyedTable:
 
 
 def merge_order_totals(table: KeyedTable, feed: DataFrame, batch: Batch) -> None:
-    """Add the orders of a run of delivery days to the totals, skipping days merged before.
+    """Add those orders of a run of delivery days that the totals do not include yet.
 
-    A repeated order carries the day of its first delivery, so no order falls in two batches.
+    A batch that comes again with the same orders is skipped. Otherwise its unseen orders enter a
+    ledger under the number of the coming merge, and that number is published with the new totals.
+    A day may thus grow after it was merged, and what a stopped merge entered is added by the next.
     """
-    merged = table.progress().get("merged_days", [])
-    first, last = batch.first.isoformat(), batch.last.isoformat()
-    if any(start <= first and last <= end for start, end in merged):
+    progress = table.progress()
+    merged, number = progress.get("merged_batches", {}), progress.get("merges", 0) + 1
+    offered = feed.where(batch.contains).withColumnRenamed(BATCH_DATE, "delivered_on")
+    digest = F.sum(F.xxhash64("order_id").cast("decimal(38,0)")).cast("string")
+    content = list(offered.agg(F.count("*"), digest).first())
+    if merged.get(batch.name) == content:
         return
-    unmerged = feed.where(batch.contains)
-    for start, end in merged:
-        if start <= last and first <= end:
-            unmerged = unmerged.where(~F.col(BATCH_DATE).between(start, end))
-    totals = orders.add_totals(table.read(), orders.order_totals(unmerged))
-    table.upsert(totals, merged_days=[*merged, (first, last)])
+    path = files.join(table.path, "ledger")
+    ledger = DatedTable(table.spark, path, LEDGER_COLUMNS, schemas.ORDERS.key, "delivered_on")
+    ledger.append_missing(offered.withColumn("merge_number", F.lit(number)))
+    added = materialize(orders.order_totals(ledger.read().where(F.col("merge_number") == number)))
+    totals = orders.add_totals(table.read(matching=added.select("customer_id")), added)
+    table.upsert(totals, merges=number, merged_batches=merged | {batch.name: content})
 
 
 def customer_order_totals_refresh(

@@ -33,7 +33,7 @@ MERGED_STATUSES = """
 
 UNRECORDED_STATUSES = f"""
     SELECT customer_id,
-           (SELECT coalesce(max(status_id), 0) FROM account_status_history)
+           (SELECT greatest(max(status_id), 1000000000000000) FROM account_status_history)
                + row_number() OVER (ORDER BY customer_id) AS status_id,
            account_status AS status, previous_status, {AS_OF} AS status_date
     FROM (

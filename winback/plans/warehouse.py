@@ -81,12 +81,7 @@ def publish_views(warehouse: Warehouse, as_of: date) -> None:
     if not (warehouse.has(schemas.CUSTOMERS.name) and warehouse.has(schemas.ORDERS.name)):
         return
     view = warehouse.qualified(ACTIVE_CUSTOMERS_VIEW)
-    body = _ACTIVE_CUSTOMERS.format(
-        customers=warehouse.qualified(schemas.CUSTOMERS.name),
-        orders=warehouse.qualified(schemas.ORDERS.name),
-        as_of=as_of.isoformat(),
-    )
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_active_customers(warehouse, as_of)}")
 
 
 def warehouse_load(
@@ -144,22 +139,28 @@ def warehouse_sql_query(
     statement: str = SEGMENT_REVENUE,
     database: str | None = None,
     location: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Run an analyst's SQL statement over the warehouse's tables and views.
 
     With ``database``, it runs on what an earlier load stored there. Without one, the delivered
-    tables are first loaded into a scratch database.
+    tables are first loaded into a scratch database. Views count days up to ``as_of`` if that is
+    given, and otherwise up to the date of their load.
     """
+    refusal = ValueError(f"The database {database!r} holds no tables; run warehouse_load first")
+    if database is not None and not Warehouse(spark, database).exists(location):
+        raise refusal
     warehouse = open_warehouse(spark, database, location)
     if database is None:
         load_tables(Shop.from_folder(spark, data_dir), warehouse, CORE_TABLE_NAMES)
         warehouse.create_tables()
     elif not warehouse.attach_stored_tables():
-        raise ValueError(f"The database {database!r} holds no tables; run warehouse_load first")
+        raise refusal
     if not warehouse.has(ACTIVE_CUSTOMERS_VIEW):
-        publish_views(warehouse, as_of)
-    return warehouse.query(statement)
+        publish_views(warehouse, AS_OF)
+    if as_of is None or not warehouse.has(ACTIVE_CUSTOMERS_VIEW):
+        return warehouse.query(statement)
+    return warehouse.query(statement, {ACTIVE_CUSTOMERS_VIEW: _active_customers(warehouse, as_of)})
 
 
 def active_customers_summary(
@@ -218,11 +219,19 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.headline_figures(shop.customers, shop.orders, shop.returns)
 
 
+def _active_customers(warehouse: Warehouse, as_of: date) -> str:
+    return _ACTIVE_CUSTOMERS.format(
+        customers=warehouse.qualified(schemas.CUSTOMERS.name),
+        orders=warehouse.qualified(schemas.ORDERS.name),
+        as_of=as_of.isoformat(),
+    )
+
+
 def _checks_ran(warehouse: Warehouse, as_of: date) -> bool:
     """Review the stored tables, and tell whether every check could run."""
     try:
-        _, reports = review_quality(warehouse.shop, as_of)
+        results, _ = review_quality(warehouse.shop, as_of)
     except checks.SPARK_ERRORS:
         logger.exception("The data checks could not run")
         return False
-    return all(check.value is not None for check in reports["checks"])
+    return results.where("value IS NULL").isEmpty()

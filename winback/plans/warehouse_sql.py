@@ -42,6 +42,22 @@ STORED_TABLE_SIZES = union_all(
     ]
 )
 
+VALIDATION_OUTCOMES = union_all(
+    [
+        f"""
+        SELECT '{spec.name}' AS table_name,
+               CASE {" ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in spec.required)}
+                    ELSE 'accepted' END AS outcome,
+               count(*) AS stored_rows,
+               sum({" + ".join(f"({name} IS NULL)::INT" for name in spec.columns)})::BIGINT
+                   AS null_cells
+        FROM (SELECT DISTINCT {", ".join(spec.columns)} FROM {_STORED.get(spec.name, spec.name)})
+        GROUP BY outcome
+        """
+        for spec in CORE_TABLES
+    ]
+)
+
 EXPORTED_COLUMN_CONTENTS = union_all(
     [
         f"""

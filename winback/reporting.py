@@ -3,30 +3,27 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from winback.runtime import map_concurrently
+from winback.sources.scratch import materialize
 
 logger = logging.getLogger("winback")
 
-# A report is read by a person; a longer table belongs in a stored result.
-MAX_REPORT_ROWS = 200
+# The log is read by a person, so it shows no more than this of a section.
+MAX_LOGGED_ROWS = 200
 
-Reports = dict[str, list[Row]]
+Reports = dict[str, DataFrame]
 
 
 def report(sections: Mapping[str, DataFrame]) -> Reports:
-    """Compute the titled sections, log each as a table and return the rows shown."""
+    """Compute the titled sections, log the start of each as a table and return them whole."""
     frames = list(sections.values())
-    tables = map_concurrently(
-        frames[0].sparkSession, lambda frame: frame.take(MAX_REPORT_ROWS + 1), frames
-    )
-    shown = {}
-    for title, frame, rows in zip(sections, frames, tables):
-        shown[title] = rows[:MAX_REPORT_ROWS]
-        note = f" (first {MAX_REPORT_ROWS} rows)" if len(rows) > MAX_REPORT_ROWS else ""
-        logger.info("%s%s\n%s", title, note, format_table(frame.columns, shown[title]))
-    return shown
+    computed = dict(zip(sections, map_concurrently(frames[0].sparkSession, _compute, frames)))
+    for title, (whole, rows) in computed.items():
+        note = f" (first {MAX_LOGGED_ROWS} rows)" if len(rows) > MAX_LOGGED_ROWS else ""
+        logger.info("%s%s\n%s", title, note, format_table(whole.columns, rows[:MAX_LOGGED_ROWS]))
+    return {title: whole for title, (whole, _) in computed.items()}
 
 
 def format_table(header: Sequence[str], rows: Sequence[Sequence]) -> str:
@@ -39,6 +36,15 @@ def format_table(header: Sequence[str], rows: Sequence[Sequence]) -> str:
     )
 
 
+def _compute(section: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """A section as a finished table, stored unless it is short, and its first rows."""
+    first = section.limit(MAX_LOGGED_ROWS + 1).toArrow()
+    rows = list(zip(*(column.to_pylist() for column in first.columns)))
+    if len(rows) > MAX_LOGGED_ROWS:
+        return materialize(section), rows
+    return section.sparkSession.createDataFrame(first, section.schema), rows
+
+
 def _format_cell(value: object) -> str:
     if value is None:
         return "null"

@@ -22,7 +22,7 @@ class TableSpec:
         key: The columns that identify a record. Feeds may deliver a record more than once.
         cluster_by: The usual lookup columns; stored files are sorted by them.
         date_column: The column by whose date the stored table is partitioned, if any.
-        required: The columns without which a validated load sets a row aside.
+        optional: The only columns that may be null in a row that a validated load accepts.
         defaults: Values that replace a null on loading.
         delivered_as_text: Stored columns that arrive as unparsed text.
         internal: Columns that the delivery adds and the warehouse drops.
@@ -33,11 +33,16 @@ class TableSpec:
     key: tuple[str, ...]
     cluster_by: tuple[str, ...]
     date_column: str | None = None
-    required: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     defaults: Mapping[str, int] = field(default_factory=dict)
     delivered_as_text: tuple[str, ...] = ()
     internal: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns without which a validated load sets a row aside, in order."""
+        return tuple(name for name in self.columns if name not in self.optional)
+
     @property
     def delivered_columns(self) -> dict[str, str]:
         """The columns of the raw feed and their types."""
@@ -63,7 +68,6 @@ CUSTOMERS = TableSpec(
     key=("customer_id",),
     cluster_by=("customer_segment", "account_status"),
     date_column="registration_date",
-    required=("registration_date", "acquisition_channel"),
 )
 
 STATUS_HISTORY = TableSpec(
@@ -79,7 +83,7 @@ STATUS_HISTORY = TableSpec(
     key=("status_id",),
     cluster_by=("customer_id", "status"),
     date_column="status_date",
-    required=("customer_id", "status", "status_date"),
+    optional=("reason", "changed_by_user_id"),
 )
 
 ORDERS = TableSpec(
@@ -98,11 +102,14 @@ ORDERS = TableSpec(
     key=("order_id",),
     cluster_by=("customer_id", "order_status"),
     date_column="order_date",
-    required=("customer_id", "order_date", "order_value"),
+    optional=("promotion_id",),
     defaults={"discount_applied": 0},
     internal={BATCH_DATE: "date"},
 )
 
+# The columns without which an order is of no use to any analysis.
+ORDER_ESSENTIALS = ("customer_id", "order_date", "order_value")
+
 ORDER_ITEMS = TableSpec(
     "order_items",
     {
@@ -115,7 +122,6 @@ ORDER_ITEMS = TableSpec(
     },
     key=("order_id", "order_item_id"),
     cluster_by=("order_id", "product_id"),
-    required=("product_id", "quantity", "unit_price"),
     defaults={"discount_rate": 0},
 )
 
@@ -131,7 +137,6 @@ RETURNS = TableSpec(
     key=("return_id",),
     cluster_by=("return_reason",),
     date_column="return_date",
-    required=("order_id", "return_date", "refund_amount"),
     delivered_as_text=("return_date", "refund_amount"),
     internal={"_clerk_note": "string"},
 )
@@ -150,7 +155,6 @@ PRODUCTS = TableSpec(
     },
     key=("product_id",),
     cluster_by=("category", "price_tier"),
-    required=("category", "base_price"),
 )
 
 PRICING = TableSpec(
@@ -166,7 +170,7 @@ PRICING = TableSpec(
     key=("pricing_id",),
     cluster_by=("product_id", "pricing_strategy"),
     date_column="effective_date",
-    required=("product_id", "effective_date", "price"),
+    optional=("end_date",),
 )
 
 PROMOTIONS = TableSpec(
@@ -182,7 +186,6 @@ PROMOTIONS = TableSpec(
     key=("promotion_id",),
     cluster_by=("promotion_type",),
     date_column="start_date",
-    required=("discount_percentage", "start_date", "end_date"),
 )
 
 SESSIONS = TableSpec(
@@ -199,7 +202,7 @@ SESSIONS = TableSpec(
     key=("session_id",),
     cluster_by=("customer_id", "device_type"),
     date_column="session_start",
-    required=("customer_id", "session_start"),
+    optional=("referrer_source",),
 )
 
 VIEWS = TableSpec(
@@ -214,7 +217,6 @@ VIEWS = TableSpec(
     key=("view_id",),
     cluster_by=("customer_id", "product_id"),
     date_column="view_timestamp",
-    required=("customer_id", "product_id", "view_timestamp"),
     internal={BATCH_DATE: "date"},
 )
 
@@ -234,7 +236,7 @@ EMAILS = TableSpec(
     key=("campaign_record_id",),
     cluster_by=("customer_id", "campaign_type"),
     date_column="sent_date",
-    required=("campaign_id", "customer_id", "sent_date"),
+    optional=("opened_date", "clicked_date", "unsubscribed_date", "promotion_id"),
 )
 
 SUPPORT_TICKETS = TableSpec(
@@ -251,7 +253,7 @@ SUPPORT_TICKETS = TableSpec(
     key=("ticket_id",),
     cluster_by=("customer_id", "issue_type"),
     date_column="created_date",
-    required=("customer_id", "created_date"),
+    optional=("resolution_time_hours", "satisfaction_score"),
 )
 
 PAYMENT_METHODS = TableSpec(
@@ -268,7 +270,7 @@ PAYMENT_METHODS = TableSpec(
     key=("payment_method_id",),
     cluster_by=("customer_id", "payment_type"),
     date_column="created_date",
-    required=("customer_id", "created_date"),
+    optional=("last_used_date",),
     defaults={"failure_count": 0},
 )
 
@@ -286,7 +288,22 @@ PURCHASES = TableSpec(
     key=("purchase_id",),
     cluster_by=("customer_id",),
     date_column="purchase_date",
-    required=("customer_id", "purchase_date"),
+    optional=("purchase_amount", "is_eco_product", "sustainability_score", "customer_name"),
+)
+
+CAMPAIGN_COSTS = TableSpec(
+    "campaign_costs",
+    {
+        "cost_id": "bigint",
+        "campaign_id": "string",
+        "cost_date": "date",
+        "cost_type": "string",
+        "amount": "decimal(10,2)",
+    },
+    key=("cost_id",),
+    cluster_by=("campaign_id",),
+    date_column="cost_date",
+    optional=("amount",),
 )
 
 # The tables of a regular delivery. The others are loaded or exported when they are named.
@@ -305,7 +322,10 @@ CORE_TABLES = (
 )
 CORE_TABLE_NAMES = tuple(spec.name for spec in CORE_TABLES)
 
-TABLES = {spec.name: spec for spec in (*CORE_TABLES, SUPPORT_TICKETS, PAYMENT_METHODS, PURCHASES)}
+TABLES = {
+    spec.name: spec
+    for spec in (*CORE_TABLES, SUPPORT_TICKETS, PAYMENT_METHODS, PURCHASES, CAMPAIGN_COSTS)
+}
 
 
 def table_spec(name: str) -> TableSpec:

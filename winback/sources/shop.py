@@ -33,6 +33,7 @@ class Shop:
     views = _table(schemas.VIEWS)
     emails = _table(schemas.EMAILS)
     purchases = _table(schemas.PURCHASES)
+    campaign_costs = _table(schemas.CAMPAIGN_COSTS)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
