@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force_auc, days_ago, frame, records, rows_of, run_sql, write_shop
 from winback.defaults import AS_OF, CHURN_CUTOFF
-from winback.models import forecasts
+from winback.models import forecasts, newton
 from winback.models.churn_baseline import ChurnBaseline
 from winback.models.metrics import roc_auc
 from winback.models.predictor import load_predictors
@@ -48,7 +48,7 @@ def test_coefficients_reach_the_optimum(spark, request, shop):
     matrix = run_sql(churn_sql.STANDARDISED_FEATURES, data_dir).to_pandas()
     found = churn_models.churn_logistic_coefficients(spark, data_dir).toPandas()
     _, optimum = newton_fit(matrix[found.feature].to_numpy(), matrix.churned.to_numpy())
-    assert found.coefficient.to_numpy() == pytest.approx(optimum, abs=0.002)
+    assert found.coefficient.to_numpy() == pytest.approx(optimum, abs=1e-6)
     assert found.odds_ratio.to_numpy() == pytest.approx(np.exp(found.coefficient))
     assert found.coefficient.abs().is_monotonic_decreasing
     assert list(found.importance_rank) == list(range(1, 15))
@@ -56,6 +56,13 @@ def test_coefficients_reach_the_optimum(spark, request, shop):
     assert list(found.direction == "raises") == list(found.coefficient > 0)
 
 
+def test_a_fit_that_has_not_converged_says_so(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    rows = local_frame(spark, [(-1.0, 0), (1.0, 1)], "idle double, churned int")
+    with pytest.raises(newton.ConvergenceError):
+        newton.fit_logistic(rows, ["idle"], "churned")
+
+
 def test_the_baseline_equals_a_fit_that_never_saw_the_test_rows(baseline):
     found = baseline.predictions.toPandas().set_index("customer_id")
     inputs = baseline.features.toPandas().set_index("customer_id").loc[found.index]
@@ -75,8 +82,8 @@ def test_the_baseline_reports_its_held_out_quality(baseline):
     tested = baseline.predictions.where("split = 'test'").toPandas()
     area = brute_force_auc(tested.churned, tested.churn_probability)
     assert area >= 0.8
-    assert baseline.reports["test ROC AUC"][0].roc_auc == pytest.approx(area)
-    assert {title: len(rows) for title, rows in baseline.reports.items()} == {
+    assert baseline.reports["test ROC AUC"].first().roc_auc == pytest.approx(area)
+    assert {title: rows.count() for title, rows in baseline.reports.items()} == {
         "missing values": 23,
         "rows removed": 6,
         "class balance": 2,
@@ -230,17 +237,20 @@ def test_lead_time_runs_from_the_first_flag_to_the_churn_date(spark):
     # 4 left before the watch began, and 5 leaves without ever being flagged.
     ages = {1: [200], 2: [200, 20], 3: [170, 80], 4: [300], 5: [100]}
     orders = [(f"{n}-{age}", n, days_ago(age)) for n, own in ages.items() for age in own]
-    snapshots = churn.snapshots(
+    tables = (
         frame(spark, schemas.CUSTOMERS, [{"customer_id": number} for number in ages]),
         frame(spark, schemas.ORDERS, records("order_id customer_id order_date", *orders)),
-        [days_ago(age) for age in range(210, 0, -30)],
     )
+    snapshots = churn.snapshots(*tables, [days_ago(age) for age in range(210, 0, -30)])
     flagged = (F.col("recency_days") >= 50) & (F.col("customer_id") != 5)
     scores = snapshots.withColumn("churn_probability", flagged.cast("double"))
-    churns = early_warning.lead_times(scores, days_ago(210), AS_OF)
+    completed = early_warning.completed_churns(*tables, AS_OF)
+    churns = early_warning.lead_times(completed, scores, days_ago(210))
+    assert rows_of(churns.where("NOT scorable"), "customer_id", "detected") == [(4, None)]
     assert rows_of(churns, "customer_id", "churn_date", "lead_days", "rule_lead_days") == [
         (1, days_ago(110), 40, 10),
         (2, days_ago(110), 40, 10),
+        (4, days_ago(210), None, None),
         (5, days_ago(10), None, 20),
     ]
 
@@ -250,5 +260,6 @@ def test_the_model_warns_earlier_than_the_recency_rule(spark, small_shop):
     silences = run_sql(churn_models_sql.LAST_ORDERS_BEFORE_CHURN, small_shop)
     expected = sorted(tuple(row.values()) for row in silences.to_pylist())
     assert sorted(zip(churns.customer_id, churns.last_order_date)) == expected
-    assert churns.detected.mean() > 0.5
+    assert churns.scorable.mean() > 0.8
+    assert churns.detected[churns.scorable].mean() > 0.5
     assert churns.lead_days.mean() > churns.rule_lead_days.mean()

@@ -31,6 +31,7 @@ STATEMENTS = {
     "returns_type_coercion": warehouse_sql.TYPED_RETURNS,
     "dataset_summary": warehouse_sql.HEADLINE_FIGURES,
     "orders_validated_load": incremental_sql.VALIDATED_ORDERS,
+    "warehouse_validated_load": warehouse_sql.VALIDATION_OUTCOMES,
     "views_batch_append": incremental_sql.DAILY_VIEWS,
     "customer_status_merge": incremental_sql.MERGED_STATUSES,
     "status_change_capture": incremental_sql.UNRECORDED_STATUSES,
@@ -78,7 +79,7 @@ STATEMENTS = {
     "campaign_targets": marketing_sql.CAMPAIGN_TARGETS,
     "campaign_mailing_list": marketing_sql.MAILING_LIST,
     "campaign_summary": marketing_sql.CAMPAIGN_SUMMARY,
-    "campaign_roi_scenarios": marketing_sql.ROI_SCENARIOS,
+    "campaign_realized_roi": marketing_sql.CAMPAIGN_RETURNS,
     "email_campaign_effectiveness": marketing_sql.CAMPAIGN_FUNNEL,
     "purchase_interval_study": intervals_sql.MONTHLY_TRENDS,
     "frequency_trend_summary": intervals_sql.TREND_SUMMARY,
@@ -93,6 +94,7 @@ STATEMENTS = {
     "status_transitions": retention_sql.STATUS_SPELLS,
     "segment_retention": retention_sql.RETENTION_BY_SEGMENT,
     "monthly_segment_churn": retention_sql.MONTHLY_LOSSES,
+    "monthly_business_recap": retention_sql.MONTHLY_RECAP,
     "cohort_retention": retention_sql.COHORT_ACTIVITY,
     "activity_before_churn": retention_sql.LAST_ORDERS_PROFILE,
     "viewed_then_bought": merchandising_sql.LINES_VIEWED_BEFORE,

@@ -4,7 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import brute_force_auc, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    brute_force_auc,
+    days_ago,
+    records,
+    rows_of,
+    run_sql,
+    write_shop,
+)
 from winback.defaults import AS_OF
 from winback.jobs import JOBS
 from winback.models.lifetime_value import FEATURES, TARGETS, TreeSettings, ValueModels
@@ -19,10 +27,13 @@ FORECAST_JOBS = (
     "churn_forecast_model",
     "revenue_at_risk",
     "clv_forecast_model",
+    "clv_engagement_forecast",
     "messaging_uplift_model",
 )
 MODEL_JOBS = (
     *FORECAST_JOBS,
+    "risk_value_segments",
+    "campaign_roi_scenarios",
     "churn_stratified_split",
     "churn_baseline_training",
     "churn_quarterly_retraining",
@@ -63,7 +74,14 @@ def test_held_out_buyers_are_valued_within_the_margin(training, medium_shop):
     assert (spenders.clv_predicted / spenders.actual_clv - 1).abs().median() <= 0.15
     assert brute_force_auc(tested.churned, tested.churn_probability) >= 0.8
     forest_error = np.sqrt(((tested.clv_forest - tested.actual_clv) ** 2).mean())
-    assert training.reports["test RMSE"][0].clv_forest == pytest.approx(forest_error)
+    assert training.reports["test RMSE"].first().clv_forest == pytest.approx(forest_error)
+
+
+def test_the_models_learn_from_the_rolled_up_journeys(spark, training, medium_shop):
+    assert training.journeys.count() == Shop.from_folder(spark, medium_shop).purchases.count()
+    assert not any(medium_shop in file for file in training.journeys.inputFiles())
+    statement = f"SELECT * EXCLUDE (actual_clv, churned) FROM ({value_sql.FILLED_FEATURES})"
+    assert_matches_sql(training.features, statement, medium_shop)
 
 
 def test_importances_are_ranked_shares(training):
@@ -165,7 +183,63 @@ def test_uplift_is_recovered_although_messages_went_to_the_idle(spark):
     assert scored.purchase_uplift.mean() == pytest.approx(planted, abs=0.02)
     assert scored.value_uplift.mean() == pytest.approx(planted * np.exp(3.125), rel=0.15)
     worthwhile = model.validate(examples).where("worth_messaging").first()
-    assert worthwhile.observed_uplift == pytest.approx(planted, abs=0.03)
+    # Observed uplift speaks for the customers who could have been in either group.
+    comparable = np.average(chances[1] - chances[0], weights=chances[0] * (1 - chances[0]))
+    assert worthwhile.observed_uplift == pytest.approx(comparable, abs=0.03)
+    assert worthwhile.predicted_uplift == pytest.approx(comparable, abs=0.03)
+
+
+@pytest.mark.parametrize(("order_age", "planted"), [(45, 0.35), (110, 0.0)])
+def test_only_orders_after_a_mail_count_as_its_effect(spark, tmp_path, order_age, planted):
+    # Made-up customers: 30% buy anyway. Half are mailed, and half of those place one more order.
+    numbers = range(1200)
+    orders = [(f"first-{n}", n, days_ago(130)) for n in numbers]
+    orders += [(f"usual-{n}", n, days_ago(20)) for n in numbers if n // 4 % 10 < 3]
+    orders += [(f"extra-{n}", n, days_ago(order_age)) for n in numbers[::4]]
+    mails = [(f"mail-{n}", n, days_ago(100), "retention") for n in numbers[::2]]
+    data_dir = write_shop(
+        tmp_path,
+        customers=[{"customer_id": number} for number in numbers],
+        customer_orders=records("order_id customer_id order_date", *orders),
+        email_campaigns=records("campaign_record_id customer_id sent_date campaign_type", *mails),
+    )
+    found = marketing.messaging_uplift_model(spark, data_dir).toPandas()
+    assert found.purchase_uplift.mean() == pytest.approx(planted, abs=0.04)
+
+
+def test_engagement_improves_the_spending_forecast(spark, medium_shop):
+    forecast = value.clv_engagement_forecast(spark, medium_shop)
+    inputs = forecast.drop("split", "predicted_value", "baseline_value")
+    assert_matches_sql(inputs, value_sql.ENGAGEMENT_AT_CUTOFF, medium_shop)
+    tested = forecast.where("split = 'test'").toPandas().astype({"future_value": float})
+    forecasts = tested[["predicted_value", "baseline_value"]]
+    ranks = forecasts.rank().corrwith(tested.future_value.rank())
+    assert ranks.baseline_value >= 0.5
+    assert ranks.predicted_value >= max(0.6, ranks.baseline_value)
+
+
+def test_risk_and_value_hold_up_on_held_out_buyers(spark, medium_shop):
+    found = value.risk_value_segments(spark, medium_shop).toPandas()
+    later = run_sql(value_sql.OUTCOMES_AFTER_CUTOFF, medium_shop).to_pandas()
+    found = found.merge(later, on=["customer_id", "historical_value"], validate="1:1")
+    tested, worth = found[found.holdout_value.notna()], found.lifetime_value
+    assert len(found) == len(later) and tested.had_bought.all()
+    assert 0.17 <= len(tested) / found.had_bought.sum() <= 0.23
+    assert brute_force_auc(tested.churned, tested.holdout_probability) >= 0.8
+    assert tested.holdout_value.rank().corr(tested.spent.rank()) >= 0.6
+    assert 0.5 <= found.predicted_value.sum() / found.spent.sum() <= 1.25
+    assert np.allclose(worth, found.historical_value.astype(float) + found.predicted_value)
+    bands = pd.qcut(worth, [0, 0.4, 0.8, 1], labels=["low", "mid", "high"])
+    levels = pd.cut(found.churn_probability, [-1, 0.4, 0.7, 1], labels=["Low", "Medium", "High"])
+    assert list(found.value_band) == list(bands) and list(found.risk_level) == list(levels)
+
+
+def test_every_buyer_is_in_each_scenario(spark, small_shop):
+    found = marketing.campaign_roi_scenarios(spark, small_shop).toPandas()
+    totals = found.groupby("scenario").sum()
+    assert set(totals.customer_count) == {marketing.value_segments(spark, small_shop).count()}
+    added = totals.added_revenue
+    assert 0 == added.no_contact < added.targeted_cautious < added.targeted
 
 
 @pytest.mark.parametrize("job", FORECAST_JOBS)

@@ -5,9 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_matches_sql, days_ago, records, rows_of, write_shop
+from tests.support import assert_matches_sql, days_ago, frame, records, rows_of, write_shop
 from winback.jobs import JOBS
+from winback.operators import scenarios
 from winback.plans.extract_sql import EXTRACT_WITH_PRICE_IN_EFFECT
+from winback.runtime import local_frame
+from winback.sources import schemas
 
 ORDER = "order_id customer_id order_date order_value"
 LINE = "order_id order_item_id product_id quantity"
@@ -172,3 +175,108 @@ def test_elasticity_is_the_exponent_of_demand_and_null_without_variation(run):
     )
     slopes = dict(rows_of(result, "category", "elasticity"))
     assert slopes == {"steady": None, "varied": pytest.approx(-2)}
+
+
+def test_equal_scores_share_a_segment_however_many_there_are(run):
+    # Customers 1 and 2 sit exactly on the threshold; 5 and 6 have impossible scores.
+    log = [(1, "9.00", 0.4), *[(2, "3.00", 0.4)] * 3, (3, "9.00", 0.4000001), (4, "99.00", None)]
+    log += [(5, "1.00", 1e300), (6, "1.00", float("inf")), (7, "1.00", 0.0)]
+    numbered = [(n, buyer, "2024-01-01", *rest) for n, (buyer, *rest) in enumerate(log)]
+    found = run("value_segments", purchases=records(PURCHASE, *numbered))
+    assert rows_of(found, "customer_id", "sustainability_engagement", "segment")[:5] == [
+        (1, 0.4, "traditional_medium"),
+        (2, 0.4, "traditional_medium"),
+        (3, 0.4000001, "eco_adopters"),
+        (4, None, "traditional_premium"),
+        (5, 1e300, "low_value"),
+    ]
+
+
+def test_rfm_grades_rise_with_merit_and_ties_share_one(run):
+    orders = [(f"{n}", n, days_ago(10 * n), f"{n}0.00") for n in range(1, 6)]
+    found = run("rfm_scores", customer_orders=records(ORDER, *orders, orders[0]))
+    grades = rows_of(found, "customer_id", "recency_score", "frequency_score", "monetary_score")
+    assert grades == [(n, 6 - n, 1, n) for n in range(1, 6)]
+
+
+def test_a_cohort_is_followed_through_its_quiet_months(run):
+    orders = [("a", 1, "2024-05-31"), ("b", 2, "2024-05-01"), *[("c", 1, "2024-07-01")] * 2]
+    placed = records("order_id customer_id order_date", *orders)
+    assert rows_of(run("cohort_retention", customer_orders=placed)) == [
+        ("2024-05", 0, 2, 2, 1.0, 20),
+        ("2024-05", 1, 2, 0, 0.0, 0),
+        ("2024-05", 2, 2, 1, 0.5, 10),
+    ]
+
+
+def test_the_mailing_list_leaves_out_who_may_not_be_contacted(run):
+    # Customers 1 to 4 are champions. 2 is closed, 3 has unsubscribed and 4 has no account.
+    log = [(n, n, "2024-01-01", "99.00" if n < 5 else "1.00", 0.9) for n in range(1, 25)]
+    accounts = enumerate(["active", "Closed ", "active"], start=1)
+    found = run(
+        "campaign_mailing_list",
+        purchases=records(PURCHASE, *log),
+        customers=records("customer_id account_status", *accounts),
+        email_campaigns=records("customer_id unsubscribed_date", (1, None), (3, "2024-02-01")),
+    )
+    assert rows_of(found, "customer_id", "segment") == [(1, "eco_champions")]
+
+
+def test_a_message_lifts_stayers_and_saves_some_leavers(spark):
+    buyers = local_frame(
+        spark,
+        [(n, "eco_champions", True, 0.75, 200.0, 4.0) for n in (1, 2)],
+        "customer_id bigint, segment string, targeted boolean, staying_chance double, "
+        "revenue_if_staying double, purchases_if_staying double",
+    )
+    mails = records(
+        "campaign_record_id customer_id opened_date unsubscribed_date",
+        ("a", 1, "2024-01-01", None),
+        ("b", 2, None, "2024-01-01"),
+    )
+    found = scenarios.project_scenarios(
+        buyers, frame(spark, schemas.EMAILS, mails), scenarios.Assumptions()
+    )
+    # For the one who may be contacted: 22% of the 150 that stay, and 10% of the 50 at risk.
+    assert rows_of(found, "scenario", "baseline_revenue", "added_revenue", "roi")[1:] == [
+        ("no_contact", 300, 0, None),
+        ("targeted", 300, pytest.approx(38), pytest.approx(18)),
+        ("targeted_cautious", 300, pytest.approx(19), pytest.approx(8.5)),
+    ]
+
+
+def test_a_sale_is_credited_to_the_last_click_of_its_week(run):
+    days = ("2024-01-01", "2024-01-03", "2024-01-10", "2024-01-11")
+    found = run(
+        "campaign_realized_roi",
+        customer_orders=records(ORDER, *((day, 1, day, "20.00") for day in days)),
+        email_campaigns=records(
+            "campaign_record_id campaign_id customer_id clicked_date",
+            ("c", "early", 1, "2024-01-01 23:00"),
+            ("a", "tied", 1, "2024-01-03 08:00"),
+            ("b", "late", 1, "2024-01-03 08:00"),
+        ),
+        campaign_costs=records("cost_id campaign_id amount", *[(1, "late", "10.00")] * 2),
+    )
+    assert rows_of(found, "campaign_id", "credited_orders", "revenue", "roi", "meets_target") == [
+        ("early", 1, 20, None, None),
+        ("late", 2, 40, 3.0, True),
+        ("tied", 0, 0, None, None),
+    ]
+
+
+def test_the_recap_counts_won_back_buyers_and_refunds_in_their_own_month(run):
+    orders = [("a", 1, "2024-01-01"), ("b", 1, "2024-04-01"), ("c", 1, "2024-06-30")]
+    returns = [(name, "a", "2024-02-02", "1.50") for name in ("x", "x", "y")]
+    found = run(
+        "monthly_business_recap",
+        customer_orders=records("order_id customer_id order_date", *orders),
+        order_returns=records("return_id order_id return_date refund_amount", *returns),
+    )
+    columns = ("year_month", "buyers", "new_buyers", "won_back_buyers", "net_revenue")
+    assert rows_of(found, *columns) == [
+        ("2024-01", 1, 1, 0, 10),
+        ("2024-02", 0, 0, 0, -3),
+        ("2024-04", 1, 0, 1, 10),
+        ("2024-06", 1, 0, 0, 10),
+    ]

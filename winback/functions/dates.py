@@ -60,5 +60,11 @@ def shift_months(day: date, months: int) -> date:
     return date(year, month + 1, last_day if ends_month else min(day.day, last_day))
 
 
+def dates_back(last: date, first: date | None, step_days: int) -> list[date]:
+    """Every ``step_days``-th date from ``last`` back to ``first``, rising; at least ``last``."""
+    span = max((last - (first or last)).days, 0)
+    return sorted(last - timedelta(days=back) for back in range(0, span + 1, step_days))
+
+
 def _day(value: Day) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 _WHOLE = "decimal(38,0)"
+_UNITS_IN_ONE = 1e15
 
 Number = Column | str | int | float
 
@@ -68,6 +69,18 @@ def decimal_mean(value: Number, places: int = 2, weight: Number | None = None) -
     return ratio(F.sum(value * _number(weight)) * unit, count * unit)
 
 
+def exact_mean(value: Number) -> Column:
+    """Aggregate: the mean of small doubles, the same in any order and for any number of equal ones.
+
+    They are summed as whole multiples of 1e-15, so the mean of 0.4, 0.4 and 0.4 is not above 0.4. A
+    group with a value too large for that gets the ordinary mean.
+    """
+    value = _number(value)
+    units = F.rint(value * _UNITS_IN_ONE).try_cast("bigint").try_cast("decimal(18,0)")
+    exact = F.try_divide(F.sum(units), F.count(units)).cast("double") / _UNITS_IN_ONE
+    return F.when(F.count(units) == F.count(value), exact).otherwise(F.avg(value))
+
+
 def rounded_quotient(total: Number, count: Number, *, half_even: bool = False) -> Column:
     """``total / count`` rounded once to two places; null where ``count`` is 0.
 

@@ -6,13 +6,13 @@ rather than who will. ``forecasts`` has the model that looks ahead.
 
 import math
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.functions.risk import predicts_churn
-from winback.models.predictor import Predictor, fit, load_predictors, logistic, save_predictors
+from winback.models.newton import fit_logistic
+from winback.models.predictor import Predictor, load_predictors, save_predictors
 from winback.models.preparation import Standardizer
 from winback.runtime import local_frame
 from winback.sources import files
@@ -36,9 +36,6 @@ CATEGORIES = ("acquisition_channel", "account_status")
 
 TOP_FEATURES = 5
 
-# Recency all but decides the label, which leaves the loss very flat around its optimum.
-TOLERANCE = 1e-10
-
 
 def fit_scaling(customers: DataFrame, training: DataFrame | None = None) -> Standardizer:
     """The scaling of the model's features; measured on ``training`` alone if that is given."""
@@ -57,8 +54,7 @@ class ChurnBaseline:
         """Learn ``churned`` from ``training``. Other ``customers`` only lend their categories."""
         scaling = fit_scaling(customers, training)
         matrix = materialize(scaling.transform(training).select("churned", *scaling.features))
-        learner = partial(logistic, tolerance=TOLERANCE)
-        return cls(scaling, fit(learner, matrix, scaling.features, "churned"))
+        return cls(scaling, fit_logistic(matrix, scaling.features, "churned"))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``churn_probability`` and the 0/1 ``predicted``, and standardise the features."""

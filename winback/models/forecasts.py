@@ -6,6 +6,7 @@ calibrated probabilities, and keeps one huge account from deciding the fit.
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from winback.defaults import CHURN_DAYS
 from winback.functions.dates import days_between, shift_months
-from winback.functions.numbers import flag, log_size, total_money
+from winback.functions.numbers import flag, log_size, ratio, total_money
 from winback.functions.risk import SEGMENT_CHURN_RATES
 from winback.models.predictor import Predictor, fit, logistic, ridge
 from winback.operators.churn import SNAPSHOT_FEATURES
 from winback.operators.engagement import ENGAGEMENT_COUNTS
 from winback.operators.purchases import spent_between
+from winback.runtime import map_concurrently
 
 # A customer who has never visited counts as having been away this long.
 NEVER_VISITED_DAYS = 1000
@@ -43,20 +45,25 @@ def with_order_signals(snapshots: DataFrame) -> DataFrame:
     return _with_signals(snapshots, idle_periods=F.col("recency_days") / CHURN_DAYS, **sizes)
 
 
-def with_engagement_signals(customers: DataFrame) -> DataFrame:
-    """Add model inputs from ``operators.engagement.with_engagement`` and the segment."""
+def with_engagement_signals(customers: DataFrame, *counts: str) -> DataFrame:
+    """Add model inputs from ``engagement.with_engagement``, further ``counts`` and the segment."""
     segment = F.col("customer_segment")
     return _with_signals(
         customers,
         away=log_size(F.coalesce("days_since_last_session", F.lit(NEVER_VISITED_DAYS))),
         unsubscribed=flag(F.col("unsubscribed")),
-        **{name: log_size(name) for name in ENGAGEMENT_COUNTS},
+        **{name: log_size(name) for name in (*ENGAGEMENT_COUNTS, *counts)},
         **{name: flag(segment == name) for name in SEGMENT_CHURN_RATES},
     )
 
 
 def purchase_signals(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Per buyer by ``cutoff``: the model inputs up to then, and next year's ``future_value``."""
+    """Per buyer by ``cutoff``: the model inputs up to then, and what followed.
+
+    That is next year's ``future_value`` and ``future_purchases``, and ``churned``: whether the next
+    ``CHURN_DAYS`` passed without a purchase.
+    """
+    next_year = cutoff + timedelta(days=1), shift_months(cutoff, 12)
     age, amount = days_between("purchase_date", cutoff), F.col("purchase_amount")
     past = age >= 0
     sizes = {
@@ -69,7 +76,9 @@ def purchase_signals(purchases: DataFrame, cutoff: date) -> DataFrame:
         sizes[f"purchases_{name}"] = F.count_if(inside)
         sizes[f"spent_{name}"] = total_money(F.when(inside, amount))
     customers = purchases.groupBy("customer_id").agg(
-        spent_between(cutoff + timedelta(days=1), shift_months(cutoff, 12)).alias("future_value"),
+        spent_between(*next_year).alias("future_value"),
+        F.count_if(F.col("purchase_date").between(*next_year)).alias("future_purchases"),
+        flag(F.count_if(age.between(-CHURN_DAYS, -1)) == 0).alias("churned"),
         F.bool_or(past).alias("had_bought"),
         *(log_size(size).alias(_SIGNAL + name) for name, size in sizes.items()),
     )
@@ -97,8 +106,9 @@ class AmountModel:
         """Learn the positive amounts in ``spent`` from all the model inputs of ``training``."""
         buyers = training.where(F.col(spent) > 0).withColumn("log_amount", F.log(spent))
         log_amount = fit(ridge, buyers, signal_names(training), "log_amount", weight)
-        misses = F.exp(F.col("log_amount") - F.col("estimate"))
-        [[smearing]] = log_amount.predict(buyers, "estimate").agg(F.avg(misses)).collect()
+        miss = F.exp(F.col("log_amount") - F.col("estimate"))
+        mean_miss = ratio(F.sum(miss * F.col(weight)), F.sum(weight)) if weight else F.avg(miss)
+        [[smearing]] = log_amount.predict(buyers, "estimate").agg(mean_miss).collect()
         return cls(log_amount, smearing or 0.0)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -127,5 +137,23 @@ class SpendModel:
         return scored.withColumn(value, F.col(chance) * F.col(value))
 
 
+@dataclass(frozen=True)
+class Outlook:
+    """A buyer's chance of churning in the coming quarter, and their spending in the coming year."""
+
+    churn: Predictor
+    spending: SpendModel
+
+    @classmethod
+    def train(cls, training: DataFrame) -> Self:
+        """Learn both from ``purchase_signals`` and any further model inputs."""
+        fits = [fit_churn, partial(SpendModel.train, spent="future_value")]
+        return cls(*map_concurrently(training.sparkSession, lambda learn: learn(training), fits))
+
+    def predict(self, rows: DataFrame, churn: str, value: str) -> DataFrame:
+        """Add the chance of churning and the expected spending, under the given names."""
+        return self.spending.predict(self.churn.predict(rows, churn), "purchase_chance", value)
+
+
 def _with_signals(rows: DataFrame, **signals: Column) -> DataFrame:
     return rows.withColumns({_SIGNAL + name: value for name, value in signals.items()})

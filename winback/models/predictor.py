@@ -49,15 +49,20 @@ class ModelsMissingError(RuntimeError):
 class Predictor:
     """A fitted model and the columns that it reads.
 
-    Where the training label never varied, there is no ``model`` and ``constant`` is predicted.
+    Without a Spark ML ``model``, it is a logistic one with the ``log_odds`` of each feature and
+    ``constant`` as intercept. Where the training label never varied, it predicts ``constant``.
     """
 
     features: tuple[str, ...]
     model: Model | None = None
     constant: float = 0.0
+    log_odds: tuple[float, ...] = ()
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add ``output``: a classifier's probability of label 1, or a regression's estimate."""
+        if self.log_odds:
+            margin = sum((F.col(n) * w for n, w in self.coefficients().items()), self.constant)
+            return rows.withColumn(output, 1 / (1 + F.exp(-margin)))
         if self.model is None:
             return rows.withColumn(output, F.lit(self.constant))
         is_classifier = self.model.hasParam("probabilityCol")
@@ -67,7 +72,7 @@ class Predictor:
 
     def coefficients(self) -> dict[str, float]:
         """A linear model's coefficient for each feature; none without a model."""
-        values = self.model.coefficients.toArray().tolist() if self.model else []
+        values = self.model.coefficients.toArray().tolist() if self.model else self.log_odds
         return dict(zip(self.features, values))
 
     def importances(self) -> dict[str, float]:
@@ -77,14 +82,12 @@ class Predictor:
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
 
-def logistic(rows: int, tolerance: float = 1e-6) -> Estimator:
+def logistic(rows: int) -> Estimator:
     """Minimises the summed log loss plus half the squared coefficients: an L2 penalty with C = 1.
 
     Spark averages the loss, so its penalty has to shrink with the number of rows.
     """
-    return LogisticRegression(
-        regParam=1 / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance
-    )
+    return LogisticRegression(regParam=1 / rows, standardization=False, maxIter=MAX_ITERATIONS)
 
 
 def ridge(rows: int) -> Estimator:
@@ -120,7 +123,7 @@ def save_predictors(
         if predictor.model:
             predictor.model.save(files.join(model_dir, folder, name))
         kind = type(predictor.model).__name__ if predictor.model else None
-        return {"kind": kind, "features": predictor.features, "constant": predictor.constant}
+        return vars(predictor) | {"model": None, "kind": kind}
 
     saved = dict(zip(predictors, map_concurrently(spark, save, predictors)))
     versions = Versions(spark, model_dir)
@@ -137,7 +140,8 @@ def load_predictors(spark: SparkSession, model_dir: str) -> tuple[dict[str, Pred
     def load(name: str) -> Predictor:
         kind, path = saved[name]["kind"], files.join(model_dir, version.content["folder"], name)
         model = _MODEL_CLASSES[kind].load(path) if kind else None
-        return Predictor(tuple(saved[name]["features"]), model, saved[name]["constant"])
+        log_odds = tuple(saved[name].get("log_odds", ()))
+        return Predictor(tuple(saved[name]["features"]), model, saved[name]["constant"], log_odds)
 
     return dict(zip(saved, map_concurrently(spark, load, saved))), version.content["notes"]
 

@@ -1,9 +1,9 @@
 """What a retention message adds, estimated from the messages that were sent in the past.
 
-Past messages did not go out at random. Each example is therefore weighted by the inverse of its
-modelled chance of being in its group, which makes the messaged and the others comparable in
-everything that the inputs show. What they don't show can still bias the estimate; only a
-randomised campaign can rule that out.
+Past messages did not go out at random. Each example is therefore weighted by its modelled chance of
+being in the other group. These overlap weights (Li, Morgan and Zaslavsky, 2018) lie between 0 and 1
+and make the messaged and the others comparable in everything that the inputs show. What they don't
+show can still bias the estimate; only a randomised campaign can rule that out.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winback.defaults import CHURN_DAYS
 from winback.functions.dates import days_between
-from winback.functions.numbers import flag, ratio
+from winback.functions.numbers import flag, or_zero, ratio
 from winback.models.forecasts import SpendModel, signal_names
 from winback.models.predictor import Predictor, fit, logistic
 from winback.operators.churn import at_cutoffs
@@ -25,21 +26,22 @@ from winback.runtime import map_concurrently
 MESSAGE_TYPE = "retention"
 MESSAGE_DAYS = 30
 
-# Rare cases get at most this weight, so that a handful of customers cannot decide the fit.
-MAX_WEIGHT = 20.0
-
 
 def with_treatment(snapshots: DataFrame, emails: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Add ``treated``: 1 if a retention mail was sent to the customer soon after the cutoff."""
+    """The snapshots that can be compared, with ``treated``: 1 if a retention mail soon followed.
+
+    Their outcomes must begin ``MESSAGE_DAYS`` after the cutoff, so that no order precedes the mail
+    that it is credited to. In both groups, whoever is mailed during the outcome is left out.
+    """
+
+    def matters(cutoff: Column) -> Column:
+        return days_between(cutoff, "sent_date").between(1, MESSAGE_DAYS + CHURN_DAYS)
+
     key = ["cutoff_date", "customer_id"]
-    messaged = (
-        at_cutoffs(emails.where(F.col("campaign_type") == MESSAGE_TYPE), cutoffs)
-        .where(days_between("cutoff_date", "sent_date").between(1, MESSAGE_DAYS))
-        .select(*key)
-        .distinct()
-        .withColumn("treated", F.lit(1))
-    )
-    return snapshots.join(messaged, key, "left").fillna(0, ["treated"])
+    mails = at_cutoffs(emails.where(F.col("campaign_type") == MESSAGE_TYPE), cutoffs, matters)
+    latest = mails.groupBy(*key).agg(F.max(days_between("cutoff_date", "sent_date")).alias("day"))
+    undisturbed = snapshots.join(latest, key, "left").where(or_zero("day") <= MESSAGE_DAYS)
+    return undisturbed.withColumn("treated", flag(F.col("day").isNotNull())).drop("day")
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,6 @@ class UpliftModel:
     """A spending model for messaged customers and one for the rest; uplift is their difference."""
 
     propensity: Predictor
-    treated_share: float
     messaged: SpendModel
     left_alone: SpendModel
 
@@ -58,17 +59,16 @@ class UpliftModel:
         If all examples are in one group, nothing can be compared and every uplift is 0.
         """
         propensity = fit(logistic, examples, signal_names(examples), "treated")
-        [[share]] = examples.agg(F.avg("treated")).collect()
         if propensity.model is None:
             pooled = SpendModel.train(examples, "later_revenue")
-            return cls(propensity, share or 0.0, pooled, pooled)
-        weighted = _with_weight(examples, propensity, share)
+            return cls(propensity, pooled, pooled)
+        weighted = _with_weight(examples, propensity)
 
         def train_group(treated: int) -> SpendModel:
             group = weighted.where(F.col("treated") == treated)
             return SpendModel.train(group, "later_revenue", "weight")
 
-        return cls(propensity, share, *map_concurrently(examples.sparkSession, train_group, (1, 0)))
+        return cls(propensity, *map_concurrently(examples.sparkSession, train_group, (1, 0)))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the chance of buying and the expected value, with and without a message."""
@@ -88,19 +88,16 @@ class UpliftModel:
             weight = F.when(F.col("treated") == treated, F.col("weight"))
             return ratio(F.sum(weight * flag(F.col("later_revenue") > 0)), F.sum(weight))
 
-        scored = self.score(_with_weight(examples, self.propensity, self.treated_share))
+        scored = self.score(_with_weight(examples, self.propensity))
+        predicted = ratio(F.sum(F.col("weight") * F.col("purchase_uplift")), F.sum("weight"))
         return scored.groupBy((F.col("purchase_uplift") > 0).alias("worth_messaging")).agg(
             F.count("*").alias("examples"),
             F.sum("treated").alias("messaged"),
-            F.avg("purchase_uplift").alias("predicted_uplift"),
+            predicted.alias("predicted_uplift"),
             (buying_rate(1) - buying_rate(0)).alias("observed_uplift"),
         )
 
 
-def _with_weight(examples: DataFrame, propensity: Predictor, treated_share: float) -> DataFrame:
-    chance = F.col("propensity")
-    inverse = F.when(F.col("treated") == 1, ratio(treated_share, chance)).otherwise(
-        ratio(1 - treated_share, 1 - chance)
-    )
-    weight = F.least(inverse, F.lit(MAX_WEIGHT))
+def _with_weight(examples: DataFrame, propensity: Predictor) -> DataFrame:
+    weight = F.abs(F.col("treated") - F.col("propensity"))
     return propensity.predict(examples, "propensity").withColumn("weight", weight)

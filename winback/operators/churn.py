@@ -1,6 +1,7 @@
 """Customer-level churn features and labels."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from winback.defaults import CHURN_DAYS, HIGH_VALUE_QUANTILE
 from winback.functions.dates import days_between
-from winback.functions.numbers import decimal_mean, flag, or_zero, total_money
+from winback.functions.numbers import MONEY, decimal_mean, flag, or_zero, ratio, total_money
 from winback.functions.risk import at_risk, churned
 from winback.functions.statistics import weighted_count
 from winback.operators.accounts import hazard_scores
@@ -109,39 +110,74 @@ def with_churn_label(customers: DataFrame, churn_days: int = CHURN_DAYS) -> Data
     return customers.withColumn("churned", churned(F.col("days_since_last_order"), churn_days))
 
 
-def at_cutoffs(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Each row once per ``cutoff_date``, so that one aggregation serves all cutoffs."""
-    return rows.withColumn("cutoff_date", F.explode(F.lit(list(cutoffs))))
+def at_cutoffs(
+    rows: DataFrame, cutoffs: Sequence[date], only: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Each row once per ``cutoff_date``, or ``only`` per cutoff that it matters to."""
+    dates = F.lit(list(cutoffs))
+    return rows.withColumn("cutoff_date", F.explode(F.filter(dates, only) if only else dates))
+
+
+def period_of(day: Column | str, cutoffs: Sequence[date], *spans: int) -> Column:
+    """A number for the run of days that no cutoff, nor any of ``spans`` days from one, divides.
+
+    Rows can be summed per period before they are repeated for each cutoff.
+    """
+    last = max(cutoffs)
+    length = math.gcd(*spans, *((last - cutoff).days for cutoff in cutoffs))
+    return F.floor(days_between(day, last) / length)
 
 
 def snapshots(
-    customers: DataFrame, orders: DataFrame, cutoffs: Sequence[date], churn_days: int = CHURN_DAYS
+    customers: DataFrame,
+    orders: DataFrame,
+    cutoffs: Sequence[date],
+    churn_days: int = CHURN_DAYS,
+    delay_days: int = 0,
 ) -> DataFrame:
     """Leak-free training rows: one per ``cutoff_date`` and known customer who had ordered by then.
 
-    The features see only orders up to the cutoff, and the ``OUTCOMES`` only the ``churn_days``
-    after it. All cutoffs share one scan of the orders.
+    The features see only orders up to the cutoff, and the ``OUTCOMES`` only the ``churn_days`` that
+    begin ``delay_days`` after it. All cutoffs share one scan of the orders.
     """
-    age = days_between("order_date", "cutoff_date")
-    past, later = age >= 0, age.between(-churn_days, -1)
-    past_value = F.when(past, F.col("order_value"))
-    relevant = orders.where(F.col("order_date") <= max(cutoffs) + timedelta(days=churn_days))
+    horizon = delay_days + churn_days
+    relevant = orders.where(F.col("order_date") <= max(cutoffs) + timedelta(days=horizon))
+    period = period_of("order_date", cutoffs, RECENT_ORDER_DAYS + 1, delay_days, horizon)
+    periods = (
+        dated_orders(relevant, "promotion_id")
+        .groupBy("customer_id", period)
+        .agg(
+            F.min("order_date").alias("first_date"),
+            F.max("order_date").alias("last_date"),
+            F.count("*").alias("orders"),
+            F.count("order_value").alias("valued"),
+            F.count("promotion_id").alias("promoted"),
+            F.sum("order_value").alias("revenue"),
+        )
+    )
+    age = days_between("last_date", "cutoff_date")
+    past, later = age >= 0, age.between(-horizon, -delay_days - 1)
+
+    def total(name: str, when: Column) -> Column:
+        return or_zero(F.sum(F.when(when, F.col(name))))
+
     history = (
-        at_cutoffs(dated_orders(relevant, "promotion_id"), cutoffs)
+        at_cutoffs(periods, cutoffs)
         .where(past | later)
         .groupBy("cutoff_date", "customer_id")
         .agg(
             F.min(F.when(past, age)).alias("recency_days"),
-            F.count_if(past).alias("order_count"),
-            F.count_if(age.between(0, RECENT_ORDER_DAYS)).alias("orders_last_90_days"),
-            total_money(past_value).alias("total_revenue"),
-            decimal_mean(past_value).alias("avg_order_value"),
-            F.count_if(past & F.col("promotion_id").isNotNull()).alias("promotion_orders"),
-            flag(F.count_if(later) == 0).alias("churned"),
-            total_money(F.when(later, F.col("order_value"))).alias("later_revenue"),
-            F.min(F.when(later, F.col("order_date"))).alias("next_order_date"),
+            total("orders", past).alias("order_count"),
+            total("orders", age.between(0, RECENT_ORDER_DAYS)).alias("orders_last_90_days"),
+            total("revenue", past).cast(MONEY).alias("total_revenue"),
+            ratio(total("revenue", past) * 100, total("valued", past) * 100).alias("mean"),
+            total("promoted", past).alias("promotion_orders"),
+            flag(total("orders", later) == 0).alias("churned"),
+            total("revenue", later).cast(MONEY).alias("later_revenue"),
+            F.min(F.when(later, F.col("first_date"))).alias("next_order_date"),
         )
         .where(F.col("order_count") > 0)
+        .withColumnRenamed("mean", "avg_order_value")
     )
     return (
         history.join(customers, "customer_id")

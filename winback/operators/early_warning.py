@@ -2,53 +2,72 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.defaults import CHURN_DAYS
 from winback.functions.dates import days_between
-from winback.functions.numbers import flag
 from winback.functions.risk import at_risk, predicts_churn
 
 
-def lead_times(scores: DataFrame, watched_from: date, as_of: date) -> DataFrame:
-    """One row per time that a customer churned, with the warning that preceded it.
+def completed_churns(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """One row per time that a known customer churned by ``as_of``.
 
-    ``scores`` holds snapshots with a ``churn_probability``, taken regularly from ``watched_from``.
-    A customer churns ``CHURN_DAYS`` after an order that no other follows in that time. Only
-    silences that began from ``watched_from`` on and had run their course by ``as_of`` count, so
-    each was watched in full. ``lead_days`` runs from the first flag to the churn date and is null
-    without a flag; ``rule_lead_days`` is the same for the plain at-risk rule.
+    A customer churns ``CHURN_DAYS`` after an order that no other follows in that time.
+    """
+    days = orders.select("customer_id", F.col("order_date").alias("last_order_date")).dropna()
+    by_date = Window.partitionBy("customer_id").orderBy("last_order_date")
+    return (
+        days.distinct()
+        .withColumn("next_order_date", F.lead("last_order_date").over(by_date))
+        .withColumn("churn_date", F.date_add("last_order_date", CHURN_DAYS))
+        .where("next_order_date IS NULL OR next_order_date > churn_date")
+        .where(F.col("churn_date") <= as_of)
+        .join(customers, "customer_id")
+        .select("customer_id", "customer_segment", "last_order_date", "churn_date")
+    )
+
+
+def lead_times(churns: DataFrame, scores: DataFrame, watched_from: date) -> DataFrame:
+    """Each of the ``completed_churns`` with the warning that preceded it.
+
+    ``scores`` holds regular snapshots, with a ``churn_probability`` from ``watched_from`` on. Only
+    silences that began from then on were watched in full and are ``scorable``; for the others
+    ``detected`` is null. ``lead_days`` runs from the first flag to the churn date and is null
+    without a flag; ``rule_lead_days`` is the same for the plain at-risk rule, which needs no model.
     """
-    silences = scores.withColumn(
-        "last_order_date", F.date_sub("cutoff_date", F.col("recency_days").cast("int"))
-    ).withColumn("churn_date", F.date_add("last_order_date", CHURN_DAYS))
-    in_time = F.col("cutoff_date") < F.col("churn_date")
-    lasted = F.col("next_order_date").isNull() | (F.col("next_order_date") > F.col("churn_date"))
-    watched = (F.col("last_order_date") >= watched_from) & (F.col("churn_date") <= as_of)
 
     def first(warning: Column) -> Column:
         return F.min(F.when(warning == 1, F.col("cutoff_date")))
 
-    by_model = first(predicts_churn(F.col("churn_probability")))
-    by_rule = first(at_risk(F.col("recency_days")))
-    return (
-        silences.where(watched & lasted & in_time)
-        .groupBy("customer_id", "customer_segment", "last_order_date", "churn_date")
+    recency = F.col("recency_days")
+    last_order = F.date_sub("cutoff_date", recency.cast("int")).alias("last_order_date")
+    warnings = (
+        scores.where(recency < CHURN_DAYS)
+        .groupBy("customer_id", last_order)
         .agg(
-            by_model.isNotNull().alias("detected"),
-            by_model.alias("first_flagged_on"),
-            days_between(by_model, "churn_date").alias("lead_days"),
-            days_between(by_rule, "churn_date").alias("rule_lead_days"),
+            first(predicts_churn(F.col("churn_probability"))).alias("by_model"),
+            first(at_risk(recency)).alias("by_rule"),
         )
     )
+    scorable = F.col("last_order_date") >= watched_from
+    flagged_on = F.when(scorable, F.col("by_model"))
+    return churns.join(warnings, ["customer_id", "last_order_date"], "left").select(
+        *churns.columns,
+        scorable.alias("scorable"),
+        F.when(scorable, flagged_on.isNotNull()).alias("detected"),
+        flagged_on.alias("first_flagged_on"),
+        days_between(flagged_on, "churn_date").alias("lead_days"),
+        days_between("by_rule", "churn_date").alias("rule_lead_days"),
+    )
 
 
 def summarize_lead_times(churns: DataFrame) -> DataFrame:
-    """Per segment, the share of ``lead_times`` with a warning, and how early it came."""
+    """Per segment, the share of scorable ``lead_times`` with a warning, and how early it came."""
     return churns.groupBy("customer_segment").agg(
         F.count("*").alias("churns"),
-        F.avg(flag(F.col("detected"))).alias("detection_rate"),
+        F.count_if("scorable").alias("scorable"),
+        F.avg(F.col("detected").cast("int")).alias("detection_rate"),
         F.avg("lead_days").alias("mean_lead_days"),
         F.avg("rule_lead_days").alias("mean_rule_lead_days"),
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from winback.functions.dates import day_of, days_between, end_of, month_of, year_month
 from winback.functions.numbers import or_zero, ratio
-from winback.operators.churn import at_cutoffs
-from winback.operators.joins import salted_join
+from winback.operators.churn import at_cutoffs, period_of
+from winback.operators.joins import count_by_key, salted_join
 from winback.operators.skew import find_hot_keys
 
 # The length of the recent period, and of the prior one that it is compared with.
@@ -32,6 +32,7 @@ ENGAGEMENT_COUNTS = (
     "opens_90d",
     "clicks_90d",
 )
+LIFETIME_COUNTS = ("session_count", "view_count", "open_count", "click_count")
 
 _KEY = ["cutoff_date", "customer_id"]
 
@@ -55,6 +56,24 @@ def with_engagement(
     )
 
 
+def with_lifetime_counts(
+    customers: DataFrame, sessions: DataFrame, views: DataFrame, emails: DataFrame, cutoff: date
+) -> DataFrame:
+    """Add each customer's distinct visits, views, opened and clicked mails up to ``cutoff``."""
+
+    def known(rows: DataFrame, moment: str, *identity: str) -> DataFrame:
+        return rows.where(F.col(moment) < end_of(cutoff)).select(*identity).distinct()
+
+    counts = count_by_key(
+        "customer_id",
+        session_count=known(sessions, "session_start", *sessions.columns),
+        view_count=known(views, "view_timestamp", "view_id", "customer_id"),
+        open_count=known(emails, "opened_date", "campaign_record_id", "customer_id"),
+        click_count=known(emails, "clicked_date", "campaign_record_id", "customer_id"),
+    )
+    return customers.join(counts, "customer_id", "left").fillna(0, list(LIFETIME_COUNTS))
+
+
 def campaign_funnel(
     emails: DataFrame, orders: DataFrame, conversion_days: int = CONVERSION_DAYS
 ) -> DataFrame:
@@ -134,18 +153,27 @@ def _age(moment: str) -> Column:
 
 
 def _visits(sessions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    start, age = F.col("session_start"), _age("session_start")
+    start, age = F.col("session_start"), _age("last_start")
     # Repeats of older visits cannot change the latest start, so they need not be removed.
     period_start = end_of(min(cutoffs) - timedelta(days=PERIOD_DAYS))
     counted = sessions.where((start >= period_start) & (start < end_of(max(cutoffs)))).distinct()
+    periods = (
+        counted.unionByName(sessions.where(start < period_start))
+        .groupBy("customer_id", period_of(day_of(start), cutoffs, PERIOD_DAYS))
+        .agg(
+            F.max(start).alias("last_start"),
+            F.count("*").alias("visits"),
+            F.try_sum("session_duration_minutes").alias("minutes"),
+        )
+    )
     recent = age < PERIOD_DAYS
     return (
-        at_cutoffs(counted.unionByName(sessions.where(start < period_start)), cutoffs)
+        at_cutoffs(periods, cutoffs)
         .where(age >= 0)
         .groupBy(*_KEY)
         .agg(
-            F.count_if(recent).alias("sessions_90d"),
-            F.sum(F.when(recent, F.col("session_duration_minutes"))).alias("session_minutes_90d"),
+            F.sum(F.when(recent, F.col("visits"))).alias("sessions_90d"),
+            F.sum(F.when(recent, F.col("minutes"))).alias("session_minutes_90d"),
             F.min(age).alias("days_since_last_session"),
         )
     )
@@ -157,9 +185,12 @@ def _browsing(views: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     in_range = views.where((moment >= prior_start) & (moment < end_of(max(cutoffs))))
     counted = in_range.select("view_id", "customer_id", "product_id", moment).distinct()
     recent = age < PERIOD_DAYS
+
+    def matters(cutoff: Column) -> Column:
+        return days_between(day_of(moment), cutoff).between(0, 2 * PERIOD_DAYS - 1)
+
     return (
-        at_cutoffs(counted, cutoffs)
-        .where(age.between(0, 2 * PERIOD_DAYS - 1))
+        at_cutoffs(counted, cutoffs, matters)
         .groupBy(*_KEY)
         .agg(
             F.count_if(recent).alias("views_90d"),
@@ -175,8 +206,13 @@ def _mail(emails: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         F.col("sent_date").between(first_day, max(cutoffs)) | F.col("unsubscribed_date").isNotNull()
     ).drop("campaign_id", "campaign_type", "promotion_id")
     recent = _age("sent_date").between(0, PERIOD_DAYS - 1)
+
+    def matters(cutoff: Column) -> Column:
+        sent_lately = days_between("sent_date", cutoff).between(0, PERIOD_DAYS - 1)
+        return sent_lately | (day_of("unsubscribed_date") <= cutoff)
+
     return (
-        at_cutoffs(counted.distinct(), cutoffs)
+        at_cutoffs(counted.distinct(), cutoffs, matters)
         .groupBy(*_KEY)
         .agg(
             F.count_if(recent).alias("emails_90d"),

@@ -10,6 +10,7 @@ from winback.functions.numbers import (
     MONEY,
     cents,
     decimal_mean,
+    exact_mean,
     flag,
     or_zero,
     ratio,
@@ -25,11 +26,15 @@ ROLLING_PURCHASES = 30
 TREND_PURCHASES = 5
 ROLLING_DAYS = 30
 
+# What the log measures of a purchase.
+MEASURES = ("purchase_amount", "is_eco_product", "sustainability_score")
 
-def journey_features(purchases: DataFrame) -> DataFrame:
+
+def journey_features(purchases: DataFrame, *carried: str) -> DataFrame:
     """Each purchase's place in its customer's history: gap, number, rolling amount, trend, season.
 
-    The rolling mean and the trend span purchases, not days; see ``rolling_spend`` for days.
+    The rolling mean and the trend span purchases, not days; see ``rolling_spend`` for days. The
+    log's ``carried`` columns are handed on.
     """
     eco, score = F.col("is_eco_product"), without_nan("sustainability_score")
 
@@ -66,6 +71,7 @@ def journey_features(purchases: DataFrame) -> DataFrame:
         F.month("purchase_date").alias("purchase_month"),
         F.quarter("purchase_date").alias("purchase_quarter"),
         flag(is_holiday_season("purchase_date")).alias("is_holiday_season"),
+        *carried,
     )
 
 
@@ -97,7 +103,7 @@ def rolling_spend(purchases: DataFrame) -> DataFrame:
 
 def mean_sustainability() -> Column:
     """Aggregate: the mean ``sustainability_score``, skipping null and NaN."""
-    return F.avg(without_nan("sustainability_score"))
+    return exact_mean(without_nan("sustainability_score"))
 
 
 def gap_mean() -> Column:
@@ -121,19 +127,33 @@ def gap_std() -> Column:
 
 def aggregate_customers(purchases: DataFrame, as_of: date, *extra: Column) -> DataFrame:
     """One row per customer: spending, rhythm, eco interest, lifetime, recency and any ``extra``."""
+    return _roll_up(purchases, as_of, gap_mean(), gap_std(), F.count("*"), *extra)
+
+
+def aggregate_journeys(journeys: DataFrame, as_of: date) -> DataFrame:
+    """The figures of ``aggregate_customers``, from ``journey_features`` that carry ``MEASURES``."""
+    gap = F.col("days_since_last_purchase")
+    count, total = F.count(gap), F.sum(gap)
+    spread = sample_std(count, total, F.sum(gap * gap))
+    return _roll_up(journeys, as_of, ratio(total, count), spread, F.max("purchase_frequency"))
+
+
+def _roll_up(
+    purchases: DataFrame, as_of: date, gap: Column, spread: Column, count: Column, *extra: Column
+) -> DataFrame:
     first, last = F.min("purchase_date"), F.max("purchase_date")
     return purchases.groupBy("customer_id").agg(
         total_money("purchase_amount").alias("purchase_amount_sum"),
         decimal_mean("purchase_amount").alias("purchase_amount_mean"),
         F.stddev_samp("purchase_amount").alias("purchase_amount_std"),
         F.count("purchase_amount").alias("purchase_amount_count"),
-        gap_mean().alias("days_since_last_purchase_mean"),
-        gap_std().alias("days_since_last_purchase_std"),
+        gap.alias("days_since_last_purchase_mean"),
+        spread.alias("days_since_last_purchase_std"),
         F.avg("is_eco_product").alias("is_eco_product_mean"),
         or_zero(F.sum("is_eco_product")).alias("is_eco_product_sum"),
         mean_sustainability().alias("sustainability_score_mean"),
         F.max(without_nan("sustainability_score")).alias("sustainability_score_max"),
-        F.count("*").alias("purchase_frequency_max"),
+        count.alias("purchase_frequency_max"),
         first.alias("purchase_date_min"),
         last.alias("purchase_date_max"),
         days_between(first, last).alias("customer_lifetime_days"),

@@ -2,16 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winback.functions.dates import shift_months
 from winback.functions.numbers import or_zero, ratio
 from winback.functions.shapes import as_rows, look_up
 from winback.operators.campaigns import UPLIFT_RATES
-from winback.operators.purchases import spent_between
 
 
 @dataclass(frozen=True)
@@ -21,42 +18,34 @@ class Assumptions:
     Attributes:
         contact_cost: What a year of messages to one customer costs.
         generic_uplift: The uplift in segments that have no rate in ``UPLIFT_RATES``.
+        saved_share: The share of would-be leavers that a message keeps, if they respond to it.
         offer_discounts: The discount that a segment's message offers.
         generic_discount: The discount of the default message.
     """
 
     contact_cost: float = 2.0
     generic_uplift: float = 0.05
+    saved_share: float = 0.10
     offer_discounts: Mapping[str, float] = field(
         default_factory=lambda: {"eco_champions": 0.15, "eco_adopters": 0.10}
     )
     generic_discount: float = 0.20
 
 
-def last_year(as_of: date) -> list[Column]:
-    """Aggregates over purchases: ``year_purchases`` and ``year_spent`` in the year to ``as_of``."""
-    first_day = shift_months(as_of, -12) + timedelta(days=1)
-    return [
-        F.count_if(F.col("purchase_date").between(first_day, as_of)).alias("year_purchases"),
-        spent_between(first_day, as_of).alias("year_spent"),
-    ]
-
-
 def project_scenarios(buyers: DataFrame, emails: DataFrame, assumptions: Assumptions) -> DataFrame:
     """Revenue, repeat purchases, cost and return per segment under four scenarios.
 
-    ``buyers`` needs ``segment``, ``targeted``, ``churn_probability`` and the ``last_year`` figures.
-    Left alone, a buyer repeats last year unless they churn; that is 'no_contact'. In 'targeted',
-    the campaign's targets get the segment's planned uplift. In 'targeted_cautious' only the share
-    who open mails do, and 'everyone_cautious' extends that to all buyers. Nobody who unsubscribed
-    is contacted. Cost is the messages, plus the discount on the spending of the share who click.
+    ``buyers`` needs ``segment``, ``targeted``, ``staying_chance``, ``revenue_if_staying`` and
+    ``purchases_if_staying``. A message raises what stayers spend by the segment's planned uplift,
+    and saves a share of what would have been lost. In 'targeted' all of the campaign's targets
+    respond so, in 'targeted_cautious' only the share who open mails, and 'everyone_cautious'
+    extends that to all buyers. Nobody who unsubscribed is contacted. Cost is the messages, plus the
+    discount on the spending of the share who click.
     """
-    staying = 1 - or_zero("churn_probability").cast("double")
-    figures = {
-        "customers": F.lit(1),
-        "revenue": F.greatest("year_spent", F.lit(0)) * staying,
-        "purchases": F.col("year_purchases") * staying,
-    }
+    staying, figures = F.col("staying_chance"), {"customers": F.lit(1)}
+    for name in ("revenue", "purchases"):
+        figures[name] = F.col(f"{name}_if_staying") * staying
+        figures[f"{name}_at_risk"] = F.col(f"{name}_if_staying") * (1 - staying)
 
     def totals(member: Column) -> Column:
         sums = {name: F.sum(F.when(member, value)) for name, value in figures.items()}
@@ -89,9 +78,14 @@ def project_scenarios(buyers: DataFrame, emails: DataFrame, assumptions: Assumpt
 
 def _outcomes(assumptions: Assumptions) -> list[Column]:
     segment, everyone, audience = F.col("segment"), F.col("all"), F.col("audience")
-    uplift = look_up(segment, UPLIFT_RATES, assumptions.generic_uplift) * F.col("response")
+    uplift = look_up(segment, UPLIFT_RATES, assumptions.generic_uplift)
     discount = look_up(segment, assumptions.offer_discounts, assumptions.generic_discount)
-    gained = audience.revenue * uplift
+
+    def added(name: str) -> Column:
+        saved = audience[f"{name}_at_risk"] * assumptions.saved_share
+        return (audience[name] * uplift + saved) * F.col("response")
+
+    gained = added("revenue")
     redeemed = (audience.revenue + gained) * F.col("click_rate") * discount
     cost = audience.customers * assumptions.contact_cost + redeemed
     return [
@@ -100,7 +94,7 @@ def _outcomes(assumptions: Assumptions) -> list[Column]:
         everyone.revenue.alias("baseline_revenue"),
         gained.alias("added_revenue"),
         everyone.purchases.alias("baseline_repeat_purchases"),
-        (audience.purchases * uplift).alias("added_repeat_purchases"),
+        added("purchases").alias("added_repeat_purchases"),
         cost.alias("campaign_cost"),
         ratio(gained - cost, cost).alias("roi"),
     ]

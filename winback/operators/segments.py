@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from winback.defaults import HIGH_VALUE_QUANTILE
 from winback.functions.dates import days_between
-from winback.functions.numbers import MONEY, flag, ratio, total_money, without_nan
+from winback.functions.numbers import MONEY, exact_mean, flag, ratio, total_money, without_nan
+from winback.functions.risk import risk_level
 from winback.functions.shapes import as_rows, first_match
 from winback.operators.joins import union_all
 from winback.operators.purchases import customer_values
@@ -46,6 +47,25 @@ def assign_segments(customers: DataFrame, value: str = "clv") -> DataFrame:
     return customers.withColumn("segment", _segment(value, "sustainability_engagement", cuts))
 
 
+def with_risk_and_value(customers: DataFrame) -> DataFrame:
+    """Add ``risk_level``, and the ``value_band`` of ``lifetime_value`` among these customers."""
+    medium, high = exact_quantiles(customers, "lifetime_value", VALUE_CUTS)
+    worth = F.col("lifetime_value")
+    band = first_match([(worth > high, "high"), (worth > medium, "mid")], otherwise="low")
+    level = risk_level(F.col("churn_probability"))
+    return customers.withColumns({"risk_level": level, "value_band": band})
+
+
+def summarize_risk_and_value(customers: DataFrame) -> DataFrame:
+    """The size, mean churn risk and summed lifetime value of each group, most valuable first."""
+    groups = customers.groupBy("risk_level", "value_band").agg(
+        F.count("*").alias("customer_count"),
+        F.avg("churn_probability").alias("mean_churn_probability"),
+        F.sum("lifetime_value").alias("lifetime_value"),
+    )
+    return groups.orderBy(F.desc("lifetime_value"))
+
+
 def profile_audiences(customers: DataFrame, value: str = "clv") -> DataFrame:
     """Size, value range and mean engagement of the three audiences with a message of their own.
 
@@ -78,11 +98,12 @@ def segment_moves(purchases: DataFrame, since: date) -> DataFrame:
     """How many customers went from each segment on ``since``, or 'new', to each current one."""
     earlier = F.col("purchase_date") <= since
     earlier_clv = total_money(F.when(earlier, F.col("purchase_amount")))
+    earlier_score = F.when(earlier, without_nan("sustainability_score"))
     customers = materialize(
         customer_values(
             purchases,
             F.when(F.bool_or(earlier), earlier_clv).alias("earlier_clv"),
-            F.avg(F.when(earlier, without_nan("sustainability_score"))).alias("earlier_engagement"),
+            exact_mean(earlier_score).alias("earlier_engagement"),
         )
     )
     values = {name: F.col(name) for name in ("earlier_clv", "clv")}

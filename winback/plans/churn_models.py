@@ -1,5 +1,6 @@
 """Jobs that train and evaluate churn models."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.defaults import AS_OF, CHURN_CUTOFF, CHURN_DAYS, SEED
+from winback.functions.dates import dates_back
 from winback.functions.risk import risk_level
 from winback.models import forecasts, metrics
 from winback.models.churn_baseline import ChurnBaseline
@@ -187,27 +189,39 @@ def churn_detection_lead_time(
     data_dir: str,
     *,
     as_of: date = AS_OF,
-    watched_days: int = 270,
     interval_days: int = 30,
+    retrain_days: int = 180,
 ) -> DataFrame:
     """Measure how many days before customers churned the forecast model first flagged them.
 
-    The job replays the last ``watched_days``: a model that knows nothing of them scores every
-    customer each ``interval_days``. Each churn in that time gets a row with its first warning.
-    The log shows lead times by segment, and how many warnings were false.
+    The job replays the whole history. Every customer is scored each ``interval_days``, by a model
+    that is renewed each ``retrain_days`` from the latest outcomes known by then. Every churn gets a
+    row; those from before the first model are not ``scorable``. The log shows lead times by
+    segment, and how many warnings were false.
     """
     if not 0 < interval_days <= CHURN_DAYS:
         raise ValueError(f"Scoring less often than every {CHURN_DAYS} days would overlook churns")
-    shop = Shop.from_folder(spark, data_dir)
-    start = as_of - timedelta(days=watched_days)
-    trained_at = start - timedelta(days=CHURN_DAYS)
-    scored_at = [start + timedelta(days=day) for day in range(0, watched_days, interval_days)]
-    observations = materialize(_observations(shop, [trained_at, *scored_at]))
-    cutoff = F.col("cutoff_date")
-    model = forecasts.fit_churn(observations.where(cutoff == trained_at))
-    scores = model.predict(observations.where(cutoff >= start), PROBABILITY)
-    churns = early_warning.lead_times(scores, start, as_of)
-    settled = scores.where(cutoff <= as_of - timedelta(days=CHURN_DAYS))
+    shop, cutoff = Shop.from_folder(spark, data_dir), F.col("cutoff_date")
+    dates = dates_back(as_of, shop.orders.agg(F.min("order_date")).first()[0], interval_days)
+    observations = materialize(_observations(shop, dates))
+
+    # Each model learns from one date, and takes over once the outcomes of that date are known.
+    label_steps = math.ceil(CHURN_DAYS / interval_days)
+    handovers = list(zip(dates, dates[label_steps:]))[:: max(retrain_days // interval_days, 1)]
+    training = [observations.where(cutoff == learned) for learned, _ in handovers]
+    starts = [*(start for _, start in handovers), date.max]
+    terms = zip(map_concurrently(spark, forecasts.fit_churn, training), pairwise(starts))
+    unscored = observations.where(cutoff < starts[0])
+    scores = unscored.withColumn(PROBABILITY, F.lit(None).cast("double"))
+    for model, (start, end) in terms:
+        term = observations.where((cutoff >= start) & (cutoff < end))
+        scores = scores.unionByName(model.predict(term, PROBABILITY))
+    kept = ("cutoff_date", "customer_id", "recency_days", "churned", PROBABILITY)
+    scores = materialize(scores.select(*kept))
+
+    completed = early_warning.completed_churns(shop.customers, shop.orders, as_of)
+    churns = materialize(early_warning.lead_times(completed, scores, starts[0]))
+    settled = scores.where(cutoff.between(starts[0], as_of - timedelta(days=CHURN_DAYS)))
     report(
         {
             "lead times by segment": early_warning.summarize_lead_times(churns),

@@ -11,7 +11,7 @@ SPENT_IN_LAST_QUARTER = f"""
 LAST_ORDERS_BEFORE_CHURN = f"""
     SELECT DISTINCT customer_id, order_date
     FROM customer_orders o JOIN customers USING (customer_id)
-    WHERE {AS_OF} - order_date BETWEEN 90 AND 270 AND NOT EXISTS (
+    WHERE {AS_OF} - order_date >= 90 AND NOT EXISTS (
         SELECT 1 FROM customer_orders later
         WHERE later.customer_id = o.customer_id AND later.order_date - o.order_date BETWEEN 1 AND 90
     )

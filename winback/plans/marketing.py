@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.defaults import AS_OF, CHURN_DAYS, SEED
-from winback.functions.dates import shift_months
+from winback.functions.dates import dates_back, shift_months
 from winback.functions.risk import risk_level
 from winback.models import forecasts, uplift
 from winback.models.lifetime_value import TreeSettings, ValueModels
 from winback.models.splits import held_out_rows, random_split, training_rows
 from winback.operators import accounts, campaigns, churn, engagement, purchases, scenarios, segments
 from winback.operators.orders import order_totals
+from winback.operators.recap import campaign_returns
 from winback.plans.value import train_value_models
 from winback.reporting import report
 from winback.sources import files
@@ -154,30 +155,43 @@ def campaign_roi_scenarios(
     as_of: date = AS_OF,
     contact_cost: float = scenarios.Assumptions.contact_cost,
     generic_uplift: float = scenarios.Assumptions.generic_uplift,
+    saved_share: float = scenarios.Assumptions.saved_share,
 ) -> DataFrame:
     """Project a year's revenue, repeat purchases and ROI per segment, with and without messages.
 
-    The scenarios are no contact, the targeted campaign as planned, the same if only those who
-    open mails respond, and a message to everyone on those cautious terms.
+    Models learned on the year before ``as_of`` say how likely each buyer is to stay, and what they
+    then spend. The scenarios are no contact, the targeted campaign as planned, the same if only
+    those who open mails respond, and a message to everyone on those cautious terms.
     """
     shop = Shop.from_folder(spark, data_dir)
-    buyers = _planned_campaign(shop, as_of, *scenarios.last_year(as_of))
-    assumptions = scenarios.Assumptions(contact_cost, generic_uplift)
+    training = materialize(forecasts.purchase_signals(shop.purchases, shift_months(as_of, -12)))
+    spending = forecasts.SpendModel.train(training, "future_value")
+    models = {
+        "staying_chance": spending.buys,
+        "revenue_if_staying": spending.amount,
+        "purchases_if_staying": forecasts.AmountModel.train(training, "future_purchases"),
+    }
+    buyers = forecasts.purchase_signals(shop.purchases, as_of)
+    for name, model in models.items():
+        buyers = model.predict(buyers, name)
+    buyers = buyers.join(_planned_campaign(shop, as_of), "customer_id")
+    assumptions = scenarios.Assumptions(contact_cost, generic_uplift, saved_share)
     return scenarios.project_scenarios(buyers, shop.emails, assumptions)
 
 
 def messaging_uplift_model(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, periods: int = 12, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, seed: int = SEED
 ) -> DataFrame:
     """Estimate how much a retention message would raise each buyer's chance of buying, and value.
 
-    The model learns from ``periods`` earlier 30-day periods, comparing the next 90 days of buyers
-    who got a retention mail with those of similar buyers who did not. The log compares predicted
-    and observed uplift on held-out customers.
+    The model learns from every 30-day period since the first mail. It compares the 90 days after
+    such a period between buyers who got a retention mail in it and similar buyers who did not. The
+    log compares predicted and observed uplift on held-out customers.
     """
-    shop = Shop.from_folder(spark, data_dir)
-    past = [as_of - timedelta(days=CHURN_DAYS + uplift.MESSAGE_DAYS * n) for n in range(periods)]
-    snapshots = churn.snapshots(shop.customers, shop.orders, [*past, as_of])
+    shop, period = Shop.from_folder(spark, data_dir), uplift.MESSAGE_DAYS
+    [first] = shop.emails.agg(F.date_sub(F.min("sent_date"), period)).first()
+    past = dates_back(as_of - timedelta(days=period + CHURN_DAYS), first, period)
+    snapshots = churn.snapshots(shop.customers, shop.orders, [*past, as_of], delay_days=period)
     snapshots = uplift.with_treatment(forecasts.with_order_signals(snapshots), shop.emails, past)
     snapshots = materialize(random_split(snapshots, seed))
     examples = snapshots.where(F.col("cutoff_date") < as_of)
@@ -203,6 +217,14 @@ def email_campaign_effectiveness(
     return engagement.campaign_funnel(shop.emails, shop.orders, conversion_days)
 
 
+def campaign_realized_roi(
+    spark: SparkSession, data_dir: str, *, credit_days: int = engagement.CONVERSION_DAYS
+) -> DataFrame:
+    """Credit each sale to the mail clicked last before it, and set revenue against booked costs."""
+    shop = Shop.from_folder(spark, data_dir)
+    return campaign_returns(shop.emails, shop.campaign_costs, shop.orders, credit_days)
+
+
 def _segmented_buyers(shop: Shop, *extra: Column) -> DataFrame:
     return segments.assign_segments(materialize(purchases.customer_values(shop.purchases, *extra)))
 

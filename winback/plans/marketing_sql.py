@@ -2,14 +2,14 @@
 
 from winback.operators.campaigns import TEMPLATES
 from winback.plans.churn_sql import HAZARD_SCORES
-from winback.plans.shared_sql import AS_OF, DATED_ORDERS, PURCHASE_LOG, exact_quantile
+from winback.plans.shared_sql import AS_OF, DATED_ORDERS, PURCHASE_LOG, SALES, exact_quantile
 
 
 def _buyers_with_cuts(condition: str = "true") -> str:
     return f"""(
         WITH buyers AS (
             SELECT customer_id, coalesce(sum(purchase_amount), 0)::DECIMAL(18, 2) AS clv,
-                   avg(sustainability_score) AS engagement
+                   round(avg(sustainability_score), 13) AS engagement
             FROM {PURCHASE_LOG} WHERE {condition} GROUP BY customer_id
         )
         SELECT *, {exact_quantile("buyers", "clv", "0.4")} AS p40,
@@ -141,49 +141,34 @@ CAMPAIGN_SUMMARY = f"""
     FROM {_CAMPAIGN}
 """
 
-ROI_SCENARIOS = f"""
-    WITH buyers AS (
-        SELECT customer_id, segment, expected_uplift IS NOT NULL AS targeted,
-               1 - coalesce(churn_probability, 0)::DOUBLE AS staying,
-               greatest(coalesce(spent, 0), 0) * staying AS revenue,
-               coalesce(bought, 0) * staying AS repeats,
-               customer_id NOT IN (
-                   SELECT customer_id FROM email_campaigns WHERE unsubscribed_date IS NOT NULL
-               ) AS reachable
-        FROM {_CAMPAIGN}
-        LEFT JOIN (
-            SELECT customer_id, sum(purchase_amount) AS spent, count(*) AS bought FROM purchases
-            WHERE purchase_date BETWEEN '2023-08-01' AND '2024-07-31' GROUP BY customer_id
-        ) USING (customer_id)
+CAMPAIGN_RETURNS = f"""
+    WITH credited AS (
+        SELECT campaign_id, customer_id,
+               coalesce(order_value, 0) - coalesce(discount_applied, 0) AS paid
+        FROM {SALES} JOIN email_campaigns USING (customer_id)
+        WHERE clicked_date::DATE BETWEEN order_date - 7 AND order_date
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id ORDER BY clicked_date DESC, campaign_record_id DESC
+        ) = 1
     ),
-    rates AS (
-        SELECT segment, count(opened_date) / count(*) AS opens,
-               count(clicked_date) / count(*) AS clicks
-        FROM buyers JOIN (SELECT DISTINCT * FROM email_campaigns) USING (customer_id)
-        GROUP BY segment
-    ),
-    cases AS (
-        SELECT *, (reachable AND (scenario = 'everyone_cautious'
-                                  OR scenario LIKE 'targeted%' AND targeted))::INT AS reached,
-               reached * if(scenario = 'targeted', 1, coalesce(opens, 0))
-                   * CASE segment WHEN 'eco_champions' THEN 0.22 WHEN 'eco_adopters' THEN 0.15
-                          ELSE 0.05 END AS uplift,
-               CASE segment WHEN 'eco_champions' THEN 0.15 WHEN 'eco_adopters' THEN 0.10
-                    ELSE 0.20 END * coalesce(clicks, 0) AS given_away
+    figures AS (
+        SELECT campaign_id, coalesce(mails, 0) AS sent, coalesce(booked, 0)::DECIMAL(18, 2) AS cost,
+               count(paid) AS credited_orders, count(DISTINCT customer_id) AS buyers,
+               coalesce(sum(paid), 0)::DECIMAL(18, 2) AS revenue
         FROM (
-            SELECT *, unnest(['no_contact', 'targeted', 'targeted_cautious', 'everyone_cautious'])
-                          AS scenario
-            FROM buyers LEFT JOIN rates USING (segment)
+            SELECT campaign_id, count(*) AS mails
+            FROM (SELECT DISTINCT * FROM email_campaigns) GROUP BY ALL
         )
+        FULL JOIN (
+            SELECT campaign_id, sum(amount) AS booked
+            FROM (SELECT DISTINCT * FROM campaign_costs) GROUP BY ALL
+        ) USING (campaign_id)
+        LEFT JOIN credited USING (campaign_id)
+        GROUP BY ALL
     )
-    SELECT segment, scenario, count(*) AS customer_count, sum(reached)::BIGINT AS contacted,
-           sum(revenue) AS baseline_revenue, sum(revenue * uplift) AS added_revenue,
-           sum(repeats) AS baseline_repeat_purchases,
-           sum(repeats * uplift) AS added_repeat_purchases,
-           sum(reached * (2 + revenue * (1 + uplift) * given_away)) AS campaign_cost,
-           (added_revenue - campaign_cost) / nullif(campaign_cost, 0) AS roi
-    FROM cases
-    GROUP BY segment, scenario
+    SELECT *, if(cost > 0, (revenue - cost) / cost, NULL) AS roi,
+           if(cost > 0, revenue >= 4 * cost, NULL) AS meets_target
+    FROM figures
 """
 
 CAMPAIGN_FUNNEL = """

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.defaults import AS_OF
-from winback.operators import accounts, engagement, retention
+from winback.operators import accounts, engagement, recap, retention
+from winback.operators.coercion import coerce_types
+from winback.sources.schemas import RETURNS
 from winback.sources.shop import Shop
 
 
@@ -26,6 +28,12 @@ def monthly_segment_churn(spark: SparkSession, data_dir: str, *, as_of: date = A
     return retention.monthly_losses(shop.customers, shop.orders, as_of)
 
 
+def monthly_business_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each month's new and won-back buyers per segment, and revenue net of what went back."""
+    shop = Shop.from_folder(spark, data_dir)
+    return recap.monthly_recap(shop.customers, shop.orders, coerce_types(shop.returns, RETURNS))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Follow each month's first-time buyers: how many order again in each later month."""
     shop = Shop.from_folder(spark, data_dir)

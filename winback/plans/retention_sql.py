@@ -1,6 +1,7 @@
 """Statuses, retention and last orders, stated in DuckDB SQL."""
 
-from winback.plans.shared_sql import AS_OF, DATED_ORDERS
+from winback.plans.shared_sql import AS_OF, DATED_ORDERS, SALES
+from winback.plans.warehouse_sql import TYPED_RETURNS
 
 STATUS_SPELLS = f"""
     SELECT status_id, customer_id, status, status_date, lag(status) OVER history AS previous_status,
@@ -94,3 +95,28 @@ EXACT_MONTHLY_AUDIENCE = """
     FROM views own
     GROUP BY first_day
 """
+
+MONTHLY_RECAP = f"""
+    WITH sales AS (
+        SELECT s.*, coalesce(customer_segment, 'unknown') AS customer_segment,
+               order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)
+                   AS gap
+        FROM {SALES} s LEFT JOIN customers USING (customer_id)
+    )
+    SELECT strftime(order_date, '%Y-%m') AS year_month, customer_segment,
+           count(order_id) AS order_count, count(DISTINCT customer_id) AS buyers,
+           count(DISTINCT customer_id) FILTER (gap IS NULL) AS new_buyers,
+           count(DISTINCT customer_id) FILTER (gap > 90) AS won_back_buyers,
+           coalesce(sum(order_value), 0)::DECIMAL(18, 2) AS gross_revenue,
+           coalesce(sum(discount_applied), 0)::DECIMAL(18, 2) AS discounts,
+           coalesce(sum(refund_amount), 0)::DECIMAL(18, 2) AS refunds,
+           (gross_revenue - discounts - refunds)::DECIMAL(18, 2) AS net_revenue
+    FROM (
+        FROM sales
+        UNION ALL BY NAME
+        SELECT return_date AS order_date, customer_segment, refund_amount
+        FROM (SELECT DISTINCT * FROM ({TYPED_RETURNS})) JOIN sales USING (order_id)
+        WHERE return_date IS NOT NULL AND refund_amount IS NOT NULL
+    )
+    GROUP BY year_month, customer_segment
+"""

@@ -4,6 +4,7 @@ AS_OF = "DATE '2024-07-31'"
 
 DISTINCT_ORDERS = "(SELECT DISTINCT * FROM customer_orders)"
 DATED_ORDERS = "(SELECT DISTINCT * FROM customer_orders WHERE order_date IS NOT NULL)"
+SALES = f"(FROM {DATED_ORDERS} WHERE order_status IN ('shipped', 'delivered', 'processing'))"
 
 # The purchase log with NaN scores turned into nulls.
 PURCHASE_LOG = """(

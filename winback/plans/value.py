@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.defaults import AS_OF, SEED, VALUE_CUTOFF
+from winback.functions.dates import shift_months
 from winback.models import forecasts, lifetime_value, metrics
 from winback.models.lifetime_value import FEATURES, TreeSettings, ValueModels
 from winback.models.preparation import fill_missing
 from winback.models.splits import held_out_rows, random_split, training_rows
-from winback.operators import profiling, purchases, segments
+from winback.operators import engagement, profiling, purchases, segments
 from winback.reporting import Reports, report
+from winback.runtime import map_concurrently
 from winback.sources.scratch import materialize, output_path, scratch_path
 from winback.sources.shop import Shop
 from winback.sources.versions import Versions
@@ -58,7 +61,7 @@ def clv_model_features(
 
     The medians are kept in ``<output_dir>/value_fill_values`` for use on new data.
     """
-    customers = _training_table(Shop.from_folder(spark, data_dir).purchases, as_of)
+    customers = _training_table(customer_aggregates(spark, data_dir, as_of=as_of))
     fill_values = lifetime_value.fit_fill_values(customers)
     kept = Versions(spark, output_path(spark, output_dir, "value_fill_values"))
     kept.publish(fill_values, kept.latest())
@@ -70,16 +73,16 @@ def train_value_models(
     purchase_log: DataFrame, as_of: date, settings: TreeSettings
 ) -> tuple[ValueModels, DataFrame]:
     """Fit the three tree models on four fifths of the buyers. Also returns all buyers, split."""
-    customers = random_split(_training_table(purchase_log, as_of), settings.seed)
-    fill_values = lifetime_value.fit_fill_values(customers)
-    return ValueModels.train(training_rows(customers), fill_values, settings), customers
+    return _train_on(purchases.aggregate_customers(purchase_log, as_of), settings)
 
 
 def run_value_training(
     purchase_log: DataFrame, as_of: date, model_dir: str, settings: TreeSettings | None = None
 ) -> ValueTraining:
-    """Train the three tree models, evaluate them on the held-out buyers and save them."""
-    models, customers = train_value_models(purchase_log, as_of, settings or TreeSettings())
+    """Build the journeys, train the three tree models on their roll-up, test and save them."""
+    journeys = materialize(purchases.journey_features(purchase_log, *purchases.MEASURES))
+    aggregates = purchases.aggregate_journeys(journeys, as_of)
+    models, customers = _train_on(aggregates, settings or TreeSettings())
     models.save(model_dir)
     predictions = materialize(
         models.score(customers).select(
@@ -97,7 +100,6 @@ def run_value_training(
             "features by importance": models.ranked_importances(),
         }
     )
-    journeys = purchases.journey_features(purchase_log)
     features = fill_missing(customers, models.fill_values).select("customer_id", *FEATURES)
     return ValueTraining(models, journeys, features, predictions, reports)
 
@@ -150,6 +152,66 @@ def clv_forecast_model(
     return scored.select("customer_id", "future_value", "split", "predicted_value")
 
 
+def clv_engagement_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: date = VALUE_CUTOFF, seed: int = SEED
+) -> DataFrame:
+    """Predict next year's spending from purchases, browsing, mail response and segment.
+
+    ``baseline_value`` is the same forecast from purchases alone. The log shows the errors of both
+    on the test customers.
+    """
+    shop = Shop.from_folder(spark, data_dir)
+    scored = materialize(random_split(_engaged_buyers(shop, cutoff), seed))
+    training = training_rows(scored)
+    from_purchases = forecasts.purchase_signals(shop.purchases, cutoff).columns
+    inputs = {"predicted_value": training, "baseline_value": training.select(from_purchases)}
+    train = partial(forecasts.SpendModel.train, spent="future_value")
+    for name, model in zip(inputs, map_concurrently(spark, train, inputs.values())):
+        scored = model.predict(scored, f"{name}_chance", name)
+    tested = held_out_rows(scored)
+    errors = {name: tested.agg(*metrics.forecast_errors(name, "future_value")) for name in inputs}
+    report({f"test errors of {name}": section for name, section in errors.items()})
+    known = ("customer_id", "customer_segment", *engagement.LIFETIME_COUNTS)
+    return scored.select(*known, "future_value", "split", *inputs)
+
+
+def risk_value_segments(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, seed: int = SEED
+) -> DataFrame:
+    """Group buyers by their coming churn risk and lifetime value, to show where effort belongs.
+
+    The models learn from four fifths of those who were buyers a year before ``as_of``. The other
+    fifth also get the predictions of that time, which can be held against what followed. The log
+    shows that test, and the size and value of each group.
+    """
+    shop = Shop.from_folder(spark, data_dir)
+    observed = [_engaged_buyers(shop, day) for day in (shift_months(as_of, -12), as_of)]
+    then, today = map_concurrently(spark, materialize, observed)
+    then = random_split(then, seed)
+    outlook = forecasts.Outlook.train(training_rows(then))
+    tested = outlook.predict(held_out_rows(then), "holdout_probability", "holdout_value")
+
+    # Someone whose only purchases are dated after ``as_of`` is scored as having no history.
+    history = purchases.customer_values(shop.purchases).withColumnRenamed("clv", "historical_value")
+    buyers = history.join(today, "customer_id", "left").fillna(0, forecasts.signal_names(today))
+    scored = materialize(
+        outlook.predict(buyers, "churn_probability", "predicted_value")
+        .select("customer_id", "historical_value", "churn_probability", "predicted_value")
+        .withColumn("lifetime_value", F.col("historical_value") + F.col("predicted_value"))
+    )
+    grouped = segments.with_risk_and_value(scored)
+    error = metrics.rmse("holdout_value", "future_value")
+    report(
+        {
+            "risk by value": segments.summarize_risk_and_value(grouped),
+            "held-out ROC AUC": metrics.roc_auc(tested, {"churn": F.col("holdout_probability")}),
+            "held-out RMSE": tested.agg(error.alias("rmse")),
+        }
+    )
+    held_out = tested.select("customer_id", "holdout_probability", "holdout_value")
+    return grouped.join(held_out, "customer_id", "left")
+
+
 def approx_value_thresholds(
     spark: SparkSession, data_dir: str, *, percent_points: Sequence[int] = (40, 50, 80, 99)
 ) -> DataFrame:
@@ -162,6 +224,24 @@ def approx_value_thresholds(
     return segments.estimate_thresholds(measures, percent_points)
 
 
-def _training_table(purchase_log: DataFrame, as_of: date) -> DataFrame:
-    aggregates = materialize(purchases.aggregate_customers(purchase_log, as_of))
-    return lifetime_value.with_targets(aggregates)
+def _training_table(aggregates: DataFrame) -> DataFrame:
+    return lifetime_value.with_targets(materialize(aggregates))
+
+
+def _train_on(aggregates: DataFrame, settings: TreeSettings) -> tuple[ValueModels, DataFrame]:
+    customers = random_split(_training_table(aggregates), settings.seed)
+    fill_values = lifetime_value.fit_fill_values(customers)
+    return ValueModels.train(training_rows(customers), fill_values, settings), customers
+
+
+def _engaged_buyers(shop: Shop, cutoff: date) -> DataFrame:
+    """The ``purchase_signals`` at ``cutoff``, with the segment and the engagement known by then."""
+    channels = shop.sessions, shop.views, shop.emails
+    buyers = (
+        forecasts.purchase_signals(shop.purchases, cutoff)
+        .join(shop.customers.select("customer_id", "customer_segment"), "customer_id", "left")
+        .withColumn("cutoff_date", F.lit(cutoff))
+    )
+    counted = engagement.with_lifetime_counts(buyers, *channels, cutoff)
+    engaged = engagement.with_engagement(counted, *channels, [cutoff])
+    return forecasts.with_engagement_signals(engaged, *engagement.LIFETIME_COUNTS)

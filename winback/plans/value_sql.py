@@ -80,6 +80,33 @@ FUTURE_VALUES = """
     GROUP BY customer_id HAVING min(purchase_date) <= '2023-07-31'
 """
 
+
+def _known_at_cutoff(table: str, moment: str) -> str:
+    return f"""(
+        SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) t
+        WHERE t.customer_id = buyers.customer_id AND {moment} < '2023-08-01'
+    )"""
+
+
+ENGAGEMENT_AT_CUTOFF = f"""
+    SELECT customer_id, customer_segment,
+           {_known_at_cutoff("website_sessions", "session_start")} AS session_count,
+           {_known_at_cutoff("product_views", "view_timestamp")} AS view_count,
+           {_known_at_cutoff("email_campaigns", "opened_date")} AS open_count,
+           {_known_at_cutoff("email_campaigns", "clicked_date")} AS click_count,
+           future_value::DECIMAL(18, 2) AS future_value
+    FROM ({FUTURE_VALUES}) buyers LEFT JOIN customers USING (customer_id)
+"""
+
+OUTCOMES_AFTER_CUTOFF = """
+    SELECT customer_id, coalesce(sum(purchase_amount), 0)::DECIMAL(18, 2) AS historical_value,
+           min(day) <= 0 AS had_bought,
+           (count(*) FILTER (day BETWEEN 1 AND 90) = 0)::INT AS churned,
+           coalesce(sum(purchase_amount) FILTER (day > 0), 0)::DOUBLE AS spent
+    FROM (SELECT *, purchase_date - DATE '2023-07-31' AS day FROM purchases)
+    GROUP BY customer_id
+"""
+
 ORDER_VALUES = """
     SELECT max(order_value) FROM customer_orders WHERE order_value IS NOT NULL GROUP BY order_id
 """
