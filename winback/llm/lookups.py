@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from winback.defaults import SEED
 from winback.operators.joins import salted_join
-from winback.operators.skew import find_hot_keys
+from winback.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
+from winback.runtime import shuffle_partitions
+
+# A key is spread once it has this many rows and fills a task. Its rows may come to carry texts.
+MIN_HOT_ROWS = 500
 
 # Up to this many keys are sent to the rows that they select, which spares the rows a shuffle.
 MAX_BROADCAST_KEYS = 500_000
@@ -15,7 +19,10 @@ def look_up(
     rows: DataFrame, table: DataFrame, key: str, *, by: str, how: str = "inner"
 ) -> DataFrame:
     """Join stored ``rows`` with ``table``, spreading those of a hot ``key`` ``by`` a column."""
-    return salted_join(rows, table, find_hot_keys(rows, [key]), by=[by], how=how)
+    spark = rows.sparkSession
+    fills_a_task = max(rows.count() // shuffle_partitions(spark), MIN_HOT_ROWS)
+    hot = find_hot_keys(rows, [key], int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(fills_a_task))))
+    return salted_join(rows, table, hot, by=[by], how=how)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

@@ -3,27 +3,28 @@
 1. Each document keeps the k lowest hashes of its shingles. Exact copies step aside.
 2. Similar documents disagree on few retained values, so they must share one of their rarest. Those
    go into inverted lists, and common phrases make no long ones.
-3. Every member of a list is paired with the list's leader. That joins a group of near copies in
-   work proportional to its size, and never forms its pairs.
-4. Members that then still lie in different components are compared in tiles, so no link is lost.
+3. Every member of a list is compared with the list's leader. That joins a group of near copies in
+   work proportional to its size.
+4. Members that then still lie in different components are compared too, so no link is lost.
 
-A pair must pass the estimate from the sketch of its union, and then the exact Jaccard similarity.
+Pairs never become rows. Documents that share a long list form blocks of bounded size, the lists
+only say which blocks a document must meet, and its text travels once to each of those. There a pair
+must pass the estimate from the sketch of its union, and then the exact Jaccard similarity.
 """
 
-import math
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.defaults import SEED
-from winback.llm import shingles
-from winback.llm.components import connected_components
+from winback.llm.components import connected_components, join_groups
 from winback.llm.lookups import broadcast_if_few, look_up
-from winback.llm.tasks import batch_function, whole_text
-from winback.operators.joins import salted_join
-from winback.operators.skew import find_hot_keys
+from winback.llm.shingles import SKETCH_TYPE, Outlines, Similarity, Texts
+from winback.llm.tasks import batch_function, ranges_from, starts_of, whole_text
+from winback.runtime import shuffle_partitions
 from winback.sources.scratch import materialize
 
 # A value is hot if HOT_SAMPLE_USES of about HOT_SAMPLE_DOCS sampled documents retain it. Its
@@ -33,43 +34,17 @@ HOT_SAMPLE_DOCS = 20_000
 HOT_SAMPLE_USES = 10
 MAX_HOT_VALUES = 250_000
 
-# A long list is compared in tiles of this many documents a side.
-TILE_DOCS = 2_000
+# A long list is searched in tiles of this many documents a side. Lists up to SHORT_LIST are
+# searched together, about BUNDLE_ROWS members at a time.
+TILE_DOCS = 1_000
+SHORT_LIST = 100
+BUNDLE_ROWS = 10_000
 
+# The texts of a block hold about this many shingles, where even the shortest counts for some.
+BLOCK_SHINGLES = 200_000
+LEAST_SHINGLES = 200
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are near duplicates, and how they are sketched.
-
-    Attributes:
-        shingle_words: The words in a shingle.
-        min_percent: The least Jaccard similarity of two linked documents, in percent.
-        sketch_size: The k of bottom-k.
-        miss_rate: The most that a pair right at the threshold risks being lost to its sketches.
-    """
-
-    shingle_words: int = 5
-    min_percent: int = 80
-    sketch_size: int = 128
-    miss_rate: float = 1e-6
-
-    def __post_init__(self):
-        if min(self.shingle_words, self.sketch_size) < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError(f"{self} needs positive sizes and a threshold from 1 to 100")
-
-    def mismatch_limit(self, n_shingles: Column) -> Column:
-        """How many values of the union's sketch a set of this size and a similar one may not share.
-
-        It is the smaller of the sets' greatest possible difference and a binomial tail.
-        """
-        size, chance = self.sketch_size, 1 - self.min_percent / 100
-        risk = 0.0
-        for tail in range(size, -1, -1):
-            risk += math.comb(size, tail) * chance**tail * (1 - chance) ** (size - tail)
-            if risk > self.miss_rate:
-                break
-        difference = F.floor(n_shingles * (100 - self.min_percent) / self.min_percent)
-        return F.least(difference, F.lit(tail))
+_PAIRS_AT_ONCE = 100_000
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -81,8 +56,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     component. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sketch_texts = partial(shingles.sketch_texts, similarity.shingle_words, similarity.sketch_size)
-    sketch = batch_function(docs.sparkSession, sketch_texts, shingles.SKETCH_TYPE)
+    sketch = batch_function(docs.sparkSession, similarity.sketch, SKETCH_TYPE)
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     sketched = texts.select("doc_id", digest, sketch("text").alias("found"))
     sketches = materialize(sketched.select("doc_id", "digest", "found.*"))
@@ -126,9 +100,10 @@ class _Search:
     def components(self) -> DataFrame:
         copies = materialize(self._exact_copies())
         postings = materialize(self._postings(broadcast_if_few(copies.drop("original"))))
-        followers = materialize(_followers(postings))
-        first_round = connected_components(self._confirmed(self._leader_pairs(followers)))
-        late_links = self._confirmed(self._remaining_pairs(followers, first_round))
+        members = materialize(_with_leaders(postings))
+        outlines = materialize(self._outlines(members))
+        first_round = connected_components(self._links(members, outlines))
+        late_links = self._links(materialize(_unsettled(members, first_round)), outlines)
         links = first_round.union(late_links).union(copies.select("doc_id", "original"))
         return connected_components(links)
 
@@ -160,6 +135,7 @@ class _Search:
         )
         one_list = Window.partitionBy("value", F.when(F.isnotnull("estimate"), F.col("doc_id")))
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("value"))
+        sizes = self.sketches.select("doc_id", "n_shingles", "max_mismatches").distinct()
         length = F.least("n_shingles", F.lit(self.similarity.sketch_size))
         return (
             retained(self.sketches)
@@ -167,124 +143,134 @@ class _Search:
             .withColumn("frequency", F.coalesce("estimate", F.count("*").over(one_list)))
             .where("frequency > 1")
             .select("doc_id", "value", F.dense_rank().over(commonest_first).alias("rank"))
-            .join(self.sketches.select("doc_id", "n_shingles").distinct(), "doc_id")
+            .join(sizes, "doc_id")
             .withColumn("position", length - F.col("rank"))
-            .where(F.col("position") <= self.similarity.mismatch_limit(F.col("n_shingles")))
-            .select("value", "doc_id", "position")
+            .where("position <= max_mismatches")
+            .select("value", "doc_id", "position", "n_shingles")
         )
 
-    def _leader_pairs(self, followers: DataFrame) -> DataFrame:
-        pairs = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
-        described = _describe_ends(pairs.distinct(), self._outlines(), like=pairs)
-        return described.where(self._may_link(F.col("of_a"), F.col("of_b"))).select("a", "b")
-
-    def _remaining_pairs(self, followers: DataFrame, components: DataFrame) -> DataFrame:
-        """The plausible pairs of followers that share a list but not yet a component.
-
-        At least one of such a pair lies outside the list's largest component.
-        """
-        placed = followers.join(components.toDF("doc_id", "root"), "doc_id", "left").select(
-            "value", "doc_id", F.coalesce("root", "doc_id").alias("component")
-        )
-        lists = (
-            placed.groupBy("value", "component")
-            .count()
-            .groupBy("value")
-            .agg(
-                F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")
-            )
-            .where("size > largest.count")
-        )
-        members = materialize(
-            salted_join(placed, lists, find_hot_keys(followers, ["value"]), by=["doc_id"])
-            .select(
-                *placed.columns,
-                (F.col("component") != F.col("largest.component")).alias("outside"),
-                F.ceil((F.col("size") - F.col("largest.count")) / TILE_DOCS).alias("rows"),
-                F.ceil(F.col("size") / TILE_DOCS).alias("columns"),
-            )
-            .join(self._outlines(), "doc_id")
+    def _outlines(self, members: DataFrame) -> DataFrame:
+        """Each member's size, bitmap and ``block``, which is a part of its longest list."""
+        longest = F.max(F.struct("size", "value", "parts")).alias("list")
+        part = F.pmod(F.xxhash64("doc_id"), F.col("list.parts"))
+        homes = members.groupBy("doc_id").agg(longest).join(self.sketches, "doc_id")
+        block = F.xxhash64("list.value", part).alias("block")
+        return homes.select("doc_id", "n_shingles", "bitmap", block).distinct()
+
+    def _links(self, members: DataFrame, outlines: DataFrame) -> DataFrame:
+        """Links that connect each ``seeker`` with all members of its list that are similar."""
+        similarity, visits = self.similarity, materialize(self._visits(members, outlines))
+        wanted = broadcast_if_few(materialize(visits.select("doc_id").distinct()))
+        texts = self.texts.join(wanted, "doc_id", "left_semi").distinct()
+        meetings = look_up(visits, texts, "doc_id", by="to").withColumns(
+            {"low": F.least("block", "to"), "high": F.greatest("block", "to")}
         )
 
-        def dealt(side: DataFrame, name: str, own: str, across: str) -> DataFrame:
-            return side.select(
-                "value",
-                F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across),
-                F.struct("doc_id", "component", "outside", "n_shingles", "bitmap").alias(name),
-            )
-
-        outsiders = dealt(members.where("outside"), "a", "rows", "columns")
-        everyone = dealt(members, "b", "columns", "rows")
-        return (
-            outsiders.join(everyone.hint("merge"), ["value", "rows", "columns"])
-            .where("a.component != b.component AND (a.doc_id < b.doc_id OR NOT b.outside)")
-            .where(self._may_link(F.col("a"), F.col("b")))
-            .select(F.greatest("a.doc_id", "b.doc_id"), F.least("a.doc_id", "b.doc_id"))
-            .toDF("a", "b")
-            .distinct()
+        def confirm(rows: pa.Table) -> pa.Table:
+            return _confirmed_links(similarity, rows)
+
+        return meetings.groupBy("low", "high").applyInArrow(confirm, "id bigint, root bigint")
+
+    def _visits(self, members: DataFrame, outlines: DataFrame) -> DataFrame:
+        """Each document with each block ``to`` which it must go to meet a plausible partner."""
+        similarity, described = self.similarity, members.join(outlines, "doc_id")
+        bundles = max(members.count() // BUNDLE_ROWS, 4 * shuffle_partitions(members.sparkSession))
+        rows, columns = (F.ceil(F.col(name) / TILE_DOCS) for name in ("seekers", "size"))
+        row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
+        # In the grid of a list's tiles, a seeker fills one row and every member one column.
+        as_member = F.sequence(column, rows * columns - 1, columns)
+        as_seeker = F.sequence(row * columns, (row + 1) * columns - 1)
+        cells = F.when(F.col("seeker"), F.array_union(as_member, as_seeker)).otherwise(as_member)
+        cell, tile = F.col("cell"), F.xxhash64("value", "cell")
+        tiled = described.withColumn("cell", F.explode(cells)).select(
+            *("doc_id", "component", "block", "n_shingles", "bitmap"),
+            F.when(F.col("size") > SHORT_LIST, tile).otherwise(tile % bundles).alias("bundle"),
+            tile.alias("tile"),
+            (F.col("seeker") & (F.floor(cell / columns) == row)).alias("seeks"),
+            (cell % columns == column).alias("sought"),
         )
 
-    def _outlines(self) -> DataFrame:
-        return self.sketches.select("doc_id", "n_shingles", "bitmap").distinct()
-
-    def _may_link(self, one: Column, other: Column) -> Column:
-        """A cheap test on sizes and bitmaps that no pair fails whose sketches pass the estimate."""
-        sizes = one["n_shingles"], other["n_shingles"]
-        smaller, larger = F.least(*sizes), F.greatest(*sizes)
-        differing_bits = sum(
-            F.bit_count(one["bitmap"][word].bitwiseXOR(other["bitmap"][word]))
-            for word in range(shingles.BITMAP_WORDS)
-        )
-        # In a sketch that is not the whole set, a mismatch also pushes another value out.
-        bits_each = F.when(larger > self.similarity.sketch_size, 2).otherwise(1)
-        return (100 * smaller >= self.similarity.min_percent * larger) & (
-            differing_bits <= bits_each * self.similarity.mismatch_limit(smaller)
-        )
+        def search(bundle: pa.Table) -> pa.Table:
+            return _plausible_visits(similarity, bundle)
 
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that pass the estimate from their union's sketch, then the exact test."""
-        similarity, pairs = self.similarity, materialize(candidates)
-        if pairs.count() == 0:
-            return pairs
-        ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        wanted = broadcast_if_few(ids)
-        sketches = self.sketches.join(wanted, "doc_id", "left_semi")
-        details = materialize(
-            self.texts.join(wanted, "doc_id", "left_semi").join(
-                sketches.select("doc_id", "n_shingles", "sketch").distinct(), "doc_id"
-            )
-        )
-        ours, theirs = F.col("of_a.sketch"), F.col("of_b.sketch")
-        union_sketch = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, similarity.sketch_size)
-        mismatches = F.size(F.array_except(union_sketch, F.array_intersect(ours, theirs)))
-        allowed = similarity.mismatch_limit(F.least("of_a.n_shingles", "of_b.n_shingles"))
-        exact = partial(shingles.are_similar, similarity.shingle_words, similarity.min_percent)
-        are_similar = batch_function(pairs.sparkSession, exact, "boolean")
-        return (
-            _describe_ends(pairs, details, like=pairs)
-            .where(mismatches <= allowed)
-            .select("a", "b", are_similar("of_a.text", "of_b.text").alias("similar"))
-            .where("similar")
-            .select("a", "b")
-        )
+        schema = "doc_id bigint, component bigint, block bigint, to bigint"
+        return tiled.groupBy("bundle").applyInArrow(search, schema).distinct()
 
 
-def _followers(postings: DataFrame) -> DataFrame:
-    """The members of each list but its ``leader``: the one with the fewest rarer values.
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """The members of all lists of several. The ``seeker`` is the one with the fewest rarer values.
 
     In a group of near copies, that is the document closest to what they have in common.
     """
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
     lists = postings.groupBy("value").agg(
-        F.min(F.struct("position", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("size")
+        F.min(F.struct("position", "doc_id"))["doc_id"].alias("leader"),
+        F.count("*").alias("size"),
+        F.ceil(weight / BLOCK_SHINGLES).alias("parts"),
+    )
+    return look_up(postings, lists.where("size > 1"), "value", by="doc_id").select(
+        *("value", "doc_id", "size", "parts"),
+        F.col("doc_id").alias("component"),
+        (F.col("doc_id") == F.col("leader")).alias("seeker"),
+        F.lit(1).alias("seekers"),
     )
-    led = look_up(postings, lists.where("size > 1"), "value", by="doc_id")
-    return led.where("doc_id != leader").select("value", "doc_id", "leader")
 
 
-def _describe_ends(pairs: DataFrame, table: DataFrame, like: DataFrame) -> DataFrame:
-    """Add the rows of ``table`` for ``a`` and ``b``. The stored pairs ``like`` tell the hot ids."""
-    for end, other in (("a", "b"), ("b", "a")):
-        rows = table.select(F.col("doc_id").alias(end), F.struct("*").alias(f"of_{end}"))
-        pairs = salted_join(pairs, rows, find_hot_keys(like, [end]), by=[other])
-    return pairs
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists, without their leaders, that still span components.
+
+    One end of every missing link lies outside its list's largest component, so those are seekers.
+    """
+    followers = members.where("NOT seeker").select("value", "doc_id")
+    placed = followers.join(components.toDF("doc_id", "root"), "doc_id", "left")
+    component = F.coalesce("root", "doc_id").alias("component")
+    placed = materialize(placed.select("value", "doc_id", component))
+    lists = (
+        placed.groupBy("value", "component")
+        .count()
+        .groupBy("value")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+        .withColumn("seekers", F.col("size") - F.col("largest.count"))
+        .where("seekers > 0")
+    )
+    outside = F.col("component") != F.col("largest.component")
+    return look_up(placed, lists, "value", by="doc_id").withColumn("seeker", outside)
+
+
+def _plausible_visits(similarity: Similarity, bundle: pa.Table) -> pa.Table:
+    """Test the outlines of the pairs of some tiles, and send each end to the other's block."""
+    rows = bundle.sort_by("tile")
+    outlines, tiles = Outlines(similarity, rows), rows["tile"].to_numpy()
+    components = rows["component"].to_numpy()
+    blocks, block_of = np.unique(rows["block"].to_numpy(), return_inverse=True)
+    seekers, sought = (np.flatnonzero(rows[name].to_numpy()) for name in ("seeks", "sought"))
+    firsts = np.searchsorted(tiles[sought], tiles[seekers])
+    counts = np.searchsorted(tiles[sought], tiles[seekers], side="right") - firsts
+
+    cuts = np.flatnonzero(np.diff(starts_of(counts) // _PAIRS_AT_ONCE)) + 1
+    visits = []
+    for some in np.split(np.arange(len(seekers)), cuts):
+        ones = np.repeat(seekers[some], counts[some])
+        others = sought[ranges_from(firsts[some], counts[some])]
+        ends = np.stack([ones, others])[:, components[ones] != components[others]]
+        ends = ends[:, outlines.may_link(*ends)]
+        visits.append(np.unique(ends * len(blocks) + block_of[ends[::-1]]))
+    visitors, places = np.divmod(np.unique(np.concatenate(visits)), len(blocks))
+    going = rows.select(["doc_id", "component", "block"]).take(visitors)
+    return going.append_column("to", pa.array(blocks[places]))
+
+
+def _confirmed_links(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    """Compare the visitors of two blocks, or of one, skipping those that are already connected."""
+    texts = Texts(similarity, rows["text"].combine_chunks())
+    components, component_of = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    blocks, roots = rows["block"].to_numpy(), np.arange(len(components))
+    sides = [np.flatnonzero(blocks == block) for block in (blocks.min(), blocks.max())]
+    few, many = sorted(sides, key=len)
+    for turn, one in enumerate(few):
+        others = many[turn + 1 :] if len(few) == len(blocks) else many
+        apart = others[roots[component_of[others]] != roots[component_of[one]]]
+        linked = component_of[texts.similar_to(one, apart)]
+        join_groups(roots, np.full(len(linked), component_of[one]), linked)
+    joined = roots != np.arange(len(roots))
+    return pa.table({"id": components[joined], "root": components[roots[joined]]})

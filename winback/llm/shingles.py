@@ -1,10 +1,14 @@
-"""Sets of word shingles, and their bottom-k sketches under one hash function.
+"""Sets of word shingles: their bottom-k sketches, and the tests that a pair of them must pass.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words
 than a shingle has its whole sequence as its only shingle, and a text without words has none.
 """
 
-from functools import lru_cache
+import math
+from collections import defaultdict
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,48 +19,136 @@ from winback.llm.tasks import list_array, starts_of, sums_of, text_slices
 
 # A sketch is also folded into this many 64-bit words, one bit per value.
 BITMAP_WORDS = 8
-SKETCH_TYPE = "struct<n_shingles: bigint, sketch: array<bigint>, bitmap: array<bigint>>"
+SKETCH_TYPE = "n_shingles bigint, sketch array<bigint>, bitmap array<bigint>, max_mismatches bigint"
 
 _MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
-
-
-def sketch_texts(width: int, size: int, texts: pa.Array) -> pa.Array:
-    """Each text's number of ``width``-word shingles, their ``size`` lowest hashes and a bitmap."""
-    return pa.concat_arrays([_sketch_slice(width, size, part) for part in text_slices(texts)])
-
-
-def are_similar(width: int, min_percent: int, left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether each pair of texts reaches a Jaccard similarity, counted on the words themselves."""
-
-    @lru_cache(maxsize=4)
-    def shingles_of(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
-
-    verdicts = []
-    for one, other in zip(left.cast(pa.binary()), right.cast(pa.binary())):
-        first, second = shingles_of(one.as_py()), shingles_of(other.as_py())
-        shared = len(first & second)
-        verdicts.append(0 < min_percent * (len(first) + len(second) - shared) <= 100 * shared)
-    return pa.array(verdicts, pa.bool_())
-
-
-def _sketch_slice(width: int, size: int, texts: pa.Array) -> pa.Array:
-    hashes, word_counts = _shingle_hashes(width, texts)
-    shingle_counts = np.maximum(word_counts - width + 1, word_counts > 0)
-    sketches, set_sizes = [hashes[:0]], np.zeros(len(texts), np.int64)
-    for row, (start, count) in enumerate(zip(starts_of(word_counts), shingle_counts)):
-        values = np.sort(hashes[start : start + count])
-        distinct = np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-        set_sizes[row] = len(distinct)
-        sketches.append(distinct[:size])
-
-    retained, lengths = np.concatenate(sketches), np.minimum(set_sizes, size)
-    bits = np.zeros((len(texts), 64 * BITMAP_WORDS), bool)
-    bits[np.repeat(np.arange(len(texts)), lengths), retained % bits.shape[1]] = True
-    bitmaps = list_array(np.packbits(bits).view(np.int64), np.full(len(texts), BITMAP_WORDS))
-    columns = [pa.array(set_sizes), list_array(retained, lengths), bitmaps]
-    return pa.StructArray.from_arrays(columns, ["n_shingles", "sketch", "bitmap"])
+_NO_VALUE = np.iinfo(np.int64).max
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two documents are near duplicates, and how they are sketched.
+
+    Attributes:
+        shingle_words: The words in a shingle.
+        min_percent: The least Jaccard similarity of two linked documents, in percent.
+        sketch_size: The k of bottom-k.
+        miss_rate: The most that a pair right at the threshold risks being lost to its sketches.
+    """
+
+    shingle_words: int = 5
+    min_percent: int = 80
+    sketch_size: int = 128
+    miss_rate: float = 1e-6
+
+    def __post_init__(self):
+        if min(self.shingle_words, self.sketch_size) < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError(f"{self} needs positive sizes and a threshold from 1 to 100")
+
+    def max_mismatches(self, n_shingles: np.ndarray) -> np.ndarray:
+        """How many values of the union's sketch a set of this size and a similar one may not share.
+
+        It is the smaller of the sets' greatest possible difference and a binomial tail.
+        """
+        return np.minimum(n_shingles * (100 - self.min_percent) // self.min_percent, self._tail)
+
+    def sketch(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's number of shingles, their lowest hashes, a bitmap and ``max_mismatches``."""
+        return pa.concat_arrays([self._sketch_slice(part) for part in text_slices(texts)])
+
+    @cached_property
+    def _tail(self) -> int:
+        size, chance, risk = self.sketch_size, 1 - self.min_percent / 100, 0.0
+        for tail in range(size, 0, -1):
+            risk += math.comb(size, tail) * chance**tail * (1 - chance) ** (size - tail)
+            if risk > self.miss_rate:
+                return tail
+        return 0
+
+    def _sketch_slice(self, texts: pa.Array) -> pa.StructArray:
+        hashes, word_counts = _shingle_hashes(self.shingle_words, texts)
+        starts = starts_of(word_counts)
+        ends = starts + np.maximum(word_counts - self.shingle_words + 1, word_counts > 0)
+        sketches, sizes = [hashes[:0]], np.zeros(len(texts), np.int64)
+        for row, (start, end) in enumerate(zip(starts, ends)):
+            values = np.sort(hashes[start:end])
+            distinct = np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+            sizes[row] = len(distinct)
+            sketches.append(distinct[: self.sketch_size])
+
+        retained, lengths = np.concatenate(sketches), np.minimum(sizes, self.sketch_size)
+        bits = np.zeros((len(texts), 64 * BITMAP_WORDS), bool)
+        bits[np.repeat(np.arange(len(texts)), lengths), retained % bits.shape[1]] = True
+        bitmaps = list_array(np.packbits(bits).view(np.int64), np.full(len(texts), BITMAP_WORDS))
+        return pa.StructArray.from_arrays(
+            [sizes, list_array(retained, lengths), bitmaps, self.max_mismatches(sizes)],
+            ["n_shingles", "sketch", "bitmap", "max_mismatches"],
+        )
+
+
+class Outlines:
+    """The sizes and bitmaps of some documents."""
+
+    def __init__(self, similarity: Similarity, rows: pa.Table):
+        self.similarity = similarity
+        self.sizes = rows["n_shingles"].to_numpy()
+        self._bitmaps = pc.list_flatten(rows["bitmap"]).to_numpy().reshape(-1, BITMAP_WORDS)
+
+    def may_link(self, ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """A cheap test of pairs, which no similar pair fails whose sketches pass the estimate."""
+        similarity, sizes = self.similarity, (self.sizes[ones], self.sizes[others])
+        smaller, larger = np.minimum(*sizes), np.maximum(*sizes)
+        differing_bits = np.bitwise_count((self._bitmaps[ones] ^ self._bitmaps[others]).view("u8"))
+        # In a sketch that is not the whole set, a mismatch also pushes another value out.
+        limit = similarity.max_mismatches(smaller) * np.where(larger > similarity.sketch_size, 2, 1)
+        sizes_fit = 100 * smaller >= similarity.min_percent * larger
+        return sizes_fit & (differing_bits.sum(axis=1) <= limit)
+
+
+class Texts:
+    """Some whole texts, none of them without words, ready to be compared."""
+
+    def __init__(self, similarity: Similarity, texts: pa.Array):
+        sketched = pa.Table.from_struct_array(similarity.sketch(texts))
+        self._similarity, self._outlines = similarity, Outlines(similarity, sketched)
+        self._sketches = np.full((len(texts), similarity.sketch_size), _NO_VALUE)
+        filled = np.arange(similarity.sketch_size) < self._outlines.sizes[:, None]
+        self._sketches[filled] = pc.list_flatten(sketched["sketch"]).to_numpy()
+        self._texts = texts.cast(pa.binary())
+        self._numbers, self._sets = defaultdict(count().__next__), {}
+
+    def similar_to(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the ``others`` that pass the bitmaps, the estimate and then the exact test."""
+        for test in (self._outlines.may_link, self._estimate_passes, self._jaccard_passes):
+            others = others[test(one, others)] if len(others) else others
+        return others
+
+    def _estimate_passes(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The lowest values of two sketches are a random sample of the union of their sets."""
+        both = np.broadcast_arrays(self._sketches[one], self._sketches[others])
+        merged = np.sort(np.hstack(both), axis=1)
+        is_new = np.ones(merged.shape, bool)
+        is_new[:, 1:] = merged[:, 1:] != merged[:, :-1]
+        place = is_new.cumsum(axis=1, dtype=np.int32)
+        sampled = (place <= self._similarity.sketch_size) & (merged != _NO_VALUE)
+        mismatches = (sampled & is_new).sum(axis=1) - (sampled & ~is_new).sum(axis=1)
+        sizes = self._outlines.sizes
+        return mismatches <= self._similarity.max_mismatches(np.minimum(sizes[one], sizes[others]))
+
+    def _jaccard_passes(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, theirs = self._set(one), list(map(self._set, others))
+        sizes = np.array(list(map(len, theirs)))
+        shared = sums_of(np.isin(np.concatenate(theirs), own, kind="table"), sizes)
+        return 100 * shared >= self._similarity.min_percent * (len(own) + sizes - shared)
+
+    def _set(self, row: int) -> np.ndarray:
+        """A text's shingles, numbered by their words rather than by a hash."""
+        if row not in self._sets:
+            words = self._texts[row].as_py().lower().split()
+            offsets = range(min(self._similarity.shingle_words, len(words)))
+            shingles = set(zip(*(words[offset:] for offset in offsets)))
+            self._sets[row] = np.fromiter(map(self._numbers.__getitem__, shingles), np.int32)
+        return self._sets[row]
 
 
 def _shingle_hashes(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
