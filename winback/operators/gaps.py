@@ -70,16 +70,17 @@ def order_gaps(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def order_days(rows: DataFrame) -> DataFrame:
-    """One row per customer and ``order_date``.
+def order_days(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per customer and ``order_date``. ``weight`` is how often a row counts.
 
     ``orders`` counts the day's rows, of which ``values`` have a value that adds to ``spent``.
     ``gap_days`` is the time since ``previous_date``, the customer's day before.
     """
+    copies, value = F.col(weight) if weight else F.lit(1), F.col("order_value")
     days = rows.groupBy("customer_id", "order_date").agg(
-        F.count("*").alias("orders"),
-        F.count("order_value").alias("values"),
-        F.sum("order_value").alias("spent"),
+        F.sum(copies).alias("orders"),
+        F.sum(F.when(value.isNotNull(), copies).otherwise(0)).alias("values"),
+        F.sum(value * copies if weight else value).cast("decimal(20,2)").alias("spent"),
     )
     days = days.withColumn("previous_date", F.lag("order_date").over(_by_day()))
     return days.withColumn("gap_days", days_between("previous_date", "order_date"))
@@ -91,10 +92,10 @@ def valid_order_days(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return _of_active(order_days(dated_orders(valid)), customers)
 
 
-def extract_order_days(extract: DataFrame) -> DataFrame:
+def extract_order_days(extract: DataFrame, weight: str | None = None) -> DataFrame:
     """``order_days`` over the valid rows of an extract, in which one order may count many times."""
     studied = _has_valid_status() & _is_active() & F.col("order_date").isNotNull()
-    return order_days(extract.where(studied))
+    return order_days(extract.where(studied), weight)
 
 
 def describe_gaps(days: DataFrame) -> DataFrame:

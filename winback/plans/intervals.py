@@ -7,7 +7,7 @@ study and its summary count rows of the extract; the other jobs count each real
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import gaps
-from winback.operators.extract import build_extract
+from winback.operators.extract import build_counted_extract
 from winback.plans.extract import export_extract
 from winback.reporting import Reports, report
 from winback.sources.csv_files import read_extract_csv
@@ -48,7 +48,8 @@ def purchase_interval_study(
 
 def frequency_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare always-frequent and mixed buyers by the level and spread of their monthly figures."""
-    days = gaps.extract_order_days(build_extract(Shop.from_folder(spark, data_dir)))
+    extract = build_counted_extract(Shop.from_folder(spark, data_dir))
+    days = gaps.extract_order_days(extract, weight="copies")
     return gaps.describe_trends(gaps.monthly_trends(days))
 
 

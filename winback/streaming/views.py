@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.functions.dates import MICROS_PER_MINUTE, day_of, month_of
+from winback.functions.dates import MICROS_PER_MINUTE, day_of
 from winback.operators import visits
 from winback.operators.coercion import drop_internal_columns
 from winback.operators.joins import salted_join, union_all
