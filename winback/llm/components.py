@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winback.llm.lookups import look_up
+from winback.llm.lookups import join_summary
 from winback.llm.tasks import prepare_tasks
-from winback.operators.joins import count_by_key
 from winback.sources.scratch import materialize
 
 
@@ -26,11 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     prepare_tasks(links.sparkSession)
     ends = [F.col(name).cast("bigint") for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root"))
-    edges = edges.where(F.col("id") != F.col("root")).distinct()
-    edges = materialize(edges.mapInArrow(_stars_of_batches, "id bigint, root bigint"))
+    edges = _stored_stars(edges.where(F.col("id") != F.col("root")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+        edges = _stored_stars(_small_star(_stored_stars(_large_star(edges))))
+    return edges.dropDuplicates(["id"])
 
 
 def join_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -44,6 +42,10 @@ def join_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = further
 
 
+def _stored_stars(edges: DataFrame) -> DataFrame:
+    return materialize(edges.mapInArrow(_stars_of_batches, "id bigint, root bigint"))
+
+
 def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by as few as connect the same ids."""
     for batch in batches:
@@ -62,17 +64,19 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("id", "root")
-    moved = look_up(edges, onward, "root", by="id", how="left")
-    return moved.select("id", F.coalesce("smallest", "root").alias("root")).distinct()
+    moved = join_summary(edges, onward, "root", by="id", how="left")
+    return moved.select("id", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each id and all of its smaller neighbours to the smallest of them."""
-    found = look_up(edges, _smallest_neighbours(edges), "id", by="root")
+    found = join_summary(edges, _smallest_neighbours(edges), "id", by="root")
     upper = F.when(F.col("root") == F.col("smallest"), F.col("id")).otherwise(F.col("root"))
-    return found.select(upper.alias("id"), F.col("smallest").alias("root")).distinct()
+    return found.select(upper.alias("id"), F.col("smallest").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    uses = count_by_key("id", as_leaf=edges, as_root=edges.select(F.col("root").alias("id")))
-    return uses.where("as_leaf > 1 OR (as_leaf = 1 AND as_root > 0)").count() == 0
+    """Whether all edges that touch an id agree on its root."""
+    ends = edges.select(F.explode(F.array("id", "root")).alias("end"), "root")
+    claims = ends.groupBy("end").agg((F.min("root") < F.max("root")).alias("differ"))
+    return claims.where("differ").count() == 0

@@ -12,7 +12,7 @@ from winback.runtime import shuffle_partitions
 MIN_HOT_ROWS = 500
 
 # Up to this many keys are sent to the rows that they select, which spares the rows a shuffle.
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def look_up(
@@ -25,9 +25,21 @@ def look_up(
     return salted_join(rows, table, hot, by=[by], how=how)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, *, by: str, how: str = "inner"
+) -> DataFrame:
+    """Join stored ``rows`` with a few figures that were aggregated from them, per ``key``.
+
+    The summary cannot outnumber the rows, so their count tells whether it may be broadcast.
+    """
+    if _are_few(rows):
+        return rows.join(F.broadcast(summary), key, how)
+    return look_up(rows, summary, key, by=by, how=how)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """A stored table of keys, marked for broadcast if a count shows that it is small."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if _are_few(keys) else keys
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str, total: int | None = None) -> DataFrame:
@@ -37,3 +49,9 @@ def bounded_sample(rows: DataFrame, size: int, key: str, total: int | None = Non
     # The filter keeps each task from sending its own ``size`` first rows to the final sort.
     likely = rows.where(draw * total < 2 * size + 100)
     return likely.orderBy(draw, *rows.columns).limit(size)
+
+
+def _are_few(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts, and there are few enough rows for one."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return not threshold.startswith("-") and rows.count() <= MAX_BROADCAST_KEYS

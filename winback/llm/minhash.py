@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from winback.defaults import SEED
 from winback.llm.components import connected_components, join_groups
-from winback.llm.lookups import broadcast_if_few, look_up
+from winback.llm.lookups import broadcast_if_few, join_summary, look_up
 from winback.llm.shingles import SKETCH_TYPE, Outlines, Similarity, Texts
 from winback.llm.tasks import batch_function, ranges_from, starts_of, whole_text
 from winback.runtime import shuffle_partitions
@@ -112,8 +112,8 @@ class _Search:
         groups = digests.groupBy("digest").agg(
             F.min("doc_id").alias("original"), F.count("*").alias("rows")
         )
-        found = look_up(digests, groups.where("rows > 1").drop("rows"), "digest", by="doc_id")
-        return found.where("doc_id != original").distinct()
+        found = join_summary(digests, groups.where("rows > 1").drop("rows"), "digest", by="doc_id")
+        return found.where("doc_id != original")
 
     def _postings(self, copies: DataFrame) -> DataFrame:
         """Each document's rarest values, one more than it may mismatch, with their ``position``.
@@ -160,7 +160,7 @@ class _Search:
     def _links(self, members: DataFrame, outlines: DataFrame) -> DataFrame:
         """Links that connect each ``seeker`` with all members of its list that are similar."""
         similarity, visits = self.similarity, materialize(self._visits(members, outlines))
-        wanted = broadcast_if_few(materialize(visits.select("doc_id").distinct()))
+        wanted = broadcast_if_few(visits.select("doc_id"))
         texts = self.texts.join(wanted, "doc_id", "left_semi").distinct()
         meetings = look_up(visits, texts, "doc_id", by="to").withColumns(
             {"low": F.least("block", "to"), "high": F.greatest("block", "to")}
@@ -208,7 +208,7 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
         F.count("*").alias("size"),
         F.ceil(weight / BLOCK_SHINGLES).alias("parts"),
     )
-    return look_up(postings, lists.where("size > 1"), "value", by="doc_id").select(
+    return join_summary(postings, lists.where("size > 1"), "value", by="doc_id").select(
         *("value", "doc_id", "size", "parts"),
         F.col("doc_id").alias("component"),
         (F.col("doc_id") == F.col("leader")).alias("seeker"),
@@ -234,7 +234,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         .where("seekers > 0")
     )
     outside = F.col("component") != F.col("largest.component")
-    return look_up(placed, lists, "value", by="doc_id").withColumn("seeker", outside)
+    return join_summary(placed, lists, "value", by="doc_id").withColumn("seeker", outside)
 
 
 def _plausible_visits(similarity: Similarity, bundle: pa.Table) -> pa.Table:
