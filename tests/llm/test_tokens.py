@@ -134,13 +134,17 @@ def test_characters_of_all_planes_are_classed_like_the_library(table, counters,
     assert count == len(ids_of(text, COUNTING_TOKENIZER))
 
 
+def in_two_steps(docs, vocabulary):
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("convert", [in_two_steps, bpe.round_trip])
 @pytest.mark.parametrize("texts", [ODD_TEXTS, ()], ids=["odd", "empty"])
-def test_odd_and_repeated_rows_with_clashing_columns(spark, vocabularies, ids_of, texts):
+def test_odd_and_repeated_rows_with_clashing_columns(spark, vocabularies, ids_of, texts, convert):
     docs = documents(spark, texts).coalesce(1)
     clashing = dict.fromkeys(["token_ids", "decoded", "n_tokens", "row"], F.lit("mine"))
     rows = docs.union(docs).withColumns(clashing)
-    rows = bpe.encode(rows, vocabularies[ENCODING_TOKENIZER])
-    rows = bpe.decode(rows, vocabularies[ENCODING_TOKENIZER])
+    rows = convert(rows, vocabularies[ENCODING_TOKENIZER])
     found = count_tokens(rows, vocabularies[COUNTING_TOKENIZER]).toArrow().to_pylist()
     assert len(found) == 2 * len(texts)
     for row in found:

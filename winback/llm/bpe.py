@@ -23,13 +23,15 @@ from winback.llm.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary
 CHUNK = 16_384
 
 # A worker remembers the ids of this many pre-tokens of at most this many characters.
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 300_000
 MEMO_LENGTH = 32
 
 # Two characters of an unfinished run tell the splitter its kind. Contractions have three at most.
 _RUN_TAIL = 2
 _LONGEST_CONTRACTION = 3
 
+_ROUND_TRIP = ("token_ids", "decoded")
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of each row's whole ``text``, replacing a column of that name.
@@ -54,6 +56,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", to_text(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as ``decode`` after ``encode``, with one Python worker per task instead of two."""
+    spellings = np.array(vocabulary.spellings, object)
+    both = partial(_encode_and_decode, MergeTable(vocabulary), spellings)
+    convert = batch_function(docs.sparkSession, both, "token_ids array<int>, decoded string")
+    converted = docs.withColumn("token_ids", convert(whole_text()))
+    return converted.withColumns({name: F.col("token_ids")[name] for name in _ROUND_TRIP})
+
+
 def sufficient_lookahead(vocabulary: Vocabulary) -> int:
     """How many bytes before the end of a prefix its tokens may still differ from the whole word's.
 
@@ -210,3 +221,8 @@ def _decode_lists(spellings: np.ndarray, lists: pa.ListArray) -> pa.Array:
         for start, end in pairwise([0, *ends])
     ]
     return pa.array(texts, pa.string())
+
+
+def _encode_and_decode(table: MergeTable, spellings: np.ndarray, texts: pa.Array) -> pa.Array:
+    ids = _encode_texts(table, texts)
+    return pa.StructArray.from_arrays([ids, _decode_lists(spellings, ids)], _ROUND_TRIP)

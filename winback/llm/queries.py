@@ -24,9 +24,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of both results."""
     vocabulary = Vocabulary.from_file(tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -62,7 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = Vocabulary.from_file(tokenizer_path(ENCODING_TOKENIZER))
     rows = docs.select("text", F.struct("*").dropFields("text").alias("row"))
-    checked = bpe.decode(bpe.encode(rows, vocabulary), vocabulary)
+    checked = bpe.round_trip(rows, vocabulary)
     columns = {name: F.col("row")[name] for name in docs.columns if name != "text"} | {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("bigint"),

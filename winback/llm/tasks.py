@@ -49,7 +49,10 @@ def batch_function(
     shared = spark.sparkContext.broadcast(function)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return shared.value(*columns)
+        result = shared.value(*columns)
+        # Workers outlive their jobs, and would otherwise keep the most memory that they ever used.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
