@@ -23,7 +23,7 @@ from winback.llm.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary
 CHUNK = 16_384
 
 # A worker remembers the ids of this many pre-tokens of at most this many characters.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 150_000
 MEMO_LENGTH = 32
 
 # Two characters of an unfinished run tell the splitter its kind. Contractions have three at most.

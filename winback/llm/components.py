@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     prepare_tasks(links.sparkSession)
     ends = [F.col(name).cast("bigint") for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root"))
-    edges = _stored_stars(edges.where(F.col("id") != F.col("root")))
+    # Links often come straight from Python, and a second step there would double the workers.
+    edges = materialize(edges.where(F.col("id") != F.col("root")))
     while not _are_stars(edges):
         edges = _stored_stars(_small_star(_stored_stars(_large_star(edges))))
     return edges.dropDuplicates(["id"])
