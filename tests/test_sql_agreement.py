@@ -121,9 +121,11 @@ SPLITTING_JOBS = (
     "date_order_violations",
     "days_between_orders",
     "email_campaign_effectiveness",
+    "master_clean",
     "master_cleaning_audit",
     "master_extract",
     "master_extract_asof",
+    "master_missing_values",
     "order_anomalies",
     "price_elasticity",
     "purchase_journey_features",

@@ -6,7 +6,8 @@ adaptive execution free to split what a salt cannot: null keys, and masses of id
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +67,58 @@ def build_counted_extract(shop: Shop) -> DataFrame:
     Jobs that only aggregate the extract get the same results from about one row per order line,
     however many prices a product has had and however often an order was delivered.
     """
-    hot, bundles = _find_skew(shop), materialize(_price_bundles(shop))
-    lines = (
-        salted_join(shop.order_items, bundles, hot.products, by=ORDER_ITEMS.key, how="left")
-        .fillna(1, ["variants", "prices"])
-        .groupBy(*_LINE, *_PRODUCT, "owner", *_PRICE, "variants")
-        .agg(F.sum("prices").alias("line_rows"))
-    )
-    orders = shop.orders.groupBy(*_ORDER).agg(F.count("*").alias("order_rows"))
-    rows = _join_customers(shop, orders, lines, hot, line_key=(*_LINE, "owner"))
-    return rows.fillna(1, ["variants", "line_rows", "order_rows"]).select(
-        *(name for name in EXTRACT_COLUMNS if name not in _PRICE),
-        (F.col("order_rows") * F.col("line_rows")).alias("copies"),
-        "variants",
-    )
+    return BundledExtract.of(shop).counted.drop("owner", *_PRICE)
+
+
+def build_weighted_nulls(shop: Shop) -> DataFrame:
+    """Rows that have nulls where the extract has them, each standing for ``copies`` of its rows.
+
+    The prices of a product that lack the same columns are joined as one.
+    """
+    hot = _find_skew(shop)
+    alike = _prices(shop).groupBy("product_id", *map(F.isnull, _PRICE))
+    prices = alike.agg(*(F.min(name).alias(name) for name in _PRICE), F.count("*").alias("copies"))
+    priced = salted_join(_unpriced(shop, hot), prices, hot.products, by=ORDER_ITEMS.key, how="left")
+    return priced.select(*EXTRACT_COLUMNS, "copies").fillna(1, ["copies"])
+
+
+@dataclass(frozen=True)
+class BundledExtract:
+    """A counted extract that can be filtered first and multiplied by its prices afterwards.
+
+    Attributes:
+        counted: The rows. One with an ``owner`` stands for all ``own_prices`` of that product.
+        own_prices: The distinct prices that no look-alike product shares.
+        hot_products: The products with very many lines.
+    """
+
+    counted: DataFrame
+    own_prices: DataFrame
+    hot_products: HotKeys
+
+    @classmethod
+    def of(cls, shop: Shop) -> Self:
+        """Unite equal orders, lines and prices before joining them."""
+        hot, (bundles, own_prices) = _find_skew(shop), _price_bundles(shop)
+        lines = (
+            salted_join(shop.order_items, bundles, hot.products, by=ORDER_ITEMS.key, how="left")
+            .fillna(1, ["variants", "prices"])
+            .groupBy(*_LINE, *_PRODUCT, "owner", *_PRICE, "variants")
+            .agg(F.sum("prices").alias("line_rows"))
+        )
+        orders = shop.orders.groupBy(*_ORDER).agg(F.count("*").alias("order_rows"))
+        rows = _join_customers(shop, orders, lines, hot, line_key=(*_LINE, "owner"))
+        copies = (F.col("order_rows") * F.col("line_rows")).alias("copies")
+        filled = rows.fillna(1, ["variants", "line_rows", "order_rows"])
+        counted = filled.select(*EXTRACT_COLUMNS, "owner", copies, "variants")
+        return cls(counted, own_prices, hot.products)
+
+    def distinct_rows(self, counted: DataFrame) -> DataFrame:
+        """The distinct rows of the extract that some of the ``counted`` rows stand for."""
+        rows = counted.withColumnRenamed("owner", "product_id")
+        priced = salted_join(rows, self.own_prices, self.hot_products, by=_LINE, how="left")
+        prices = {name: F.coalesce(f"offer.{name}", name) for name in _PRICE}
+        return priced.withColumns(prices).select(*EXTRACT_COLUMNS)
 
 
 def _find_skew(shop: Shop) -> _Skew:
@@ -118,12 +157,13 @@ def _join_customers(
     return rows.withColumnRenamed("end_date", "promotion_end_date")
 
 
-def _price_bundles(shop: Shop) -> DataFrame:
+def _price_bundles(shop: Shop) -> tuple[DataFrame, DataFrame]:
     """Each product's ``prices`` and their distinct ``variants``, as a rule in a single row.
 
     The extract has no product id, so two products can give equal rows if they agree in all that it
     shows of them and of a price. Such shared prices keep rows of their own, with their values, for
     a grouping to unite. All others are bundled under their ``owner``. A null count stands for 1.
+    The second table lists the ``offer`` behind each bundled variant.
     """
     products = shop.products.select("product_id", *_PRODUCT)
     offer = F.struct(*_PRODUCT, *_PRICE).alias("offer")
@@ -134,12 +174,13 @@ def _price_bundles(shop: Shop) -> DataFrame:
             F.count("*").alias("prices"),
         )
     )
+    unshared = holders.where(F.col("owner").isNotNull())
     owned = (
-        holders.where(F.col("owner").isNotNull())
-        .groupBy("owner")
+        unshared.groupBy("owner")
         .agg(F.count("*").alias("variants"), F.sum("prices").alias("prices"))
         .withColumn("product_id", F.col("owner"))
     )
     shared = offers.join(holders.where(F.col("owner").isNull()), "offer")
     bundles = union_all([owned, shared.select("product_id", *(f"offer.{name}" for name in _PRICE))])
-    return products.join(bundles, "product_id", "left")
+    own_prices = unshared.select(F.col("owner").alias("product_id"), "offer")
+    return materialize(products.join(bundles, "product_id", "left")), own_prices

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from winback.operators import profiling
 from winback.operators.cleaning import clean_extract
 from winback.operators.extract import (
+    BundledExtract,
     build_counted_extract,
     build_extract,
     build_extract_asof,
-    count_copies,
+    build_weighted_nulls,
 )
 from winback.reporting import report
 from winback.sources import files
@@ -60,13 +61,17 @@ def master_csv_overview(
 
 def master_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the extract before cleaning: the kind of each column and how much of it is null."""
-    return profiling.missing_values(build_extract(Shop.from_folder(spark, data_dir)))
+    rows = build_weighted_nulls(Shop.from_folder(spark, data_dir))
+    return profiling.missing_values(rows, weight="copies")
 
 
 def master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the extract of duplicate rows, missing or impossible amounts and extreme values."""
-    distinct = count_copies(build_extract(Shop.from_folder(spark, data_dir)))
-    return clean_extract(distinct).rows.drop("variants")
+    """Clean the extract of duplicate rows, missing or impossible amounts and extreme values.
+
+    Prices multiply the rows only after cleaning, so the multiplied rows are never shuffled.
+    """
+    extract = BundledExtract.of(Shop.from_folder(spark, data_dir))
+    return extract.distinct_rows(clean_extract(extract.counted).rows)
 
 
 def master_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
