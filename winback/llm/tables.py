@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.runtime import spread_if_narrow
 from winback.sources import files
 
 FOLDS = 4
@@ -17,8 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out to all cores if their files are too few to keep them busy."""
-    docs = read_table(spark, data_dir, "documents")
-    return spread_if_narrow(docs, docs)
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    # This reads no column, and leaves out the splits of a file that get no row group.
+    busy_tasks = docs.select(F.spark_partition_id()).distinct().count()
+    return docs.repartition(cores) if busy_tasks < cores else docs
 
 
 def is_held_out() -> Column:
