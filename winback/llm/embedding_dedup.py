@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -151,14 +152,15 @@ class _Space:
         ids, copies, homes = (rows[name].to_numpy() for name in ("vec_id", "copies", "home"))
         originals = rescaled(to_matrix(rows["embedding"], len(self.axes)))
         norms = np.linalg.norm(originals, axis=1)
-        turned = originals / norms[:, None] @ self.axes
-        suffix_norms = [np.linalg.norm(turned[:, stop:], axis=1) for stop in self.stops]
+        steps = self._bound_steps(originals / norms[:, None] @ self.axes)
         lows, highs = np.flatnonzero(homes == low), np.flatnonzero(homes == high)
         counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for first in range(0, len(lows), _BLOCK):
             for second in range(first if low == high else 0, len(highs), _BLOCK):
                 left, right = lows[first : first + _BLOCK], highs[second : second + _BLOCK]
-                left, right = self._still_possible(turned, suffix_norms, left, right)
+                left, right = self._still_possible(steps, left, right)
+                if not len(left):
+                    continue
                 cosines = originals[left] @ originals[right].T / np.outer(norms[left], norms[right])
                 linked = (cosines >= self.threshold) & ((low != high) | (left[:, None] < right))
                 counts[left] += linked @ copies[right]
@@ -168,17 +170,33 @@ class _Space:
         found = pa.table({"vec_id": ids, "n_links": counts, "linked_id": ids[roots]})
         return found.filter(counts > 0)
 
+    def _bound_steps(self, turned: np.ndarray) -> list[np.ndarray]:
+        """For each stop, the dimensions since the last stop, its suffix norm and the last one's."""
+        steps, earlier = [], np.zeros(len(turned))
+        for start, stop in pairwise([0, *self.stops]):
+            rest = np.linalg.norm(turned[:, stop:], axis=1)
+            steps.append(np.column_stack([turned[:, start:stop], rest, earlier]).astype(np.float32))
+            earlier = rest
+        return steps
+
     def _still_possible(
-        self, turned: np.ndarray, suffix_norms: list, left: np.ndarray, right: np.ndarray
+        self, steps: list[np.ndarray], left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors of two blocks that have a partner whose bound holds at every stop."""
-        sums = None
-        for start, stop, rest in zip([0, *self.stops], self.stops, suffix_norms):
-            products = turned[left, start:stop] @ turned[right, start:stop].T
-            sums = products if sums is None else sums + products
-            possible = sums + np.outer(rest[left], rest[right]) >= self.threshold - _ROUNDING_SLACK
-            rows, columns = possible.any(axis=1), possible.any(axis=0)
-            left, right, sums = left[rows], right[columns], sums[rows][:, columns]
+        """The vectors of two blocks that have a partner whose bound holds at every stop.
+
+        One matrix product per stop adds its dimensions and exchanges the old residual bound for the
+        new. Bounds are in single precision, so the bar is lowered by more than they can be off.
+        """
+        terms = sum(step.shape[1] for step in steps)
+        bar, bounds = self.threshold - 4 * terms * np.finfo(np.float32).eps, None
+        for step in steps:
+            ours = step[left]
+            ours[:, -1] *= -1
+            change = ours @ step[right].T
+            bounds = change if bounds is None else bounds + change
+            rows = bounds.max(axis=1) >= bar
+            columns = (bounds[rows] >= bar).any(axis=0)
+            left, right, bounds = left[rows], right[columns], bounds[rows][:, columns]
             if not len(left):
                 break
         return left, right
