@@ -7,7 +7,7 @@ on the data, so that number is measured against brute force rather than guessed.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -48,7 +48,7 @@ def nearest_neighbours(
     vector counts as filled up with zeros, and rows that share an id are one vector, the greatest.
     Other columns are ignored, and an empty table on either side gives an empty result.
     """
-    index, asked = PartitionIndex.build(table), Vectors.of(queries)
+    index, asked = PartitionIndex.build(table).contenders(k), Vectors.of(queries)
     recalls = index.recall_by_probes(asked, k)
     probes = min(int(np.searchsorted(recalls, target_recall)) + 1, len(recalls))
     logger.info("%d of %d partitions give recall %.3f", probes, len(recalls), recalls[probes - 1])
@@ -74,6 +74,18 @@ class PartitionIndex:
         rows = materialize(vectors.rows.withColumn("partition", place("embedding")))
         return cls(rows, router, _partition_sizes(rows, len(router.biases)))
 
+    def contenders(self, k: int) -> Self:
+        """The part of the index that can be among any query's ``k`` nearest. It answers the same.
+
+        Equal vectors always tie and ties go to the smaller id, so a copy is out of reach once ``k``
+        others and the query itself may precede it. A huge group of copies thus costs a search as
+        much as a small one, and each task settles its own share of it before the shuffle.
+        """
+        equal = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+        numbered = self.rows.withColumn("copy", F.row_number().over(equal))
+        rows = materialize(numbered.where(F.col("copy") <= k + 1).drop("copy"))
+        return replace(self, rows=rows, sizes=_partition_sizes(rows, len(self.sizes)))
+
     def recall_by_probes(self, queries: Vectors, k: int) -> np.ndarray:
         """The recall of sampled queries against brute force when probing 1, 2, ... partitions."""
         sample, dimensions = queries.sample(CALIBRATION_QUERIES), len(self.router.weights)
