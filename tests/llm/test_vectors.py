@@ -47,6 +47,17 @@ def test_tiles_lose_no_link_around_the_threshold(spark):
     assert rows_of(found) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(600)]
 
 
+def test_cosines_a_hair_from_the_threshold_fall_on_the_right_side(spark):
+    generator = np.random.default_rng(4)
+    ones, noise = directions(generator.normal(size=(200, 96))), generator.normal(size=(200, 96))
+    across = directions(noise - ones * (noise * ones).sum(axis=1, keepdims=True))
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (200, 1))
+    matrix = np.vstack([ones, cosines * ones + np.sqrt(1 - cosines**2) * across])
+    table = local_frame(spark, list(enumerate(matrix.tolist())), VECTOR)
+    found = embedding_dedup.find_near_duplicates(table)
+    assert rows_of(found, "vec_id", "n_links") == [(n, 1 - n % 2) for n in range(400)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1e200, 0.0]), (2, [3.0]), (2, [3.0]), (3, [-1.0, 0.0]), (None, [1.0, 0.0])]
     rows += enumerate(UNUSABLE * 2, start=10)
@@ -85,6 +96,16 @@ def test_recall_with_uneven_norms_and_a_third_of_copies(spark, monkeypatch):
     assert_good_recall(found.toPandas(), np.arange(1500), matrix)
 
 
+def test_a_large_group_of_copies_answers_with_its_smallest_ids(spark):
+    rows = [(number, [2.0, 1.0]) for number in range(300)] + [(300, [1.0, 1.0])]
+    table = local_frame(spark, rows, VECTOR)
+    index = neighbours.PartitionIndex.build(table)
+    assert (index.sizes.sum(), index.contenders(3).sizes.sum()) == (301, 5)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id IN (1, 299)"), k=3)
+    expected = [(1, 0), (1, 2), (1, 3), (299, 0), (299, 1), (299, 2)]
+    assert rows_of(found, "query_id", "vec_id") == expected
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id(spark):
     rows = [(0, [1.0, 2.0]), (5, [1.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (3, [0.0, -1.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(UNUSABLE, start=20)]
