@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, session_settings
+from tests.support import plan_of, rows_of, session_settings
 from winback.llm import queries
 from winback.llm.mixing import Recipe, mix, plan_mix
 from winback.runtime import local_frame
@@ -66,6 +66,21 @@ def test_odd_rows_are_repeated_whole(spark):
     assert Counter(map(tuple, mixed.collect())) == Counter(with_words * 2)
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_mix_repeats_each_row_as_its_plan_says(spark, broadcasts):
+    number = F.col("doc_id")
+    source = F.when(number % 3 == 0, "hot").when(number % 7 > 0, (number % 7).cast("string"))
+    text = F.repeat(F.when(number % 2 == 0, "word ").otherwise("w0rd! "), (number % 11).cast("int"))
+    docs = spark.range(2_000).toDF("doc_id").withColumns({"source": source, "text": text})
+    recipe, limit = Recipe(budget=0.9), "10MB" if broadcasts else "-1"
+    planned = Counter(dict(rows_of(plan_mix(docs, recipe), "doc_id", "copies")))
+    assert set(planned.values()) == {0, 1, 2}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        mixed = mix(docs, recipe)
+        assert ("hashpartitioning" not in plan_of(mixed)) == broadcasts
+        assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Recipe(weights=(1, -1))

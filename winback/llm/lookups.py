@@ -32,14 +32,14 @@ def join_summary(
 
     The summary cannot outnumber the rows, so their count tells whether it may be broadcast.
     """
-    if _are_few(rows):
+    if are_few(rows):
         return rows.join(F.broadcast(summary), key, how)
     return look_up(rows, summary, key, by=by, how=how)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """A stored table of keys, marked for broadcast if a count shows that it is small."""
-    return F.broadcast(keys) if _are_few(keys) else keys
+    return F.broadcast(keys) if are_few(keys) else keys
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str, total: int | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def bounded_sample(rows: DataFrame, size: int, key: str, total: int | None = Non
     return likely.orderBy(draw, *rows.columns).limit(size)
 
 
-def _are_few(rows: DataFrame) -> bool:
+def are_few(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts, and there are few enough rows for one."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     return not threshold.startswith("-") and rows.count() <= MAX_BROADCAST_KEYS

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.defaults import SEED
+from winback.llm.lookups import are_few
 from winback.runtime import shuffle_partitions
 from winback.sources.scratch import materialize
 
@@ -64,7 +65,40 @@ def plan_mix(
     Rows equal in id, source and text all count and share one decision; a null id is allowed. Other
     columns are ignored, and an empty table gives an empty plan.
     """
-    keyed = materialize(_keyed(docs, recipe.seed, text_quality() if quality is None else quality))
+    keyed = _keyed(docs, recipe.seed, quality).drop("row")
+    return _decided(materialize(keyed), recipe).select(
+        *("doc_id", "source", "size", "source_size", "target", "copies"),
+        (F.col("size") * F.col("copies")).alias("taken"),
+        "row_hash",
+    )
+
+
+def mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None) -> DataFrame:
+    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it.
+
+    A source's sample is all its rows up to one key. Unless a count shows too many sources, these
+    last keys are broadcast and each row decides where it lies, so no text is shuffled. ``docs`` is
+    read twice, and ``quality`` must be the same both times.
+    """
+    rows = _keyed(docs, recipe.seed, quality)
+    plan = _decided(materialize(rows.drop("row")), recipe)
+    place = F.struct("key", "row_hash")
+    # A digest has a fixed size, so counting the sources bounds the bytes to broadcast.
+    source = F.unhex(F.sha2(F.col("source").cast("string"), 256))
+    last = F.max(F.when(F.col("copies") > F.col("epochs"), place)).alias("last")
+    ends = materialize(plan.groupBy(source.alias("source_digest"), "epochs").agg(last))
+    if are_few(ends):
+        sampled = F.coalesce(place <= F.col("last"), F.lit(False)).cast("int")
+        informed = rows.join(F.broadcast(ends), source.eqNullSafe(F.col("source_digest")))
+        taken = informed.withColumn("copies", F.col("epochs") + sampled)
+    else:
+        decisions = plan.groupBy("row_hash", "key", "doc_id").agg(F.max("copies").alias("copies"))
+        taken = _join_null_safe(rows, decisions.hint("shuffle_hash"), "row_hash", "key", "doc_id")
+    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+
+
+def _decided(keyed: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each row's ``copies``, and its source's size, ``target`` and complete ``epochs``."""
     bins = materialize(keyed.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
     sources = bins.groupBy("source").agg(F.sum("bin_size").alias("source_size"))
     targets = _with_targets(materialize(_with_weights(sources, recipe.weights)), recipe)
@@ -72,27 +106,13 @@ def plan_mix(
     # Prefix sums run over bins and then within each bin, so no task sorts a whole source.
     through_bin = F.sum("bin_size").over(Window.partitionBy("source").orderBy("bin"))
     offsets = bins.withColumn("offset", through_bin - F.col("bin_size"))
-    placed = _join_by_source(keyed, _join_by_source(offsets, targets), "bin")
+    placed = _join_null_safe(keyed, _join_null_safe(offsets, targets, "source"), "source", "bin")
     in_bin = Window.partitionBy("source", "bin").orderBy("key", "row_hash")
     ties = in_bin.rangeBetween(Window.currentRow, Window.currentRow)
     middle = F.col("offset") + F.sum("size").over(in_bin) - F.sum("size").over(ties) / 2
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     sampled = middle < F.col("target") - epochs * F.col("source_size")
-    return placed.withColumn("copies", (epochs + sampled.cast("int")).cast("int")).select(
-        *("doc_id", "source", "size", "source_size", "target", "copies"),
-        (F.col("size") * F.col("copies")).alias("taken"),
-        "row_hash",
-    )
-
-
-def mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, recipe, quality).where("copies > 0")
-    decisions = plan.groupBy("row_hash", "doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select(_row_hash(recipe.seed).alias("hash"), F.struct("*").alias("row"))
-    same_row = F.expr("hash = row_hash AND row.doc_id <=> doc_id")
-    taken = rows.join(decisions.hint("shuffle_hash"), same_row)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return placed.withColumns({"epochs": epochs, "copies": epochs + sampled.cast("int")})
 
 
 def _row_hash(seed: int) -> Column:
@@ -100,12 +120,13 @@ def _row_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", F.isnull("source"), "text")
 
 
-def _keyed(docs: DataFrame, seed: int, quality: Column) -> DataFrame:
-    """Each row's size and sampling key, and the ``bin`` of neighbouring keys that it falls in.
+def _keyed(docs: DataFrame, seed: int, quality: Column | None) -> DataFrame:
+    """Each ``row`` with its size, its sampling key and the ``bin`` of neighbouring keys.
 
     The logarithm of such a key has a density of at most 1/e, whatever the qualities. With a bin per
     shuffle partition in each unit of it, even a lone source puts less than a task's share in one.
     """
+    quality = text_quality() if quality is None else quality
     known = F.coalesce(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(0.0))
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
     sized = docs.select(
@@ -114,6 +135,7 @@ def _keyed(docs: DataFrame, seed: int, quality: Column) -> DataFrame:
         words.cast("bigint").alias("size"),
         F.least(F.greatest(known, F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY)).alias("quality"),
         _row_hash(seed).alias("row_hash"),
+        F.struct("*").alias("row"),
     )
     uniform = (F.shiftrightunsigned("row_hash", 12) + 0.5) / float(1 << 52)
     keyed = sized.withColumn("key", -F.log(uniform) / F.col("quality")).drop("quality")
@@ -155,7 +177,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _join_by_source(rows: DataFrame, table: DataFrame, *others: str) -> DataFrame:
-    theirs = {name: f"their_{name}" for name in ("source", *others)}
+def _join_null_safe(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+    theirs = {name: f"their_{name}" for name in on}
     same = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), same).drop(*theirs.values())
