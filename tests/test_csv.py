@@ -1,5 +1,6 @@
 """CSV exports read back value for value."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -61,6 +62,23 @@ def test_the_extract_reads_back_equal(spark, awkward_shop):
     assert rows_of(read_extract_csv(spark, export_extract(shop))) == rows_of(build_extract(shop))
 
 
+def test_the_stored_extract_is_much_smaller_than_its_text(spark, tmp_path):
+    data_dir = write_shop(
+        tmp_path / "shop",
+        customers=[{"customer_id": 1}],
+        customer_orders=[{"order_id": f"{n}", "customer_id": 1} for n in range(500)],
+        order_items=[{"order_id": f"{n}", "product_id": 1} for n in range(500)],
+        products=[{"product_id": 1}],
+        product_pricing=[{"product_id": 1, "price": f"{n}.50"} for n in range(8)],
+    )
+    export_extract(Shop.from_folder(spark, data_dir), str(tmp_path))
+    stored = [file.read_bytes() for file in tmp_path.glob("master_extract_csv/part-*")]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    assert {text.splitlines()[0] for text in texts} == {",".join(EXTRACT_COLUMNS)}
+    assert sum(len(text.splitlines()) - 1 for text in texts) == 500 * 8
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 4
+
+
 def test_an_extract_with_windows_line_ends_is_read(spark, tmp_path):
     lines = [",".join(EXTRACT_COLUMNS), "7" + "," * 22 + "2024-01-31", ""]
     (tmp_path / "extract.csv").write_bytes("\r\n".join(lines).encode())

@@ -1,13 +1,16 @@
 """Jobs read no more than they need, and shuffle no more often than they must."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, rows_of, session_settings
 from winback.jobs import JOBS
 from winback.operators import accounts, extract, prices, visits
 from winback.operators.skew import HOT_KEY_ROWS_SETTING
+from winback.runtime import local_frame
 from winback.sources.shop import Shop
 
 
@@ -42,6 +45,24 @@ def test_number_of_shuffles(spark, awkward_shop, job, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(JOBS[job](spark, awkward_shop)))) == shuffles
 
 
+def test_counting_copies_keeps_the_rows_of_a_customer_together(spark):
+    rows = local_frame(spark, [(1, 5), (1, 5), (1, 6), (2, 5)], "customer_id bigint, price int")
+    counted = extract.count_copies(rows)
+    [shuffle] = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(counted))
+    assert re.findall(r"(\w+)#", shuffle) == ["customer_id"]
+    assert rows_of(counted) == [(1, 5, 2, 1), (1, 6, 1, 1), (2, 5, 1, 1)]
+
+
+@pytest.mark.parametrize(("hot", "other"), [(1, None), (None, 1)])
+def test_counting_copies_spreads_a_hot_customer(spark, as_if_large, hot, other):
+    rows = [(hot, n % 40) for n in range(100)] + [(other, None), (other, None), (2, 7)]
+    counted = extract.count_copies(local_frame(spark, rows, "customer_id bigint, price int"))
+    found = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == len(set(rows))
+    assert {(row.customer_id, row.price): row.copies for row in found} == Counter(rows)
+    assert len({row.task for row in found if row.customer_id == hot}) > 4
+
+
 def test_latest_rows_are_picked_before_the_shuffle(spark, awkward_shop):
     shop = Shop.from_folder(spark, awkward_shop)
     assert "1, Partial" in plan_of(accounts.latest_statuses(shop.status_history))

@@ -55,9 +55,17 @@ def build_extract_asof(shop: Shop) -> DataFrame:
 def count_copies(extract: DataFrame) -> DataFrame:
     """A *counted extract*: each row stands for ``copies`` rows, of which ``variants`` differ.
 
-    Here these are simply the distinct rows, each one variant.
+    Here these are simply the distinct rows, each one variant. They are shuffled by customer, which
+    keeps the nearly equal rows of a line side by side, where they compress well. The rows of a hot
+    customer are counted where they lie and then spread by all their columns.
     """
-    counted = extract.groupBy(*extract.columns).agg(F.count("*").alias("copies"))
+    hot = find_hot_keys(extract, ["customer_id"]).matches
+    if hot is None:
+        parts = [extract.repartition("customer_id")]
+    else:
+        parts = [extract.where(~hot).repartition("customer_id"), extract.where(hot)]
+    copies = F.count("*").alias("copies")
+    counted = union_all(part.groupBy(*extract.columns).agg(copies) for part in parts)
     return counted.withColumn("variants", F.lit(1))
 
 

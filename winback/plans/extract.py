@@ -21,9 +21,13 @@ PREVIEW_ROWS = 3
 
 
 def export_extract(shop: Shop, output_dir: str | None = None) -> str:
-    """Write the extract as CSV to ``<output_dir>/master_extract_csv`` and return that path."""
+    """Write the extract as CSV to ``<output_dir>/master_extract_csv`` and return that path.
+
+    Its rows repeat most of their text, so the files are gzipped. That costs no parallelism, since
+    one task reads a whole file either way.
+    """
     folder = output_path(shop.spark, output_dir, "master_extract_csv")
-    write_csv(build_extract(shop), folder)
+    write_csv(build_extract(shop), folder, compression="gzip")
     return folder
 
 

@@ -27,10 +27,11 @@ class ExtractError(RuntimeError):
     """The master extract is missing, or is not a CSV file of the expected columns."""
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Write ``rows`` as CSV files with a header, replacing an earlier export in ``folder``."""
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-    writer.options(**_DIALECT, lineSep="\n").csv(files.claim(rows.sparkSession, folder))
+    writer = writer.options(**_DIALECT, lineSep="\n", compression=compression)
+    writer.csv(files.claim(rows.sparkSession, folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
