@@ -81,6 +81,15 @@ def test_a_dated_table_stores_each_record_once_even_without_a_date(spark, tmp_pa
     assert (path / "partition_date=2024-01-01").is_dir()
 
 
+def test_a_dated_table_splits_a_large_period_and_unites_many_copies(spark, as_if_large, tmp_path):
+    path, day = tmp_path / "table", date(2024, 1, 31)
+    table = DatedTable(spark, str(path), {"id": "bigint", "day": "date"}, ("id",), "day")
+    for ids in ([*range(80), *[7, None] * 50], [*range(40, 120), *[7, None, 100] * 50]):
+        table.append_missing(local_frame(spark, [(n, day) for n in ids], "id bigint, day date"))
+        assert len(table.read().inputFiles()) > 2
+    assert rows_of(table.read()) == [(n, day) for n in (None, *range(120))]
+
+
 @pytest.mark.parametrize(("values", "count"), [(range(5, 105), 3), ([7, 8], 3), ([7], 2), ([], 3)])
 def test_batches_cover_every_value_once(spark, values, count):
     batches = cut_batches(local_frame(spark, [(v,) for v in values], "id bigint"), "id", count)

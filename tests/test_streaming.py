@@ -1,16 +1,22 @@
 """Streams give the batch result, whatever the order of arrival and wherever they fail."""
 
 import random
+import re
+import threading
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_shop import awkward_tables
 from tests.support import (
     assert_matches_sql,
     days_ago,
     frame,
+    plan_of,
     records,
     rows_of,
     session_settings,
@@ -92,6 +98,34 @@ def test_one_late_view_reads_only_its_own_day(spark, empty_shop, tmp_path, monke
     assert job.read().count() == 10
 
 
+def test_arrivals_are_shuffled_once_and_stored_compactly(spark, empty_shop, tmp_path, monkeypatch):
+    job = SessionViews(Shop.from_folder(spark, empty_shop), str(tmp_path))
+    shuffles, write, printing = defaultdict(list), DataFrameWriter.parquet, threading.Lock()
+
+    def watched_write(writer, path, *arguments, **options):
+        with printing:
+            shuffles[path].append(len(re.findall(r"\(\d+\) Exchange", plan_of(writer._df))))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    for numbers in ((1, 1, 2), (2, 3, 3)):
+        views = records(
+            " ".join(schemas.VIEWS.columns),
+            *((f"view-{n}", n, 1, f"{days_ago(1)} 10:05", f"visit-{n}") for n in numbers),
+        )
+        sessions = records(
+            "session_id customer_id session_start session_duration_minutes",
+            *((f"visit-{n}", n, f"{days_ago(1)} 10:00", 30) for n in numbers),
+        )
+        for feed, rows in zip(job.feeds, (views, sessions)):
+            job.deliver(feed, frame(spark, feed, rows))
+        job.drain()
+    assert rows_of(job.read(), "view_id", "customer_id") == [(f"view-{n}", n) for n in (1, 2, 3)]
+    assert shuffles[job.views.path] == shuffles[job.visits.path] == [1, 1]
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
 def test_customers_age_when_only_others_order(spark, empty_shop, tmp_path, monkeypatch):
     # The stored table is also compacted on the way.
     monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 1)

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.functions.dates import day_of, month_of
+from winback.operators.skew import find_hot_keys
 from winback.runtime import local_frame
 from winback.sources import files
 from winback.sources.schemas import TableSpec, to_ddl
+from winback.sources.scratch import materialize
 
 # The partition column of every stored table. It is part of the layout, not of the data.
 PARTITION = "partition_date"
@@ -19,6 +21,9 @@ PARTITION = "partition_date"
 # Months keep files large at modest volumes; days suit tables that grow by many gigabytes a day.
 PARTITION_GRAINS = {"month": month_of, "day": day_of}
 
+# Ids written as text make up most of a record, and Spark's default codec barely shrinks them.
+COMPRESSION = "zstd"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -75,12 +80,7 @@ class DatedTable:
 
     def missing(self, offered: DataFrame) -> DataFrame:
         """The distinct offered records that the table does not hold yet."""
-        if not self._folders():
-            return offered.distinct()
-        stored = self.read(self.periods_of(offered).__contains__)
-        # A small offer is sent to the stored keys, so that only those which it repeats move at all.
-        repeated = self._compare(stored, offered.select(*self.key).distinct(), "left_semi")
-        return self.without(offered.distinct(), repeated)
+        return self._unheld(offered).distinct()
 
     def without(self, rows: DataFrame, held: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not among ``held``."""
@@ -88,12 +88,36 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are."""
-        arranged = laid_out(rows.select(*self.columns), self._period(), self.cluster_by)
-        arranged.write.parquet(self.path, "append", PARTITION if self.date_column else None)
+        self._write(laid_out(rows.select(*self.columns), self._period(), self.cluster_by))
 
     def append_missing(self, offered: DataFrame) -> None:
-        """Store those of the offered records that the table lacks. Safe to repeat after a stop."""
-        self.append(self.missing(offered.select(*self.columns)))
+        """Store those of the offered records that the table lacks. Safe to repeat after a stop.
+
+        One shuffle into ranges both unites the copies of a record and arranges the files. A large
+        period is cut into many ranges.
+        """
+        rows, order = self._unheld(offered.select(*self.columns)), self.cluster_by
+        identity = self.key
+        if self.date_column:
+            rows = rows.withColumn(PARTITION, self._period())
+            order, identity = (PARTITION, *order), (*identity, self.date_column)
+        ranges = rows.repartitionByRange(*dict.fromkeys([*order, *identity]))
+        self._write(ranges.distinct().sortWithinPartitions(*order))
+
+    def _unheld(self, offered: DataFrame) -> DataFrame:
+        """The offered rows whose key is not stored. Copies may remain, but not masses of one."""
+        thinned = find_hot_keys(offered, self.key).thin_copies(offered)
+        if not self._folders():
+            return thinned
+        stored = self.read(self.periods_of(offered).__contains__).select(*self.key)
+        # A small offer is sent to the stored keys, so that only those which it repeats move at all.
+        repeated = self._compare(stored, thinned, "left_semi")
+        # Once Spark knows that these are few, it drops them from a large offer without a shuffle.
+        return self.without(thinned, materialize(repeated))
+
+    def _write(self, arranged: DataFrame) -> None:
+        partition = PARTITION if self.date_column else None
+        arranged.write.parquet(self.path, "append", partition, COMPRESSION)
 
     def _period(self) -> Column | None:
         return PARTITION_GRAINS[self.grain](self.date_column) if self.date_column else None

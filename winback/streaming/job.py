@@ -11,6 +11,7 @@ from winback.functions.dates import day_of
 from winback.runtime import map_concurrently, scan_tasks, stateful_stream_settings
 from winback.sources import files, schemas
 from winback.sources.batches import cut_batches
+from winback.sources.dated_table import COMPRESSION
 from winback.sources.schemas import TableSpec
 from winback.sources.scratch import scratch_path
 from winback.sources.shop import Shop
@@ -85,7 +86,7 @@ class StreamJob(ABC):
 
     def deliver(self, feed: TableSpec, rows: DataFrame) -> None:
         """Put rows into a feed's inbox."""
-        rows.write.mode("append").parquet(self.inbox(feed))
+        rows.write.mode("append").parquet(self.inbox(feed), compression=COMPRESSION)
 
     def replay(self, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Feed the shop's whole tables through the stream, restarting it for each delivery."""
