@@ -126,6 +126,57 @@ def test_arrivals_are_shuffled_once_and_stored_compactly(spark, empty_shop, tmp_
     assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
 
 
+def test_a_batch_is_read_once_per_feed_and_released(spark, empty_shop, tmp_path):
+    job = SessionViews(Shop.from_folder(spark, empty_shop), str(tmp_path))
+    context = spark.sparkContext
+    cached = set(context._jsc.getPersistentRDDs())
+
+    def counted(rows):
+        reads = context.accumulator(0)
+        return rows.rdd.coalesce(1).map(lambda row: reads.add(1) or row).toDF(rows.schema), reads
+
+    # Each batch brings the visit that the other batch's view belongs to.
+    for n in (0, 1):
+        view = (f"view-{n}", 1, 1, "2024-03-01 10:05", f"visit-{n}")
+        visit = (f"visit-{1 - n}", 1, "2024-03-01 10:00", 30, 1, "phone", None)
+        feeds = [
+            frame(spark, feed, records(" ".join(feed.columns), row))
+            for feed, row in zip(job.feeds, (view, visit))
+        ]
+        batch, reads = counted(job.transform(*feeds))
+        job.store(batch, n)
+        assert reads.value == 2 * len(job.feeds)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert rows_of(job.read(), "view_id") == [("view-0",), ("view-1",)]
+
+
+def test_incomplete_and_repeated_arrivals_add_no_match(spark, empty_shop, tmp_path):
+    job = SessionViews(Shop.from_folder(spark, empty_shop), str(tmp_path))
+    start, moment = "2024-02-29 23:50", "2024-03-01 00:05"
+    views = [
+        ("whole", 1, 1, moment, "visit"),
+        ("whole", 1, None, moment, "visit"),
+        (None, 1, 1, moment, "visit"),
+        ("no customer", None, 1, moment, "visit"),
+        ("no time", 1, 1, None, "visit"),
+        ("no session", 1, 1, moment, None),
+    ]
+    sessions = [
+        ("visit", 1, start, 30, 1, "phone", None),
+        ("visit", 1, start, 30, 1, "tablet", ""),
+        ("visit", 1, None, 30, 1, "no start", None),
+        ("visit", None, start, 30, 1, "no customer", None),
+        (None, 1, start, 30, 1, "no session", None),
+    ]
+    for delivery in ((views * 2, []), ([], []), (views, sessions * 2)):
+        for feed, rows in zip(job.feeds, delivery):
+            job.deliver(feed, frame(spark, feed, records(" ".join(feed.columns), *rows)))
+        job.drain()
+    assert rows_of(job.read(), "view_id", "product_id", "device_type") == [
+        ("whole", product, device) for product in (None, 1) for device in ("phone", "tablet")
+    ]
+
+
 def test_customers_age_when_only_others_order(spark, empty_shop, tmp_path, monkeypatch):
     # The stored table is also compacted on the way.
     monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 1)

@@ -90,13 +90,15 @@ class DatedTable:
         """Store ``rows`` as they are."""
         self._write(laid_out(rows.select(*self.columns), self._period(), self.cluster_by))
 
-    def append_missing(self, offered: DataFrame) -> None:
+    def append_missing(
+        self, offered: DataFrame, *, periods: set[date | None] | None = None
+    ) -> None:
         """Store those of the offered records that the table lacks. Safe to repeat after a stop.
 
         One shuffle into ranges both unites the copies of a record and arranges the files. A large
-        period is cut into many ranges.
+        period is cut into many ranges. A caller that knows the offer's ``periods`` saves a pass.
         """
-        rows, order = self._unheld(offered.select(*self.columns)), self.cluster_by
+        rows, order = self._unheld(offered.select(*self.columns), periods), self.cluster_by
         identity = self.key
         if self.date_column:
             rows = rows.withColumn(PARTITION, self._period())
@@ -104,12 +106,13 @@ class DatedTable:
         ranges = rows.repartitionByRange(*dict.fromkeys([*order, *identity]))
         self._write(ranges.distinct().sortWithinPartitions(*order))
 
-    def _unheld(self, offered: DataFrame) -> DataFrame:
+    def _unheld(self, offered: DataFrame, periods: set[date | None] | None = None) -> DataFrame:
         """The offered rows whose key is not stored. Copies may remain, but not masses of one."""
         thinned = find_hot_keys(offered, self.key).thin_copies(offered)
         if not self._folders():
             return thinned
-        stored = self.read(self.periods_of(offered).__contains__).select(*self.key)
+        periods = self.periods_of(offered) if periods is None else periods
+        stored = self.read(periods.__contains__).select(*self.key)
         # A small offer is sent to the stored keys, so that only those which it repeats move at all.
         repeated = self._compare(stored, thinned, "left_semi")
         # Once Spark knows that these are few, it drops them from a large offer without a shuffle.

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from winback.operators.skew import find_hot_keys
 from winback.runtime import map_concurrently
 from winback.sources.dated_table import PARTITION_GRAINS, DatedTable
 from winback.sources.schemas import SESSIONS, VIEWS
+from winback.sources.scratch import materialize
 from winback.sources.shop import Shop
 from winback.streaming.job import StreamJob
 
@@ -85,8 +87,15 @@ class SessionViews(StreamJob):
 
         def keep(part: tuple[DatedTable, DataFrame]) -> set[date | None]:
             table, rows = part
-            table.append_missing(rows)
-            return table.periods_of(rows)
+            # No filter or projection reaches the files behind a batch, so each pass would decode
+            # both feeds whole. The copy takes no memory, and a lost part of it is read again.
+            offered = rows.select(*table.columns).persist(StorageLevel.DISK_ONLY)
+            try:
+                periods = table.periods_of(offered)
+                table.append_missing(offered, periods=periods)
+            finally:
+                offered.unpersist()
+            return periods
 
         self._match(batch_id, *map_concurrently(self.spark, keep, arrived))
 
@@ -99,15 +108,19 @@ class SessionViews(StreamJob):
         view_batch, visit_batch = F.col("view_batch"), F.col("visit_batch")
         new_views = self.views.read(viewed.__contains__).where(view_batch == batch_id)
         new_visits = self.visits.read(visited.__contains__).where(visit_batch == batch_id)
-        covered = self.views.read(lambda period: period in visited or None in visited)
-        covering = self.visits.read({*viewed, None}.__contains__)
-        old_views = _of_same_sessions(covered.where(view_batch < batch_id), new_visits)
-        old_visits = _of_same_sessions(covering.where(visit_batch < batch_id), new_views)
+        views, sessions = new_views, new_visits
+        if batch_id > 0:
+            covered = self.views.read(lambda period: period in visited or None in visited)
+            covering = self.visits.read({*viewed, None}.__contains__)
+            old_views = _of_same_sessions(covered.where(view_batch < batch_id), new_visits)
+            old_visits = _of_same_sessions(covering.where(visit_batch < batch_id), new_views)
+            # The views are read twice: to find busy sessions, and to be joined.
+            views = new_views.unionByName(materialize(old_views))
+            sessions = new_visits.unionByName(old_visits)
 
-        sessions = new_visits.unionByName(old_visits).drop("filed_on").distinct()
         of_batch = F.col("match_batch") == batch_id
         new = (
-            visits.views_with_visits(new_views.unionByName(old_views), sessions)
+            visits.views_with_visits(views, sessions.drop("filed_on").distinct())
             .withColumn("match_batch", F.greatest(view_batch, visit_batch))
             .where(of_batch)
         )
