@@ -113,6 +113,12 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.rdd.coalesce(1).map(lambda row: reads.add(1) or row).toDF(rows.schema), reads
+
+
 def brute_force_auc(labels, scores):
     """The share of all pairs of a positive and a negative in which the positive scores higher."""
     labels, scores = pd.Series(labels).to_numpy(), pd.Series(scores).to_numpy()

@@ -6,10 +6,19 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, frame, records, rows_of, write_shop
+from tests.support import (
+    assert_matches_sql,
+    counting_reads,
+    frame,
+    plan_of,
+    records,
+    rows_of,
+    write_shop,
+)
 from winback.plans import incremental, incremental_sql, warehouse_sql
 from winback.sources import schemas
 from winback.sources.batches import cut_batches
+from winback.sources.scratch import materialize
 from winback.sources.shop import Shop
 from winback.sources.versions import Versions
 
@@ -90,6 +99,50 @@ def test_a_validated_load_adds_only_new_orders(spark, awkward_shop, tmp_path):
     assert_matches_sql(stored, incremental_sql.VALIDATED_ORDERS, awkward_shop)
 
 
+def test_a_first_validated_load_takes_four_passes(spark, awkward_shop, tmp_path):
+    orders = Shop.from_folder(spark, awkward_shop).orders
+    delivery, reads = counting_reads(orders)
+    incremental.load_validated(delivery, schemas.ORDERS, str(tmp_path), schemas.ORDER_ESSENTIALS)
+    # One for hot keys, one for the rejects, and two to cut the accepted rows into ranges.
+    assert reads.value <= 4 * orders.count()
+
+
+def test_the_search_for_rejects_reaches_the_scan(spark, awkward_shop, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(incremental, "materialize", watched)
+    incremental.warehouse_validated_load(spark, awkward_shop, tables=["product_views"])
+    [pushed] = [line for line in "".join(plans).splitlines() if line.startswith("PushedFilters")]
+    assert all(f"IsNull({name})" in pushed for name in schemas.VIEWS.required)
+
+
+def test_masses_of_good_and_bad_copies_are_stored_once(spark, as_if_large, tmp_path):
+    views = records(
+        " ".join(schemas.VIEWS.columns),
+        ("shared id", 1, 1, "2024-03-01 10:00", "visit"),
+        ("shared id", 1, 1, "2024-03-01 10:00", ""),
+        ("shared id", 1, None, "2024-03-01 10:00", None),
+        ("undated", 1, 1, None, "visit"),
+        (None, None, None, None, None),
+    )
+    for name, rows in (("first", views[::2] * 30), ("second", views * 30)):
+        data_dir = write_shop(tmp_path / name, product_views=rows)
+        outcomes = incremental.warehouse_validated_load(
+            spark, data_dir, output_dir=str(tmp_path), tables=["product_views", "products"]
+        )
+    assert rows_of(outcomes) == [
+        ("product_views", "accepted", 2, 0),
+        ("product_views", "product_id", 1, 2),
+        ("product_views", "view_id", 1, 5),
+        ("product_views", "view_timestamp", 1, 1),
+    ]
+    assert (tmp_path / "validated/products/quarantine").is_dir()
+
+
 def test_overlapping_order_batches_count_each_day_once(spark, awkward_shop):
     orders = Shop.from_folder(spark, awkward_shop).orders
     table = incremental.totals_table(spark, None)

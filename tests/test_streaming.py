@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from tests.awkward_shop import awkward_tables
 from tests.support import (
     assert_matches_sql,
+    counting_reads,
     days_ago,
     frame,
     plan_of,
@@ -131,10 +132,6 @@ def test_a_batch_is_read_once_per_feed_and_released(spark, empty_shop, tmp_path)
     context = spark.sparkContext
     cached = set(context._jsc.getPersistentRDDs())
 
-    def counted(rows):
-        reads = context.accumulator(0)
-        return rows.rdd.coalesce(1).map(lambda row: reads.add(1) or row).toDF(rows.schema), reads
-
     # Each batch brings the visit that the other batch's view belongs to.
     for n in (0, 1):
         view = (f"view-{n}", 1, 1, "2024-03-01 10:05", f"visit-{n}")
@@ -143,7 +140,7 @@ def test_a_batch_is_read_once_per_feed_and_released(spark, empty_shop, tmp_path)
             frame(spark, feed, records(" ".join(feed.columns), row))
             for feed, row in zip(job.feeds, (view, visit))
         ]
-        batch, reads = counted(job.transform(*feeds))
+        batch, reads = counting_reads(job.transform(*feeds))
         job.store(batch, n)
         assert reads.value == 2 * len(job.feeds)
     assert set(context._jsc.getPersistentRDDs()) <= cached

warehouse_validated_load: scan a delivery once for its quarantine

Symptom: Loading 5.1 million delivered rows read 35.5 million.
Evidence: The accepted table and the quarantine each scanned the whole delivery three times: for hot keys, for range bounds and to write. Only 13,000 rows were rejects.
Fix: Pick the rejects out in one scan, with null tests that Parquet can use, and share the search for hot keys. A table's two writes now follow each other, since the tables already load side by side; nested, they took the Spark driver past 1,500 MB in two runs. orders_validated_load saves the same scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1300 -> 1000 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.78 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 4291 -> 4390 s, shuffle 12.43 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 40.97 -> 28.51 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1292 -> 1347 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.74 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -1,6 +1,7 @@
 """Turning delivered rows into warehouse rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def coerce_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*(coerced(name, kind) for name, kind in spec.columns.items()))
 
 
+def is_incomplete(required: Sequence[str]) -> Column:
+    """Whether a row lacks a ``required`` column, in a form by which Parquet can skip row groups."""
+    return reduce(lambda lacking, name: lacking | F.col(name).isNull(), required, F.lit(False))
+
+
 def first_missing_column(required: Sequence[str]) -> Column:
     """The name of the first ``required`` column that a row lacks; null for a complete row."""
     return first_match((F.col(name).isNull(), name) for name in required)

@@ -15,8 +15,9 @@ from winback.defaults import AS_OF
 from winback.functions.dates import day_of
 from winback.functions.numbers import MONEY, flag
 from winback.operators import accounts, orders, prices
-from winback.operators.coercion import coerce_types, first_missing_column
+from winback.operators.coercion import coerce_types, first_missing_column, is_incomplete
 from winback.operators.joins import union_all
+from winback.operators.skew import find_hot_keys
 from winback.runtime import map_concurrently
 from winback.sources import files, schemas
 from winback.sources.batches import Batch, BatchedTable, cut_batches
@@ -42,26 +43,36 @@ LEDGER_COLUMNS = {
 
 
 def load_validated(
-    delivery: DataFrame, spec: TableSpec, folder: str, required: Sequence[str] | None = None
+    delivery: DataFrame,
+    spec: TableSpec,
+    folder: str,
+    required: Sequence[str] | None = None,
+    *,
+    side_by_side: bool = True,
 ) -> DataFrame:
     """Store a feed's new complete records in ``accepted``, and the others in ``quarantine``.
 
     A record is complete if it has the ``required`` columns, by default those of its table. Returns
-    all that the two tables in ``folder`` hold, with ``accepted`` and ``missing_column``.
+    all that the two tables in ``folder`` hold, with ``accepted`` and ``missing_column``. They
+    are written ``side_by_side``, which only costs memory if many feeds are loaded at once anyway.
     """
     spark, quarantine = delivery.sparkSession, files.join(folder, "quarantine")
     tables = {
         True: DatedTable.for_spec(spark, files.join(folder, "accepted"), spec),
         False: DatedTable.for_spec(spark, quarantine, spec, missing_column="string"),
     }
-    missing = first_missing_column(required or spec.required)
+    required = required or spec.required
+    missing, incomplete = first_missing_column(required), is_incomplete(required)
     vetted = coerce_types(delivery, spec).withColumn("missing_column", missing)
+    hot = find_hot_keys(vetted, spec.key)
 
     def store(accepted: bool) -> DataFrame:
-        tables[accepted].append_missing(vetted.where(F.col("missing_column").isNull() == accepted))
+        # Storing takes several passes, so the rejects are first picked out of the delivery.
+        offered = vetted.where(~incomplete) if accepted else materialize(vetted.where(incomplete))
+        tables[accepted].append_missing(offered, hot=hot)
         return tables[accepted].read().withColumn("accepted", F.lit(accepted))
 
-    return union_all(map_concurrently(spark, store, tables))
+    return union_all(map_concurrently(spark, store, tables) if side_by_side else map(store, tables))
 
 
 def orders_validated_load(
@@ -88,8 +99,8 @@ def warehouse_validated_load(
     shop, target = Shop.from_folder(spark, data_dir), output_path(spark, output_dir, "validated")
 
     def load(spec: TableSpec) -> DataFrame:
-        whole_rows = replace(spec, key=tuple(spec.columns))
-        return load_validated(shop.read(spec), whole_rows, files.join(target, spec.name)).select(
+        whole_rows, folder = replace(spec, key=tuple(spec.columns)), files.join(target, spec.name)
+        return load_validated(shop.read(spec), whole_rows, folder, side_by_side=False).select(
             F.lit(spec.name).alias("table_name"),
             F.coalesce("missing_column", F.lit("accepted")).alias("outcome"),
             sum(flag(F.isnull(name)) for name in spec.columns).alias("nulls"),

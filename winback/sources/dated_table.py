@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.functions.dates import day_of, month_of
-from winback.operators.skew import find_hot_keys
+from winback.operators.skew import HotKeys, find_hot_keys
 from winback.runtime import local_frame
 from winback.sources import files
 from winback.sources.schemas import TableSpec, to_ddl
@@ -91,14 +91,19 @@ class DatedTable:
         self._write(laid_out(rows.select(*self.columns), self._period(), self.cluster_by))
 
     def append_missing(
-        self, offered: DataFrame, *, periods: set[date | None] | None = None
+        self,
+        offered: DataFrame,
+        *,
+        periods: set[date | None] | None = None,
+        hot: HotKeys | None = None,
     ) -> None:
         """Store those of the offered records that the table lacks. Safe to repeat after a stop.
 
         One shuffle into ranges both unites the copies of a record and arranges the files. A large
-        period is cut into many ranges. A caller that knows the offer's ``periods`` saves a pass.
+        period is cut into many ranges. A caller that knows the offer's ``periods``, or the ``hot``
+        values of its key, saves a pass over it with each.
         """
-        rows, order = self._unheld(offered.select(*self.columns), periods), self.cluster_by
+        rows, order = self._unheld(offered.select(*self.columns), periods, hot), self.cluster_by
         identity = self.key
         if self.date_column:
             rows = rows.withColumn(PARTITION, self._period())
@@ -106,9 +111,14 @@ class DatedTable:
         ranges = rows.repartitionByRange(*dict.fromkeys([*order, *identity]))
         self._write(ranges.distinct().sortWithinPartitions(*order))
 
-    def _unheld(self, offered: DataFrame, periods: set[date | None] | None = None) -> DataFrame:
+    def _unheld(
+        self,
+        offered: DataFrame,
+        periods: set[date | None] | None = None,
+        hot: HotKeys | None = None,
+    ) -> DataFrame:
         """The offered rows whose key is not stored. Copies may remain, but not masses of one."""
-        thinned = find_hot_keys(offered, self.key).thin_copies(offered)
+        thinned = (hot or find_hot_keys(offered, self.key)).thin_copies(offered)
         if not self._folders():
             return thinned
         periods = self.periods_of(offered) if periods is None else periods
