@@ -62,6 +62,27 @@ def test_the_extract_reads_back_equal(spark, awkward_shop):
     assert rows_of(read_extract_csv(spark, export_extract(shop))) == rows_of(build_extract(shop))
 
 
+def test_lines_get_prices_only_through_the_catalog(spark, as_if_large, tmp_path):
+    # Product 1 is listed twice, 2 has no price, and 3 has a price but is not listed.
+    data_dir = write_shop(
+        tmp_path,
+        customers=[{"customer_id": 1}, {"customer_id": 2}],
+        customer_orders=[{"order_id": name, "customer_id": 1} for name in ("full", "no lines")],
+        order_items=[{"order_id": "full", "product_id": n, "quantity": n} for n in (1, 2, 3, None)],
+        products=[{"product_id": n, "category": "toys"} for n in (1, 1, 2, None)],
+        product_pricing=[{"product_id": n, "pricing_strategy": "list"} for n in (1, 1, 3, None)],
+    )
+    extract = read_extract_csv(spark, export_extract(Shop.from_folder(spark, data_dir)))
+    assert rows_of(extract, "order_id", "quantity", "category", "pricing_strategy") == [
+        (None, None, None, None),
+        ("full", None, None, None),
+        *[("full", 1, "toys", "list")] * 4,
+        ("full", 2, "toys", None),
+        ("full", 3, None, None),
+        ("no lines", None, None, None),
+    ]
+
+
 def test_the_stored_extract_is_much_smaller_than_its_text(spark, tmp_path):
     data_dir = write_shop(
         tmp_path / "shop",

@@ -45,6 +45,19 @@ def test_number_of_shuffles(spark, awkward_shop, job, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(JOBS[job](spark, awkward_shop)))) == shuffles
 
 
+def test_the_extract_shuffles_its_lines_once_by_product(spark, awkward_shop, as_if_large):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1000000"}):
+        plan = plan_of(extract.build_extract(Shop.from_folder(spark, awkward_shop)))
+    # One shuffle for each side of the join.
+    assert plan.count("hashpartitioning(product_id") == 2
+    assert "RoundRobinPartitioning" not in plan
+
+
+def test_a_small_extract_is_still_dealt_out_to_all_cores(spark, awkward_shop):
+    rows = extract.build_extract(Shop.from_folder(spark, awkward_shop))
+    assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_counting_copies_keeps_the_rows_of_a_customer_together(spark):
     rows = local_frame(spark, [(1, 5), (1, 5), (1, 6), (2, 5)], "customer_id bigint, price int")
     counted = extract.count_copies(rows)

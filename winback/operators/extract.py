@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from winback.operators.joins import childless_keys, salted_join, union_all
 from winback.operators.prices import attach_price_in_effect
 from winback.operators.skew import HotKeys, find_hot_keys
-from winback.runtime import map_concurrently, spread_if_narrow
+from winback.runtime import fits_broadcast, map_concurrently, spread_if_narrow
 from winback.sources.schemas import EXTRACT_COLUMNS, ORDER_ITEMS
 from winback.sources.scratch import materialize
 from winback.sources.shop import Shop
@@ -39,16 +39,18 @@ def build_extract(shop: Shop) -> DataFrame:
 
     Nothing is cleaned, and a row stays with nulls where a join finds no match.
     """
-    hot = _find_skew(shop)
-    rows, prices = _unpriced(shop, hot), _prices(shop)
-    priced = salted_join(rows, prices, hot.products, by=ORDER_ITEMS.key, how="left")
+    hot, catalog = _find_skew(shop), _priced_catalog(shop)
+    # A join by shuffle deals the rows out itself, and would undo any spreading ahead of it.
+    rows = _unpriced(shop, shop.order_items, hot, spread=fits_broadcast(catalog))
+    priced = salted_join(rows, catalog, hot.products, by=ORDER_ITEMS.key, how="left")
     return priced.select(*EXTRACT_COLUMNS)
 
 
 def build_extract_asof(shop: Shop) -> DataFrame:
     """Like ``build_extract``, but each line has only the price in effect on its order's date."""
     hot = _find_skew(shop)
-    priced = attach_price_in_effect(_unpriced(shop, hot), shop.pricing, hot.products)
+    rows = _unpriced(shop, _lines_with_products(shop, hot), hot)
+    priced = attach_price_in_effect(rows, shop.pricing, hot.products)
     return priced.select(*EXTRACT_COLUMNS)
 
 
@@ -86,7 +88,8 @@ def build_weighted_nulls(shop: Shop) -> DataFrame:
     hot = _find_skew(shop)
     alike = _prices(shop).groupBy("product_id", *map(F.isnull, _PRICE))
     prices = alike.agg(*(F.min(name).alias(name) for name in _PRICE), F.count("*").alias("copies"))
-    priced = salted_join(_unpriced(shop, hot), prices, hot.products, by=ORDER_ITEMS.key, how="left")
+    rows = _unpriced(shop, _lines_with_products(shop, hot), hot)
+    priced = salted_join(rows, prices, hot.products, by=ORDER_ITEMS.key, how="left")
     return priced.select(*EXTRACT_COLUMNS, "copies").fillna(1, ["copies"])
 
 
@@ -139,13 +142,26 @@ def _prices(shop: Shop) -> DataFrame:
     return shop.pricing.withColumnRenamed("end_date", "price_end_date")
 
 
-def _unpriced(shop: Shop, hot: _Skew) -> DataFrame:
-    """The extract before prices. ``product_id`` is null unless the product is in the catalog."""
+def _priced_catalog(shop: Shop) -> DataFrame:
+    """Each product once per price, so that order lines need only one shuffle to meet both.
+
+    It is stored, so that Spark knows its true size and can still split a skewed join with it.
+    """
+    catalog = shop.products.join(_prices(shop), "product_id", "left")
+    return materialize(catalog.select("product_id", *_PRODUCT, *_PRICE))
+
+
+def _lines_with_products(shop: Shop, hot: _Skew) -> DataFrame:
+    """The order lines and their products. ``product_id`` is null unless it is in the catalog."""
     items, catalog = shop.order_items, shop.products.withColumn("known_id", F.col("product_id"))
     lines = salted_join(items, catalog, hot.products, by=ORDER_ITEMS.key, how="left")
-    lines = lines.withColumn("product_id", F.col("known_id"))
+    return lines.withColumn("product_id", F.col("known_id"))
+
+
+def _unpriced(shop: Shop, lines: DataFrame, hot: _Skew, spread: bool = True) -> DataFrame:
+    """The extract of ``lines`` before prices. With ``spread``, a small one still uses all cores."""
     rows = _join_customers(shop, shop.orders, lines, hot, line_key=ORDER_ITEMS.key)
-    return spread_if_narrow(rows, source=items)
+    return spread_if_narrow(rows, source=shop.order_items) if spread else rows
 
 
 def _join_customers(

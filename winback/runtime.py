@@ -70,6 +70,12 @@ def scan_tasks(table: DataFrame) -> int:
     return table.rdd.getNumPartitions()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds a stored table small enough to broadcast. Finding out runs no job."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread_if_narrow(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Deal ``rows`` out to all cores if their ``source`` table is read by fewer tasks than that.
 
